@@ -1,0 +1,46 @@
+"""Upserts that write only the changed rows."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstone.operators.joins import lookup
+from tillstone.operators.keys import latest_per_key
+from tillstone.sources.published import Draft, Version
+
+_WRITTEN_IN = "written_in_version"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A published table with one current row per key.
+
+    An upsert appends rows marked with their version, readers take the newest row of each key, and
+    superseded rows are dropped whenever small parts are merged.
+    """
+
+    name: str
+    key: str
+
+    def upsert(self, draft: Draft, rows: DataFrame) -> None:
+        """Insert or replace rows, of which there may be only one per key."""
+        draft.append(**{self.name: rows.withColumn(_WRITTEN_IN, F.lit(draft.number))})
+        draft.compact(self.name, self._newest)
+
+    def read(self, version: Version, among: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose keys are in the stored table `among`."""
+        rows = version.table(self.name)
+        if among is not None:
+            # The range reaches the scan, where it skips files of older or newer keys.
+            lowest, highest = among.agg(F.min(self.key), F.max(self.key)).first()
+            in_range = rows.where(F.col(self.key).between(lowest, highest))
+            rows = lookup(in_range, among.select(self.key), [self.key], "left_semi")
+        if len(version.paths(self.name)) > 1:
+            rows = self._newest(rows)
+        return rows.drop(_WRITTEN_IN)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.key], [_WRITTEN_IN])

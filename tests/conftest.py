@@ -52,3 +52,12 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(), []))
+
+
+@pytest.fixture(params=["sample", "awkward as if large"])
+def data(request):
+    """Each of the two filled data folders in turn."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample_data")
+    request.getfixturevalue("as_if_large")
+    return request.getfixturevalue("awkward_data")

@@ -61,7 +61,9 @@ PAYMENT_HEADER = (
     "step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,"
     "nameDest,oldbalanceDest,newbalanceDest,isFraud,isFlaggedFraud"
 )
-_ORDINARY_PAYMENT = dict(zip(_PAYMENT, (1, "PAYMENT", 10.0, "C1", 50.0, 40.0, "M1", 0.0, 0.0, 0, 0)))
+_ORDINARY = dict(zip(_PAYMENT, (1, "PAYMENT", 10.0, "C1", 50.0, 40.0, "M1", 0.0, 0.0, 0, 0)))
+
+LOADABLE = "(FROM payments WHERE COLUMNS('step|type|amount|name_') IS NOT NULL)"
 
 
 def arrow_table(name, rows):
@@ -75,7 +77,7 @@ def frame(spark, name, rows):
 
 def payment_rows(*changes):
     """Ordinary payments, numbered from 1, each with the given columns changed."""
-    return [{"source_id": i, **_ORDINARY_PAYMENT, **row} for i, row in enumerate(changes, 1)]
+    return [{"source_id": i, **_ORDINARY, **row} for i, row in enumerate(changes, 1)]
 
 
 def payments(spark, *changes):

@@ -30,3 +30,18 @@ def test_on_awkward_rows_planned_as_if_large(spark, as_if_large, awkward_data, n
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_empty_tables(spark, empty_data, name):
     assert_matches_sql(spark, name, empty_data)
+
+
+# The queries without SQL that list fixed rows even when there is no input.
+ROWS_WITHOUT_INPUT = {
+    "ingest_all_sources": 3,
+    "type_dimensions": 2,
+    "macro_enrichment": 2,
+    "cashout_controlled_regression": 4,
+    "fraud_logistic_fit": 7,
+}
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+def test_the_other_queries_on_empty_tables(spark, empty_data, name):
+    assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

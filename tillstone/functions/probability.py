@@ -54,12 +54,14 @@ def normal_density(x: Column, mean: Column, deviation: Column) -> Column:
     return F.exp(-z * z / 2) / (deviation * SQRT_TWO_PI)
 
 
+def _normal_tail(distance: Column) -> Column:
+    ratio = polynomial(distance, _TAIL_NUMERATOR) / polynomial(distance, _TAIL_DENOMINATOR)
+    return F.exp(-distance * distance / 2) * ratio
+
+
 def normal_cdf(z: Column) -> Column:
     """The standard normal distribution function, with an absolute error below 1e-14."""
-    distance = F.abs(z)
-    ratio = polynomial(distance, _TAIL_NUMERATOR) / polynomial(distance, _TAIL_DENOMINATOR)
-    tail = F.exp(-z * z / 2) * ratio
-    return 0.5 + F.signum(z) * (0.5 - tail)
+    return 0.5 + F.signum(z) * (0.5 - _normal_tail(F.abs(z)))
 
 
 def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
@@ -70,10 +72,14 @@ def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
 def correlation_p_value(r: Column, n: Column) -> Column:
     """The two-sided t-test of a correlation, or of a fitted slope, on n - 2 degrees of freedom.
 
-    It calls the Commons Math library that ships with Spark, so it suits one row per group. Of the
-    two equal forms, the one is used that loses no digits: a tiny r would vanish in 1 - r².
+    It calls the Commons Math library that ships with Spark, so it suits one row per group. A tiny
+    r would vanish in 1 - r², so that form is replaced by its complement for weak correlations, and
+    for a million rows or more by a normal limit whose error falls with n².
     """
-    half, half_freedom = F.lit(0.5), (n - 2) / F.lit(2.0)
-    return F.when(r * r * n < 1, 1 - _regularized_beta(r * r, half, half_freedom)).when(
-        r.isNotNull(), _regularized_beta((1 - r) * (1 + r), half_freedom, half)
+    half, freedom = F.lit(0.5), n - F.lit(2.0)
+    normal_limit = 2 * _normal_tail(F.sqrt((half - freedom) * F.log1p(-r * r)))
+    return (
+        F.when(r * r * n < 1, 1 - _regularized_beta(r * r, half, freedom / 2))
+        .when((n >= 1_000_000) & (F.abs(r) < 1), normal_limit)
+        .when(r.isNotNull(), _regularized_beta((1 - r) * (1 + r), freedom / 2, half))
     )

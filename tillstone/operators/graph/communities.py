@@ -62,7 +62,7 @@ def _merge_clusters(links: DataFrame, total: float, tolerance: float) -> DataFra
             surplus=F.sum("open_surplus"),
         )
         if renamings and (promised["surplus"] or 0) / total < tolerance:
-            return compose(renamings).select("node", "label")
+            return compose(renamings).drop("volume")
         renamings.append(materialize(_merges(choices, total)))
         links = materialize(_summed(relabel(links, renamings[-1], "a", "b")))
         volumes = renamings[-1].groupBy(F.col("label").alias("node"))

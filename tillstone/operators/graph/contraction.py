@@ -25,7 +25,7 @@ def relabel(rows: DataFrame, renaming: DataFrame, *columns: str) -> DataFrame:
             .withColumn(column, F.coalesce("_label", column))
             .drop("_label")
         )
-    return renamed
+    return renamed.select(*rows.columns)
 
 
 def compose(renamings: Sequence[DataFrame]) -> DataFrame:

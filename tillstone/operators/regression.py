@@ -27,7 +27,8 @@ def _varies(name: str) -> Column:
 def pearson(x: str, y: str) -> Column:
     """Aggregate: the correlation of two columns that are null together or not at all."""
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    clamped = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    # Points on one line can miss 1 by a last digit on either side, which the p-value would magnify.
+    clamped = F.when(F.abs(r) > 1 - 1e-15, F.signum(r)).otherwise(r)
     return F.when((F.count(x) >= 3) & _varies(x) & _varies(y), clamped)
 
 

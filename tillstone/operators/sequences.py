@@ -41,18 +41,19 @@ def with_earlier_extreme(
 
     *coarse, fine = order
     is_hot = F.col("_is_hot")
+    # As one struct, a stretch can be joined on even if its key is null.
     stretched = with_slices(hot.flag(rows, "_is_hot"), {fine: "_slice"}, among=is_hot).withColumn(
-        "_stretch", F.when(is_hot, F.struct(*coarse, "_slice"))
+        "_stretch", F.struct(*key, F.when(is_hot, F.struct(*coarse, "_slice")).alias("_part"))
     )
-    place = [*key, "_stretch"]
     carried = materialize(
         stretched.where(is_hot)
-        .groupBy(*place)
+        .groupBy(*key, "_stretch")
         .agg(extreme(value).alias("_own"))
-        .select(*place, extreme(F.col("_own")).over(earlier(key, ["_stretch"])).alias("_carried"))
+        .withColumn("_carried", extreme(F.col("_own")).over(earlier(key, ["_stretch"])))
+        .select("_stretch", "_carried")
     )
     combine = {F.min: F.least, F.max: F.greatest}[extreme]
-    within = extreme(value).over(earlier(place, [*order, *tie_break]))
-    return lookup(stretched, carried, place).select(
+    within = extreme(value).over(earlier(["_stretch"], [*order, *tie_break]))
+    return lookup(stretched, carried, ["_stretch"]).select(
         *rows.columns, combine(within, F.col("_carried")).alias(name)
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +54,7 @@ def store_series(downloads: DataFrame, raw_folder: str) -> Version:
             log.warning("%d downloads of %s failed", outcome.failed_downloads, outcome.series_id)
 
     chosen = {row.series_id: row.file_id for row in outcomes if row.file_id is not None}
-    subfolder = f"csv/{uuid.uuid4().hex}"
+    subfolder = draft.new_subfolder("csv")
     land_files(
         downloads.where(F.col("file_id").isin(*chosen.values())),
         F.concat("series_id", F.lit(".csv")),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -98,7 +96,7 @@ def train_risk_model(transactions: DataFrame, model_folder: str) -> Version:
         _examples(transactions, features).union(prior)
     )
     draft = Draft(spark, model_folder)
-    draft.notes[_MODEL] = {"path": f"model/{uuid.uuid4().hex}", "features": list(features)}
+    draft.notes[_MODEL] = {"path": draft.new_subfolder("model"), "features": list(features)}
     model.save(f"{draft.folder}/{draft.notes[_MODEL]['path']}")
     return draft.publish()
 

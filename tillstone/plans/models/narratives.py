@@ -98,7 +98,7 @@ def with_themes(complaints: DataFrame, themes: int = 20, stock_share: float = 0.
     theme_no = F.when(has_words, F.col("prediction"))
     names = F.lit(_theme_terms(model.stages[-1], vectorizer.vocabulary))
     return model.transform(counted).select(
-        *kept, theme_no.alias("theme_no"), names[theme_no].alias("theme_terms")
+        *kept, theme_no.alias("theme_no"), F.get(names, theme_no).alias("theme_terms")
     )
 
 

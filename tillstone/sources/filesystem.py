@@ -25,10 +25,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    filesystem, location = locate(spark, path)
+    filesystem, location = locate(spark, require(spark, path))
     return filesystem.getFileStatus(location).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def require(spark: SparkSession, path: str) -> str:
     """Return `path`, or fail with a plain error if there is nothing there."""
     if not exists(spark, path):

@@ -23,9 +23,8 @@ def land_files(files: DataFrame, name: Column, folder: str) -> int:
     so a missing or empty content is landed as one line break and can be reported as empty.
     """
     spark = files.sparkSession
-    store, location = filesystem.locate(spark, folder)
-    store.mkdirs(location)
-    uri = quote(re.sub(r"^s3[an]:", "s3:", location.toString()), safe=":/@")
+    filesystem.make_folder(spark, folder)
+    uri = quote(re.sub(r"^s3[an]:", "s3:", filesystem.qualified(spark, folder)), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = fs.FileSystem.from_uri(uri)

@@ -81,6 +81,11 @@ class Draft(Version):
         super().__init__(spark, base.folder, base.number + 1, base.tables, base.notes)
         self._written: set[str] = set()
 
+    def new_subfolder(self, name: str) -> str:
+        """An unused path to write to, relative to the output folder."""
+        filesystem.make_folder(self.spark, _versions_folder(self.folder))
+        return f"{name}/{uuid.uuid4().hex}"
+
     def drop(self, *names: str) -> None:
         """Leave tables out of this version."""
         for name in names:
@@ -105,7 +110,7 @@ class Draft(Version):
 
         `columns` lists the columns that each of those tables keeps.
         """
-        path, observation = f"{'+'.join(columns)}/{uuid.uuid4().hex}", Observation()
+        path, observation = self.new_subfolder(next(iter(columns))), Observation()
         target = F.col("destination")
         kept = [
             F.when(target.isin(owners), F.col(column)).alias(column)
@@ -151,7 +156,7 @@ class Draft(Version):
         return Version(self.spark, self.folder, self.number, **json.loads(listing))
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        path, observation = f"{name}/{uuid.uuid4().hex}", Observation()
+        path, observation = self.new_subfolder(name), Observation()
         rows.observe(observation, F.count("*").alias("rows")).write.parquet(f"{self.folder}/{path}")
         self._add(name, rows.schema, path, observation.get["rows"])
 
@@ -170,8 +175,12 @@ class Draft(Version):
             self._written.add(path)
 
 
+def _versions_folder(folder: str) -> str:
+    return f"{folder}/_versions"
+
+
 def _version_file(folder: str, number: int) -> str:
-    return f"{folder}/_versions/{number:08d}.json"
+    return f"{_versions_folder(folder)}/{number:08d}.json"
 
 
 def current_version(spark: SparkSession, folder: str) -> Version:
@@ -206,5 +215,6 @@ def adopt(spark: SparkSession, parquet_path: str, folder: str, table: str) -> Ve
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table `name` of an output folder, or the folder itself if it is plain Parquet."""
-    version = current_version(spark, filesystem.require(spark, folder))
-    return version.table(name) if version.number else spark.read.parquet(folder)
+    if filesystem.is_folder(spark, folder) and filesystem.exists(spark, _versions_folder(folder)):
+        return current_version(spark, folder).table(name)
+    return spark.read.parquet(folder)

@@ -11,7 +11,8 @@ from datetime import date, datetime
 from tests.support import PAYMENT_HEADER, SCHEMAS
 
 _LANDED = datetime(2025, 1, 1)
-_NAMES = ["", " C1", "c1", "m2", "Ｍ3", "Cé", "C😀", "Cｚ"] + [f"C{i}" for i in range(40)] + ["M1", "M2"]
+_NAMES = ["", " C1", "c1", "m2", "Ｍ3", "Cé", "C😀", "Cｚ"]
+_NAMES += [f"C{i}" for i in range(40)] + ["M1", "M2"]
 _TYPES = ["TRANSFER"] * 4 + ["CASH_OUT"] * 4 + ["PAYMENT", "transfer", "CASH_OUT ", ""]
 _AMOUNTS = [-5.0, -1.0, -0.5, 0.0, 0.125, 4.0, 8.0, 15.99, 16.0, 32.0, 50.0, 100.0, 1.25e7]
 _PRODUCTS = ["Credit card"] * 3 + ["Checking or savings account"] * 2

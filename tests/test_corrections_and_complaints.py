@@ -84,7 +84,7 @@ def test_merging_an_export_again_alters_no_complaint(spark, tmp_path):
 
 def test_a_merge_that_breaks_the_primary_key_is_not_published(spark, tmp_path):
     stored = replace_complaints(export(spark, ("1", "Open")), str(tmp_path)).table(COMPLAINTS)
-    damaged = publish(spark, str(tmp_path), **{COMPLAINTS: stored.union(stored)})
+    damaged = publish(spark, str(tmp_path), {COMPLAINTS: stored.union(stored)})
     with pytest.raises(DataQualityError, match="primary_key"):
         upsert_complaints(export(spark, ("2", "Open")), str(tmp_path))
     assert current_version(spark, str(tmp_path)).number == damaged.number

@@ -28,7 +28,7 @@ COMPLAINT_HEADER = "ID,Date,Product,Sub-product,Issue,Company,State,Resolution"
 
 
 def download(file_id, series_id, content, http_status=200):
-    return {"file_id": file_id, "series_id": series_id, "content": content, "http_status": http_status}
+    return dict(file_id=file_id, series_id=series_id, content=content, http_status=http_status)
 
 
 def test_unreadable_payments_are_quarantined_with_their_reason(spark, tmp_path):
@@ -37,7 +37,7 @@ def test_unreadable_payments_are_quarantined_with_their_reason(spark, tmp_path):
         " ": "wrong_field_count",
         PAYMENT_HEADER: "bad_step",
         GOOD.replace("1.5E2", '"1,5"'): "bad_amount",
-        GOOD.replace("1.5E2", "1e999"): "bad_amount",
+        GOOD.replace("1.5E2", "1e999"): "number_out_of_range",
         GOOD.replace(",1,0", ",yes,0"): "bad_is_fraud",
     }
     folder = write_files(

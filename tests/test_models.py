@@ -7,8 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, sql_rows, transactions, transfer, tuples
+from tests.awkward_data import awkward_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    sql_rows,
+    transactions,
+    transfer,
+    tuples,
+    write_tables,
+)
 from tillstone.plans.models import forecast, fraud_models, mixture, narratives, queries
+from tillstone.plans.models.segments import MEASURES
 from tillstone.plans.payments import all_transactions_in
 
 
@@ -55,8 +65,19 @@ def test_every_later_payment_has_a_score(spark, awkward_data):
     assert all(0 <= score <= 1 for *_, score in scores)
 
 
+def test_later_labels_change_no_score(spark, awkward_data, tmp_path):
+    relabelled = [
+        row | {"is_fraud": 1} if (row["step"] or 0) > 504 else row
+        for row in awkward_tables()["payments"]
+    ]
+    folders = awkward_data, write_tables(tmp_path, payments=relabelled)
+    scores = [queries.fraud_risk_scores(spark, folder).drop("is_fraud") for folder in folders]
+    assert_same_rows(*scores, rel=0)
+
+
 def test_scores_ignore_ids_labels_and_the_source_flag(spark, tmp_path):
-    fraud_models.train_risk_model(transactions(spark, {}, transfer("A", "B", is_fraud=1)), str(tmp_path))
+    examples = transactions(spark, {}, transfer("A", "B", is_fraud=1))
+    fraud_models.train_risk_model(examples, str(tmp_path))
     variants = transactions(spark, {}, {"is_fraud": 1}, {"is_flagged_fraud": 1})
     scores = tuples(fraud_models.with_fraud_scores(variants, str(tmp_path)), "fraud_score")
     assert len(scores) == 3 and len(set(scores)) == 1
@@ -66,11 +87,12 @@ def test_segments_are_tight(spark, sample_data):
     accounts = queries.account_segments(spark, sample_data).toArrow()
     flows = """
         SELECT name, count(sent), coalesce(sum(sent), 0), count(got), coalesce(sum(got), 0)
-        FROM payments, (VALUES (name_orig, amount, NULL), (name_dest, NULL, amount)) AS s (name, sent, got)
+        FROM payments,
+             (VALUES (name_orig, amount, NULL), (name_dest, NULL, amount)) AS s (name, sent, got)
         WHERE name_orig IS NOT NULL AND name_dest IS NOT NULL AND amount > 0 GROUP BY name"""
     assert_same_rows(accounts.drop_columns("segment"), sql_rows(sample_data, flows))
 
-    x, segment = np.log1p(accounts.to_pandas().iloc[:, 1:5].to_numpy()), accounts["segment"].to_numpy()
+    x, segment = np.log1p(tuples(accounts, *MEASURES)), accounts["segment"].to_numpy()
     x = (x - x.mean(axis=0)) / x.std(axis=0)
     assert set(segment) == set(range(6))
     distances = ((x[:, None] - [x[segment == k].mean(axis=0) for k in range(6)]) ** 2).sum(axis=2)
@@ -93,13 +115,13 @@ def test_mixtures_are_as_likely_as_a_fit_on_every_row(spark, sample_data):
             claimed /= claimed.sum(axis=1, keepdims=True) * len(v)
             weight = claimed.sum(axis=0)
             mu = v @ claimed / weight
-            sigma = np.maximum(np.sqrt(((v[:, None] - mu) ** 2 * claimed).sum(axis=0) / weight), 0.1)
+            sigma = np.sqrt(((v[:, None] - mu) ** 2 * claimed).sum(axis=0) / weight).clip(0.1)
 
         found = fit[["weight", "mu", "sigma"]].to_numpy().T
         assert set(fit["n"]) == {len(v)} and found[0].sum() == pytest.approx(1)
         assert found[1][0] <= found[1][1]
-        best, reached = (np.log(joint(v, *p).sum(axis=1)).mean() for p in ((weight, mu, sigma), found))
-        assert reached >= best - 1e-4
+        best = np.log(joint(v, weight, mu, sigma).sum(axis=1)).mean()
+        assert np.log(joint(v, *found).sum(axis=1)).mean() >= best - 1e-4
 
 
 def test_a_mixture_needs_a_hundred_distinct_amounts(spark):
@@ -110,7 +132,8 @@ def test_a_mixture_needs_a_hundred_distinct_amounts(spark):
 
 
 def test_the_forecast_beats_the_mean(spark, sample_data):
-    counts = "SELECT type, step, count(*) FROM payments WHERE COLUMNS('step|type') NOT NULL GROUP BY ALL"
+    counts = """SELECT type, step, count(*) FROM payments
+                WHERE step IS NOT NULL AND type IS NOT NULL GROUP BY ALL"""
     actual = {(name, step): n for name, step, n in sql_rows(sample_data, counts)}
     last_step, level = max(step for _, step in actual), Counter()
     for (name, step), n in actual.items():
@@ -133,7 +156,8 @@ def test_the_forecast_ignores_the_week_that_it_predicts(spark, awkward_data):
 
 
 def test_routing_beats_the_commonest_product(spark, sample_data):
-    complaints = """SELECT export_row, lower(trim(product)), product NOT NULL AND export_row % 5 <> 0
+    complaints = """SELECT export_row, lower(trim(product)),
+                           product IS NOT NULL AND export_row % 5 <> 0
                     FROM complaint_exports WHERE narrative IS NOT NULL"""
     rows = sql_rows(sample_data, complaints)
     labels = Counter(product for _, product, is_training in rows if is_training)
@@ -150,7 +174,8 @@ def test_routing_reads_the_whole_narrative_and_ignores_case(spark):
     # Made-up narratives.
     examples = [(" Home loan", "my escrow rose"), ("CARD", "my miles vanished"), ("card", "miles")]
     texts = ["ESCROW", "escrow", "filler " * 20_000 + "escrow", "Miles!", "", "12 ?"]
-    training = frame(spark, "complaint_exports", [{"product": p, "narrative": n} for p, n in examples])
+    labelled = [{"product": product, "narrative": text} for product, text in examples]
+    training = frame(spark, "complaint_exports", labelled)
     complaints = frame(spark, "complaint_exports", [{"narrative": text} for text in texts])
     routed = narratives.with_predicted_product(training, complaints)
     expected = dict(zip(texts, ["home loan"] * 3 + ["card"] * 3))
@@ -180,5 +205,6 @@ def test_planted_themes_are_recovered_despite_stock_phrases(spark):
 
 def test_themes_count_every_narrative_once(spark, data):
     counted = queries.complaint_themes(spark, data).groupBy("product").sum("complaint_count")
-    expected = "SELECT lower(trim(product)), count(*) FROM complaint_exports WHERE narrative NOT NULL"
-    assert_same_rows(counted, sql_rows(data, f"{expected} GROUP BY ALL"))
+    expected = """SELECT lower(trim(product)), count(*) FROM complaint_exports
+                  WHERE narrative IS NOT NULL GROUP BY ALL"""
+    assert_same_rows(counted, sql_rows(data, expected))

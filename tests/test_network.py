@@ -25,7 +25,8 @@ TRANSFERS = """SELECT name_orig, name_dest, is_fraud IS NOT DISTINCT FROM 1 FROM
 
 def described(group_of, transfers):
     sizes = Counter(group_of.values())
-    frauds = Counter(group_of[a] for a, b, fraud in transfers if fraud and group_of[a] == group_of[b])
+    ends = [(group_of[a], group_of[b]) for a, b, is_fraud in transfers if is_fraud]
+    frauds = Counter(own for own, other in ends if own == other)
     return [(name, group, sizes[group], frauds[group]) for name, group in group_of.items()]
 
 
@@ -64,7 +65,8 @@ def test_communities(spark, data):
 
 def test_rings_are_found_inside_one_dense_component(spark):
     rng = random.Random(2)
-    edges = [rng.sample(range(ring * 30, ring * 30 + 30), 2) for ring in range(10) for _ in range(130)]
+    rings = [range(first, first + 30) for first in range(0, 300, 30)]
+    edges = [rng.sample(ring, 2) for ring in rings for _ in range(130)]
     edges += [rng.sample(range(300), 2) for _ in range(400)]
     weighted = literal_table(spark, [(*edge, 1) for edge in edges], "a int, b int, weight int")
     assert_good_communities(edges, dict(tuples(find_communities(weighted))))

@@ -74,8 +74,8 @@ def test_exact_percentiles(spark, values):
     hundredths, ordered = [0, 50, 75, 95, 100], sorted(values)
     expected = []
     for p in hundredths:
-        lower = ordered[p * (len(values) - 1) // 100]
-        expected.append((p / 100, float(np.percentile(values, p)), int(np.sum(np.array(values) > lower))))
+        above = sum(value > ordered[p * (len(values) - 1) // 100] for value in values)
+        expected.append((p / 100, float(np.percentile(values, p)), int(above)))
     found = ordering.exact_percentiles(numbers(spark, values), "x", [p / 100 for p in hundredths])
     assert_same_rows(tuples(found, "probability", "percentile", "rows_above"), expected)
 

@@ -1,4 +1,4 @@
-"""Each stream gives its batch result when rows come shuffled, in batches, with stops and a crash."""
+"""Each stream gives its batch result however rows are ordered and batched, and despite crashes."""
 
 import random
 

@@ -44,7 +44,8 @@ def test_every_account_has_one_dense_id(spark, data):
 def test_every_type_has_one_dense_id(spark, data):
     listed = queries.type_dimensions(spark, data)
     found = listed.where("dimension = 'transaction_type'").toArrow()
-    assert_same_rows(found.select(["type_name"]), sql_rows(data, "SELECT DISTINCT type FROM payments"))
+    expected = sql_rows(data, "SELECT DISTINCT type FROM payments")
+    assert_same_rows(tuples(found, "type_name"), expected)
     assert_dense(found, "type_id")
     fixed = listed.where("dimension = 'account_type'").drop("dimension")
     assert_same_rows(fixed, [("Customer", 1), ("Merchant", 2)])
@@ -90,7 +91,7 @@ def test_appended_facts_use_stored_ids_or_new_higher_ones(spark, data):
 
 
 def test_a_rebuild_replaces_the_star_and_leaves_complaints_alone(spark, tmp_path):
-    publish(spark, str(tmp_path), **{COMPLAINTS: spark.range(4)})
+    publish(spark, str(tmp_path), {COMPLAINTS: spark.range(4)})
     load.rebuild(payments(spark, {}, {}, {"name_orig": "C2"}), str(tmp_path))
     rebuilt = load.rebuild(payments(spark, {}, {"type": None}, {"amount": None}), str(tmp_path))
     assert [rebuilt.table(name).count() for name in (FACT, ACCOUNTS, COMPLAINTS)] == [1, 2, 4]

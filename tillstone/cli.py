@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.catalog import all_queries
-from tillstone.errors import ConcurrentPublishError, DataQualityError, MissingColumnsError
+from tillstone.errors import JobError
 from tillstone.jobs import JOBS, STREAMS
 from tillstone.session import build_session
 from tillstone.sources.published import Version
@@ -38,8 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="a Spark master such as local[4]")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             if parameter.kind is not parameter.VAR_POSITIONAL:
@@ -66,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             _report(job(spark, **options))
-    except (ConcurrentPublishError, DataQualityError, FileNotFoundError, MissingColumnsError) as error:
+    except (JobError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -1,11 +1,15 @@
 """Errors that stop a job before it publishes anything."""
 
 
-class DataQualityError(Exception):
+class JobError(Exception):
+    """The base of the errors that a user can put right without reading a stack trace."""
+
+
+class DataQualityError(JobError):
     """The data breaks a quality check or a declared constraint."""
 
 
-class MissingColumnsError(ValueError):
+class MissingColumnsError(JobError, ValueError):
     """An input has no column for one or more of the fields that a job needs."""
 
     def __init__(self, missing: list[str]):
@@ -13,5 +17,5 @@ class MissingColumnsError(ValueError):
         self.missing = missing
 
 
-class ConcurrentPublishError(RuntimeError):
+class ConcurrentPublishError(JobError):
     """Another job published to the same folder while this one was running."""

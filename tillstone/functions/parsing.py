@@ -29,8 +29,12 @@ def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
+def is_missing(text: Column) -> Column:
+    return F.array_contains(F.lit(list(MISSING_TOKENS)), text)
+
+
 def null_if_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~is_missing(text), text)
 
 
 def parse_integer(text: Column) -> Column:
@@ -43,11 +47,6 @@ def parse_decimal(text: Column, exponent: bool = False) -> Column:
     return F.when(_is(text, _SCIENTIFIC if exponent else _DECIMAL), text.try_cast("double"))
 
 
-def is_finite(number: Column) -> Column:
-    """False for null, NaN and the infinities."""
-    return F.coalesce(F.abs(number.cast("double")) < float("inf"), F.lit(False))
-
-
 def parse_date(text: Column) -> Column:
     """A real date written as `yyyy-MM-dd` or `M/d/yyyy`."""
     iso = F.when(_is(text, _ISO_DATE), text).when(

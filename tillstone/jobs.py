@@ -166,7 +166,7 @@ def run_query(
 ) -> DataFrame | Version:
     """Run a named query on a data folder, and show its first rows or write them all."""
     rows = all_queries()[query](spark, data_folder)
-    return publish(spark, output_folder, **{query: rows}) if output_folder else rows
+    return publish(spark, output_folder, {query: rows}) if output_folder else rows
 
 
 JOBS = {

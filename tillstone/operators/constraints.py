@@ -32,13 +32,20 @@ def orphan_keys(
 ) -> DataFrame:
     """Each `missing_key` of a column that its parent lacks, null included, with its `rows`.
 
-    Both sides are reduced to one row per value before they meet, so a hot key costs nothing.
+    Counting both tables together, rather than joining them, reduces a hot key to one row per task
+    before anything is shuffled. `measures` are further aggregates over the rows with the key.
     """
-    used = table.groupBy(F.col(column).alias("missing_key")).agg(
-        F.count("*").alias("rows"), *measures
+    used = table.withColumn("missing_key", F.col(column))
+    known = parent.select(
+        F.col(parent_key).alias("missing_key"), F.isnotnull(parent_key).alias("_in_parent")
+    )
+    return (
+        used.unionByName(known, allowMissingColumns=True)
+        .groupBy("missing_key")
+        .agg(F.count("*").alias("rows"), *measures, F.count_if("_in_parent").alias("_parents"))
+        .where(F.col("_parents") == 0)
+        .drop("_parents")
     )
-    known = parent.select(F.col(parent_key).alias("missing_key")).distinct()
-    return used.join(known, "missing_key", "left_anti")
 
 
 def constraint_violations(

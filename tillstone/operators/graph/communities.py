@@ -9,10 +9,12 @@ their volumes would give by chance, over half the total volume.
 from __future__ import annotations
 
 import itertools
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.execution import in_parallel
 from tillstone.operators.graph.components import connected_components
 from tillstone.operators.graph.contraction import compose, relabel
 from tillstone.operators.joins import lookup
@@ -22,7 +24,7 @@ from tillstone.sources.scratch import materialize, materialize_measured
 _MOVING_PERCENT = 70
 
 
-def find_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Each `node` of undirected edges `a`, `b`, `weight` with the `label` of its community.
 
     Each phase ends when all its remaining steps together promise less than `tolerance` of
@@ -53,20 +55,25 @@ def _with_both_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _merge_clusters(links: DataFrame, total: float, tolerance: float) -> DataFrame:
     """Start from single nodes and merge along edges, so that clusters stay connected."""
-    volumes = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("volume"))
-    renamings = []
+    volumes, renamings = _volumes(links, "a", "weight"), []
     for iteration in itertools.count():
-        volumes = materialize(volumes)
         choices, promised = materialize_measured(
             _choices(_with_both_ends(links, volumes), total, iteration),
             surplus=F.sum("open_surplus"),
         )
-        if renamings and (promised["surplus"] or 0) / total < tolerance:
-            return compose(renamings).drop("volume")
-        renamings.append(materialize(_merges(choices, total)))
-        links = materialize(_summed(relabel(links, renamings[-1], "a", "b")))
-        volumes = renamings[-1].groupBy(F.col("label").alias("node"))
-        volumes = volumes.agg(F.sum("volume").alias("volume"))
+        merges = materialize(_merges(choices, total))
+        renamings.append(merges.drop("volume"))
+        if (promised["surplus"] or 0) / total < tolerance:
+            return compose(renamings)
+        links, volumes = in_parallel(
+            links.sparkSession,
+            partial(materialize, _summed(relabel(links, merges, "a", "b"))),
+            partial(_volumes, merges, "label", "volume"),
+        )
+
+
+def _volumes(rows: DataFrame, node: str, weight: str) -> DataFrame:
+    return materialize(rows.groupBy(F.col(node).alias("node")).agg(F.sum(weight).alias("volume")))
 
 
 def _choices(links: DataFrame, total: float, seed: int) -> DataFrame:
@@ -148,7 +155,7 @@ def _move_nodes(links: DataFrame, labels: DataFrame, total: float, tolerance: fl
 
 
 def _options(links: DataFrame, labels: DataFrame, total: float) -> DataFrame:
-    """Each node's `surplus` with the rest of its community, and the best that it has `elsewhere`."""
+    """Each node's `surplus` with the rest of its community, and its best one `elsewhere`."""
     toward = materialize(
         _with_both_ends(links, labels)
         .groupBy(F.col("a").alias("node"), F.col("label_a").alias("label"), "label_b")

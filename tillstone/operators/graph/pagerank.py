@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.joins import HotKeys, lookup
 from tillstone.operators.keys import number_rows
-from tillstone.session import shuffle_width
+from tillstone.session import shuffle_partitions
 from tillstone.sources.scratch import LoopState, materialize, materialize_measured
 from tillstone.sources.tables import literal_table
 
@@ -26,7 +26,7 @@ def personalized_pagerank(edges: DataFrame, damping: float, iterations: int) ->
     Edges have a `source`, a `target`, a positive `weight`, and `seeds_target`, which is true where
     the edge makes its target a seed. The seeds start with equal scores that add up to 1. In each
     iteration a node passes `damping` of its score on in proportion to the weights; the rest, and
-    all the score of a node without edges, is shared among the seeds. Without seeds all scores are 0.
+    all the score of a node without edges, is shared among the seeds. Without seeds, all score 0.
     """
     pairs = materialize(
         edges.groupBy("source", "target").agg(
@@ -81,7 +81,7 @@ def _iterate(transitions: DataFrame, iterations: int) -> DataFrame:
     spark, hot, state = transitions.sparkSession, HotKeys.find(transitions, ["id"]), LoopState()
     placed = (
         hot.spread(transitions)
-        .repartition(shuffle_width(spark), *hot.join_keys)
+        .repartition(shuffle_partitions(spark), *hot.join_keys)
         .sortWithinPartitions(*hot.join_keys)
         .persist()
     )

@@ -9,7 +9,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.session import hot_key_rows, shuffle_width
+from tillstone.execution import planned_bytes
+from tillstone.session import broadcast_limit, hot_key_rows, shuffle_partitions
 from tillstone.sources.tables import literal_table
 
 _WAYS = "_ways"
@@ -22,11 +23,9 @@ _SIGHTINGS = 200
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's broadcast limit.
 
-    The size comes from the files behind the table. Materialize a summary of a large table first,
-    or it is taken to be as large as its input.
+    Materialize a summary of a large table first, or it is taken to be as large as its input.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return planned_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 @dataclass(frozen=True)
@@ -46,7 +45,7 @@ class HotKeys:
         if fits_broadcast(rows):
             return cls(keys, {})
         spark = rows.sparkSession
-        most, fraction = 4 * shuffle_width(spark), min(1.0, _SIGHTINGS / hot_key_rows(spark))
+        most, fraction = 4 * shuffle_partitions(spark), min(1.0, _SIGHTINGS / hot_key_rows(spark))
         counts = (
             rows.select(*keys)
             .sample(fraction=fraction, seed=0)
@@ -54,8 +53,9 @@ class HotKeys:
             .rollup(_KEY_HASH)
             .count()
         )
-        seen = dict(counts.orderBy(F.desc("count")).take(most + 1))
-        share = max(seen.pop(None, 0) / most, hot_key_rows(spark) * fraction)
+        least = hot_key_rows(spark) * fraction
+        seen = dict(counts.where(F.col("count") > least).orderBy(F.desc("count")).take(most + 1))
+        share = max(seen.pop(None, 0) / most, least)
         return cls(keys, {key: math.ceil(n / share) for key, n in seen.items() if n > share})
 
     def __bool__(self) -> bool:
@@ -113,8 +113,12 @@ def lookup(
         raise ValueError(f"a lookup keeps no unmatched table rows, so it can't be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = HotKeys.find(rows if key_source is None else key_source, keys)
-    return hot.spread(rows).join(hot.replicate(table), hot.join_keys, how).drop(hot.salt)
+    spark, hot = rows.sparkSession, HotKeys.find(rows if key_source is None else key_source, keys)
+    replicated = hot.replicate(table)
+    if planned_bytes(table) <= shuffle_partitions(spark) * broadcast_limit(spark):
+        # A task's share of the table fits in memory, so the rows needn't be sorted.
+        replicated = replicated.hint("shuffle_hash")
+    return hot.spread(rows).join(replicated, hot.join_keys, how).drop(hot.salt)
 
 
 def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

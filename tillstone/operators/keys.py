@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstone.session import shuffle_width
+from tillstone.session import shuffle_partitions
 from tillstone.sources.tables import literal_table
 
 _BUCKETS_PER_TASK = 16
@@ -19,11 +19,11 @@ def number_rows(rows: DataFrame, name: str, key: Sequence[str], after: int = 0)
 
     Rows are hashed by `key`, which should identify them, into evenly sized buckets. A first pass
     counts the buckets, and each is then numbered from its own offset. The ids depend only on the
-    keys and the shuffle width, so a task that runs again hands out the same ones. `rows` is
-    evaluated twice.
+    keys and the number of shuffle partitions, so a task that runs again hands out the same ones.
+    `rows` is evaluated twice.
     """
     spark = rows.sparkSession
-    buckets = F.lit(_BUCKETS_PER_TASK * shuffle_width(spark))
+    buckets = F.lit(_BUCKETS_PER_TASK * shuffle_partitions(spark))
     bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), buckets))
     sizes = dict(sorted(bucketed.groupBy("_bucket").count().collect()))
     offsets = literal_table(

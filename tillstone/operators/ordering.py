@@ -20,11 +20,24 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstone.operators.joins import lookup
-from tillstone.session import in_parallel, shuffle_width
+from tillstone.execution import in_parallel
+from tillstone.operators.joins import fits_broadcast, lookup
+from tillstone.session import shuffle_partitions
 from tillstone.sources.scratch import materialize
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
+_SAMPLED_PER_SLICE = 100
+
+
+def _cuts(values: DataFrame) -> list[list[float]]:
+    """For each column, approximate quantiles from a sample of bounded size."""
+    count = _SLICES_PER_TASK * shuffle_partitions(values.sparkSession)
+    if not fits_broadcast(values):
+        wanted = count * _SAMPLED_PER_SLICE
+        values = values.sample(fraction=wanted / max(values.count(), wanted), seed=0)
+    probabilities = F.expr(f"array({', '.join(f'{i / count!r}d' for i in range(1, count))})")
+    quantiles = [F.percentile_approx(name, probabilities, 4 * count) for name in values.columns]
+    return [cuts or [0.0] for cuts in values.agg(*quantiles).first()]
 
 
 def with_slices(
@@ -34,16 +47,11 @@ def with_slices(
 
     The slices are balanced over the rows on which `among` is true, or else over all.
     """
-    count = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
-    probabilities = F.expr(f"array({', '.join(f'{i / count!r}d' for i in range(1, count))})")
     # Adding zero turns -0.0 into 0.0, which would otherwise sort apart.
     values = {name: F.col(value).cast("double") + 0.0 for value, name in slices.items()}
-    balanced = rows if among is None else rows.where(among)
-    quantiles = balanced.agg(
-        *(F.percentile_approx(value, probabilities, 4 * count) for value in values.values())
-    ).first()
-    for (name, value), cuts in zip(values.items(), quantiles):
-        edges = {edge + 0.0 for cut in cuts or [0] for edge in (cut, math.nextafter(cut, math.inf))}
+    balanced = (rows if among is None else rows.where(among)).withColumns(values).select(*values)
+    for (name, value), cuts in zip(values.items(), _cuts(balanced)):
+        edges = {edge + 0.0 for cut in cuts for edge in (cut, math.nextafter(cut, math.inf))}
         splits = sorted(edges | {-math.inf, math.inf})
         bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket")
         rows = bucketizer.transform(rows.withColumn("_value", value)).select(
@@ -156,6 +164,18 @@ def exact_percentiles(
     )
 
 
+def percentile_columns(
+    rows: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
+    """`exact_percentiles` as one row per group, with a column for each named probability."""
+    columns = [
+        F.max(F.when(F.col("probability") == p, F.col("percentile"))).alias(name)
+        for name, p in probabilities.items()
+    ]
+    found = exact_percentiles(rows, value, list(probabilities.values()), by)
+    return found.groupBy(*by).agg(*columns)
+
+
 def with_average_ranks(
     rows: DataFrame, ranks: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:

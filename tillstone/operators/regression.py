@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions import matrix
-from tillstone.functions.probability import correlation_p_value
+from tillstone.functions.probability import correlation_p_value, zero_below
 from tillstone.operators.ordering import with_average_ranks
 
 # Predictors count as collinear when the determinant of their correlations is below this.
@@ -54,7 +54,8 @@ def fit_line(
         (F.avg(y) - slope * F.avg(x)).alias("ols_intercept"),
     )
     r = F.col("pearson")
-    return fits.withColumns({"r_squared": r * r, "ols_pvalue": correlation_p_value(r, F.col("n"))})
+    p_value = zero_below(correlation_p_value(r, F.col("n")), 1e-300)
+    return fits.withColumns({"r_squared": r * r, "ols_pvalue": p_value})
 
 
 def fit_three_predictors(rows: DataFrame, predictors: Sequence[str], y: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import HotKeys, lookup
@@ -31,8 +31,9 @@ def with_earlier_extreme(
     starts from the extreme of those before it. `rows` is evaluated more than once.
     """
 
-    def earlier(partition: Sequence[str], ordering: Sequence[str]):
-        window = Window.partitionBy(*partition).orderBy(*ordering)
+    def earlier(partition: Sequence[str], ordering: Sequence[str]) -> WindowSpec:
+        # Leading with a hash lets the sort tell most rows apart without reading them.
+        window = Window.partitionBy(F.xxhash64(*partition), *partition).orderBy(*ordering)
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     hot = HotKeys.find(rows, key)

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstone.execution import in_parallel
 from tillstone.operators.joins import lookup
-from tillstone.session import in_parallel
 from tillstone.sources.scratch import materialize
 
 ROLES = ("sender", "receiver")

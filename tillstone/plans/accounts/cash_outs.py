@@ -1,10 +1,10 @@
 """Link each transfer to the receiver's next cash-out of at least half of that money.
 
 Comparing every transfer into an account with every cash-out from it would be quadratic for a busy
-account. The search is turned into running minimums instead. Amounts from a/2 to a span exactly one
-octave, so they are the start of a's own octave and the end of the one below. With the cash-outs of
-one account, hour and octave sorted from either end, the lowest id in such a stretch is the running
-minimum at the place where the transfer sorts in.
+account. But amounts from a/2 to a span exactly one octave, so they are the start of a's own octave
+and the end of the one below. Cash-outs are therefore put on shelves by account, octave and hour.
+The least and the greatest amount of a shelf tell whether it holds a match. And with a shelf sorted
+from either end, the lowest id that matches is a running minimum at the transfer's place.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from tillstone.operators.sequences import with_earlier_extreme
 from tillstone.plans.payments import CASH_OUT, TRANSFER, all_present
 from tillstone.sources.scratch import materialize
 
-_SHELF = ["account_name", "octave", "direction"]
+_SHELF = ["account_name", "octave", "step"]
 
 
 def cash_legs(transactions: DataFrame) -> DataFrame:
-    """Transfers and cash-outs of positive amounts, under the `account_name` that could link them."""
+    """Transfers and cash-outs of positive amounts, under the account that could link them."""
     is_transfer = F.col("transaction_type") == TRANSFER
     account = F.when(is_transfer, F.col("receiver_name")).otherwise(F.col("sender_name"))
     return (
@@ -38,42 +38,42 @@ def _octave(amount: Column) -> Column:
     return (nearest - (amount < F.pow(2.0, nearest)).cast("int")).cast("int")
 
 
-def _shelved(cash_outs: DataFrame) -> DataFrame:
-    """Each cash-out twice: for the transfers of its own octave, and for those of the next.
+def _payment() -> Column:
+    return F.struct("step", "source_id", "amount", "is_fraud")
 
-    It matches a transfer of amount a on the shelf if its `place` is at most `direction` times a.
-    """
-    amount, octave = F.col("amount"), _octave(F.col("amount"))
 
-    def shelf(octave: Column, direction: int, place: Column) -> Column:
-        return F.struct(
-            octave.alias("octave"), F.lit(direction).alias("direction"), place.alias("place")
-        )
+def _probes(transfers: DataFrame, cash_outs: DataFrame, max_delay: int) -> DataFrame:
+    """The earliest shelves with a match for each transfer: one per octave and period, four at most.
 
-    return cash_outs.select(
-        "account_name",
-        F.inline(F.array(shelf(octave, 1, amount), shelf(octave + 1, -1, -2 * amount))),
-        "step",
-        F.struct("step", "source_id", "amount", "is_fraud").alias("cash_out"),
+    A cash-out on the shelf matches if `direction` times its amount is at most the probe's `place`.
+    """
+    period = F.floor(F.col("step") / (max_delay + 1))
+    shelves = (
+        cash_outs.groupBy(*_SHELF)
+        .agg(F.min("amount").alias("least"), F.max("amount").alias("greatest"))
+        .groupBy("account_name", "octave", period.alias("period"))
+        .agg(F.collect_list(F.struct("step", "least", "greatest")).alias("shelves"))
+    )
+    is_own_octave, amount = F.col("direction") == 1, F.col("amount")
+    asking = (
+        transfers.withColumn("period", F.explode(F.array(period, period + 1)))
+        .withColumn("direction", F.explode(F.lit([1, -1])))
+        .withColumn("octave", F.col("octave") - (~is_own_octave).cast("int"))
+        .withColumn("place", F.when(is_own_octave, amount).otherwise(-amount / 2))
     )
 
+    def has_match(shelf: Column) -> Column:
+        first_place = F.when(is_own_octave, shelf["least"]).otherwise(-shelf["greatest"])
+        in_time = (shelf["step"] - F.col("step")).between(0, max_delay)
+        return in_time & (first_place <= F.col("place"))
 
-def _probes(transfers: DataFrame, shelved: DataFrame, max_delay: int) -> DataFrame:
-    """Each transfer once for every shelf and hour, within the delay, that holds a cash-out."""
-    stocked = shelved.groupBy(*_SHELF).agg(F.collect_set("step").alias("steps"))
-    sent = F.col("transfer.step")
-    asking = transfers.select(
-        "account_name",
-        _octave(F.col("amount")).alias("octave"),
-        F.explode(F.lit([1, -1])).alias("direction"),
-        F.struct("step", "source_id", "amount", "is_fraud").alias("transfer"),
-    )
-    in_time = F.filter("steps", lambda step: step.between(sent, sent + max_delay))
-    return lookup(asking, materialize(stocked), _SHELF, "inner").select(
-        *_SHELF,
-        (F.col("direction") * F.col("transfer.amount")).alias("place"),
-        F.explode(in_time).alias("step"),
-        "transfer",
+    earliest = F.array_min(F.filter("shelves", has_match)["step"])
+    return (
+        lookup(asking, materialize(shelves), ["account_name", "octave", "period"], "inner")
+        .withColumn("transfer", _payment())
+        .withColumn("step", earliest)
+        .where(F.isnotnull("step"))
+        .select(*_SHELF, "direction", "place", "transfer")
     )
 
 
@@ -82,15 +82,22 @@ def transfer_cash_out_pairs(transactions: DataFrame, max_delay: int = 24) -> Dat
 
     First means the lowest step, then the lowest id. One cash-out may serve several transfers.
     """
-    legs = cash_legs(transactions)
-    shelved = _shelved(legs.where(~F.col("is_transfer")))
-    probes = materialize(_probes(legs.where("is_transfer"), shelved, max_delay))
-    # The bounds are included, so a transfer sorts after the cash-outs at its own place.
-    merged = shelved.unionByName(probes, allowMissingColumns=True).withColumn(
-        "is_probe", F.isnotnull("transfer")
+    legs = cash_legs(transactions).withColumn("octave", _octave(F.col("amount")))
+    cash_outs, scan = legs.where(~F.col("is_transfer")), [*_SHELF, "direction"]
+    probes = materialize(_probes(legs.where("is_transfer"), cash_outs, max_delay))
+    probed = lookup(cash_outs, probes.select(*scan).distinct(), _SHELF, "inner").select(
+        *scan, (F.col("direction") * F.col("amount")).alias("place"), _payment().alias("cash_out")
     )
+    # The bounds are included, so a transfer sorts after the cash-outs at its own place.
+    merged = materialize(probed).unionByName(probes, allowMissingColumns=True)
     scanned = with_earlier_extreme(
-        merged, "match", F.min, F.col("cash_out"), [*_SHELF, "step"], ["place"], ["is_probe"]
+        merged.withColumn("is_probe", F.isnotnull("transfer")),
+        "match",
+        F.min,
+        F.col("cash_out"),
+        key=scan,
+        order=["place"],
+        tie_break=["is_probe"],
     )
     either_fraud = F.col("transfer.is_fraud") | F.col("match.is_fraud")
     return (

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.execution import in_few_tasks
+
 # 2^14 registers give a standard error of 0.8% in about 16 KB.
 SKETCH_LOG_SIZE = 14
 
@@ -19,7 +21,7 @@ def daily_account_sketches(transactions: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_LOG_SIZE)
 
     return (
-        transactions.where(F.isnotnull("step"))
+        in_few_tasks(transactions.where(F.isnotnull("step")))
         .groupBy("sim_day", "sim_week")
         .agg(
             F.count("*").alias("payment_count"),
@@ -52,7 +54,7 @@ def heavy_receivers(transactions: DataFrame, share: float = 0.001) -> DataFrame:
     sketch = f"approx_top_k(receiver_name, {math.ceil(2 / share)}, {math.ceil(16 / share)})"
     total = F.col("total_rows")
     return (
-        transactions.where(F.isnotnull("receiver_name"))
+        in_few_tasks(transactions.where(F.isnotnull("receiver_name")))
         .agg(F.expr(sketch).alias("heaviest"), F.count("*").alias("total_rows"))
         .select(F.inline("heaviest").alias("account_name", "estimated_count"), total)
         .where(F.col("estimated_count") >= 0.75 * share * total)

@@ -19,8 +19,9 @@ def company_scorecard(complaints: DataFrame) -> DataFrame:
     def commonest(name: str) -> Column:
         return F.min(F.when(facet == name, F.struct((-rows).alias("negated_rows"), value)))
 
+    facets = ["issue", "resolution", "state"]
     companies = materialize(
-        complaints.unpivot(["product", "company"], ["issue", "resolution", "state"], "facet", "value")
+        complaints.unpivot(["product", "company"], facets, "facet", "value")
         .groupBy("product", "company", facet, value)
         .count()
         .groupBy("product", "company")

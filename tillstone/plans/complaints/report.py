@@ -48,11 +48,12 @@ def top_issues(complaints: DataFrame, k: int = 5) -> DataFrame:
 
 
 def write_complaints_report(spark: SparkSession, input_folder: str, report_folder: str) -> Version:
-    """Write the product trend and the top issues of a warehouse's or a Parquet complaints table."""
+    """Write an extract, the product trend and the top issues of a warehouse's complaints."""
     complaints = read_table(spark, input_folder, COMPLAINTS)
     return publish(
         spark,
         report_folder,
+        complaint_records=complaint_records(complaints),
         product_trend=ordered_report(product_trend(complaints), ["row_no"]),
         top_issues=ordered_report(top_issues(complaints), ["product", "issue_rank", "issue"]),
     )

@@ -36,7 +36,8 @@ def unused_rows(cleaned: DataFrame) -> DataFrame:
         .agg(F.max(revision).alias("_last"), F.count("*").alias("_revisions"))
         .where(F.col("_revisions") > 1)
     )
-    reason = F.when(F.isnull("complaint_id"), "bad_id").when(revision < F.col("_last"), "superseded")
+    is_superseded = revision < F.col("_last")
+    reason = F.when(F.isnull("complaint_id"), "bad_id").when(is_superseded, "superseded")
     return (
         lookup(cleaned, materialize(revised), ["complaint_id"])
         .select(*cleaned.columns, reason.alias("reason"))
@@ -81,7 +82,7 @@ def upsert_complaints(export: DataFrame, warehouse_folder: str) -> Version:
 
 
 def _publish(draft: Draft, table: DataFrame, cleaned: DataFrame) -> Version:
-    draft.replace(**{COMPLAINTS: table, REJECTED_COMPLAINTS: unused_rows(cleaned)})
+    draft.replace({COMPLAINTS: table, REJECTED_COMPLAINTS: unused_rows(cleaned)})
     enforce({COMPLAINTS: draft.table(COMPLAINTS)}, constraints_of(COMPLAINTS))
     published = draft.publish()
     log.info("the complaints table holds %d rows", published.row_count(COMPLAINTS))

@@ -57,7 +57,7 @@ def merge_corrections(corrections: DataFrame, staged_folder: str) -> Version:
 
     still_withdrawn = lookup(withdrawals, changes.select("source_id"), ["source_id"], "left_anti")
     draft.replace(
-        **{
+        {
             STAGED_TABLE: apply_changes(payments, changes),
             WITHDRAWALS: still_withdrawn.union(changes.where("voided").select(*_VERSION)),
         }

@@ -21,7 +21,7 @@ _MEASURES = {"volume": "count", "total_amount": "amount", "fraud_count": "frauds
 
 def write_daily_totals(payments: DataFrame, totals_folder: str) -> Version:
     totals = daily_totals(loadable_transactions(payments))
-    return publish(payments.sparkSession, totals_folder, **{TOTALS: totals})
+    return publish(payments.sparkSession, totals_folder, {TOTALS: totals})
 
 
 def corrected_groups(payments: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -70,5 +70,5 @@ def restate_totals(payments: DataFrame, corrections: DataFrame, totals_folder: s
     ]
     compared = new.alias("new").join(old.alias("old"), group, "left")
     totals = old.join(new, group, "left_anti").unionByName(new.where(F.col("volume") > 0))
-    draft.replace(**{TOTALS: totals, RESTATEMENTS: compared.select(*group, *side_by_side)})
+    draft.replace({TOTALS: totals, RESTATEMENTS: compared.select(*group, *side_by_side)})
     return draft.publish()

@@ -18,12 +18,36 @@ def fraud_analysis(spark: SparkSession, data_folder: str) -> DataFrame:
     return write_fraud_report(spark, payments, new_folder(spark, "report")).table("summary")
 
 
+def _label_totals(spark: SparkSession, data_folder: str) -> DataFrame:
+    return summary.label_totals(loadable_transactions_in(spark, data_folder))
+
+
+def overall_fraud_rate(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The percentage of labelled transactions that are fraud."""
+    return summary.overall_fraud_rate(_label_totals(spark, data_folder))
+
+
+def fraud_rate_given_type(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The percentage of each type's labelled transactions that are fraud."""
+    return summary.fraud_rate_given_type(_label_totals(spark, data_folder))
+
+
+def fraud_zero_balance_share(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How often fraud leaves the sender's or the receiver's balance at zero."""
+    return summary.zero_balance_shares(_label_totals(spark, data_folder))
+
+
 def amount_stats_by_fraud(spark: SparkSession, data_folder: str) -> DataFrame:
     """The mean, median and 95th percentile amount of fraudulent and of other transactions."""
     transactions = loadable_transactions_in(spark, data_folder)
     return summary.amount_stats(transactions, summary.label_totals(transactions))
 
 
+def drain_percentiles(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The exact 75th, 90th, 95th and 99th percentile of the absolute drain, in one row."""
+    return thresholds.drain_percentiles(loadable_transactions_in(spark, data_folder))
+
+
 def fraud_tail_probability(spark: SparkSession, data_folder: str) -> DataFrame:
     """Four exact percentiles of the absolute drain, and the chance of fraud above each."""
     return thresholds.fraud_tail_probability(loadable_transactions_in(spark, data_folder))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tillstone.execution import in_parallel
 from tillstone.plans.fraud.summary import fraud_summary
 from tillstone.plans.fraud.thresholds import fraud_tail_probability
 from tillstone.plans.warehouse.reading import read_transactions
-from tillstone.session import in_parallel
 from tillstone.sources.published import Draft, Version
 
 

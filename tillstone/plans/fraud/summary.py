@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.ordering import exact_percentiles
+from tillstone.operators.ordering import percentile_columns
 from tillstone.plans.payments import all_present
 from tillstone.sources.scratch import materialize
 
@@ -60,13 +60,7 @@ def zero_balance_shares(totals: DataFrame) -> DataFrame:
 def amount_stats(transactions: DataFrame, totals: DataFrame) -> DataFrame:
     """The mean, exact median and exact 95th percentile of the amounts of each class present."""
     labelled = transactions.where(all_present("is_fraud", "amount"))
-    found = exact_percentiles(labelled, "amount", list(AMOUNT_PERCENTILES.values()), ["is_fraud"])
-    percentiles = found.groupBy("is_fraud").agg(
-        *(
-            F.max(F.when(F.col("probability") == p, F.col("percentile"))).alias(name)
-            for name, p in AMOUNT_PERCENTILES.items()
-        )
-    )
+    percentiles = percentile_columns(labelled, "amount", AMOUNT_PERCENTILES, ["is_fraud"])
     mean = F.try_divide(F.sum("total_amount"), F.sum("amounts"))
     return totals.groupBy("is_fraud").agg(mean.alias("mean_amount")).join(percentiles, "is_fraud")
 

@@ -10,7 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.ordering import count_above, exact_percentiles, running_counts
+from tillstone.execution import in_few_tasks
+from tillstone.operators.ordering import (
+    count_above,
+    exact_percentiles,
+    percentile_columns,
+    running_counts,
+)
 from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import literal_table
 
@@ -22,6 +28,14 @@ def _drains(transactions: DataFrame) -> DataFrame:
     return known.withColumn("drain", F.abs("balance_drain"))
 
 
+def drain_percentiles(
+    transactions: DataFrame, percentiles: Sequence[int] = TAIL_PERCENTILES
+) -> DataFrame:
+    """One row with each exact percentile of the drain, in columns such as `p75`."""
+    wanted = {f"p{number}": number / 100 for number in percentiles}
+    return percentile_columns(_drains(transactions), "drain", wanted)
+
+
 def fraud_tail_probability(
     transactions: DataFrame, percentiles: Sequence[int] = TAIL_PERCENTILES
 ) -> DataFrame:
@@ -54,8 +68,7 @@ def approximate_thresholds(
     thresholds = F.percentile_approx("drain", probabilities, int(1 / rank_error))
     by_number = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "thresholds"))
     return (
-        _drains(transactions)
-        .where(F.isnotnull("transaction_type"))
+        in_few_tasks(_drains(transactions).where(F.isnotnull("transaction_type")))
         .rollup("transaction_type")
         .agg(F.count("*").alias("n"), thresholds.alias("thresholds"))
         .select("*", by_number.alias("percentile_no", "threshold_value"))

@@ -9,12 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.execution import in_parallel
 from tillstone.plans.ingestion.complaint_files import stage_complaints
 from tillstone.plans.ingestion.macro_files import REPORT_TABLE, store_series
 from tillstone.plans.ingestion.payment_files import stage_payments
 from tillstone.plans.payments import STAGED_TABLE
 from tillstone.plans.warehouse.schema import COMPLAINTS
-from tillstone.session import in_parallel
 from tillstone.sources.csv_files import count_files
 from tillstone.sources.tables import literal_table
 

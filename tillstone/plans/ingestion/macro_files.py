@@ -70,7 +70,7 @@ def store_series(downloads: DataFrame, raw_folder: str) -> Version:
     )
     report = literal_table(spark, outcomes, choices.schema).join(verified, "series_id", "left")
     columns = ["series_id", "file_id", "header", "row_count", "failed_downloads"]
-    draft.replace(**{REPORT_TABLE: report.select(*columns)})
+    draft.replace({REPORT_TABLE: report.select(*columns)})
     draft.notes.setdefault(_RAW_FILES, {}).update(written)
     return draft.publish()
 

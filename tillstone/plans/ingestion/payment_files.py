@@ -34,24 +34,27 @@ def payment_layout(header: Column) -> Column:
 def _parse(text: Column, kind: str) -> Column:
     if kind == "bigint":
         return parsing.parse_integer(text)
-    return parsing.parse_decimal(text, exponent=True) if kind == "double" else text
+    if kind == "double":
+        return parsing.parse_decimal(text, exponent=True)
+    return parsing.null_if_missing(text)
 
 
 def parse_payments(records: DataFrame) -> DataFrame:
     """Type the fields of records read with `payment_layout`; `reason` says why one is unusable."""
     lineage = [name for name in records.columns if name not in ("layout", "fields", "record")]
-    fields, positions = F.col("fields"), F.col("layout.positions")
     texts = {
-        f"{name}_text": parsing.null_if_missing(field_at(fields, positions[i]))
+        f"{name}_text": field_at(F.col("fields"), F.get("layout.positions", i))
         for i, name in enumerate(PAYMENT_COLUMNS)
     }
     values = {name: _parse(F.col(f"{name}_text"), kind) for name, kind in PAYMENT_COLUMNS.items()}
     bad_numbers = [
-        F.when(F.isnotnull(f"{name}_text") & ~parsing.is_finite(F.col(name)), f"bad_{name}")
+        F.when(F.isnull(name) & ~parsing.is_missing(F.col(f"{name}_text")), f"bad_{name}")
         for name, kind in PAYMENT_COLUMNS.items()
         if kind != "string"
     ]
-    reason = F.coalesce(staging.structural_fault(), *bad_numbers)
+    sizes = [F.abs(name) for name, kind in PAYMENT_COLUMNS.items() if kind == "double"]
+    overflow = F.when(F.greatest(*sizes) == float("inf"), "number_out_of_range")
+    reason = F.coalesce(staging.structural_fault(), *bad_numbers, overflow)
     return (
         records.where(staging.worth_a_row())
         .withColumns(texts)
@@ -83,4 +86,4 @@ def derive_features(payments: DataFrame) -> DataFrame:
 def transform_payments(spark: SparkSession, staged_folder: str, output_folder: str) -> Version:
     """Write the staged payments with their balance residual and log amount added."""
     transformed = derive_features(read_staged_payments(spark, staged_folder))
-    return publish(spark, output_folder, **{STAGED_TABLE: transformed})
+    return publish(spark, output_folder, {STAGED_TABLE: transformed})

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.plans.ingestion import all_sources, complaint_files, flows, macro_files, payment_files
+from tillstone.execution import in_parallel
+from tillstone.plans.ingestion import (
+    all_sources,
+    complaint_files,
+    flows,
+    macro_files,
+    payment_files,
+)
 from tillstone.plans.payments import PAYMENT_COLUMNS, STAGED_TABLE
 from tillstone.plans.warehouse.schema import COMPLAINTS
-from tillstone.session import in_parallel
 from tillstone.sources.landing import delivery_id, land_deliveries
 from tillstone.sources.scratch import new_folder
 from tillstone.sources.tables import input_path, read_input

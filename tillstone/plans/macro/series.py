@@ -1,4 +1,4 @@
-"""Read the macro series into one long table of `series_id`, `observation_date`, `observed_value`."""
+"""Read the macro series into one long table with a row per series, date and value."""
 
 from __future__ import annotations
 

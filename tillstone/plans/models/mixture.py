@@ -82,5 +82,6 @@ def amount_mixtures(transactions: DataFrame, types: Sequence[str] = FRAUD_PRONE_
     return literal_table(
         transactions.sparkSession,
         fits,
-        "transaction_type string, component_no int, n bigint, weight double, mu double, sigma double",
+        "transaction_type string, component_no int, n bigint, "
+        "weight double, mu double, sigma double",
     )

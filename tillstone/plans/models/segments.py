@@ -9,12 +9,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.execution import in_parallel
 from tillstone.plans.payments import all_present
-from tillstone.session import in_parallel
-from tillstone.sources.scratch import materialize_measured
+from tillstone.sources.scratch import materialize, materialize_measured
 
 MEASURES = ("sent_count", "sent_amount", "received_count", "received_amount")
 
+# In standard deviations.
+_CELL_WIDTH = 0.1
+
 
 def account_flows(transactions: DataFrame) -> DataFrame:
     """The number and sum of the positive amounts that each account sent and received."""
@@ -28,10 +31,11 @@ def account_flows(transactions: DataFrame) -> DataFrame:
     return flows.select("amount", roles).groupBy("account_name").agg(*totals)
 
 
-def segment_accounts(transactions: DataFrame, segments: int = 6, starts: int = 3) -> DataFrame:
+def segment_accounts(transactions: DataFrame, segments: int = 6, starts: int = 6) -> DataFrame:
     """Each account's flows and its `segment`, by k-means on their standardised logarithms.
 
-    K-means can settle on a poor grouping, so the best of several `starts` is kept.
+    K-means can settle on a poor grouping, so the best of several `starts` is kept. They search
+    among the counts of accounts on a fine grid; each account is then assigned by its own values.
     """
     logs = {name: F.log1p(name) for name in MEASURES}
     accounts, spread = materialize_measured(
@@ -43,11 +47,17 @@ def segment_accounts(transactions: DataFrame, segments: int = 6, starts: int = 3
     if not scaled:
         return accounts.withColumn("segment", F.lit(0))
 
-    points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
+    cell = [F.floor(x / _CELL_WIDTH).alias(f"cell_{i}") for i, x in enumerate(scaled)]
+    cells = materialize(
+        accounts.groupBy(*cell)
+        .agg(F.count("*").alias("weight"), F.array(*map(F.avg, scaled)).alias("centre"))
+        .select("weight", array_to_vector("centre").alias("features"))
+    )
     searches = [
-        partial(KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit, points)
+        partial(KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50).fit, cells)
         for seed in range(starts)
     ]
     models = in_parallel(transactions.sparkSession, *searches)
     best = min(models, key=lambda model: model.summary.trainingCost)
+    points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
     return best.transform(points).select(*accounts.columns, F.col("prediction").alias("segment"))

@@ -22,9 +22,23 @@ def transaction_analysis(spark: SparkSession, data_folder: str) -> DataFrame:
     return report.table("daily_panel")
 
 
+def _daily_totals(spark: SparkSession, data_folder: str) -> DataFrame:
+    return daily.daily_totals(loadable_transactions_in(spark, data_folder))
+
+
+def daily_volume(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The number of transactions per day and type."""
+    return daily.daily_volume(_daily_totals(spark, data_folder))
+
+
+def daily_mean_amount(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The mean amount per day and type."""
+    return daily.daily_mean_amount(_daily_totals(spark, data_folder))
+
+
 def daily_fraud(spark: SparkSession, data_folder: str) -> DataFrame:
     """The number of fraudulent transactions on each day that has any."""
-    return daily.daily_fraud(daily.daily_totals(loadable_transactions_in(spark, data_folder)))
+    return daily.daily_fraud(_daily_totals(spark, data_folder))
 
 
 def amounts_for_types(spark: SparkSession, data_folder: str) -> DataFrame:

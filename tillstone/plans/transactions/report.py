@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tillstone.execution import in_parallel
 from tillstone.plans.transactions import daily
 from tillstone.plans.transactions.distributions import (
     AmountDistribution,
@@ -11,7 +12,6 @@ from tillstone.plans.transactions.distributions import (
     drain_inconsistency,
 )
 from tillstone.plans.warehouse.reading import read_transactions
-from tillstone.session import in_parallel
 from tillstone.sources.published import Version, publish
 from tillstone.sources.scratch import materialize
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.execution import in_parallel
 from tillstone.operators.joins import lookup
 from tillstone.operators.keys import fingerprint
 from tillstone.plans.payments import as_transactions, loadable_transactions
@@ -21,7 +22,6 @@ from tillstone.plans.warehouse.schema import (
     TIME,
 )
 from tillstone.plans.warehouse.screening import unloadable_payments
-from tillstone.session import in_parallel
 from tillstone.sources.published import Draft, Version, current_version
 from tillstone.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def forget_appends(draft: Draft) -> None:
 
 def _append_numbered(draft: Draft, table: str, rows: DataFrame, after: int) -> None:
     before = draft.row_count(table) if table in draft else 0
-    draft.append(**{table: rows})
+    draft.append({table: rows})
     draft.notes.setdefault(_LAST_IDS, {})[table] = after + draft.row_count(table) - before
 
 
@@ -66,7 +66,7 @@ def extend_dimension(draft: Draft, dimension: NamedDimension, transactions: Data
     after = last_id(draft, table)
     added = dimension.members(lookup(names, known, [name], "left_anti"), after)
     _append_numbered(draft, table, added, after)
-    return known.unionByName(draft.table(table).where(F.col(key) > after).select(name, key))
+    return known.unionByName(draft.added(table).select(name, key))
 
 
 def add_payments(draft: Draft, payments: DataFrame) -> None:
@@ -81,7 +81,7 @@ def add_payments(draft: Draft, payments: DataFrame) -> None:
         plain_tables[ACCOUNT_TYPES] = dimensions.account_type_dimension(spark)
     _, after, *ids = in_parallel(
         spark,
-        partial(draft.append, **plain_tables),
+        partial(draft.append, plain_tables),
         partial(last_id, draft, FACT),
         *(partial(extend_dimension, draft, d, transactions) for d in dimensions.NAMED_DIMENSIONS),
     )

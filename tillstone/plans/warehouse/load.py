@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.errors import DataQualityError
+from tillstone.execution import in_parallel
 from tillstone.functions.calendar import HOURS_PER_WEEK
 from tillstone.operators.constraints import enforce
 from tillstone.operators.keys import fingerprint
@@ -26,7 +27,6 @@ from tillstone.plans.warehouse.schema import (
     constraints_of,
 )
 from tillstone.plans.warehouse.screening import MISSING_KEY, MISSING_VALUE, unloadable_payments
-from tillstone.session import in_parallel
 from tillstone.sources.published import Draft, Version
 from tillstone.sources.tables import literal_table
 
@@ -41,7 +41,7 @@ def rebuild(payments: DataFrame, warehouse_folder: str) -> Version:
     """
     draft = Draft(payments.sparkSession, warehouse_folder)
     _write_dimensions(draft, payments)
-    draft.replace(**{FACT: _facts(draft, payments)})
+    draft.replace({FACT: _facts(draft, payments)})
     return _validate_and_publish(draft, payments)
 
 
@@ -68,7 +68,7 @@ def rebuild_resumably(
         progress = Draft(spark, progress_folder)
         in_week = F.col("step").between((week - 1) * HOURS_PER_WEEK + 1, week * HOURS_PER_WEEK)
         loaded = progress.row_count(FACT) if FACT in progress else 0
-        progress.append(**{FACT: _facts(progress, payments.where(in_week), after=loaded)})
+        progress.append({FACT: _facts(progress, payments.where(in_week), after=loaded)})
         progress.notes["weeks_left"].remove(week)
         progress.publish()
         if written == max_weeks:
@@ -89,9 +89,9 @@ def _write_dimensions(draft: Draft, payments: DataFrame) -> None:
     }
     in_parallel(
         spark,
-        lambda: draft.replace(**{ACCOUNTS: ACCOUNT_DIMENSION.build(transactions)}),
-        lambda: draft.replace(**{TYPES: TYPE_DIMENSION.build(transactions)}),
-        lambda: draft.replace(**plain_tables),
+        lambda: draft.replace({ACCOUNTS: ACCOUNT_DIMENSION.build(transactions)}),
+        lambda: draft.replace({TYPES: TYPE_DIMENSION.build(transactions)}),
+        lambda: draft.replace(plain_tables),
     )
 
 
@@ -105,7 +105,7 @@ def _validate_and_publish(draft: Draft, payments: DataFrame) -> Version:
     in_parallel(
         draft.spark,
         lambda: enforce({name: draft.table(name) for name in declared}, declared),
-        lambda: draft.replace(**{RECONCILIATION: _reconcile(draft, payments)}),
+        lambda: draft.replace({RECONCILIATION: _reconcile(draft, payments)}),
     )
     forget_appends(draft)
     return draft.publish()
@@ -116,7 +116,7 @@ def _reconcile(draft: Draft, payments: DataFrame) -> DataFrame:
     source, loaded = payments.count(), draft.table(FACT).count()
     rejected = dict(draft.table(REJECTED_PAYMENTS).groupBy("reason").count().collect())
     if source != loaded + sum(rejected.values()):
-        raise DataQualityError(f"of {source} payments, {loaded} were loaded and {rejected} rejected")
+        raise DataQualityError(f"of {source} payments, {loaded} were loaded; rejected: {rejected}")
     level = logging.INFO if source == loaded else logging.WARNING
     log.log(level, "loaded %d of %d payments", loaded, source)
     counts = source, loaded, rejected.get(MISSING_KEY, 0), rejected.get(MISSING_VALUE, 0)

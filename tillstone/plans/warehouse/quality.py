@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tillstone.errors import DataQualityError
 from tillstone.operators.constraints import invalid_keys, orphan_keys
 from tillstone.operators.joins import lookup
-from tillstone.plans.warehouse.reading import Tables, open_warehouse
+from tillstone.plans.warehouse.reading import open_warehouse
 from tillstone.plans.warehouse.schema import CONSTRAINTS, FACT
 from tillstone.sources.scratch import materialize
+from tillstone.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,7 @@ def duplicate_ids(facts: DataFrame) -> DataFrame:
 
 
 def orphan_fact_keys(tables: Tables) -> DataFrame:
-    """Each foreign key value that no dimension row has, null included, with the facts it affects."""
+    """Each foreign key value that no dimension row has, null included, with its facts."""
     first_id = F.min("transaction_id").alias("first_transaction_id")
     orphans = [
         orphan_keys(tables[FACT], column, tables[parent], parent_key, first_id).select(

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.execution import in_parallel
 from tillstone.functions.calendar import sim_week
 from tillstone.operators import constraints
 from tillstone.operators.profile import profile_columns
@@ -22,7 +23,6 @@ from tillstone.plans.warehouse.schema import (
     TYPES,
     constraints_of,
 )
-from tillstone.session import in_parallel
 from tillstone.sources.published import current_version
 from tillstone.sources.scratch import new_folder
 from tillstone.sources.tables import read_input
@@ -204,7 +204,8 @@ def denormalized_facts(spark: SparkSession, data_folder: str) -> DataFrame:
 def warehouse_sql_views(spark: SparkSession, data_folder: str) -> DataFrame:
     """Open the stored tables and the four views to SQL, and count the rows of each view."""
     tables = reading.stored_tables(spark, data_folder, *STORED_NAMES)
-    views.register_views({**tables, **{alias: tables[name] for name, alias in STORED_NAMES.items()}})
+    by_stored_name = {alias: tables[name] for name, alias in STORED_NAMES.items()}
+    views.register_views({**tables, **by_stored_name})
     return spark.sql(VIEW_COVERAGE_SQL)
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.execution import in_parallel
 from tillstone.functions.calendar import calendar_columns
 from tillstone.operators.joins import lookup
 from tillstone.plans.payments import loadable_transactions, read_staged_payments, with_measures
@@ -21,13 +21,10 @@ from tillstone.plans.warehouse.schema import (
     TIME,
     TYPES,
 )
-from tillstone.session import in_parallel
 from tillstone.sources import filesystem
 from tillstone.sources.published import Draft, Version, current_version
 from tillstone.sources.scratch import materialize
-from tillstone.sources.tables import input_path, read_input
-
-Tables = Mapping[str, DataFrame]
+from tillstone.sources.tables import Tables, input_path, read_input
 
 
 def _completed(spark: SparkSession, tables: Tables) -> Tables:

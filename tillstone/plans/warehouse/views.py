@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.calendar import year_month
-from tillstone.plans.warehouse.reading import Tables, with_time
+from tillstone.plans.warehouse.reading import with_time
 from tillstone.plans.warehouse.schema import COMPLAINTS, FACT, TIME
+from tillstone.sources.tables import Tables
 
 DAYS_PER_MONTH = 30
 

@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-import contextvars
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 HOT_KEY_ROWS = "spark.tillstone.hotKeyRows"
 WHOLE_FILE_BYTES = "spark.tillstone.wholeFileBytes"
 
@@ -23,8 +17,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own case mapping is enough for headers and loads seconds faster than ICU's.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Lets a task write good and quarantined rows side by side instead of sorting them apart.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Iterative jobs cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -40,11 +32,15 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a large shuffle is spread over in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -55,18 +51,3 @@ def hot_key_rows(spark: SparkSession) -> int:
 def whole_file_bytes(spark: SparkSession) -> int:
     """The size up to which a CSV file is parsed by one task; larger files are split."""
     return int(spark.conf.get(WHOLE_FILE_BYTES, str(8 << 20)))
-
-
-def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Submit independent Spark actions together, so that small ones don't leave the cluster idle.
-
-    Results come back in order. An error is raised once all the actions have ended.
-    """
-    if len(actions) <= 1:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
-    return [action.result() for action in running]

@@ -16,15 +16,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstone.execution import planned_bytes
 from tillstone.functions import csv_text
 from tillstone.operators.joins import lookup
-from tillstone.session import whole_file_bytes
+from tillstone.session import shuffle_partitions, whole_file_bytes
 from tillstone.sources import filesystem
 from tillstone.sources.scratch import materialize
 
 Layout = Callable[[Column], Column]
 
 LINES_PER_CHUNK = 2000
+_BYTES_PER_TASK = 128 << 20
 
 
 def layouts_of_texts(files: DataFrame, layout: Layout, multiline: bool = False) -> DataFrame:
@@ -37,16 +39,24 @@ def layouts_of_texts(files: DataFrame, layout: Layout, multiline: bool = False)
     )
 
 
-def records_of_texts(files: DataFrame, layout: Layout, multiline: bool = False) -> DataFrame:
-    """The records of files held in a `content` column. The other columns are kept."""
+def records_of_texts(
+    files: DataFrame, layout: Layout, multiline: bool = False, spread: bool = False
+) -> DataFrame:
+    """The records of files held in a `content` column. The other columns are kept.
+
+    With `spread` the records are dealt out over the cluster, for files of very uneven size.
+    """
     body = F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))
-    return (
+    records = (
         layouts_of_texts(files, layout, multiline)
         .select("*", F.posexplode_outer(body).alias("record_id", "record"))
         .drop("records")
         .withColumn("record_id", F.col("record_id").cast("bigint") + 1)
-        .withColumn("fields", csv_text.split_fields(F.col("record")))
     )
+    if spread:
+        identity = [*files.drop("content").columns, "record_id"]
+        records = records.repartition(shuffle_partitions(files.sparkSession), *identity)
+    return records.withColumn("fields", csv_text.split_fields(F.col("record")))
 
 
 def read_records(
@@ -57,10 +67,12 @@ def read_records(
     is_small = F.col("_metadata.file_size") <= whole_file_bytes(spark)
     source_file = F.col("_metadata.file_path").alias("source_file")
 
-    texts = spark.read.text(folder, wholetext=True).where(is_small)
-    small = records_of_texts(
-        texts.select(source_file, F.col("value").alias("content")), layout, multiline
-    )
+    texts = spark.read.text(folder, wholetext=True)
+    # Spark would give a task only a few dozen tiny files, and each task writes its own output.
+    tasks = max(spark.sparkContext.defaultParallelism, planned_bytes(texts) // _BYTES_PER_TASK)
+    contents = texts.where(is_small).select(source_file, F.col("value").alias("content"))
+    small = records_of_texts(contents.coalesce(tasks), layout, multiline)
+
     lines = spark.read.text(folder, lineSep="\n").where(~is_small)
     if lines.isEmpty():
         return small

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession | SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path as that file system names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.errors import ConcurrentPublishError
-from tillstone.session import in_parallel
+from tillstone.execution import in_parallel
 from tillstone.sources import filesystem
-from tillstone.sources.tables import empty_table
+from tillstone.sources.tables import Tables, empty_table
 
 MAX_PARTS = 32
 
+_NO_TABLES: Tables = MappingProxyType({})
+
 
 @dataclass
 class Version:
@@ -91,12 +94,15 @@ class Draft(Version):
         for name in names:
             self.tables.pop(name, None)
 
-    def replace(self, **tables: DataFrame) -> None:
-        self.drop(*tables)
-        self.append(**tables)
+    def replace(self, tables: Tables = _NO_TABLES, /, **named: DataFrame) -> None:
+        """Write tables anew. As with `dict`, they are given as a mapping or by keyword."""
+        self.drop(*tables, *named)
+        self.append(tables, **named)
 
-    def append(self, **tables: DataFrame) -> None:
-        in_parallel(self.spark, *(partial(self._write, *table) for table in tables.items()))
+    def append(self, tables: Tables = _NO_TABLES, /, **named: DataFrame) -> None:
+        """Add rows to tables, which are created if need be. The writes run side by side."""
+        writes = [partial(self._write, name, rows) for name, rows in {**tables, **named}.items()]
+        in_parallel(self.spark, *writes)
 
     def added(self, name: str) -> DataFrame:
         """The rows that this draft has written to a table."""
@@ -199,10 +205,12 @@ def current_version(spark: SparkSession, folder: str) -> Version:
     return Version(spark, folder, number, **listing)
 
 
-def publish(spark: SparkSession, folder: str, **tables: DataFrame) -> Version:
+def publish(
+    spark: SparkSession, folder: str, tables: Tables = _NO_TABLES, /, **named: DataFrame
+) -> Version:
     """Replace the given tables of a folder together."""
     draft = Draft(spark, folder)
-    draft.replace(**tables)
+    draft.replace(tables, **named)
     return draft.publish()
 
 

@@ -1,8 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table cuts lineage, survives the loss of any executor, and tells the planner its true
-size. The folder is the one named by `spark.checkpoint.dir`. Only a local session may leave that
-setting out; it then gets a temporary folder that lasts as long as the process.
+size. Each run makes a subfolder of `spark.checkpoint.dir` for itself, and removes that subfolder
+when its process ends. Only a local session may leave the setting out; it then uses the machine's
+temporary folder.
 """
 
 from __future__ import annotations
@@ -14,36 +15,41 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
-from threading import Lock
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstone.sources import filesystem
 
-_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
-_local_root_lock = Lock()
-
+Measured = tuple[DataFrame, dict[str, Any]]
 
-@functools.cache
-def _local_root() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tillstone-", ignore_cleanup_errors=True)
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
-def _root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    with _local_root_lock:
-        return f"file:{Path(_local_root().name).as_posix()}"
+    return f"file:{Path(tempfile.gettempdir()).as_posix()}"
+
+
+@functools.cache
+def _run_folder(spark_context: SparkContext, shared: str) -> str:
+    folder = f"{shared}/tillstone-{uuid.uuid4().hex}"
+    store, location = filesystem.locate(spark_context, folder)
+    store.mkdirs(location)
+    store.deleteOnExit(location)
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str = "table") -> str:
     """The path of a scratch folder that nothing has used before."""
-    folder = f"{_root(spark)}/{label}-{uuid.uuid4().hex}"
+    shared = _shared_folder(spark)
+    folder = f"{_run_folder(spark.sparkContext, shared)}/{label}-{uuid.uuid4().hex}"
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
@@ -72,9 +78,7 @@ def _remove(spark: SparkSession, folder: str) -> None:
     store.delete(location, True)
 
 
-def _write(
-    rows: DataFrame, folder: str, metrics: dict[str, Column]
-) -> tuple[DataFrame, dict[str, Any]]:
+def _write(rows: DataFrame, folder: str, metrics: dict[str, Column]) -> Measured:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     (rows.observe(observation, *named) if named else rows).write.parquet(folder)
@@ -87,7 +91,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **metrics: Column) -> Measured:
     """`materialize`, also returning aggregates that are gathered during the same pass."""
     return _write(rows, new_folder(rows.sparkSession), metrics)
 
@@ -98,7 +102,7 @@ class LoopState:
     def __init__(self) -> None:
         self._folder: str | None = None
 
-    def advance(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def advance(self, rows: DataFrame, /, **metrics: Column) -> Measured:
         """Write the next state, which may be computed from the current one, and measure it."""
         spark, superseded = rows.sparkSession, self._folder
         self._folder = new_folder(spark)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tillstone.sources import filesystem
 
+Tables = Mapping[str, DataFrame]
+
 
 def input_path(data_folder: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""

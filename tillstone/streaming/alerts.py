@@ -72,7 +72,7 @@ class CashOutAlerts(StreamJob):
             & (slot["is_new"] | F.col("is_new")),
         )
         transfers = lookup(legs.where("is_transfer"), materialize(occupied), self._link, "inner")
-        matched = transfers.select("source_id", "step", *self._link, F.explode(matching).alias("slot"))
+        matched = transfers.withColumn("slot", F.explode(matching)).drop("slots")
         return pair_up(materialize(matched), cash_outs, [*self._link, "slot"]).select(
             F.col("source_id").alias("transfer_id"),
             "cashout_id",

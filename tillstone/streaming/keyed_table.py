@@ -27,7 +27,7 @@ class KeyedTable:
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Insert or replace rows, of which there may be only one per key."""
-        draft.append(**{self.name: rows.withColumn(_WRITTEN_IN, F.lit(draft.number))})
+        draft.append({self.name: rows.withColumn(_WRITTEN_IN, F.lit(draft.number))})
         draft.compact(self.name, self._newest)
 
     def read(self, version: Version, among: DataFrame | None = None) -> DataFrame:

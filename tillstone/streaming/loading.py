@@ -40,7 +40,7 @@ class PaymentFileStaging(StreamJob):
         files = lookup(
             batch.select("file_id", "content"), materialize(first_deliveries), ["file_id"], "inner"
         )
-        records = parse_payments(records_of_texts(files, payment_layout))
+        records = parse_payments(records_of_texts(files, payment_layout, spread=True))
         staging.append_records(draft, STAGED_TABLE, records, ("file_id", "record_id"))
 
         staged = (
@@ -54,7 +54,7 @@ class PaymentFileStaging(StreamJob):
             .agg(F.count("record").alias("quarantined_rows"))
         )
         entries = deliveries.join(staged, "file_id", "left").join(quarantined, "file_id", "left")
-        draft.append(**{LOAD_LOG: entries.fillna(0)})
+        draft.append({LOAD_LOG: entries.fillna(0)})
 
     def summarize(self, version: Version) -> DataFrame:
         totals = ("staged_rows", "quarantined_rows", "staged_amount")

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.joins import lookup
 from tillstone.plans.payments import all_present, as_transactions
-from tillstone.plans.warehouse.reading import Tables
 from tillstone.plans.warehouse.schema import ACCOUNTS, TYPES
 from tillstone.sources.published import Draft, Version
 from tillstone.sources.scratch import materialize
+from tillstone.sources.tables import Tables
 from tillstone.streaming.job import StreamJob
 
 
 class RollingTotals(StreamJob):
-    """Keeps `rolling_totals`: volume, mean amount and fraud per type in overlapping 24-hour windows.
+    """Keeps `rolling_totals`: volume, mean amount and fraud per type in sliding 24-hour windows.
 
     Spark's state holds one row per type and six-hour pane, so it doesn't grow with the payments,
     and a payment is added to one pane rather than to four windows.

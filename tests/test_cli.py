@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support import PAYMENT_HEADER, write_files
+from tillstone.catalog import all_queries
 from tillstone.cli import build_parser, main
 from tillstone.jobs import JOBS
 from tillstone.sources.published import read_table
@@ -32,3 +35,9 @@ def test_from_files_to_sql(spark, tmp_path, capsys, caplog):
 def test_a_named_query_can_be_written_out(spark, awkward_data, tmp_path):
     assert main(["query", "dim_time", awkward_data, "--output-folder", str(tmp_path)]) == 0
     assert read_table(spark, str(tmp_path), "dim_time").count() > 0
+
+
+def test_all_commands_and_queries_are_documented():
+    project = Path(__file__).parents[1]
+    assert all(f"`{name}`" in (project / "README.md").read_text() for name in JOBS)
+    assert all(f"`{name}`" in (project / "docs/queries.md").read_text() for name in all_queries())

@@ -33,6 +33,13 @@ def test_tables_appear_together_and_only_when_published(spark, tmp_path):
     assert tuples(first.table("a")) == [(0,)]
 
 
+def test_only_replaced_tables_are_listed_as_unused(spark, tmp_path):
+    first = publish(spark, str(tmp_path), a=spark.range(1), b=spark.range(1))
+    assert published.unused_folders(spark, str(tmp_path)) == []
+    publish(spark, str(tmp_path), a=spark.range(2))
+    assert published.unused_folders(spark, str(tmp_path)) == first.paths("a")
+
+
 def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path):
     failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "made to fail").isNull())
     with pytest.raises(Exception, match="made to fail"):

@@ -47,13 +47,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _report(outcome: DataFrame | Version | None) -> None:
+def _report(outcome: DataFrame | Version | list[str] | None) -> None:
     if isinstance(outcome, DataFrame):
         outcome.show(_ROWS_SHOWN, truncate=80)
     elif isinstance(outcome, Version):
         print(f"version {outcome.number} of {outcome.folder}")
         for table in sorted(outcome.tables):
             print(f"  {table}: {outcome.row_count(table):,} rows")
+    elif outcome:
+        print(*outcome, sep="\n")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

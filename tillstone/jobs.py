@@ -26,7 +26,7 @@ from tillstone.plans.warehouse.quality import run_quality_gate
 from tillstone.plans.warehouse.reading import adopt_stored_tables, open_warehouse
 from tillstone.plans.warehouse.schema import COMPLAINTS
 from tillstone.plans.warehouse.views import register_views
-from tillstone.sources.published import Version, adopt, publish, read_table
+from tillstone.sources.published import Version, adopt, publish, read_table, unused_folders
 from tillstone.streaming.alerts import CashOutAlerts, SenderBursts
 from tillstone.streaming.job import StreamJob, parquet_stream
 from tillstone.streaming.loading import PaymentFileStaging, WarehouseLoad
@@ -200,4 +200,5 @@ JOBS = {
     "monitor-quality": monitor_quality,
     "sql": run_sql,
     "query": run_query,
+    "unused-folders": unused_folders,
 }

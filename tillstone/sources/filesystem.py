@@ -36,6 +36,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    filesystem, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location)]
+
+
 def require(spark: SparkSession, path: str) -> str:
     """Return `path`, or fail with a plain error if there is nothing there."""
     if not exists(spark, path):

@@ -3,7 +3,8 @@
 A job writes its tables to fresh subfolders and then adds one small file, `_versions/N.json`,
 that lists the subfolders making up each table. Readers follow the highest N. So a failed job
 leaves nothing to read, a rerun replaces its tables without a moment in which they are missing,
-and an append never rewrites what is already there. Nothing is ever deleted.
+and an append never rewrites what is already there. Nothing is ever deleted; `unused_folders` says
+what could be.
 """
 
 from __future__ import annotations
@@ -221,6 +222,18 @@ def adopt(spark: SparkSession, parquet_path: str, folder: str, table: str) -> Ve
     return draft.publish()
 
 
+def unused_folders(spark: SparkSession, folder: str) -> list[str]:
+    """List the subfolders that the current version of an output folder no longer needs.
+
+    They are left by earlier versions and failed runs, and can be expired once no job is writing
+    to the folder, no load is paused in it, and no reader still holds an earlier version.
+    """
+    version = current_version(spark, filesystem.require(spark, folder))
+    in_use = json.dumps([version.tables, version.notes])
+    written = filesystem.matching(spark, f"{version.folder}/{{*,*/*/*}}/{'[0-9a-f]' * 32}")
+    return [path for path in written if path.rpartition("/")[2] not in in_use]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table `name` of an output folder, or the folder itself if it is plain Parquet."""
     if filesystem.is_folder(spark, folder) and filesystem.exists(spark, _versions_folder(folder)):

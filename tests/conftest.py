@@ -6,16 +6,17 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import session_settings, write_tables
-from tillstone.session import HOT_KEY_ROWS, WHOLE_FILE_BYTES, build_session
+from tests.support import AS_IF_LARGE, session_settings, write_tables
+from tillstone.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -27,15 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send small data down the paths for large data: shuffled joins, salted keys, split files."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "16k",
-        "spark.sql.files.openCostInBytes": "4k",
-        HOT_KEY_ROWS: "10",
-        WHOLE_FILE_BYTES: "2000",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -9,6 +9,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillstone.plans.payments import as_transactions
+from tillstone.session import HOT_KEY_ROWS, WHOLE_FILE_BYTES
+
+# Sends small data down the paths for large data: shuffled joins, salted keys, split files.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "16k",
+    "spark.sql.files.openCostInBytes": "4k",
+    HOT_KEY_ROWS: "10",
+    WHOLE_FILE_BYTES: "2000",
+}
 
 _LONG, _DOUBLE, _TEXT, _TIME = pa.int64(), pa.float64(), pa.string(), pa.timestamp("us")
 

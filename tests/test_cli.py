@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import PAYMENT_HEADER, write_files
+from tests.support import PAYMENT_HEADER, write_files, write_tables
 from tillstone.catalog import all_queries
 from tillstone.cli import build_parser, main
 from tillstone.jobs import JOBS
@@ -32,6 +32,20 @@ def test_from_files_to_sql(spark, tmp_path, capsys, caplog):
     assert "1.0" in capsys.readouterr().out
 
 
+def test_files_can_be_screened_but_not_corrected_without_ids(spark, tmp_path, caplog):
+    # The same made-up payment, twice.
+    landed = write_files(tmp_path / "csv", a=PAYMENT_HEADER + "\n1,DEBIT,5,C1,9,4,M1,0,0,0,0" * 2)
+    staged, screened = f"{tmp_path}/staged", f"{tmp_path}/screened"
+    assert main(["ingest-payments", landed, staged]) == 0
+    assert main(["screen-payments", staged, screened]) == 0
+    repeat = read_table(spark, screened, "quarantine").first()
+    assert (repeat.reasons, repeat.record_id, repeat.repeat_of.record_id) == ("repeat", 2, 1)
+
+    corrections = write_tables(tmp_path, payment_corrections=[]) + "/payment_corrections.parquet"
+    assert main(["merge-corrections", corrections, staged]) == 1
+    assert "no column found for: source_id" in caplog.text
+
+
 def test_a_named_query_can_be_written_out(spark, awkward_data, tmp_path):
     assert main(["query", "dim_time", awkward_data, "--output-folder", str(tmp_path)]) == 0
     assert read_table(spark, str(tmp_path), "dim_time").count() > 0

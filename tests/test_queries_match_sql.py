@@ -1,35 +1,38 @@
 """Every query that has an equivalent SQL statement returns the same columns and rows as it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, sql_table
+from tests.support import AS_IF_LARGE, assert_same_rows, session_settings, sql_table
 from tillstone.catalog import all_queries, equivalent_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
+SETTINGS = {"sample_data": {}, "awkward_data": AS_IF_LARGE, "empty_data": {}}
 
 
-def assert_matches_sql(spark, name, data_folder):
-    actual = QUERIES[name](spark, data_folder).toArrow()
-    expected = sql_table(data_folder, equivalent_sql(QUERIES[name]))
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark):
+    """A data folder, and the outcome of each selected query on it. They run side by side."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    names = [case["name"] for case in cases if case["runs"] == request.param]
 
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, sample_data, name):
-    assert_matches_sql(spark, name, sample_data)
+    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_planned_as_if_large(spark, as_if_large, awkward_data, name):
-    assert_matches_sql(spark, name, awkward_data)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(spark, name, empty_data)
+def test_query_matches_its_sql(runs, name):
+    folder, outcomes = runs
+    actual, expected = outcomes[name].result(), sql_table(folder, equivalent_sql(QUERIES[name]))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual, expected)
 
 
 # The queries without SQL that list fixed rows even when there is no input.

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_data import awkward_tables
 from tests.support import (
     LOADABLE,
+    PAYMENT_HEADER,
     arrow_table,
     assert_same_rows,
     cash_out,
@@ -16,6 +17,7 @@ from tests.support import (
     sql_rows,
     transfer,
     tuples,
+    write_files,
 )
 from tillstone.catalog import equivalent_sql
 from tillstone.operators.constraints import enforce
@@ -24,7 +26,7 @@ from tillstone.plans.warehouse.schema import ACCOUNTS, FACT, TIME, TYPES, constr
 from tillstone.sources import published
 from tillstone.streaming import queries
 from tillstone.streaming.alerts import CashOutAlerts, SenderBursts
-from tillstone.streaming.job import parquet_stream
+from tillstone.streaming.inputs import landed_file_stream, parquet_stream
 from tillstone.streaming.loading import PaymentFileStaging, WarehouseLoad
 from tillstone.streaming.monitoring import QualityMonitor, RollingTotals
 from tillstone.streaming.revisions import CorrectionTracker, MonthlyComplaintCounts
@@ -41,7 +43,7 @@ class Feed:
         for rows in batches:
             file = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
             pq.write_table(arrow_table(self.table, rows), file)
-        return self.job.catch_up(parquet_stream(self.job.spark, str(self.folder), 1))
+        return self.job.run(parquet_stream(self.job.spark, str(self.folder), 1))
 
     def deliver_roughly(self, monkeypatch):
         """Four shuffled batches, with a crash before the second is published and one just after."""
@@ -110,6 +112,16 @@ def test_the_streamed_warehouse_survives_crashes(spark, awkward_data, tmp_path,
     assert kept == len(awkward_tables()["payments"])
 
 
+def test_a_csv_file_that_lands_again_is_staged_once(spark, tmp_path):
+    job, landing = PaymentFileStaging(spark, f"{tmp_path}/out"), tmp_path / "landing"
+    # A made-up file with one good record and one broken one.
+    text = f"{PAYMENT_HEADER}\n1,DEBIT,5,C1,9,4,M1,0,0,0,0\nbroken\n"
+    for deliveries, day in enumerate(("monday", "tuesday"), start=1):
+        write_files(landing / day, log=text)
+        log = job.run(landed_file_stream(spark, str(landing)))
+        assert tuples(log) == [("log.csv", deliveries, 1, 1, 5.0)]
+
+
 def test_an_alert_is_raised_when_its_second_payment_arrives(spark, tmp_path):
     feed = Feed(CashOutAlerts(spark, f"{tmp_path}/out"), "payments", tmp_path)
     sent, taken, unrelated = payment_rows(transfer("A", "B", step=3), cash_out("B", step=27), {})

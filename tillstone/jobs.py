@@ -28,19 +28,21 @@ from tillstone.plans.warehouse.schema import COMPLAINTS
 from tillstone.plans.warehouse.views import register_views
 from tillstone.sources.published import Version, adopt, publish, read_table, unused_folders
 from tillstone.streaming.alerts import CashOutAlerts, SenderBursts
-from tillstone.streaming.job import StreamJob, parquet_stream
+from tillstone.streaming.inputs import landed_file_stream, parquet_stream
 from tillstone.streaming.loading import PaymentFileStaging, WarehouseLoad
 from tillstone.streaming.monitoring import QualityMonitor, RollingTotals
 from tillstone.streaming.revisions import CorrectionTracker, MonthlyComplaintCounts
 
+# Each stream's job, and how it reads its input folder.
 STREAMS = {
-    "payment-files": PaymentFileStaging,
-    "warehouse-load": WarehouseLoad,
-    "rolling-totals": RollingTotals,
-    "cashout-alerts": CashOutAlerts,
-    "sender-bursts": SenderBursts,
-    "payment-corrections": CorrectionTracker,
-    "monthly-complaints": MonthlyComplaintCounts,
+    "payment-csv": (PaymentFileStaging, landed_file_stream),
+    "payment-files": (PaymentFileStaging, parquet_stream),
+    "warehouse-load": (WarehouseLoad, parquet_stream),
+    "rolling-totals": (RollingTotals, parquet_stream),
+    "cashout-alerts": (CashOutAlerts, parquet_stream),
+    "sender-bursts": (SenderBursts, parquet_stream),
+    "payment-corrections": (CorrectionTracker, parquet_stream),
+    "monthly-complaints": (MonthlyComplaintCounts, parquet_stream),
 }
 
 
@@ -127,11 +129,6 @@ def score_payments(
     return publish(spark, output_folder, scored_transactions=scored)
 
 
-def _follow(job: StreamJob, input_folder: str, interval: str | None) -> DataFrame:
-    job.start(parquet_stream(job.spark, input_folder), interval).awaitTermination()
-    return job.result()
-
-
 def run_stream(
     spark: SparkSession,
     stream: str,
@@ -139,8 +136,9 @@ def run_stream(
     output_folder: str,
     interval: str | None = None,
 ) -> DataFrame:
-    """Catch up with a folder of Parquet files, or follow it at an interval such as '1 minute'."""
-    return _follow(STREAMS[stream](spark, output_folder), input_folder, interval)
+    """Catch up with the files of a folder, or follow it at an interval such as '1 minute'."""
+    job_type, read = STREAMS[stream]
+    return job_type(spark, output_folder).run(read(spark, input_folder), interval)
 
 
 def monitor_quality(
@@ -152,7 +150,7 @@ def monitor_quality(
 ) -> DataFrame:
     """Count, per day, the arriving payments that would fail the warehouse's checks."""
     job = QualityMonitor(spark, output_folder, open_warehouse(spark, warehouse_folder))
-    return _follow(job, input_folder, interval)
+    return job.run(parquet_stream(spark, input_folder), interval)
 
 
 def run_sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:

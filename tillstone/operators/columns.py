@@ -17,6 +17,13 @@ def snake_case_columns(table: DataFrame) -> DataFrame:
     return table.toDF(*(re.sub(CAMEL_BOUNDARY, "_", name).lower() for name in table.columns))
 
 
+def require_columns(table: DataFrame, *names: str) -> DataFrame:
+    """Return the table, or fail with one error that names all the columns it lacks."""
+    if missing := [name for name in names if name not in table.columns]:
+        raise MissingColumnsError(missing)
+    return table
+
+
 def resolve_columns(table: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
     """Select one column for each target, by the first of its aliases that the table has.
 

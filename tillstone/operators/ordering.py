@@ -29,6 +29,11 @@ _SLICES_PER_TASK = 8
 _SAMPLED_PER_SLICE = 100
 
 
+def _for_several_passes(rows: DataFrame) -> DataFrame:
+    """Store the few columns of a large input, so that its filters and joins run only once."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def _cuts(values: DataFrame) -> list[list[float]]:
     """For each column, approximate quantiles from a sample of bounded size."""
     count = _SLICES_PER_TASK * shuffle_partitions(values.sparkSession)
@@ -98,7 +103,7 @@ def running_counts(
     counters = {"rows": F.lit(1)} | {
         name: F.when(F.col(f"_{name}"), 1).otherwise(0) for name in flags
     }
-    sliced = with_slices(flagged, {value: "_slice"})
+    sliced = with_slices(_for_several_passes(flagged), {value: "_slice"})
     totals = materialize(_slice_totals(sliced, by, "_slice", counters).where(kept).drop(*counters))
 
     place = [*by, "_slice"]
@@ -181,7 +186,7 @@ def with_average_ranks(
 ) -> DataFrame:
     """For each value column in `ranks`, add the named rank from 1; ties take their average."""
     slices = {value: f"_slice_{rank}" for value, rank in ranks.items()}
-    sliced = with_slices(rows, slices)
+    sliced = with_slices(_for_several_passes(rows), slices)
 
     def totals(value: str) -> DataFrame:
         tied = (F.min(value) == F.max(value)).alias("_tied")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.operators.columns import require_columns
 from tillstone.operators.joins import lookup
 from tillstone.operators.keys import latest_per_key
 from tillstone.plans.payments import PAYMENT_COLUMNS, STAGED_TABLE
@@ -35,6 +36,12 @@ def apply_changes(payments: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(upserts, allowMissingColumns=True)
 
 
+def _newer_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    is_newer = F.isnull("applied_id") | (F.col("applied_id") < F.col("last_change_id"))
+    compared = changes.join(applied.toDF("source_id", "applied_id"), "source_id", "left")
+    return compared.where(is_newer).drop("applied_id")
+
+
 def merge_corrections(corrections: DataFrame, staged_folder: str) -> Version:
     """Publish a staging folder's payments with the corrections applied.
 
@@ -42,17 +49,17 @@ def merge_corrections(corrections: DataFrame, staged_folder: str) -> Version:
     gone, so that a change that was overtaken by an earlier run has no effect.
     """
     draft = Draft(corrections.sparkSession, staged_folder)
-    payments = draft.table(STAGED_TABLE)
+    payments = require_columns(draft.table(STAGED_TABLE), "source_id")
+    was_merged_before = "last_change_id" in payments.columns
+    if not was_merged_before:
+        # Freshly staged payments start a new history.
+        draft.drop(WITHDRAWALS)
     withdrawals = draft.table_or_empty(WITHDRAWALS, "source_id bigint, last_change_id bigint")
 
     changes = latest_changes(corrections)
-    if "last_change_id" in payments.columns:
+    if was_merged_before:
         corrected = payments.where(F.isnotnull("last_change_id")).select(*_VERSION)
-        applied = corrected.union(withdrawals).toDF("source_id", "applied_id")
-        is_newer = F.isnull("applied_id") | (F.col("applied_id") < F.col("last_change_id"))
-        changes = changes.join(applied, "source_id", "left").where(is_newer).drop("applied_id")
-    else:
-        withdrawals = withdrawals.where(F.lit(False))
+        changes = _newer_than(changes, corrected.union(withdrawals))
     changes = materialize(changes)
 
     still_withdrawn = lookup(withdrawals, changes.select("source_id"), ["source_id"], "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.operators.columns import require_columns
 from tillstone.operators.joins import lookup
 from tillstone.plans.corrections.merge import latest_changes
 from tillstone.plans.payments import loadable_transactions
@@ -30,6 +31,7 @@ def corrected_groups(payments: DataFrame, corrections: DataFrame) -> DataFrame:
     They are summed afresh rather than adjusted by differences. That costs no further scan, leaves
     no floating-point residue, and gives the same totals however often it is done.
     """
+    require_columns(payments, "source_id")
     changes = materialize(latest_changes(corrections))
     replaced = changes.select("source_id", F.lit(True).alias("replaced"))
     old_rows = lookup(loadable_transactions(payments), replaced, ["source_id"])

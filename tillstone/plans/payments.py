@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.calendar import calendar_columns
-from tillstone.operators.columns import snake_case_columns
+from tillstone.operators.columns import require_columns, snake_case_columns
 from tillstone.sources.published import read_table
 from tillstone.sources.tables import read_input
 
@@ -62,7 +62,7 @@ def with_measures(facts: DataFrame) -> DataFrame:
 def typed_payments(payments: DataFrame) -> DataFrame:
     """Bring the log's columns to their declared types, whichever tool staged them."""
     casts = {name: F.col(name).cast(kind) for name, kind in PAYMENT_COLUMNS.items()}
-    return payments.withColumns(casts)
+    return require_columns(payments, *PAYMENT_COLUMNS).withColumns(casts)
 
 
 def as_transactions(payments: DataFrame) -> DataFrame:

@@ -77,7 +77,13 @@ def rebuild_resumably(
 
     draft = Draft(spark, warehouse_folder)
     draft.take_over(progress)
-    return _validate_and_publish(draft, payments)
+    published = _validate_and_publish(draft, payments)
+
+    finished = Draft(spark, progress_folder)
+    finished.drop(*finished.tables)
+    finished.notes.clear()
+    finished.publish()
+    return published
 
 
 def _write_dimensions(draft: Draft, payments: DataFrame) -> None:

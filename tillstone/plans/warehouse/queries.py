@@ -11,6 +11,7 @@ from tillstone.execution import in_parallel
 from tillstone.functions.calendar import sim_week
 from tillstone.operators import constraints
 from tillstone.operators.profile import profile_columns
+from tillstone.plans.ingestion.staging import QUARANTINE
 from tillstone.plans.payments import PAYMENT_COLUMNS, all_transactions_in, loadable_transactions_in
 from tillstone.plans.warehouse import append, dimensions, load, quality, reading, screening, views
 from tillstone.plans.warehouse.schema import (
@@ -155,7 +156,7 @@ def screen_payments(spark: SparkSession, data_folder: str) -> DataFrame:
     """Split the payments into accepted and quarantined, and return the reasons for the latter."""
     payments = read_input(spark, data_folder, "payments")
     screened = screening.screen(payments, new_folder(spark, "screened"))
-    return screened.table(screening.QUARANTINE).select("source_id", "reasons", "repeat_of")
+    return screened.table(QUARANTINE).select("source_id", "reasons", "repeat_of")
 
 
 def payment_column_profile(spark: SparkSession, data_folder: str) -> DataFrame:

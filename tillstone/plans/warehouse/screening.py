@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstone.errors import DataQualityError
 from tillstone.operators.joins import lookup
+from tillstone.plans.ingestion.staging import LINEAGE, QUARANTINE
 from tillstone.plans.payments import PAYMENT_COLUMNS, STAGED_TABLE, all_present, typed_payments
 from tillstone.sources.published import Draft, Version
 from tillstone.sources.scratch import materialize
 
 MISSING_KEY = "missing_key"
 MISSING_VALUE = "missing_value"
-QUARANTINE = "quarantine"
 
 
 def unloadable_payments(payments: DataFrame) -> DataFrame:
@@ -27,16 +27,18 @@ def with_screening(payments: DataFrame) -> DataFrame:
     """Add `reasons`, all that speak against a payment, and `repeat_of`, its earliest equal.
 
     A payment is a repeat if one with a lower `source_id` is equal in all the log's columns.
+    Payments staged from files have no such id, and go by their file and place in it.
     """
+    identity = F.col("source_id") if "source_id" in payments.columns else F.struct(*LINEAGE)
     # As one struct, the columns compare with null equal to null.
     keyed = payments.withColumn("_record", F.struct(*PAYMENT_COLUMNS))
     repeated = (
         keyed.groupBy("_record")
-        .agg(F.min("source_id").alias("_first_id"), F.count("*").alias("copies"))
+        .agg(F.min(identity).alias("_first_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    is_repeat = F.col("_first_id") < F.col("source_id")
+    is_repeat = F.col("_first_id") < identity
     faults = {
         "missing_step": F.isnull("step"),
         "missing_type": F.isnull("type"),

@@ -45,7 +45,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows below which a key is never worth splitting over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "200000"))
+    return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
 def whole_file_bytes(spark: SparkSession) -> int:

@@ -1,8 +1,7 @@
-"""What the streaming jobs share: the file source, and exactly-once publishing of each batch."""
+"""What the streaming jobs share: publishing each batch exactly once."""
 
 from __future__ import annotations
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,28 +10,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstone.sources import filesystem
 from tillstone.sources.published import Draft, Version, current_version
 from tillstone.sources.scratch import scratch_scope
 
-_BATCH_BYTES_PER_CORE = 256 << 20
-
-
-def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files at a path, of which there must be one to take the schema from.
-
-    A backlog is worked off in batches of a size that suits the cluster, or of `files_per_batch`.
-    """
-    reader = spark.readStream.schema(spark.read.parquet(filesystem.require(spark, path)).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
-    # The file source takes a folder or a pattern, so a single file is named as a pattern.
-    is_folder = filesystem.is_folder(spark, path)
-    return reader.parquet(path if is_folder else re.sub(r"[^/]+$", r"{\g<0>}", path))
-
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -90,9 +70,9 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
+        """`start` the job, wait until it ends, and return its result."""
+        self.start(stream, interval).awaitTermination()
         return self.result()
 
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:

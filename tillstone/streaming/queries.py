@@ -9,7 +9,7 @@ from tillstone.plans.warehouse.schema import ACCOUNTS, TYPES
 from tillstone.sources.scratch import new_folder
 from tillstone.sources.tables import input_path
 from tillstone.streaming.alerts import CashOutAlerts, SenderBursts
-from tillstone.streaming.job import parquet_stream
+from tillstone.streaming.inputs import parquet_stream
 from tillstone.streaming.loading import PaymentFileStaging, WarehouseLoad
 from tillstone.streaming.monitoring import QualityMonitor, RollingTotals
 from tillstone.streaming.revisions import CorrectionTracker, MonthlyComplaintCounts
@@ -22,13 +22,13 @@ def _stream(spark: SparkSession, data_folder: str, table: str) -> DataFrame:
 def stream_payment_files(spark: SparkSession, data_folder: str) -> DataFrame:
     """Stage payment files as they land, each once, and return the load log per file name."""
     job = PaymentFileStaging(spark, new_folder(spark, "stream"))
-    return job.catch_up(_stream(spark, data_folder, "payment_files"))
+    return job.run(_stream(spark, data_folder, "payment_files"))
 
 
 def stream_warehouse_load(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load arriving payments into a new warehouse, and return its facts with ids and names."""
     job = WarehouseLoad(spark, new_folder(spark, "stream"))
-    return job.catch_up(_stream(spark, data_folder, "payments")).select(
+    return job.run(_stream(spark, data_folder, "payments")).select(
         "source_id",
         "transaction_id",
         "transaction_type",
@@ -44,35 +44,35 @@ def stream_warehouse_load(spark: SparkSession, data_folder: str) -> DataFrame:
 def stream_rolling_totals(spark: SparkSession, data_folder: str) -> DataFrame:
     """Rolling 24-hour volume, mean amount and fraud count per type."""
     job = RollingTotals(spark, new_folder(spark, "stream"))
-    return job.catch_up(_stream(spark, data_folder, "payments"))
+    return job.run(_stream(spark, data_folder, "payments"))
 
 
 def stream_quality_monitor(spark: SparkSession, data_folder: str) -> DataFrame:
     """The warehouse's quality checks applied to arriving payments, counted per day."""
     warehouse = stored_tables(spark, data_folder, TYPES, ACCOUNTS)
     job = QualityMonitor(spark, new_folder(spark, "stream"), warehouse)
-    return job.catch_up(_stream(spark, data_folder, "payments"))
+    return job.run(_stream(spark, data_folder, "payments"))
 
 
 def stream_cashout_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """Alerts for accounts that cash out exactly the amount just transferred to them."""
     job = CashOutAlerts(spark, new_folder(spark, "stream"))
-    return job.catch_up(_stream(spark, data_folder, "payments"))
+    return job.run(_stream(spark, data_folder, "payments"))
 
 
 def stream_sender_bursts(spark: SparkSession, data_folder: str) -> DataFrame:
     """Bursts of at least four payments by one sender in consecutive hours."""
     job = SenderBursts(spark, new_folder(spark, "stream"))
-    return job.catch_up(_stream(spark, data_folder, "payments"))
+    return job.run(_stream(spark, data_folder, "payments"))
 
 
 def stream_payment_corrections(spark: SparkSession, data_folder: str) -> DataFrame:
     """The current state of each corrected payment."""
     job = CorrectionTracker(spark, new_folder(spark, "stream"))
-    return job.catch_up(_stream(spark, data_folder, "payment_corrections"))
+    return job.run(_stream(spark, data_folder, "payment_corrections"))
 
 
 def stream_monthly_complaints(spark: SparkSession, data_folder: str) -> DataFrame:
     """Monthly complaint counts per product and resolution, with each complaint counted once."""
     job = MonthlyComplaintCounts(spark, new_folder(spark, "stream"))
-    return job.catch_up(_stream(spark, data_folder, "complaint_exports"))
+    return job.run(_stream(spark, data_folder, "complaint_exports"))

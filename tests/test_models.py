@@ -18,7 +18,7 @@ from tests.support import (
     write_tables,
 )
 from tillstone.plans.models import forecast, fraud_models, mixture, narratives, queries
-from tillstone.plans.models.segments import MEASURES
+from tillstone.plans.models.segments import MEASURES, segment_accounts
 from tillstone.plans.payments import all_transactions_in
 
 
@@ -100,6 +100,12 @@ def test_segments_are_tight(spark, sample_data):
     assert distances[np.arange(len(x)), segment].sum() <= 0.15 * (x**2).sum()
 
 
+@pytest.mark.parametrize(("receiver", "segments"), [("A", [(0,)]), ("B", [(0,), (1,)])])
+def test_fewer_accounts_than_segments(spark, receiver, segments):
+    accounts = segment_accounts(transactions(spark, transfer("A", receiver)))
+    assert_same_rows(tuples(accounts, "segment"), segments)
+
+
 def test_mixtures_are_as_likely_as_a_fit_on_every_row(spark, sample_data):
     def joint(v, weight, mu, sigma):
         return weight / sigma * np.exp(-(((v[:, None] - mu) / sigma) ** 2) / 2)

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.catalog import all_queries
@@ -68,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             _report(job(spark, **options))
-    except (JobError, FileNotFoundError) as error:
+    except (JobError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

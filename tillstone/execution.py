@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstone.session import shuffle_partitions
 
@@ -29,6 +30,15 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
+def filter_late(rows: DataFrame, condition: Column) -> DataFrame:
+    """`where`, for a condition on columns that are costly to compute.
+
+    Spark would push a filter below the projection of those columns, and so compute them again for
+    each mention. It leaves a generator of one row or none where it is.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions together, so that small ones don't leave the cluster idle.
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 # Every repetition is possessive, so matching takes linear time and no stack on fields of any size.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
+# Plain text, a quoted part at the start of a field, a quote elsewhere, or a CR that ends no line.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?+|"|\r(?!\n))*+'
 
 
 def split_records(text: Column, multiline: bool) -> Column:

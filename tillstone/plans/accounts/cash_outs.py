@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.execution import filter_late
 from tillstone.operators.joins import lookup
 from tillstone.operators.sequences import with_earlier_extreme
 from tillstone.plans.payments import CASH_OUT, TRANSFER, all_present
@@ -68,13 +69,10 @@ def _probes(transfers: DataFrame, cash_outs: DataFrame, max_delay: int) -> DataF
         return in_time & (first_place <= F.col("place"))
 
     earliest = F.array_min(F.filter("shelves", has_match)["step"])
-    return (
-        lookup(asking, materialize(shelves), ["account_name", "octave", "period"], "inner")
-        .withColumn("transfer", _payment())
-        .withColumn("step", earliest)
-        .where(F.isnotnull("step"))
-        .select(*_SHELF, "direction", "place", "transfer")
-    )
+    offered = lookup(asking, materialize(shelves), ["account_name", "octave", "period"], "inner")
+    probes = offered.withColumn("transfer", _payment()).withColumn("step", earliest)
+    columns = [*_SHELF, "direction", "place", "transfer"]
+    return filter_late(probes.select(*columns), F.isnotnull("step"))
 
 
 def transfer_cash_out_pairs(transactions: DataFrame, max_delay: int = 24) -> DataFrame:

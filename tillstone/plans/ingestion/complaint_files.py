@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.execution import filter_late
 from tillstone.functions.csv_text import field_at, first_present
 from tillstone.functions.parsing import normalize_header, null_if_missing
 from tillstone.plans.complaints.cleaning import HEADER_ALIASES, is_in_scope
@@ -107,7 +108,7 @@ def stage_complaints(
             "record",
         )
     )
-    wanted = records.where(F.isnotnull("reason") | is_in_scope(F.col("product")))
+    wanted = filter_late(records, F.isnotnull("reason") | is_in_scope(F.col("product")))
     return staging.stage(wanted, COMPLAINTS, staged_folder)
 
 

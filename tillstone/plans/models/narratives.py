@@ -92,7 +92,7 @@ def with_themes(complaints: DataFrame, themes: int = 20, stock_share: float = 0.
         stages=[
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=themes, seed=0, tol=1e-3),
+            KMeans(k=themes, seed=0, tol=1e-3, solver="row"),
         ]
     ).fit(counted.where(has_words))
     theme_no = F.when(has_words, F.col("prediction"))

@@ -53,11 +53,10 @@ def segment_accounts(transactions: DataFrame, segments: int = 6, starts: int = 6
         .agg(F.count("*").alias("weight"), F.array(*map(F.avg, scaled)).alias("centre"))
         .select("weight", array_to_vector("centre").alias("features"))
     )
-    searches = [
-        partial(KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50).fit, cells)
-        for seed in range(starts)
-    ]
-    models = in_parallel(transactions.sparkSession, *searches)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    search = partial(KMeans, k=segments, weightCol="weight", maxIter=50, solver="row")
+    fits = [partial(search(seed=seed).fit, cells) for seed in range(starts)]
+    models = in_parallel(transactions.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
     return best.transform(points).select(*accounts.columns, F.col("prediction").alias("segment"))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.errors import DataQualityError
@@ -69,15 +69,20 @@ def quality_report(tables: Tables) -> DataFrame:
             F.count_if(F.col("amount") < 0).alias("negative_amounts"),
         ),
     ]
-    checks = [row.unpivot([], row.columns, "check_name", "violations") for row in counts]
-    check_no = F.array_position(F.lit(list(CHECKS)), F.col("check_name")).cast("int")
-    failed = F.col("violations") > 0
-    failures_so_far = F.count_if(failed).over(Window.orderBy("check_no"))
+    in_order = F.array(*(F.coalesce(F.max(check), F.lit(0)) for check in CHECKS))
+    side_by_side = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    first_failure = F.array_position(F.transform("counts", lambda count: count > 0), True)
+    check_no = F.col("index") + 1
     return (
-        reduce(DataFrame.unionByName, checks)
-        .fillna({"violations": 0})
-        .select(check_no.alias("check_no"), "check_name", "violations")
-        .withColumns({"passed": ~failed, "first_failure": failed & (failures_so_far == 1)})
+        side_by_side.agg(in_order.alias("counts"))
+        .select("counts", F.posexplode("counts").alias("index", "violations"))
+        .select(
+            check_no.alias("check_no"),
+            F.element_at(F.lit(list(CHECKS)), check_no).alias("check_name"),
+            "violations",
+            (F.col("violations") == 0).alias("passed"),
+            (check_no == first_failure).alias("first_failure"),
+        )
     )
 
 

@@ -96,7 +96,10 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return lines.select(
-        "source_file", "block", F.col("line_id").alias("record_id"), record.alias("record")
+        "source_file",
+        (F.col("block") == 0).alias("near_start"),
+        F.col("line_id").alias("record_id"),
+        record.alias("record"),
     ).where(F.col("record") != "")
 
 
@@ -121,7 +124,7 @@ def _records_across_lines(lines: DataFrame) -> DataFrame:
         lookup(placed, materialize(heads), ["chunk_id"], key_source=chunks)
         .select("*", F.posexplode(csv_text.split_records(text, True)).alias("place", "record"))
         .withColumn("record_id", F.col("chunk_id") + F.col("place"))
-        .select("source_file", "block", "record_id", "record")
+        .select("source_file", "near_start", "record_id", "record")
     )
 
 
@@ -144,6 +147,7 @@ def _chunks(lines: DataFrame) -> DataFrame:
             csv_text.ends_inside_quotes(continued).cast("int").alias("stays_open"),
             (csv_text.first_record_length(continued) - 1).alias("rest_length"),
             F.length(text).alias("length"),
+            text.rlike(r"[^\r\n]").alias("has_text"),
         )
     )
 
@@ -158,18 +162,18 @@ def _chunk_starts(chunks: DataFrame) -> DataFrame:
     order = Window.partitionBy("source_file").orderBy("block", "chunk_id")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
-    last_settled = F.last(F.when(opens == stays_open, opens + flips), True).over(earlier)
+    settled = F.when(opens == stays_open, opens + flips)
+    last_settled = F.last(settled, ignorenulls=True).over(earlier)
     starts_inside = (F.coalesce(last_settled, F.lit(0)) + flips) % 2
-    begins_a_record = F.col("head_length") < F.col("length")
+    if_it_begins_a_record = F.when(F.col("head_length") < F.col("length"), F.col("chunk_id"))
     return (
         chunks.withColumn("flips", F.count_if(opens > stays_open).over(earlier))
         .withColumn("head_length", (starts_inside * F.col("rest_length")).cast("int"))
         .select(
             "chunk_id",
             "head_length",
-            F.last(F.when(begins_a_record, F.col("chunk_id")), True)
-            .over(earlier)
-            .alias("owner_id"),
+            F.last(if_it_begins_a_record, ignorenulls=True).over(earlier).alias("owner_id"),
+            (F.count_if("has_text").over(earlier) == 0).alias("near_start"),
         )
     )
 
@@ -177,7 +181,7 @@ def _chunk_starts(chunks: DataFrame) -> DataFrame:
 def _under_their_headers(records: DataFrame, layout: Layout) -> DataFrame:
     """Take each file's first record as its header, and give the others the layout it implies."""
     headers = (
-        records.where(F.col("block") == 0)
+        records.where("near_start")
         .groupBy("source_file")
         .agg(F.min(F.struct("record_id", "record")).alias("first"))
         .withColumn("header", csv_text.split_header(F.col("first.record")))

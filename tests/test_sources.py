@@ -38,6 +38,8 @@ def test_only_replaced_tables_are_listed_as_unused(spark, tmp_path):
     assert published.unused_folders(spark, str(tmp_path)) == []
     publish(spark, str(tmp_path), a=spark.range(2))
     assert published.unused_folders(spark, str(tmp_path)) == first.paths("a")
+    with pytest.raises(FileNotFoundError):
+        published.unused_folders(spark, str(tmp_path.parent))
 
 
 def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path):
@@ -78,6 +80,16 @@ def test_compaction_bounds_the_parts_and_keeps_the_rows(spark, tmp_path, monkeyp
     assert ids(spark, tmp_path, "a") == list(range(7))
 
 
+def test_readers_see_the_newest_row_of_each_upserted_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "MAX_PARTS", 3)
+    for first in range(6):
+        draft = Draft(spark, str(tmp_path))
+        draft.upsert("a", spark.range(first, 7).withColumn("value", F.lit(first)), key="id")
+        draft.compact("a")
+        draft.publish()
+    assert_same_rows(read_table(spark, str(tmp_path), "a"), [(i, min(i, 5)) for i in range(7)])
+
+
 def test_an_output_folder_can_be_copied_elsewhere(spark, tmp_path):
     publish(spark, str(tmp_path / "here"), a=spark.range(2))
     shutil.copytree(tmp_path / "here", tmp_path / "over there")

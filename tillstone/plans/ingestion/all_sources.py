@@ -16,6 +16,7 @@ from tillstone.plans.ingestion.payment_files import stage_payments
 from tillstone.plans.payments import STAGED_TABLE
 from tillstone.plans.warehouse.schema import COMPLAINTS
 from tillstone.sources.csv_files import count_files
+from tillstone.sources.landing import land_deliveries
 from tillstone.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -41,15 +42,23 @@ def ingest_sources(
     complaint_folder: str,
     output_folder: str,
     in_turn: bool = False,
+    from_tables: bool = False,
 ) -> DataFrame:
     """Stage each source in its own subfolder, and report its files, rows and status.
 
-    The two folders hold CSV files, and `macro_downloads` is a Parquet table of downloads. A source
-    that fails is logged and doesn't stop the others. Sources run at once unless `in_turn` is set.
+    `macro_downloads` is a Parquet table of downloads. The two folders hold CSV files, or with
+    `from_tables` Parquet tables of deliveries, which are landed as files first. A source that fails
+    is logged and doesn't stop the others. Sources run at once unless `in_turn` is set.
     """
 
+    def table_rows(path: str) -> int:
+        return spark.read.parquet(path).count()
+
+    def csv_folder(path: str) -> str:
+        return land_deliveries(spark.read.parquet(path)) if from_tables else path
+
     def payments() -> int:
-        staged = stage_payments(spark, payment_folder, f"{output_folder}/transactions")
+        staged = stage_payments(spark, csv_folder(payment_folder), f"{output_folder}/transactions")
         return staged.row_count(STAGED_TABLE)
 
     def macro() -> int:
@@ -57,13 +66,14 @@ def ingest_sources(
         return stored.table(REPORT_TABLE).agg(F.sum("row_count")).first()[0] or 0
 
     def complaints() -> int:
-        staged = stage_complaints(spark, complaint_folder, f"{output_folder}/complaints")
-        return staged.row_count(COMPLAINTS)
+        landed = csv_folder(complaint_folder)
+        return stage_complaints(spark, landed, f"{output_folder}/complaints").row_count(COMPLAINTS)
 
+    files_in = table_rows if from_tables else partial(count_files, spark)
     attempts = [
-        partial(_attempt, "transactions", lambda: count_files(spark, payment_folder), payments),
-        partial(_attempt, "macro", lambda: spark.read.parquet(macro_downloads).count(), macro),
-        partial(_attempt, "complaints", lambda: count_files(spark, complaint_folder), complaints),
+        partial(_attempt, "transactions", partial(files_in, payment_folder), payments),
+        partial(_attempt, "macro", partial(table_rows, macro_downloads), macro),
+        partial(_attempt, "complaints", partial(files_in, complaint_folder), complaints),
     ]
     outcomes = [attempt() for attempt in attempts] if in_turn else in_parallel(spark, *attempts)
     return literal_table(

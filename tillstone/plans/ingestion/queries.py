@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.execution import in_parallel
 from tillstone.plans.ingestion import (
     all_sources,
     complaint_files,
@@ -21,9 +20,7 @@ from tillstone.sources.tables import input_path, read_input
 
 
 def _landed(spark: SparkSession, data_folder: str, table: str) -> str:
-    folder = new_folder(spark, "landed")
-    land_deliveries(read_input(spark, data_folder, table), folder)
-    return folder
+    return land_deliveries(read_input(spark, data_folder, table))
 
 
 def ingest_transactions(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -54,15 +51,9 @@ def ingest_macro_series(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def ingest_all_sources(spark: SparkSession, data_folder: str) -> DataFrame:
     """Ingest all three sources in one run, and report the files, rows and status of each."""
-    payments, complaints = in_parallel(
-        spark,
-        lambda: _landed(spark, data_folder, "payment_files"),
-        lambda: _landed(spark, data_folder, "complaint_files"),
-    )
-    downloads = input_path(data_folder, "macro_files")
-    return all_sources.ingest_sources(
-        spark, payments, downloads, complaints, new_folder(spark, "staged")
-    )
+    tables = ("payment_files", "macro_files", "complaint_files")
+    inputs = [input_path(data_folder, table) for table in tables]
+    return all_sources.ingest_sources(spark, *inputs, new_folder(spark, "staged"), from_tables=True)
 
 
 def transform_transactions(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tillstone.plans.warehouse.schema import (
     constraints_of,
 )
 from tillstone.plans.warehouse.screening import MISSING_KEY, MISSING_VALUE, unloadable_payments
-from tillstone.sources.published import Draft, Version
+from tillstone.sources.published import PROGRESS_FOLDERS, Draft, Version
 from tillstone.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ def rebuild_resumably(
     weeks and returns None, so that a load can be fitted into several maintenance windows.
     """
     spark = payments.sparkSession
-    progress_folder = f"{warehouse_folder}/loads/{fingerprint(payments)}"
+    progress_folder = f"{warehouse_folder}/{PROGRESS_FOLDERS}/{fingerprint(payments)}"
     progress = Draft(spark, progress_folder)
     if "weeks_left" not in progress.notes:
         _write_dimensions(progress, payments)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.sources import filesystem
+from tillstone.sources.scratch import new_folder
 
 
 def land_files(files: DataFrame, name: Column, folder: str) -> int:
@@ -43,9 +44,14 @@ def land_files(files: DataFrame, name: Column, folder: str) -> int:
     return landed.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def land_deliveries(files: DataFrame, folder: str) -> int:
-    """Land a table of deliveries as `<file_id>.csv`, since a file name can be sent twice."""
-    return land_files(files, F.concat(F.col("file_id").cast("string"), F.lit(".csv")), folder)
+def land_deliveries(files: DataFrame) -> str:
+    """Land a table of deliveries in a new scratch folder, and return that folder.
+
+    The files are named `<file_id>.csv`, since a file name can be sent twice.
+    """
+    folder = new_folder(files.sparkSession, "landed")
+    land_files(files, F.concat(F.col("file_id").cast("string"), F.lit(".csv")), folder)
+    return folder
 
 
 def delivery_id(source_file: Column) -> Column:

@@ -24,11 +24,16 @@ from pyspark.sql.types import StructType
 
 from tillstone.errors import ConcurrentPublishError
 from tillstone.execution import in_parallel
+from tillstone.operators.keys import latest_per_key
 from tillstone.sources import filesystem
 from tillstone.sources.tables import Tables, empty_table
 
 MAX_PARTS = 32
 
+# The subfolder in which resumable jobs keep output folders of their own until they are done.
+PROGRESS_FOLDERS = "loads"
+
+_WRITTEN_IN = "written_in_version"
 _NO_TABLES: Tables = MappingProxyType({})
 
 
@@ -37,7 +42,8 @@ class Version:
     """The tables of an output folder at one moment, with the notes that jobs keep beside them.
 
     Each table is a schema and a list of parts. A part is a Parquet folder with its row count,
-    named relative to the output folder unless it lies elsewhere.
+    named relative to the output folder unless it lies elsewhere. A table that takes upserts also
+    has a key, of which only the newest row counts.
     """
 
     spark: SparkSession
@@ -49,13 +55,19 @@ class Version:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def table(self, name: str) -> DataFrame:
-        return self._read(name, self._parts(name))
+    def table(
+        self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows. `narrow` may select keys before their newest rows are sought."""
+        parts = self._parts(name)
+        rows = narrow(self._read(name, parts))
+        return (self._newest(name, rows) if len(parts) > 1 else rows).drop(_WRITTEN_IN)
 
     def table_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         return self.table(name) if name in self else empty_table(self.spark, schema)
 
     def row_count(self, name: str) -> int:
+        """The number of stored rows, known without reading them."""
         return sum(part["rows"] for part in self._parts(name))
 
     def paths(self, name: str) -> list[str]:
@@ -67,6 +79,10 @@ class Version:
             raise FileNotFoundError(f"no table '{name}' is published in {self.folder}")
         return self.tables[name]["parts"]
 
+    def _newest(self, name: str, rows: DataFrame) -> DataFrame:
+        key = self.tables[name].get("key")
+        return latest_per_key(rows, [key], [_WRITTEN_IN]) if key else rows
+
     def _resolve(self, part: dict) -> str:
         return part["path"] if ":/" in part["path"] else f"{self.folder}/{part['path']}"
 
@@ -105,10 +121,15 @@ class Draft(Version):
         writes = [partial(self._write, name, rows) for name, rows in {**tables, **named}.items()]
         in_parallel(self.spark, *writes)
 
+    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
+        """Insert or replace rows, one per key. Only they are written, marked with this version."""
+        self._write(name, rows.withColumn(_WRITTEN_IN, F.lit(self.number)))
+        self.tables[name]["key"] = key
+
     def added(self, name: str) -> DataFrame:
         """The rows that this draft has written to a table."""
         parts = [part for part in self._parts(name) if part["path"] in self._written]
-        return self._read(name, parts)
+        return self._read(name, parts).drop(_WRITTEN_IN)
 
     def append_routed(
         self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
@@ -145,14 +166,12 @@ class Draft(Version):
                 part["path"] = other._resolve(part).removeprefix(f"{self.folder}/")
             self.tables[name] = table
 
-    def compact(
-        self, name: str, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> None:
-        """Merge the smaller half of a table's parts once it has many, passing them to `reduce`."""
+    def compact(self, name: str) -> None:
+        """Merge the smaller half of a table's parts once it has many."""
         parts = sorted(self._parts(name), key=lambda part: part["rows"])
         if len(parts) > MAX_PARTS:
             small, self.tables[name]["parts"] = parts[: len(parts) // 2], parts[len(parts) // 2 :]
-            self._write(name, reduce(self._read(name, small)))
+            self._write(name, self._newest(name, self._read(name, small)))
 
     def publish(self) -> Version:
         listing = json.dumps({"tables": self.tables, "notes": self.notes}, indent=1)
@@ -229,9 +248,15 @@ def unused_folders(spark: SparkSession, folder: str) -> list[str]:
     to the folder, no load is paused in it, and no reader still holds an earlier version.
     """
     version = current_version(spark, filesystem.require(spark, folder))
+    if not version.number:
+        raise FileNotFoundError(f"nothing is published in {folder}")
     in_use = json.dumps([version.tables, version.notes])
-    written = filesystem.matching(spark, f"{version.folder}/{{*,*/*/*}}/{'[0-9a-f]' * 32}")
-    return [path for path in written if path.rpartition("/")[2] not in in_use]
+    return [
+        path
+        for parent in ("*", f"{PROGRESS_FOLDERS}/*/*")
+        for path in filesystem.matching(spark, f"{version.folder}/{parent}/{'[0-9a-f]' * 32}")
+        if path.rpartition("/")[2] not in in_use
+    ]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

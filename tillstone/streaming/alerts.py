@@ -14,8 +14,7 @@ from tillstone.plans.accounts.cash_outs import cash_legs
 from tillstone.plans.payments import all_present, as_transactions
 from tillstone.sources.published import Draft, Version
 from tillstone.sources.scratch import materialize
-from tillstone.streaming.job import StreamJob
-from tillstone.streaming.keyed_table import KeyedTable
+from tillstone.streaming.job import StreamJob, stored_rows
 
 
 class CashOutAlerts(StreamJob):
@@ -82,14 +81,13 @@ class CashOutAlerts(StreamJob):
 
 
 class SenderBursts(StreamJob):
-    """Keeps each sender's runs of payments in consecutive hours; the long ones are bursts.
+    """Keeps `bursts`: per sender, its runs of at least four payments in consecutive hours.
 
-    Short runs are kept too, since a late payment can join two of them. A batch reads and replaces
-    the runs of its own senders only, and the busiest sender has at most one run per two hours.
+    A late payment can join two short runs, so `sender_runs` keeps them all. A batch reads and
+    replaces the rows of its own senders only. The busiest sender has one run per two hours at most.
     """
 
     min_payments = 4
-    _runs = KeyedTable("sender_runs", key="account_name")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -105,16 +103,21 @@ class SenderBursts(StreamJob):
             F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
             F.count_if("is_fraud").alias("fraud_count"),
         )
-        if self._runs.name in draft:
+        if "sender_runs" in draft:
             senders = materialize(batch.select("account_name").distinct())
-            stored = self._runs.read(draft, among=senders)
+            stored = stored_rows(draft, "sender_runs", senders)
             runs = runs.unionByName(stored.select("account_name", F.inline("runs")))
         as_array = F.collect_list(F.struct(*runs.columns[1:])).alias("runs")
-        self._runs.upsert(draft, _join_touching(runs).groupBy("account_name").agg(as_array))
+        per_sender = _join_touching(runs).groupBy("account_name").agg(as_array)
+        draft.upsert("sender_runs", per_sender, key="account_name")
+
+        # Runs only grow, so a sender that has a burst never has to leave the table.
+        long_runs = F.filter("runs", lambda run: run["payment_count"] >= self.min_payments)
+        bursts = draft.added("sender_runs").withColumn("runs", long_runs)
+        draft.upsert("bursts", bursts.where(F.size("runs") > 0), key="account_name")
 
     def summarize(self, version: Version) -> DataFrame:
-        runs = self._runs.read(version).select("account_name", F.inline("runs"))
-        return runs.where(F.col("payment_count") >= self.min_payments)
+        return version.table("bursts").select("account_name", F.inline("runs"))
 
 
 def _join_touching(runs: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from tillstone.plans.complaints.table import latest_revisions
 from tillstone.sources.published import Draft, Version
 from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import empty_table
-from tillstone.streaming.job import StreamJob
-from tillstone.streaming.keyed_table import KeyedTable
+from tillstone.streaming.job import StreamJob, stored_rows
 
 
 class CorrectionTracker(StreamJob):
@@ -29,7 +28,6 @@ class CorrectionTracker(StreamJob):
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    _states = KeyedTable("payment_states", key="source_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         change = F.struct(
@@ -52,10 +50,10 @@ class CorrectionTracker(StreamJob):
         )
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        self._states.upsert(draft, batch)
+        draft.upsert("payment_states", batch, key="source_id")
 
     def summarize(self, version: Version) -> DataFrame:
-        return self._states.read(version)
+        return version.table("payment_states")
 
 
 class MonthlyComplaintCounts(StreamJob):
@@ -66,7 +64,6 @@ class MonthlyComplaintCounts(StreamJob):
     """
 
     _group = ("product", "year_month", "resolution")
-    _placements = KeyedTable("complaint_groups", key="complaint_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = clean_export(stream).withColumn("year_month", year_month(F.col("date_received")))
@@ -74,9 +71,9 @@ class MonthlyComplaintCounts(StreamJob):
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         arrived = latest_revisions(batch)
-        if self._placements.name in draft:
+        if "complaint_groups" in draft:
             arrived = materialize(arrived)
-            stored = self._placements.read(draft, among=arrived)
+            stored = stored_rows(draft, "complaint_groups", arrived.select("complaint_id"))
         else:
             stored = empty_table(batch.sparkSession, arrived.schema)
         previous = stored.select("complaint_id", F.struct("*").alias("old"))
@@ -85,7 +82,7 @@ class MonthlyComplaintCounts(StreamJob):
                 F.isnull("old") | (F.col("export_row") > F.col("old.export_row"))
             )
         )
-        self._placements.upsert(draft, moves.drop("old"))
+        draft.upsert("complaint_groups", moves.drop("old"), key="complaint_id")
 
         def counted(rows: DataFrame, count: int) -> DataFrame:
             return rows.select(*self._group, F.lit(count).cast("bigint").alias("complaint_count"))

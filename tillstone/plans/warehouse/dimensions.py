@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tillstone.functions.calendar import calendar_columns
 from tillstone.operators.joins import lookup
 from tillstone.operators.keys import number_rows
-from tillstone.plans.payments import PAYMENT_COLUMNS, loadable_transactions
+from tillstone.plans.payments import (
+    PAYMENT_COLUMNS,
+    WAREHOUSE_NAMES,
+    loadable_transactions,
+    with_measures,
+)
 from tillstone.plans.warehouse import schema
 from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import literal_table
@@ -92,10 +97,9 @@ def build_facts(payments: DataFrame, ids: Sequence[DataFrame], after: int = 0) -
     """
     own = {*PAYMENT_COLUMNS, *schema.FACT_MEASURES}
     lineage = [name for name in payments.columns if name not in own]
-    names = [name for dimension in NAMED_DIMENSIONS for name in dimension.roles]
-    loadable = loadable_transactions(payments).select(
-        *lineage, "step", *names, *schema.FACT_MEASURES
-    )
+    # Only the logged columns go through the shuffles; the derived ones are added afterwards.
+    logged = [WAREHOUSE_NAMES.get(name, name) for name in PAYMENT_COLUMNS]
+    loadable = loadable_transactions(payments).select(*lineage, *logged)
     identity = ["source_id"] if "source_id" in lineage else loadable.columns
     facts = number_rows(loadable, "transaction_id", identity, after)
     for dimension, members in zip(NAMED_DIMENSIONS, ids, strict=True):
@@ -104,4 +108,5 @@ def build_facts(payments: DataFrame, ids: Sequence[DataFrame], after: int = 0) -
                 F.col(dimension.name_column).alias(name), F.col(dimension.id_column).alias(key)
             )
             facts = lookup(facts, keys, [name], "inner", key_source=loadable)
-    return facts.select("transaction_id", *schema.FACT_KEYS, *schema.FACT_MEASURES, *lineage)
+    columns = ["transaction_id", *schema.FACT_KEYS, *schema.FACT_MEASURES, *lineage]
+    return with_measures(facts).select(*columns)

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.default.parallelism": "4",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -55,3 +55,29 @@ def test_all_commands_and_queries_are_documented():
     project = Path(__file__).parents[1]
     assert all(f"`{name}`" in (project / "README.md").read_text() for name in JOBS)
     assert all(f"`{name}`" in (project / "docs/queries.md").read_text() for name in all_queries())
+
+
+def test_maintenance_commands_work_on_stored_tables(spark, awkward_data, tmp_path):
+    def run(*arguments):
+        assert main(list(arguments)) == 0
+
+    payments, corrections, export = (
+        f"{awkward_data}/{table}.parquet"
+        for table in ("payments", "payment_corrections", "complaint_exports")
+    )
+    warehouse, totals, model = (f"{tmp_path}/{name}" for name in ("warehouse", "totals", "model"))
+    run("adopt-warehouse", awkward_data, warehouse)
+    run("append-payments", payments, warehouse, "--delivery-id", "january")
+    run("upsert-complaints", export, warehouse)
+    run("monitor-quality", payments, warehouse, f"{tmp_path}/quality")
+    run("stream", "rolling-totals", payments, f"{tmp_path}/rolling")
+    run("write-daily-totals", payments, totals)
+    run("restate-daily-totals", payments, corrections, totals)
+    run("train-risk-model", payments, model)
+    run("score-payments", payments, model, f"{tmp_path}/scores")
+
+    rows = spark.read.parquet(payments).count()
+    quality = read_table(spark, f"{tmp_path}/quality", "daily_quality")
+    assert quality.groupBy().sum("row_count").first()[0] == rows
+    assert read_table(spark, f"{tmp_path}/scores", "scored_transactions").count() == rows
+    assert not read_table(spark, totals, "restatements").isEmpty()

@@ -13,8 +13,7 @@ from tests.support import (
     transfer,
     tuples,
 )
-from tillstone.operators.graph import components
-from tillstone.operators.graph.communities import find_communities
+from tillstone.operators.graph import communities, components
 from tillstone.plans.accounts.cash_outs import transfer_cash_out_pairs
 from tillstone.plans.network import exposure, queries
 from tillstone.sources.tables import literal_table
@@ -69,7 +68,27 @@ def test_rings_are_found_inside_one_dense_component(spark):
     edges = [rng.sample(ring, 2) for ring in rings for _ in range(130)]
     edges += [rng.sample(range(300), 2) for _ in range(400)]
     weighted = literal_table(spark, [(*edge, 1) for edge in edges], "a int, b int, weight int")
-    assert_good_communities(edges, dict(tuples(find_communities(weighted))))
+    assert_good_communities(edges, dict(tuples(communities.find_communities(weighted))))
+
+
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [(hub, spoke) for hub in range(3) for spoke in range(10 + hub, 300)],
+        [(node, node + 1) for node in range(150) for _ in range(node + 1)],
+    ],
+    ids=["spokes that share three hubs", "a chain of rising weights"],
+)
+def test_communities_take_few_iterations_when_all_choices_point_one_way(spark, monkeypatch, edges):
+    choices = communities._choices
+
+    def limited(links, total, iteration):
+        assert iteration < 10
+        return choices(links, total, iteration)
+
+    monkeypatch.setattr(communities, "_choices", limited)
+    weighted = literal_table(spark, [(*edge, 1) for edge in edges], "a int, b int, weight int")
+    assert_good_communities(edges, dict(tuples(communities.find_communities(weighted))))
 
 
 def test_risk_rank(spark, data):

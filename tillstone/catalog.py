@@ -31,6 +31,7 @@ SUBJECTS = (
 
 
 def all_queries() -> dict[str, Query]:
+    """The public functions of every subject's `queries` module, by name."""
     modules = [importlib.import_module(f"tillstone.{subject}.queries") for subject in SUBJECTS]
     return {
         name: function

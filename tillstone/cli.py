@@ -35,6 +35,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser("tillstone", description="Payment analytics on Apache Spark.")
     parser.add_argument("--master", help="a Spark master such as local[4]")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)

@@ -41,6 +41,7 @@ def adjugate(matrix: Column) -> Column:
 
 
 def times(matrix: Column, vector: Column | Sequence[Column]) -> list[Column]:
+    """The product of a matrix and a vector."""
     return [dot(matrix[i], vector) for i in AXES]
 
 

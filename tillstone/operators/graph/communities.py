@@ -1,7 +1,7 @@
-"""Connected communities of high modularity, found with joins and aggregates only.
+"""Connected communities of high modularity, found with joins and aggregates.
 
-Like the Louvain method this alternates between merging clusters and moving single nodes, but all
-clusters decide at once. A cluster's *volume* is the weight of all edge ends in it. Joining two
+First clusters are merged, then single nodes are moved as in the Louvain method, but here all of
+them decide at once. A cluster's *volume* is the weight of all edge ends in it. Joining two
 clusters raises the modularity by their *surplus*, the weight between them less the weight that
 their volumes would give by chance, over half the total volume.
 """
@@ -21,7 +21,10 @@ from tillstone.operators.joins import lookup
 from tillstone.sources.scratch import materialize, materialize_measured
 
 # If all willing nodes moved at once, neighbours would swap places for ever.
-_MOVING_PERCENT = 70
+_MOVING_SHARE = 0.7
+
+# Merits are blurred by this share, so that choices between near equals don't all point one way.
+_BLUR = 0.1
 
 
 def find_communities(edges: DataFrame, tolerance: float = 0.02) -> DataFrame:
@@ -40,6 +43,11 @@ def find_communities(edges: DataFrame, tolerance: float = 0.02) -> DataFrame:
     return merged if refined is merged else _connected_parts(links, refined)
 
 
+def _draw(seed: int, *columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random, but is the same whenever it is computed."""
+    return F.xxhash64(*columns, F.lit(seed)) / 2.0**64 + 0.5
+
+
 def _summed(links: DataFrame) -> DataFrame:
     return links.groupBy("a", "b").agg(F.sum("weight").cast("double").alias("weight"))
 
@@ -61,7 +69,7 @@ def _merge_clusters(links: DataFrame, total: float, tolerance: float) -> DataFra
             _choices(_with_both_ends(links, volumes), total, iteration),
             surplus=F.sum("open_surplus"),
         )
-        merges = materialize(_merges(choices, total))
+        merges = materialize(_merges(choices, total, iteration))
         renamings.append(merges.drop("volume"))
         if (promised["surplus"] or 0) / total < tolerance:
             return compose(renamings)
@@ -85,9 +93,9 @@ def _choices(links: DataFrame, total: float, seed: int) -> DataFrame:
     volumes = F.col("volume_a") * F.col("volume_b")
     surplus = F.col("weight") - volumes / total
     is_open = (F.col("a") != F.col("b")) & (surplus > 0)
+    luck = _draw(seed, F.least("a", "b"), F.greatest("a", "b"))
     offer = F.struct(
-        (surplus / F.sqrt(volumes)).alias("merit"),
-        F.xxhash64(F.least("a", "b"), F.greatest("a", "b"), F.lit(seed)).alias("tie_break"),
+        (surplus / F.sqrt(volumes) * (1 + _BLUR * luck)).alias("merit"),
         F.col("b").alias("other"),
         F.col("volume_b").alias("volume"),
         "weight",
@@ -112,11 +120,11 @@ def _choices(links: DataFrame, total: float, seed: int) -> DataFrame:
     )
 
 
-def _merges(choices: DataFrame, total: float) -> DataFrame:
+def _merges(choices: DataFrame, total: float, seed: int) -> DataFrame:
     """Two clusters that chose each other merge, and one that nobody chose joins its choice.
 
-    The latter must keep a surplus even if the host's other suitors join too, of whom half are taken
-    to come first. So no iteration lowers the modularity.
+    A host may lack the room for all its suitors. So each draws a place in the queue, and joins if
+    it would still have a surplus after all those ahead of it.
     """
     is_paired = F.col("choice.other") == F.col("best_suitor.other")
     own_label = F.when(is_paired, F.least("node", "choice.other")).otherwise(F.col("node"))
@@ -124,9 +132,11 @@ def _merges(choices: DataFrame, total: float) -> DataFrame:
     hosts = choices.where(F.isnotnull("suitor_volume")).select(
         F.col("node").alias("host"),
         own_label.alias("host_label"),
-        (F.col("volume") + (F.col("suitor_volume") + partner_volume) / 2).alias("crowd"),
+        (F.col("volume") + partner_volume).alias("host_volume"),
+        (F.col("suitor_volume") - partner_volume).alias("queue_volume"),
     )
-    by_chance = F.col("volume") * (F.col("crowd") - F.col("volume") / 2) / total
+    ahead = _draw(seed, "node") * (F.col("queue_volume") - F.col("volume"))
+    by_chance = F.col("volume") * (F.col("host_volume") + ahead) / total
     joins = F.isnull("suitor_volume") & (F.col("choice.weight") > by_chance)
     return lookup(choices.withColumn("host", F.col("choice.other")), hosts, ["host"]).select(
         "node", F.when(joins, F.col("host_label")).otherwise(own_label).alias("label"), "volume"
@@ -149,7 +159,7 @@ def _move_nodes(links: DataFrame, labels: DataFrame, total: float, tolerance: fl
         if (measured["promised"] or 0) < tolerance:
             return labels
         best, best_modularity = labels, modularity
-        has_turn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
+        has_turn = _draw(sweep, "node", "label") < _MOVING_SHARE
         label = F.when(has_turn & (gain > 0), F.col("elsewhere.label")).otherwise(F.col("label"))
         labels = options.select("node", label.alias("label"))
 

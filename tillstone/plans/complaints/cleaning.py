@@ -29,6 +29,7 @@ TEXT_COLUMNS = COMPLAINT_COLUMNS[2:]
 
 
 def is_in_scope(product: Column, terms: Sequence[str] = PRODUCT_TERMS) -> Column:
+    """Whether a product is a card or bank account one; null for a null product."""
     return contains_any(product, terms)
 
 

@@ -16,6 +16,7 @@ MAIN_PRODUCTS = ("Credit card", "Checking or savings account")
 
 
 def complaint_records(complaints: DataFrame) -> DataFrame:
+    """What each complaint was about and how it ended, without the company or the consumer."""
     return complaints.select("complaint_id", "product", "issue", "resolution")
 
 

@@ -21,6 +21,7 @@ _MEASURES = {"volume": "count", "total_amount": "amount", "fraud_count": "frauds
 
 
 def write_daily_totals(payments: DataFrame, totals_folder: str) -> Version:
+    """Publish the totals of the loadable payments, as the starting point for restatements."""
     totals = daily_totals(loadable_transactions(payments))
     return publish(payments.sparkSession, totals_folder, {TOTALS: totals})
 

@@ -37,10 +37,12 @@ def _fraud_percentage() -> Column:
 
 
 def overall_fraud_rate(totals: DataFrame) -> DataFrame:
+    """One row with the rate over all types; null if nothing is labelled."""
     return totals.agg(_fraud_percentage().alias("overall_fraud_rate"))
 
 
 def fraud_rate_given_type(totals: DataFrame) -> DataFrame:
+    """The rate of each named type; null for a type without labelled rows."""
     typed = totals.where(F.isnotnull("transaction_type"))
     return typed.groupBy("transaction_type").agg(_fraud_percentage().alias("p_fraud_given_type"))
 

@@ -41,15 +41,18 @@ def step_activity(
 
 
 def monthly_totals(activity: DataFrame) -> DataFrame:
+    """Step activity summed per month and type."""
     totals = [F.sum(name).alias(name) for name in ("transaction_count", "total_amount")]
     return activity.groupBy("month_start", "transaction_type").agg(*totals)
 
 
 def monthly_cash_out_volume(activity: DataFrame) -> DataFrame:
+    """The number of cash-outs in each month that has any."""
     cash_outs = monthly_totals(activity).where(F.col("transaction_type") == CASH_OUT)
     return cash_outs.select("month_start", F.col("transaction_count").alias("cash_out_volume"))
 
 
 def monthly_transfer_amount(activity: DataFrame) -> DataFrame:
+    """The sum of the transfers in each month that has any."""
     transfers = monthly_totals(activity).where(F.col("transaction_type") == TRANSFER)
     return transfers.select("month_start", F.col("total_amount").alias("transfer_amount"))

@@ -38,6 +38,7 @@ MEASURE_NAMES = {series: headers[0] for series, headers in VALUE_HEADERS.items()
 
 
 def known_series(spark: SparkSession) -> DataFrame:
+    """The three series as a table, for reports that list a series even if it has no data."""
     return literal_table(spark, [(series,) for series in VALUE_HEADERS], "series_id string")
 
 

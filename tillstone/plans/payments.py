@@ -92,8 +92,10 @@ def read_staged_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_transactions_in(spark: SparkSession, data_folder: str) -> DataFrame:
+    """`as_transactions` of a data folder's payments."""
     return as_transactions(read_input(spark, data_folder, "payments"))
 
 
 def loadable_transactions_in(spark: SparkSession, data_folder: str) -> DataFrame:
+    """`loadable_transactions` of a data folder's payments."""
     return loadable_transactions(read_input(spark, data_folder, "payments"))

@@ -21,6 +21,7 @@ _BY_TYPE = ["transaction_type"]
 def amounts_for_types(
     transactions: DataFrame, types: Sequence[str] = FRAUD_PRONE_TYPES
 ) -> DataFrame:
+    """The type and amount of each transaction of the given types."""
     of_types = transactions.where(F.col("transaction_type").isin(*types))
     return of_types.select("transaction_type", "amount")
 

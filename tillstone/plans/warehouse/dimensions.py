@@ -35,6 +35,7 @@ def account_type_name(type_id: Column) -> Column:
 
 
 def account_type_dimension(spark: SparkSession) -> DataFrame:
+    """The two fixed rows, Customer and Merchant."""
     rows = schema.ACCOUNT_TYPE_NAMES.items()
     return literal_table(spark, rows, "account_type_id bigint, type_name string")
 
@@ -69,6 +70,8 @@ class NamedDimension:
 
 
 class AccountDimension(NamedDimension):
+    """A named dimension whose rows also carry the account type that the name implies."""
+
     def members(self, names: DataFrame, after: int = 0) -> DataFrame:
         type_id = account_type_id(F.col(self.name_column)).cast("bigint")
         return super().members(names, after).withColumn("account_type_id", type_id)

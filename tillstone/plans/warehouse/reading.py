@@ -43,6 +43,7 @@ def warehouse_tables(version: Version) -> Tables:
 
 
 def open_warehouse(spark: SparkSession, warehouse_folder: str) -> Tables:
+    """The current tables of a folder. They stay consistent with each other while loads go on."""
     version = current_version(spark, warehouse_folder)
     if not version.number:
         raise FileNotFoundError(f"no warehouse is published in {warehouse_folder}")

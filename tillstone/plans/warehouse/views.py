@@ -40,6 +40,7 @@ def fraud_counts() -> list[Column]:
 
 
 def fraud_by_type(facts: DataFrame, type_column: str, *more_aggregates: Column) -> DataFrame:
+    """The `fraud_counts` of each type, and any further aggregates from the same pass."""
     return facts.groupBy(type_column).agg(*fraud_counts(), *more_aggregates)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.execution import without_local_copies
 from tillstone.functions.calendar import year_month
 from tillstone.plans.complaints.cleaning import clean_export
 from tillstone.plans.complaints.table import latest_revisions
@@ -37,7 +38,8 @@ class CorrectionTracker(StreamJob):
             F.col("is_fraud").cast("boolean").alias("is_fraud"),
         )
         deliveries = stream.select("source_id", change.alias("change"))
-        first_sightings = stream.select("source_id", "change_id").dropDuplicates(["change_id"])
+        sightings = without_local_copies(stream.select("source_id", "change_id"))
+        first_sightings = sightings.dropDuplicates(["change_id"])
         return (
             deliveries.unionByName(first_sightings, allowMissingColumns=True)
             .groupBy("source_id")

@@ -16,7 +16,8 @@ def test_each_task_passes_on_one_copy(spark):
 
 
 def test_the_number_of_sketching_tasks_does_not_follow_the_input(spark):
-    assert in_few_tasks(spark.range(0, 100, numPartitions=50)).rdd.getNumPartitions() == 4
+    tasks = in_few_tasks(spark.range(0, 1000, numPartitions=500)).rdd.getNumPartitions()
+    assert tasks == spark.sparkContext.defaultParallelism
 
 
 def test_parallel_actions_all_end_before_an_error_is_raised(spark):

@@ -8,6 +8,7 @@ output. A short passage therefore counts the same in a text of any length.
 
 from __future__ import annotations
 
+import itertools
 import re
 import struct
 from collections.abc import Sequence
@@ -18,10 +19,14 @@ from xxhash import xxh3_64_intdigest
 
 from tillstone.llm.tasks import Memo
 
-_SLOTS, _SLOTS_PER_WORD, _STEM_LETTERS = 1 << 20, 3, 6
+_WORD_SLOTS, _STEM_SLOTS, _SLOTS_PER_WORD, _STEM_LETTERS = 1 << 20, 1 << 18, 3, 5
 _CHANNELS, _WIDTHS, _FILTERS_PER_WIDTH = 4, (1, 2, 3), 4
 _SPAN = max(_WIDTHS)
-_BATCH, _RATE, _EMBEDDING_RATE = 32, 0.02, 0.02
+# The negative and the positive texts of a training step.
+_BATCH = (24, 8)
+_RATE, _EMBEDDING_RATE = 0.03, 0.1
+# Imagined negative texts that a word must outweigh, in a bold and in a cautious estimate.
+_DOUBTS = (2, 10)
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -40,7 +45,8 @@ def _packed_slots(chunk: str) -> bytes:
     packed = []
     for word in _WORD.findall(chunk):
         whole, stem = xxh3_64_intdigest(word), xxh3_64_intdigest(word[:_STEM_LETTERS], 1)
-        packed.append(struct.pack("<3i", whole % _SLOTS, (whole >> 32) % _SLOTS, stem % _SLOTS))
+        slots = whole % _WORD_SLOTS, (whole >> 32) % _WORD_SLOTS, _WORD_SLOTS + stem % _STEM_SLOTS
+        packed.append(struct.pack("<3i", *slots))
     return b"".join(packed)
 
 
@@ -57,11 +63,16 @@ class TextCnn(NamedTuple):
         """How likely a text is to be a positive; 0 if it has no words."""
         if not len(slots):
             return 0.0
-        return self._output((self.filters @ self._windows(slots).T).max(axis=1))[0]
+        return self._output((self.filters @ _windows(slots, self.embeddings).T).max(axis=1))[0]
 
-    def gradients(self, slots: np.ndarray, label: int) -> tuple[np.ndarray, np.ndarray, list]:
-        """The log loss's gradient: embedding rows and their parts, then the other parameters'."""
-        windows = self._windows(slots)
+    def gradients(
+        self, slots: np.ndarray, label: int, start: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, list]:
+        """The log loss's gradient, with the table `start` added to the embeddings.
+
+        Returns the embedding rows that it touches and their parts, then the other parameters'.
+        """
+        windows = _windows(slots, self.embeddings, start)
         responses = self.filters @ windows.T
         peaks = responses.argmax(axis=1)
         probability, pooled = self._output(responses.max(axis=1))
@@ -73,12 +84,6 @@ class TextCnn(NamedTuple):
         dense = [at_peak[:, None] * windows[peaks] * _reach(), at_peak, error * pooled, error]
         return slots[places[inside]].ravel(), np.repeat(by_word, _SLOTS_PER_WORD, axis=0), dense
 
-    def _windows(self, slots: np.ndarray) -> np.ndarray:
-        embedded = np.zeros((len(slots) + _SPAN - 1, _CHANNELS), self.filters.dtype)
-        for column in slots.T:
-            embedded[: len(slots)] += self.embeddings.take(column, axis=0)
-        return np.hstack([embedded[shift : shift + len(slots)] for shift in range(_SPAN)])
-
     def _output(self, peaks: np.ndarray) -> tuple[float, np.ndarray]:
         pooled = np.maximum(peaks + self.filter_bias, 0)
         log_odds = float(pooled @ self.output + self.output_bias[0])
@@ -86,34 +91,47 @@ class TextCnn(NamedTuple):
 
 
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int = 0) -> TextCnn:
-    """Fit by backpropagation on hashed texts with words, in batches with both classes alike.
+    """Fit all parameters by backpropagation on hashed texts that have words.
 
     With only one class, or none, there is nothing to tell apart, and every text gets that label.
     """
     random, count = np.random.default_rng(seed), len(_reach())
-    filters = random.normal(0, 0.1, _reach().shape)
-    filters[:, ::_CHANNELS] += 1 / np.sqrt(_reach().sum(axis=1, keepdims=True) / _CHANNELS)
-    dense = [filters * _reach(), np.zeros(count), np.full(count, 2 / count), np.array([-2.0])]
-    embeddings = np.zeros((_SLOTS, _CHANNELS), np.float32)
+    filters = random.uniform(0, 2, _reach().shape) * _reach() / _reach().sum(axis=1, keepdims=True)
+    dense = [filters, np.zeros(count), np.full(count, 2 / count), np.array([-4.0])]
+    embeddings = np.zeros((_WORD_SLOTS + _STEM_SLOTS, _CHANNELS), np.float32)
     model = TextCnn(embeddings, *(values.astype(np.float32) for values in dense))
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
         return model._replace(output_bias=np.array([4.0 if labels.any() else -4.0]))
 
-    embeddings[:, 0] = _evidence(texts, labels) / _SLOTS_PER_WORD
+    seen = np.zeros((2, len(embeddings)), np.float32)
+    for slots, label in zip(texts, labels):
+        seen[label, slots.ravel()] += 1
+    # A text is shown the starting embeddings that the other texts give, as a new text will be.
+    starts = [_starting_embeddings(np.maximum(seen - own[:, None], 0)) for own in np.eye(2, dtype="f")]
+
     squares = [np.zeros_like(values) for values in model[1:]]
     for step in range(steps):
-        batch = np.concatenate([random.choice(members, _BATCH // 2) for members in classes])
-        rows, by_row, parts = zip(*(model.gradients(texts[i], int(labels[i])) for i in batch))
-        fading = 1 - step / steps
-        np.subtract.at(
-            embeddings, np.concatenate(rows), _EMBEDDING_RATE * fading * np.concatenate(by_row)
+        batch = np.concatenate([random.choice(*drawn) for drawn in zip(classes, _BATCH)])
+        rows, by_row, parts = zip(
+            *(model.gradients(texts[i], int(labels[i]), starts[labels[i]]) for i in batch)
         )
+        fading = 1 - step / steps
+        rate = _EMBEDDING_RATE * fading * min(1, len(texts) / (steps * sum(_BATCH)))
+        np.subtract.at(embeddings, np.concatenate(rows), rate * np.concatenate(by_row))
         for values, square, part in zip(model[1:], squares, zip(*parts)):
             gradient = np.mean(part, axis=0)
             square += (gradient**2 - square) / min(step + 1, 100)
             values -= _RATE * fading * gradient / (np.sqrt(square) + 1e-3)
-    return model
+    return model._replace(embeddings=embeddings + _starting_embeddings(seen))
+
+
+def _windows(slots: np.ndarray, *tables: np.ndarray) -> np.ndarray:
+    """For each word, its embedding followed by those of the next words, or by zeros."""
+    embedded = np.zeros((len(slots) + _SPAN - 1, _CHANNELS), tables[0].dtype)
+    for table, column in itertools.product(tables, slots.T):
+        embedded[: len(slots)] += table.take(column, axis=0)
+    return np.hstack([embedded[shift : shift + len(slots)] for shift in range(_SPAN)])
 
 
 def _reach() -> np.ndarray:
@@ -122,18 +140,16 @@ def _reach() -> np.ndarray:
     return np.arange(_SPAN * _CHANNELS) < widths[:, None] * _CHANNELS
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Where the first channel starts: how surely each row is commoner in positive texts.
+def _starting_embeddings(seen: np.ndarray) -> np.ndarray:
+    """How far each row leans to positive texts, from the numbers of texts of each class it is in.
 
     Max pooling passes gradients to a few words per text only, so from a blank start it would take
-    many epochs to come across the telling ones, and would memorise rare words on the way. This is
-    the lower Wilson bound of the positive share of a row's texts, above that share among all rows.
+    many epochs to come across the telling ones, and would memorise rare words on the way. Words
+    and stems each get a bold and a cautious estimate, in channels of their own.
     """
-    seen = np.zeros((2, _SLOTS), np.float32)
-    for slots, label in zip(texts, labels):
-        seen[label, slots.ravel()] += 1
-    total, z = np.maximum(seen.sum(axis=0), 1), 2.0
-    share, usual = seen[1] / total, seen[1].sum() / seen.sum()
-    margin = z * np.sqrt(share * (1 - share) / total + (z / (2 * total)) ** 2)
-    lower = (share + z**2 / (2 * total) - margin) / (1 + z**2 / total)
-    return 4 * np.maximum(lower - usual, 0) / (1 - usual) * share**2
+    table = np.zeros((seen.shape[1], _CHANNELS), np.float32)
+    for channel, doubt in enumerate(_DOUBTS):
+        leaning = 4 * (seen[1] / (seen.sum(axis=0) + doubt)) ** 2
+        table[:_WORD_SLOTS, channel] = leaning[:_WORD_SLOTS] / 2
+        table[_WORD_SLOTS:, len(_DOUBTS) + channel] = leaning[_WORD_SLOTS:]
+    return table

@@ -20,6 +20,10 @@ def spark(tmp_path_factory):
             "spark.stage.maxConsecutiveAttempts": "20",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -35,6 +39,8 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,6 +1,8 @@
 """Build small tables, and compare results."""
 
+import json
 import math
+import threading
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -127,11 +129,10 @@ def write_files(folder, **texts):
 def sql_table(data_folder, statement):
     """Run SQL in DuckDB on the input tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_folder) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_folder).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
@@ -180,3 +181,55 @@ def session_settings(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class EventLog:
+    """What Spark has logged since this object was made."""
+
+    def __init__(self, spark):
+        self._bus = spark._jsc.sc().listenerBus()
+        (self._file,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+        self._bus.waitUntilEmpty(60_000)
+        self._start = self._file.stat().st_size
+
+    def events(self, kind):
+        self._bus.waitUntilEmpty(60_000)
+        with self._file.open("rb") as log:
+            log.seek(self._start)
+            whole = (line for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n"))
+            return [json.loads(line) for line in whole if f'{kind}"'.encode() in line[:100]]
+
+    def rows_moved(self):
+        """The rows that tasks read from files, and those that they shuffled."""
+        return sum(
+            task["Input Metrics"]["Records Read"]
+            + task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            for event in self.events("TaskEnd")
+            if (task := event.get("Task Metrics"))
+        )
+
+    def failed_fetches(self):
+        return sum(e["Task End Reason"]["Reason"] == "FetchFailed" for e in self.events("TaskEnd"))
+
+
+@contextmanager
+def losing_shuffle_outputs(spark, times=60, interval=0.7):
+    """Forget all finished map tasks again and again, as Spark does when their executor is lost.
+
+    The block must last until that has made a fetch fail, and can ask how many have.
+    """
+    environment, done, log = spark._jsc.sc().env(), threading.Event(), EventLog(spark)
+
+    def forget():
+        for _ in range(times):
+            if not done.wait(interval):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    try:
+        yield log.failed_fetches
+    finally:
+        done.set()
+        thread.join()
+    assert log.failed_fetches(), "no task missed a shuffle output"

@@ -1,33 +1,11 @@
 """Jobs give the same rows, ids and random draws when shuffle outputs are lost while they run."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, losing_shuffle_outputs
 from tillstone.catalog import all_queries
 
 
-@contextmanager
-def losing_shuffle_outputs(spark, times=12, interval=0.4):
-    """Forget all finished map tasks again and again, as Spark does when their executor is lost."""
-    environment, done = spark._jsc.sc().env(), threading.Event()
-
-    def forget():
-        for _ in range(times):
-            if not done.wait(interval):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
-
-
 @pytest.mark.parametrize(
     "name", ["rebuild_warehouse", "balance_amount_relationship", "bootstrap_mean_amount"]
 )
@@ -36,5 +14,8 @@ def test_results_survive_lost_shuffle_outputs(spark, as_if_large, awkward_data,
         return [tuple(row) for row in all_queries()[name](spark, awkward_data).collect()]
 
     undisturbed = run()
-    with losing_shuffle_outputs(spark):
-        assert_same_rows(run(), undisturbed)
+    with losing_shuffle_outputs(spark) as failed_fetches:
+        for _ in range(10):
+            assert_same_rows(run(), undisturbed)
+            if failed_fetches():
+                break

@@ -1,4 +1,5 @@
 import csv
+import decimal
 import io
 import math
 import random
@@ -110,3 +111,15 @@ def test_correlation_p_values(spark):
     *defined, undefined = [p for (p,) in tuples(p_values)]
     assert defined == pytest.approx(expected, rel=1e-9, abs=0)
     assert undefined is None
+
+
+def test_p_values_follow_the_t_distribution_for_millions_of_rows(spark):
+    # Far out in the tail, where a normal limit is off by more than this tolerance.
+    r, n = 0.036, 1_000_002
+    with decimal.localcontext(prec=400):
+        x, term, total = 1 - decimal.Decimal(r) ** 2, decimal.Decimal(1), 0
+        for k in range((n - 2) // 2):
+            total, term = total + term, term * x * (2 * k + 1) / (2 * k + 2)
+        exact = float(1 - decimal.Decimal(r) * total)
+    (p,) = spark.range(1).select(probability.correlation_p_value(F.lit(r), F.lit(n))).first()
+    assert p == pytest.approx(exact, rel=1e-12, abs=0)

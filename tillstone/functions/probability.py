@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 SQRT_TWO_PI = math.sqrt(2 * math.pi)
 
+_NODES, _NODE_SPACING = 48, 1 / 12
+
 # Hart's (1968) rational approximation of the normal tail, lowest power first.
 _TAIL_NUMERATOR = (
     220.206867912376,
@@ -64,22 +66,28 @@ def normal_cdf(z: Column) -> Column:
     return 0.5 + F.signum(z) * (0.5 - _normal_tail(F.abs(z)))
 
 
-def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
-    owner = F.lit("org.apache.commons.math3.special.Beta")
-    return F.try_reflect(owner, F.lit("regularizedBeta"), x, a, b).cast("double")
+def _sech_power_tail(start: Column, power: Column) -> Column:
+    """The integral of sech(z) ** power from `start` on, by double-exponential quadrature.
+
+    The nodes are scaled to the distance over which the integrand falls, so the same ones serve for
+    every power.
+    """
+    scale = 1 / (power * F.tanh(start) + F.sqrt(power))
+
+    def add_node(total: Column, node: Column) -> Column:
+        t = node * _NODE_SPACING
+        offset = scale * F.exp(t - F.exp(-t))
+        log_cosh = F.log1p(2 * F.sinh((start + offset) / 2) ** 2)
+        return total + _NODE_SPACING * offset * (1 + F.exp(-t)) * F.exp(-power * log_cosh)
+
+    return F.aggregate(F.sequence(F.lit(-_NODES), F.lit(_NODES)), F.lit(0.0), add_node)
 
 
 def correlation_p_value(r: Column, n: Column) -> Column:
     """The two-sided t-test of a correlation, or of a fitted slope, on n - 2 degrees of freedom.
 
-    It calls the Commons Math library that ships with Spark, so it suits one row per group. A tiny
-    r would vanish in 1 - r², so that form is replaced by its complement for weak correlations, and
-    for a million rows or more by a normal limit whose error falls with n².
+    Without a true correlation, atanh(r) has a density in proportion to sech ** (n - 2). Its tail is
+    integrated numerically, so this suits one row per group. It is null below three rows.
     """
-    half, freedom = F.lit(0.5), n - F.lit(2.0)
-    normal_limit = 2 * _normal_tail(F.sqrt((half - freedom) * F.log1p(-r * r)))
-    return (
-        F.when(r * r * n < 1, 1 - _regularized_beta(r * r, half, freedom / 2))
-        .when((n >= 1_000_000) & (F.abs(r) < 1), normal_limit)
-        .when(r.isNotNull(), _regularized_beta((1 - r) * (1 + r), freedom / 2, half))
-    )
+    freedom = F.when(n > 2, n - F.lit(2.0))
+    return _sech_power_tail(F.atanh(F.abs(r)), freedom) / _sech_power_tail(F.lit(0.0), freedom)

@@ -1,8 +1,11 @@
+import random
+
 import pytest
 
 from tests.support import assert_same_rows, frame, payment_rows, payments, tuples
+from tillstone import jobs
 from tillstone.errors import DataQualityError, MissingColumnsError
-from tillstone.plans.complaints.table import replace_complaints, upsert_complaints
+from tillstone.plans.complaints.table import replace_complaints, upsert_complaints, with_outcomes
 from tillstone.plans.corrections import restate
 from tillstone.plans.corrections.merge import merge_corrections
 from tillstone.plans.payments import loadable_transactions
@@ -51,6 +54,21 @@ def test_restated_totals_equal_a_recomputation(spark, awkward_data, tmp_path):
         assert_same_rows(totals, daily_totals(loadable_transactions(merged)))
 
 
+def test_totals_follow_the_merged_payments_over_runs_in_any_order(spark, tmp_path):
+    staged, totals, sent = (f"{tmp_path}/{name}" for name in ("staged", "totals", "sent"))
+    publish(spark, staged, payments=payments(spark, {}, {}, {}))
+    jobs.write_daily_totals(spark, staged, totals)
+    others = [(20 + i, 3 + i % 4, float(i), i % 3 == 0) for i in range(18)]
+    random.Random(0).shuffle(others)
+    newer = [(10, 1, 100.0, False), (11, 2, 0.0, True)]
+    overtaken = [(5, 1, 7.0, False), (6, 2, 50.0, False)]
+    for number, changes in enumerate([newer, overtaken, []]):
+        publish(spark, sent, payment_corrections=corrections(spark, *changes, *others[number::3]))
+        restated = jobs.restate_daily_totals(spark, staged, sent, totals).table(restate.TOTALS)
+        merged = jobs.merge_corrections(spark, sent, staged).table("payments")
+        assert_same_rows(restated, daily_totals(loadable_transactions(merged)))
+
+
 def test_an_emptied_group_leaves_the_totals(spark, tmp_path):
     log = payments(spark, {"type": "DEBIT"}, {})
     restate.write_daily_totals(log, str(tmp_path))
@@ -76,10 +94,19 @@ def test_a_reload_names_all_missing_columns(spark, tmp_path):
 def test_merging_an_export_again_alters_no_complaint(spark, tmp_path):
     upsert_complaints(export(spark, ("1", "Open"), ("2", "Open"), ("3", "Open")), str(tmp_path))
     revised = export(spark, ("2", "Open"), ("3", "Closed"), ("4", "Open"))
-    once, twice = (upsert_complaints(revised, str(tmp_path)).table(COMPLAINTS) for _ in range(2))
+    once, twice = (upsert_complaints(revised, str(tmp_path)) for _ in range(2))
     outcomes = {1: "kept", 2: "unchanged", 3: "updated", 4: "inserted"}
-    assert dict(tuples(once, "complaint_id", "outcome")) == outcomes
-    assert_same_rows(twice.drop("outcome"), once.drop("outcome"))
+    assert dict(tuples(with_outcomes(once), "complaint_id", "outcome")) == outcomes
+    assert len(once.table(COMPLAINTS).columns) == 8
+    assert_same_rows(twice.table(COMPLAINTS), once.table(COMPLAINTS))
+
+
+def test_exact_copies_of_a_complaint_are_accounted_for(spark, tmp_path):
+    rows = export(spark, *[("7", "Open")] * 3, *[("7", "Closed")] * 2).drop("export_row")
+    loaded = replace_complaints(rows, str(tmp_path))
+    assert tuples(loaded.table(COMPLAINTS), "resolution") == [("Open",)]
+    unused = tuples(loaded.table(REJECTED_COMPLAINTS), "resolution", "reason")
+    assert_same_rows(unused, [("Open", "repeated"), ("Closed", "superseded")] * 2)
 
 
 def test_a_merge_that_breaks_the_primary_key_is_not_published(spark, tmp_path):

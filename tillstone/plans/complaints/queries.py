@@ -21,7 +21,7 @@ def upsert_complaints(spark: SparkSession, data_folder: str) -> DataFrame:
     """Merge the export into the stored complaints, and return all with their outcome."""
     export, folder = read_input(spark, data_folder, "complaint_exports"), new_folder(spark)
     adopt_stored_tables(spark, data_folder, folder, COMPLAINTS)
-    return table.upsert_complaints(export, folder).table(COMPLAINTS)
+    return table.with_outcomes(table.upsert_complaints(export, folder))
 
 
 def complaints_analysis(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -15,7 +15,12 @@ from tillstone.operators.constraints import enforce
 from tillstone.operators.joins import lookup
 from tillstone.operators.keys import latest_per_key
 from tillstone.plans.complaints.cleaning import COMPLAINT_COLUMNS, clean_export, revision_order
-from tillstone.plans.warehouse.schema import COMPLAINTS, REJECTED_COMPLAINTS, constraints_of
+from tillstone.plans.warehouse.schema import (
+    COMPLAINT_OUTCOMES,
+    COMPLAINTS,
+    REJECTED_COMPLAINTS,
+    constraints_of,
+)
 from tillstone.sources.published import Draft, Version
 from tillstone.sources.scratch import materialize
 
@@ -29,18 +34,24 @@ def latest_revisions(cleaned: DataFrame) -> DataFrame:
 
 
 def unused_rows(cleaned: DataFrame) -> DataFrame:
-    """Rows whose id is bad or whose complaint has a later revision, with that `reason`."""
-    revision = F.struct(*revision_order(cleaned))
+    """The rows of a `_stored_export` that aren't loaded, each with its `reason`.
+
+    That is a bad id, a later revision of the complaint, or an exact copy that is loaded instead.
+    """
+    order = F.struct(F.struct(*revision_order(cleaned)).alias("revision"), "row_no")
     revised = (
         cleaned.groupBy("complaint_id")
-        .agg(F.max(revision).alias("_last"), F.count("*").alias("_revisions"))
-        .where(F.col("_revisions") > 1)
+        .agg(F.max(order).alias("last"), F.count("*").alias("revisions"))
+        .where(F.col("revisions") > 1)
+    )
+    reason = (
+        F.when(F.isnull("complaint_id"), "bad_id")
+        .when(order["revision"] < F.col("last.revision"), "superseded")
+        .when(order < F.col("last"), "repeated")
     )
-    is_superseded = revision < F.col("_last")
-    reason = F.when(F.isnull("complaint_id"), "bad_id").when(is_superseded, "superseded")
     return (
         lookup(cleaned, materialize(revised), ["complaint_id"])
-        .select(*cleaned.columns, reason.alias("reason"))
+        .select(*cleaned.drop("row_no").columns, reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
 
@@ -68,20 +79,35 @@ def merge_complaints(stored: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def replace_complaints(export: DataFrame, warehouse_folder: str) -> Version:
     """Replace all rows of the complaints table, or create it, with those of an export."""
-    cleaned = clean_export(export)
-    table = latest_revisions(cleaned).select(*COMPLAINT_COLUMNS)
-    return _publish(Draft(export.sparkSession, warehouse_folder), table, cleaned)
+    draft, cleaned = Draft(export.sparkSession, warehouse_folder), _stored_export(export)
+    draft.drop(COMPLAINT_OUTCOMES)
+    return _publish(draft, latest_revisions(cleaned), cleaned)
 
 
 def upsert_complaints(export: DataFrame, warehouse_folder: str) -> Version:
-    """Merge an export into the complaints table, which keeps the `outcome` of this merge."""
-    draft, cleaned = Draft(export.sparkSession, warehouse_folder), clean_export(export)
+    """Merge an export into the complaints table; `complaint_outcomes` says what that changed."""
+    draft, cleaned = Draft(export.sparkSession, warehouse_folder), _stored_export(export)
     revisions = latest_revisions(cleaned)
     stored = draft.table_or_empty(COMPLAINTS, revisions.schema)
-    return _publish(draft, merge_complaints(stored, revisions), cleaned)
+    merged = materialize(merge_complaints(stored, revisions))
+    outcomes = merged.where(F.col("outcome") != "kept").select("complaint_id", "outcome")
+    draft.replace({COMPLAINT_OUTCOMES: outcomes})
+    return _publish(draft, merged, cleaned)
+
+
+def with_outcomes(warehouse: Version) -> DataFrame:
+    """All complaints, each with the `outcome` that the last merge had for it."""
+    complaints, outcomes = warehouse.table(COMPLAINTS), warehouse.table(COMPLAINT_OUTCOMES)
+    return complaints.join(outcomes, "complaint_id", "left").fillna({"outcome": "kept"})
+
+
+def _stored_export(export: DataFrame) -> DataFrame:
+    """The cleaned export with a `row_no`, which tells exact copies apart once it is stored."""
+    return materialize(clean_export(export).withColumn("row_no", F.monotonically_increasing_id()))
 
 
-def _publish(draft: Draft, table: DataFrame, cleaned: DataFrame) -> Version:
+def _publish(draft: Draft, complaints: DataFrame, cleaned: DataFrame) -> Version:
+    table = complaints.select(*COMPLAINT_COLUMNS)
     draft.replace({COMPLAINTS: table, REJECTED_COMPLAINTS: unused_rows(cleaned)})
     enforce({COMPLAINTS: draft.table(COMPLAINTS)}, constraints_of(COMPLAINTS))
     published = draft.publish()

@@ -36,10 +36,28 @@ def apply_changes(payments: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(upserts, allowMissingColumns=True)
 
 
-def _newer_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    is_newer = F.isnull("applied_id") | (F.col("applied_id") < F.col("last_change_id"))
-    compared = changes.join(applied.toDF("source_id", "applied_id"), "source_id", "left")
-    return compared.where(is_newer).drop("applied_id")
+def pending_changes(
+    corrections: DataFrame, payments: DataFrame, withdrawals: DataFrame | None = None
+) -> DataFrame:
+    """A stored table of the `latest_changes` that no earlier merge has applied or overtaken."""
+    changes = latest_changes(corrections)
+    if _was_merged_before(require_columns(payments, "source_id")):
+        applied = payments.where(F.isnotnull("last_change_id")).select(*_VERSION)
+        if withdrawals is not None:
+            applied = applied.unionByName(withdrawals)
+        is_newer = F.isnull("applied_id") | (F.col("applied_id") < F.col("last_change_id"))
+        compared = changes.join(applied.toDF("source_id", "applied_id"), "source_id", "left")
+        changes = compared.where(is_newer).drop("applied_id")
+    return materialize(changes)
+
+
+def withdrawals_in(staged: Version) -> DataFrame:
+    """The payments that merges have removed, each with the id of the change that did."""
+    return staged.table_or_empty(WITHDRAWALS, "source_id bigint, last_change_id bigint")
+
+
+def _was_merged_before(payments: DataFrame) -> bool:
+    return "last_change_id" in payments.columns
 
 
 def merge_corrections(corrections: DataFrame, staged_folder: str) -> Version:
@@ -49,19 +67,12 @@ def merge_corrections(corrections: DataFrame, staged_folder: str) -> Version:
     gone, so that a change that was overtaken by an earlier run has no effect.
     """
     draft = Draft(corrections.sparkSession, staged_folder)
-    payments = require_columns(draft.table(STAGED_TABLE), "source_id")
-    was_merged_before = "last_change_id" in payments.columns
-    if not was_merged_before:
+    payments = draft.table(STAGED_TABLE)
+    if not _was_merged_before(payments):
         # Freshly staged payments start a new history.
         draft.drop(WITHDRAWALS)
-    withdrawals = draft.table_or_empty(WITHDRAWALS, "source_id bigint, last_change_id bigint")
-
-    changes = latest_changes(corrections)
-    if was_merged_before:
-        corrected = payments.where(F.isnotnull("last_change_id")).select(*_VERSION)
-        changes = _newer_than(changes, corrected.union(withdrawals))
-    changes = materialize(changes)
-
+    withdrawals = withdrawals_in(draft)
+    changes = pending_changes(corrections, payments, withdrawals)
     still_withdrawn = lookup(withdrawals, changes.select("source_id"), ["source_id"], "left_anti")
     draft.replace(
         {

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.columns import require_columns
 from tillstone.operators.joins import lookup
-from tillstone.plans.corrections.merge import latest_changes
+from tillstone.plans.corrections.merge import pending_changes
 from tillstone.plans.payments import loadable_transactions
 from tillstone.plans.transactions.daily import DAY_AND_TYPE, daily_totals
 from tillstone.sources.published import Draft, Version, publish
@@ -26,14 +25,12 @@ def write_daily_totals(payments: DataFrame, totals_folder: str) -> Version:
     return publish(payments.sparkSession, totals_folder, {TOTALS: totals})
 
 
-def corrected_groups(payments: DataFrame, corrections: DataFrame) -> DataFrame:
+def corrected_groups(payments: DataFrame, changes: DataFrame) -> DataFrame:
     """The new totals of each day and type that holds a changed payment, before or after.
 
     They are summed afresh rather than adjusted by differences. That costs no further scan, leaves
     no floating-point residue, and gives the same totals however often it is done.
     """
-    require_columns(payments, "source_id")
-    changes = materialize(latest_changes(corrections))
     replaced = changes.select("source_id", F.lit(True).alias("replaced"))
     old_rows = lookup(loadable_transactions(payments), replaced, ["source_id"])
     new_rows = loadable_transactions(changes.where(~F.col("voided")))
@@ -58,14 +55,21 @@ def corrected_groups(payments: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-def restate_totals(payments: DataFrame, corrections: DataFrame, totals_folder: str) -> Version:
+def restate_totals(
+    payments: DataFrame,
+    corrections: DataFrame,
+    totals_folder: str,
+    withdrawals: DataFrame | None = None,
+) -> Version:
     """Update the affected groups of the published totals, and remove those that are emptied.
 
-    `payments` are those that the totals were last made from. The `restatements` table shows each
-    affected group before and after.
+    `payments` are those that the totals were last made from, and `withdrawals` those that earlier
+    merges removed. As in a merge, a change that was overtaken has no effect. The `restatements`
+    table shows each affected group before and after.
     """
     draft, group = Draft(payments.sparkSession, totals_folder), list(DAY_AND_TYPE)
-    old, new = draft.table(TOTALS), materialize(corrected_groups(payments, corrections))
+    changes = pending_changes(corrections, payments, withdrawals)
+    old, new = draft.table(TOTALS), materialize(corrected_groups(payments, changes))
     side_by_side = [
         F.coalesce(f"{side}.{column}", F.lit(0)).alias(f"{side}_{name}")
         for column, name in _MEASURES.items()

@@ -17,6 +17,7 @@ COMPLAINTS = "complaints"
 
 REJECTED_PAYMENTS = "rejected_payments"
 REJECTED_COMPLAINTS = "rejected_complaints"
+COMPLAINT_OUTCOMES = "complaint_outcomes"
 RECONCILIATION = "load_reconciliation"
 
 # The two account types by id, and the first letter of a merchant's name.

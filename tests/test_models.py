@@ -106,6 +106,11 @@ def test_fewer_accounts_than_segments(spark, receiver, segments):
     assert_same_rows(tuples(accounts, "segment"), segments)
 
 
+def test_accounts_that_lie_close_together_still_fill_all_segments(spark):
+    log = transactions(spark, *(transfer(f"C{i}", "M", amount=1000 + i / 2) for i in range(200)))
+    assert {segment for (segment,) in tuples(segment_accounts(log), "segment")} == set(range(6))
+
+
 def test_mixtures_are_as_likely_as_a_fit_on_every_row(spark, sample_data):
     def joint(v, weight, mu, sigma):
         return weight / sigma * np.exp(-(((v[:, None] - mu) / sigma) ** 2) / 2)
@@ -209,6 +214,15 @@ def test_planted_themes_are_recovered_despite_stock_phrases(spark):
         assert set(terms.split(", ")) <= set(themes[issues[0]])
 
 
+def test_rare_recurring_words_give_a_theme_in_a_very_large_vocabulary(spark):
+    # Made-up narratives: 70,000 words that three of them use, and three words that only two use.
+    words = ["w" + "".join(chr(97 + int(digit)) for digit in f"{n:05}") for n in range(70_000)]
+    common = [{"issue": "common", "narrative": " ".join(words[i::10])} for i in range(10)]
+    rare = {"issue": "rare", "narrative": "zebra yak xerus"}
+    found = narratives.with_themes(frame(spark, "complaint_exports", common * 3 + [rare] * 2), 3)
+    assert found.where("issue = 'rare' AND theme_no IS NOT NULL").count() == 2
+
+
 def test_themes_count_every_narrative_once(spark, data):
     counted = queries.complaint_themes(spark, data).groupBy("product").sum("complaint_count")
     expected = """SELECT lower(trim(product)), count(*) FROM complaint_exports

@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     IndexToString,
     Normalizer,
     StopWordsRemover,
     StringIndexer,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.calendar import year_month
 from tillstone.functions.parsing import parse_date
-from tillstone.sources.scratch import materialize_measured
+from tillstone.operators.joins import lookup
+from tillstone.sources.scratch import materialize, materialize_measured
 from tillstone.sources.tables import empty_table
 
 _HASHED_WORDS = 1 << 16
-_VOCABULARY_SIZE = 1 << 16
 _TERMS_PER_THEME = 6
 
 
@@ -65,54 +63,64 @@ def with_predicted_product(training: DataFrame, complaints: DataFrame) -> DataFr
 def with_themes(complaints: DataFrame, themes: int = 20, stock_share: float = 0.15) -> DataFrame:
     """Replace each narrative with its `theme_no` and the `theme_terms` that set that theme apart.
 
-    Themes are k-means clusters of TF-IDF vectors of unit length. Words that only one narrative
-    uses play no part, nor do the stock phrases that more than `stock_share` of them use. A
-    narrative without any other word has a null theme.
+    Themes are k-means clusters of hashed TF-IDF vectors of unit length, so every recurring word
+    counts however large the vocabulary is. Words that only one narrative uses play no part, nor do
+    the stock phrases that more than `stock_share` of them use. A narrative without any other word
+    has a null theme.
     """
     kept = complaints.drop("narrative").columns
     remover = StopWordsRemover(inputCol="words", outputCol="terms", locale="en_US")
     documents, found = materialize_measured(
-        remover.transform(complaints.withColumn("words", _words())).select(*kept, "terms"),
+        remover.transform(complaints.withColumn("words", _words())).select(
+            *kept, "terms", F.monotonically_increasing_id().alias("document")
+        ),
         narratives=F.count("*"),
     )
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="counts",
-        minDF=2,
-        maxDF=max(2, stock_share * found["narratives"]),
-        vocabSize=_VOCABULARY_SIZE,
-    ).fit(documents)
-    if not vectorizer.vocabulary:
+    uses = documents.select("document", F.explode("terms").alias("term"))
+    recurring = F.col("count").between(2, max(2, stock_share * found["narratives"]))
+    vocabulary = materialize(uses.groupBy("term").count().where(recurring))
+    telling, found = materialize_measured(
+        lookup(uses, vocabulary, ["term"], "left_semi")
+        .groupBy("document")
+        .agg(F.collect_list("term").alias("terms")),
+        narratives=F.count("*"),
+    )
+    if not found["narratives"]:
         no_themes = empty_table(complaints.sparkSession, "theme_no int, theme_terms string")
         return documents.select(*kept).unionByName(no_themes, allowMissingColumns=True)
 
-    counted = vectorizer.transform(documents)
-    has_words = F.size(F.unwrap_udt("counts")["indices"]) > 0
     model = Pipeline(
         stages=[
+            HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_WORDS),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=themes, seed=0, tol=1e-3, solver="row"),
+            KMeans(k=themes, seed=0, tol=1e-3, solver="row", predictionCol="theme_no"),
         ]
-    ).fit(counted.where(has_words))
-    theme_no = F.when(has_words, F.col("prediction"))
-    names = F.lit(_theme_terms(model.stages[-1], vectorizer.vocabulary))
-    return model.transform(counted).select(
-        *kept, theme_no.alias("theme_no"), F.get(names, theme_no).alias("theme_terms")
+    ).fit(telling)
+    themed = materialize(model.transform(telling).select("document", "terms", "theme_no"))
+    names = materialize(_theme_terms(themed, vocabulary, found["narratives"]))
+    named = lookup(themed.drop("terms"), names, ["theme_no"])
+    return documents.join(named, "document", "left").select(*kept, "theme_no", "theme_terms")
+
+
+def _theme_terms(themed: DataFrame, vocabulary: DataFrame, narratives: int) -> DataFrame:
+    """For each theme, the words whose share of its narratives most exceeds that of the others."""
+    sizes = materialize(themed.groupBy("theme_no").agg(F.count("*").alias("size")))
+    uses = themed.select("theme_no", F.explode("terms").alias("term"))
+    counts = uses.groupBy("theme_no", "term").agg(F.count("*").alias("own"))
+    own, size = F.col("own"), F.col("size")
+    lead = own / size - (F.col("count") - own) / F.greatest(narratives - size, F.lit(1))
+    place = F.row_number().over(Window.partitionBy("theme_no").orderBy(lead.desc(), "term"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return (
+        lookup(counts.join(vocabulary, "term"), sizes, ["theme_no"], key_source=uses)
+        .withColumn("place", place)
+        .where(F.col("place") <= _TERMS_PER_THEME)
+        .groupBy("theme_no")
+        .agg(F.array_join(in_order, ", ").alias("theme_terms"))
     )
 
 
-def _theme_terms(clusters: KMeansModel, vocabulary: list[str]) -> list[str]:
-    """For each cluster, the words in which its centre most exceeds the other centres."""
-    centres = np.array(clusters.clusterCenters())
-    others = (centres.sum(axis=0) - centres) / max(len(centres) - 1, 1)
-    leading = np.argsort(others - centres, axis=1, kind="stable")[:, :_TERMS_PER_THEME]
-    return [
-        ", ".join(vocabulary[word] for word in words if centre[word] > 0)
-        for centre, words in zip(centres, leading)
-    ]
-
-
 def monthly_themes(complaints: DataFrame) -> DataFrame:
     """The number of narratives per theme, product and month. Unreadable dates form a null month."""
     dated = complaints.select(

@@ -15,9 +15,6 @@ from tillstone.sources.scratch import materialize, materialize_measured
 
 MEASURES = ("sent_count", "sent_amount", "received_count", "received_amount")
 
-# In standard deviations.
-_CELL_WIDTH = 0.1
-
 
 def account_flows(transactions: DataFrame) -> DataFrame:
     """The number and sum of the positive amounts that each account sent and received."""
@@ -34,8 +31,8 @@ def account_flows(transactions: DataFrame) -> DataFrame:
 def segment_accounts(transactions: DataFrame, segments: int = 6, starts: int = 6) -> DataFrame:
     """Each account's flows and its `segment`, by k-means on their standardised logarithms.
 
-    K-means can settle on a poor grouping, so the best of several `starts` is kept. They search
-    among the counts of accounts on a fine grid; each account is then assigned by its own values.
+    K-means can settle on a poor grouping, so the best of several `starts` is kept. Accounts with
+    the very same flows are one weighted point.
     """
     logs = {name: F.log1p(name) for name in MEASURES}
     accounts, spread = materialize_measured(
@@ -47,16 +44,15 @@ def segment_accounts(transactions: DataFrame, segments: int = 6, starts: int = 6
     if not scaled:
         return accounts.withColumn("segment", F.lit(0))
 
-    cell = [F.floor(x / _CELL_WIDTH).alias(f"cell_{i}") for i, x in enumerate(scaled)]
-    cells = materialize(
-        accounts.groupBy(*cell)
-        .agg(F.count("*").alias("weight"), F.array(*map(F.avg, scaled)).alias("centre"))
-        .select("weight", array_to_vector("centre").alias("features"))
+    features = array_to_vector(F.array(*scaled)).alias("features")
+    distinct = materialize(accounts.groupBy(*MEASURES).count().select("count", features))
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments. A far
+    # outlier takes up a whole step of the seeding, so there is a step for every segment.
+    search = partial(
+        KMeans, k=segments, weightCol="count", maxIter=50, solver="row", initSteps=segments
     )
-    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
-    search = partial(KMeans, k=segments, weightCol="weight", maxIter=50, solver="row")
-    fits = [partial(search(seed=seed).fit, cells) for seed in range(starts)]
+    fits = [partial(search(seed=seed, tol=0.0).fit, distinct) for seed in range(starts)]
     models = in_parallel(transactions.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
+    points = accounts.withColumn("features", features)
     return best.transform(points).select(*accounts.columns, F.col("prediction").alias("segment"))

@@ -5,6 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import (
+    EventLog,
     assert_same_rows,
     cash_out,
     session_settings,
@@ -132,6 +133,29 @@ def test_the_earliest_trail_need_not_be_the_shortest(spark):
     assert_same_rows(exposure.trace_funds(trails), expected)
 
 
+def test_a_long_trail_takes_few_iterations(spark):
+    chain = [transfer(f"A{i}", f"A{i + 1}", 1 + i // 3, is_fraud=int(i == 0)) for i in range(300)]
+    log = EventLog(spark)
+    reached = exposure.trace_funds(transactions(spark, *chain))
+    assert_same_rows(reached, [(f"A{i + 1}", 1 + i // 3, i + 1) for i in range(300)])
+    assert len(log.events("SQLExecutionStart")) < 15
+
+
+def test_trails_that_cross_tasks_equal_a_plain_search(spark, as_if_large):
+    draw = random.Random(3)
+    names = [f"A{i}" for i in range(60)]
+    edges = [(*draw.choices(names, k=2), draw.randrange(9)) for _ in range(300)]
+    last_legs, expected = set(edges[:3]), {}
+    for hops in range(1, 61):
+        for _, name, step in last_legs:
+            first_step, min_hops = expected.get(name, (step, hops))
+            expected[name] = min(first_step, step), min_hops
+        last_legs = {edge for edge in edges if edge[2] >= expected.get(edge[0], [99])[0]}
+    log = transactions(spark, *(transfer(*e, is_fraud=int(i < 3)) for i, e in enumerate(edges)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(exposure.trace_funds(log), [(name, *at) for name, at in expected.items()])
+
+
 def test_cash_outs_match_up_to_and_including_their_bounds(spark):
     cases = {
         "half": (10, 32.0, True),

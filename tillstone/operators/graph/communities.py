@@ -18,7 +18,7 @@ from tillstone.execution import in_parallel
 from tillstone.operators.graph.components import connected_components
 from tillstone.operators.graph.contraction import compose, relabel
 from tillstone.operators.joins import lookup
-from tillstone.sources.scratch import materialize, materialize_measured
+from tillstone.sources.scratch import LoopState, materialize, materialize_measured
 
 # If all willing nodes moved at once, neighbours would swap places for ever.
 _MOVING_SHARE = 0.7
@@ -63,7 +63,7 @@ def _with_both_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _merge_clusters(links: DataFrame, total: float, tolerance: float) -> DataFrame:
     """Start from single nodes and merge along edges, so that clusters stay connected."""
-    volumes, renamings = _volumes(links, "a", "weight"), []
+    volumes, renamings, state = _volumes(links, "a", "weight"), [], LoopState()
     for iteration in itertools.count():
         choices, promised = materialize_measured(
             _choices(_with_both_ends(links, volumes), total, iteration),
@@ -73,9 +73,9 @@ def _merge_clusters(links: DataFrame, total: float, tolerance: float) -> DataFra
         renamings.append(merges.drop("volume"))
         if (promised["surplus"] or 0) / total < tolerance:
             return compose(renamings)
-        links, volumes = in_parallel(
+        (links, _), volumes = in_parallel(
             links.sparkSession,
-            partial(materialize, _summed(relabel(links, merges, "a", "b"))),
+            partial(state.advance, _summed(relabel(links, merges, "a", "b"))),
             partial(_volumes, merges, "label", "volume"),
         )
 

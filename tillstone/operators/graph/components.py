@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.graph.contraction import compose, relabel
-from tillstone.sources.scratch import materialize, materialize_measured
+from tillstone.sources.scratch import LoopState, materialize
 
 # Bounds a task's memory: it joins up this many Arrow batches of edges at a time.
 _BATCHES_AT_A_TIME = 50
@@ -26,12 +26,12 @@ _BATCHES_AT_A_TIME = 50
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of undirected edges `a`, `b` with a `label` that only its component has."""
-    renamings, remaining = [], edges.select("a", "b")
+    renamings, remaining, state = [], edges.select("a", "b"), LoopState()
     for iteration in itertools.count():
         renamings.append(materialize(_lowest_known(remaining, seed=iteration)))
         ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         between = relabel(remaining, renamings[-1], "a", "b").where(F.col("a") != F.col("b"))
-        remaining, left = materialize_measured(between.select(*ends).distinct(), edges=F.count("*"))
+        remaining, left = state.advance(between.select(*ends).distinct(), edges=F.count("*"))
         if not left["edges"]:
             return compose(renamings)
 

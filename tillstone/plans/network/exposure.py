@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.graph.pagerank import personalized_pagerank
-from tillstone.operators.joins import lookup
+from tillstone.operators.graph.trails import follow_trails
 from tillstone.plans.payments import TRANSFER, all_present
-from tillstone.sources.scratch import LoopState, materialize
-from tillstone.sources.tables import empty_table
 
 
 def risk_rank(transactions: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -28,41 +24,12 @@ def trace_funds(transactions: DataFrame) -> DataFrame:
     """Every account that a fraudulent transfer's money could reach by transfers forward in time.
 
     `first_step` is its earliest arrival and `min_hops` its shortest trail, which may be another
-    one. Each iteration extends the trails by one transfer. An earlier arrival opens every way that
-    a later one does, so only the transfers that an improved arrival has just opened are followed,
-    and none is followed twice.
+    one. Trails may have any length.
     """
-    transfers = materialize(
+    transfers = (
         transactions.where(F.col("transaction_type") == TRANSFER)
         .where(all_present("step", "sender_name", "receiver_name"))
-        .groupBy("sender_name", "receiver_name", "step")
-        .agg(F.bool_or("is_fraud").alias("is_fraud"))
-    )
-    reached = empty_table(
-        transactions.sparkSession, "account_name string, first_step bigint, min_hops int"
+        .select("sender_name", "receiver_name", "step", "is_fraud")
     )
-    step, first_step, known_step = F.col("step"), F.col("first_step"), F.col("known_step")
-
-    def is_news(at: Column) -> Column:
-        return known_step.isNull() | (at < known_step)
-
-    state, last_legs = LoopState(), transfers.where("is_fraud")
-    for hops in itertools.count(1):
-        updated, changes = state.advance(
-            reached.union(last_legs.select("receiver_name", step, F.lit(hops)))
-            .groupBy("account_name")
-            .agg(
-                F.min(first_step).alias("first_step"),
-                F.min("min_hops").alias("min_hops"),
-                F.min(F.when(F.col("min_hops") < hops, first_step)).alias("known_step"),
-            ),
-            improved=F.count_if(is_news(first_step)),
-        )
-        reached = updated.drop("known_step")
-        if not changes["improved"]:
-            return reached
-        frontier = updated.where(is_news(first_step)).select(
-            F.col("account_name").alias("sender_name"), first_step, known_step
-        )
-        onward = lookup(transfers, frontier, ["sender_name"], "inner")
-        last_legs = onward.where((step >= first_step) & is_news(step))
+    reached = follow_trails(transfers.toDF("source", "target", "time", "starts_trail"))
+    return reached.toDF("account_name", "first_step", "min_hops")

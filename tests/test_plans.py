@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import EventLog
 from tillstone.catalog import all_queries
 from tillstone.plans.complaints.report import top_issues
 from tillstone.sources.tables import read_input
@@ -35,6 +36,11 @@ def test_top_issues_are_limited_before_the_shuffle(spark, awkward_data, capsys):
     assert re.search(r"WindowGroupLimit.*Partial", capsys.readouterr().out)
 
 
+def test_an_audit_of_all_constraints_scans_the_fact_once(plan_of):
+    assert len(re.findall(r"ReadSchema: .*transaction_id", plan_of("constraint_violations"))) == 1
+    assert plan_of("constraint_violations").count("ReadSchema") == 5
+
+
 def test_orphans_are_found_without_joining_fact_rows(plan_of):
     assert "Join" not in plan_of("orphan_fact_keys")
 
@@ -52,5 +58,16 @@ def test_orphans_are_found_without_joining_fact_rows(plan_of):
         "balance_continuity_breaks",
     ],
 )
-def test_row_level_work_never_passes_through_one_task_or_python(as_if_large, plan_of, name):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan_of(name))
+def test_row_level_work_never_passes_through_one_task_or_python(
+    spark, as_if_large, awkward_data, name
+):
+    def nodes(plan):
+        return [plan, *(node for child in plan["children"] for node in nodes(child))]
+
+    log = EventLog(spark)
+    all_queries()[name](spark, awkward_data).collect()
+    for execution in log.events("SQLExecutionStart"):
+        for node in nodes(execution["sparkPlanInfo"]):
+            assert not re.search("Cartesian|NestedLoop|EvalPython", node["nodeName"])
+            if "SinglePartition" in node["simpleString"]:
+                assert any("Aggregate" in below["nodeName"] for below in nodes(node)[:4])

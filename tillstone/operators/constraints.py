@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillstone.errors import DataQualityError
 
@@ -54,27 +56,70 @@ def constraint_violations(
     """One row per declared constraint with its number of `violations`, 0 where it holds.
 
     A primary key counts its invalid values, the other kinds count rows. A null foreign key is no
-    violation.
+    violation. Each table is scanned once: its keys, for all the constraints that it takes part in,
+    are counted in one aggregate, which reduces a hot key to one row per task.
     """
-    reports = []
-    for name, constraints in declared.items():
-        table, key = tables[name], constraints.primary_key
-        reports.append(_report(invalid_keys(table, key), name, "primary_key", {key: F.count("*")}))
-        if constraints.not_null:
-            nulls = {column: F.count_if(F.isnull(column)) for column in constraints.not_null}
-            reports.append(_report(table, name, "not_null", nulls))
-        for column, (parent, parent_key) in constraints.foreign_keys.items():
-            filled = table.where(F.isnotnull(column))
-            orphans = orphan_keys(filled, column, tables[parent], parent_key)
-            counts = {column: F.coalesce(F.sum("rows"), F.lit(0))}
-            reports.append(_report(orphans, name, "foreign_key", counts))
-    return reduce(DataFrame.unionByName, reports)
-
-
-def _report(rows: DataFrame, table: str, kind: str, counts: Mapping[str, Column]) -> DataFrame:
-    totals = rows.agg(*(count.alias(column) for column, count in counts.items()))
-    return totals.unpivot([], list(counts), "column_name", "violations").select(
-        F.lit(table).alias("table_name"), F.lit(kind).alias("constraint_kind"), "*"
+    checks = [check for name, declares in declared.items() for check in _checks(name, declares)]
+    sightings = []
+    for name, table in tables.items():
+        keys = [
+            _sighting(table, number, check, column, is_parent)
+            for number, check in enumerate(checks)
+            for is_parent, (owner, column) in zip((False, True), check.columns)
+            if owner == name
+        ]
+        if keys:
+            sightings.append(table.select(F.inline(F.array(*keys))).where("counts"))
+
+    of_primary_key = F.lit([check.kind == "primary_key" for check in checks])[F.col("check")]
+    rows, parents = F.count_if(~F.col("is_parent")), F.count_if("is_parent")
+    is_invalid = (rows > 1) | (F.isnull("number") & F.isnull("text"))
+    violations = F.when(of_primary_key, is_invalid.cast("bigint")).when(parents == 0, rows)
+    totals = [
+        F.struct(
+            F.lit(check.columns[0][0]).alias("table_name"),
+            F.lit(check.kind).alias("constraint_kind"),
+            F.lit(check.columns[0][1]).alias("column_name"),
+            F.coalesce(F.sum(F.when(F.col("check") == number, F.col("found"))), F.lit(0)).alias(
+                "violations"
+            ),
+        )
+        for number, check in enumerate(checks)
+    ]
+    return (
+        reduce(DataFrame.unionByName, sightings)
+        .groupBy("check", "number", "text")
+        .agg(violations.alias("found"))
+        .where(F.col("found") > 0)
+        .agg(F.array(*totals).alias("totals"))
+        .select(F.inline("totals"))
+    )
+
+
+class _Check(NamedTuple):
+    kind: str
+    columns: Sequence[tuple[str, str]]
+    """The table and column that it constrains, and then those of its parent if it has one."""
+
+
+def _checks(table: str, declared: Constraints) -> Iterator[_Check]:
+    yield _Check("primary_key", [(table, declared.primary_key)])
+    for column in declared.not_null:
+        yield _Check("not_null", [(table, column)])
+    for column, parent in declared.foreign_keys.items():
+        yield _Check("foreign_key", [(table, column), parent])
+
+
+def _sighting(table: DataFrame, number: int, check: _Check, column: str, is_parent: bool) -> Column:
+    """A row's key for one check, as a number or else as text, and whether it `counts` for it."""
+    key, is_number = F.col(column), isinstance(table.schema[column].dataType, IntegralType)
+    counts = {"primary_key": F.lit(True), "not_null": key.isNull(), "foreign_key": key.isNotNull()}
+    return F.struct(
+        F.lit(number).alias("check"),
+        (key if is_number else F.lit(None)).cast("bigint").alias("number"),
+        (F.lit(None) if is_number else key).cast("string").alias("text"),
+        F.lit(is_parent).alias("is_parent"),
+        counts[check.kind].alias("counts"),
     )
 
 

@@ -22,6 +22,16 @@ def planned_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """Plan a scan once, so that every later pass finds each row at the same place in its task.
+
+    Spark would otherwise cut the files anew for each job, by the number of cores it then has.
+    """
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    fixed = spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Let each task read many input splits, before an aggregate that makes a sketch per task.
 

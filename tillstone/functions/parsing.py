@@ -1,4 +1,4 @@
-"""Lenient parsers for values and headers held as text. What can't be read becomes null.
+"""Parsers for values and headers held as text. What can't be read becomes null.
 
 Spark's own casts accept padding, `NaN`, type suffixes and partial dates, so each parser first
 checks the form of the text.
@@ -6,7 +6,7 @@ checks the form of the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +47,32 @@ def parse_decimal(text: Column, exponent: bool = False) -> Column:
     return F.when(_is(text, _SCIENTIFIC if exponent else _DECIMAL), text.try_cast("double"))
 
 
+def all_numbers(integers: Sequence[Column], decimals: Sequence[Column]) -> Column:
+    """Whether all texts have the form that their parsers require, exponents allowed."""
+    forms = [_INTEGER] * len(integers) + [_SCIENTIFIC] * len(decimals)
+    return _is(F.concat_ws(",", *integers, *decimals), ",".join(forms))
+
+
+def mend_integer(text: Column) -> Column:
+    """Bring a padded integer, or one that ends in `.0`, into the strict form. Other text stays."""
+    return F.regexp_replace(text, rf"\A *({_INTEGER})(?:\.0)? *\z", "$1")
+
+
+def mend_decimal(text: Column) -> Column:
+    """The same for a padded number, and for `.5`, `5.` and `1,250.00`."""
+    digits = r"(?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]*+)(?:\.[0-9]*+)?+"
+    loose = rf" *+[+-]?+(?=\.?[0-9]){digits}(?:[eE]{_INTEGER})?+ *+"
+    bare = F.regexp_replace(text, r"[ ,]|\.(?![0-9])", "")
+    return F.when(_is(text, loose), F.regexp_replace(bare, r"(?<![0-9])\.", "0.")).otherwise(text)
+
+
+def mend_date(text: Column) -> Column:
+    """The same for a padded date, and for one that is followed by a time of day."""
+    date = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
+    time = r"[ T](?:[01][0-9]|2[0-3])(?::[0-5][0-9]){1,2}"
+    return F.regexp_replace(text, rf"\A *({date})(?:{time})? *\z", "$1")
+
+
 def parse_date(text: Column) -> Column:
     """A real date written as `yyyy-MM-dd` or `M/d/yyyy`."""
     iso = F.when(_is(text, _ISO_DATE), text).when(

@@ -48,7 +48,8 @@ def ingest_sources(
 
     `macro_downloads` is a Parquet table of downloads. The two folders hold CSV files, or with
     `from_tables` Parquet tables of deliveries, which are landed as files first. A source that fails
-    is logged and doesn't stop the others. Sources run at once unless `in_turn` is set.
+    is logged and doesn't stop the others. Sources run at once unless `in_turn` is set. A series
+    whose newest download has only line breaks stages no rows; an older one doesn't hide that.
     """
 
     def table_rows(path: str) -> int:
@@ -62,7 +63,8 @@ def ingest_sources(
         return staged.row_count(STAGED_TABLE)
 
     def macro() -> int:
-        stored = store_series(spark.read.parquet(macro_downloads), f"{output_folder}/macro")
+        downloads = spark.read.parquet(macro_downloads)
+        stored = store_series(downloads, f"{output_folder}/macro", blank_is_good=True)
         return stored.table(REPORT_TABLE).agg(F.sum("row_count")).first()[0] or 0
 
     def complaints() -> int:

@@ -46,7 +46,7 @@ def run_complaint_flow(spark: SparkSession, csv_folder: str, output_folder: str)
     warehouse = replace_complaints(staged.table(COMPLAINTS), f"{output_folder}/warehouse")
     skipped = (
         staged.table(staging.QUARANTINE)
-        .where(F.col("reason") != staging.WRONG_FIELD_COUNT)
+        .where(~F.col("reason").isin(staging.WRONG_FIELD_COUNT, staging.UNCLOSED_QUOTE))
         .groupBy("source_file", "reason")
         .agg(F.count("record").alias("records"))
     )

@@ -20,13 +20,15 @@ REPORT_TABLE = "downloads"
 _RAW_FILES = "raw_files"
 
 
-def choose_downloads(downloads: DataFrame) -> DataFrame:
+def choose_downloads(downloads: DataFrame, blank_is_good: bool = False) -> DataFrame:
     """Per known series, the `file_id` of its newest good download and its `failed_downloads`.
 
-    A download is good if its status is 200 and it has a non-empty line, whatever that holds.
+    A download is good if its status is 200 and it has a non-empty line, whatever that holds. With
+    `blank_is_good`, line breaks alone are enough.
     """
-    has_a_line = F.col("content").rlike(r"[^\r\n]|\r(?!\n)")
-    is_good = F.coalesce((F.col("http_status") == 200) & has_a_line, F.lit(False))
+    content = F.col("content")
+    has_content = content != "" if blank_is_good else content.rlike(r"[^\r\n]|\r(?!\n)")
+    is_good = F.coalesce((F.col("http_status") == 200) & has_content, F.lit(False))
     outcomes = (
         downloads.where(F.col("series_id").isin(*VALUE_HEADERS))
         .groupBy("series_id")
@@ -39,7 +41,7 @@ def choose_downloads(downloads: DataFrame) -> DataFrame:
     return series.join(outcomes, "series_id", "left").fillna({"failed_downloads": 0})
 
 
-def store_series(downloads: DataFrame, raw_folder: str) -> Version:
+def store_series(downloads: DataFrame, raw_folder: str, blank_is_good: bool = False) -> Version:
     """Write each series' newest good download unchanged, and verify it by reading it back.
 
     A series without a good download keeps the file of an earlier run. The published `downloads`
@@ -47,7 +49,7 @@ def store_series(downloads: DataFrame, raw_folder: str) -> Version:
     """
     spark = downloads.sparkSession
     draft = Draft(spark, raw_folder)
-    choices = choose_downloads(downloads)
+    choices = choose_downloads(downloads, blank_is_good)
     outcomes = choices.collect()
     for outcome in outcomes:
         if outcome.failed_downloads:
@@ -66,7 +68,7 @@ def store_series(downloads: DataFrame, raw_folder: str) -> Version:
     verified = _read_files(draft, written).select(
         "series_id",
         F.get(lines, 0).alias("header"),
-        (F.size(lines) - 1).cast("bigint").alias("row_count"),
+        F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint").alias("row_count"),
     )
     report = literal_table(spark, outcomes, choices.schema).join(verified, "series_id", "left")
     columns = ["series_id", "file_id", "header", "row_count", "failed_downloads"]

@@ -31,7 +31,8 @@ def payment_layout(header: Column) -> Column:
     )
 
 
-def _parse(text: Column, kind: str) -> Column:
+def parse_value(text: Column, kind: str) -> Column:
+    """A field as a value of one of the log's types; null if it is missing or unreadable."""
     if kind == "bigint":
         return parsing.parse_integer(text)
     if kind == "double":
@@ -40,13 +41,26 @@ def _parse(text: Column, kind: str) -> Column:
 
 
 def parse_payments(records: DataFrame) -> DataFrame:
-    """Type the fields of records read with `payment_layout`; `reason` says why one is unusable."""
+    """Type the fields of records read with `payment_layout`; `reason` says why one is unusable.
+
+    One match checks all the numbers of a record. Only if that fails are they checked one by one,
+    and a record with a bad number keeps its `texts` in the log's column order.
+    """
     lineage = [name for name in records.columns if name not in ("layout", "fields", "record")]
     texts = {
         f"{name}_text": field_at(F.col("fields"), F.get("layout.positions", i))
         for i, name in enumerate(PAYMENT_COLUMNS)
     }
-    values = {name: _parse(F.col(f"{name}_text"), kind) for name, kind in PAYMENT_COLUMNS.items()}
+    typed = [(name, F.col(f"{name}_text"), kind) for name, kind in PAYMENT_COLUMNS.items()]
+    well_formed = parsing.all_numbers(
+        *([text for _, text, kind in typed if kind == wanted] for wanted in ("bigint", "double"))
+    )
+    values = {
+        name: F.when(F.col("well_formed") & (kind != "string"), text.try_cast(kind)).otherwise(
+            parse_value(text, kind)
+        )
+        for name, text, kind in typed
+    }
     bad_numbers = [
         F.when(F.isnull(name) & ~parsing.is_missing(F.col(f"{name}_text")), f"bad_{name}")
         for name, kind in PAYMENT_COLUMNS.items()
@@ -58,8 +72,11 @@ def parse_payments(records: DataFrame) -> DataFrame:
     return (
         records.where(staging.worth_a_row())
         .withColumns(texts)
+        .withColumn("well_formed", well_formed)
         .withColumns(values)
-        .select(*lineage, *PAYMENT_COLUMNS, reason.alias("reason"), "record")
+        .withColumn("reason", reason)
+        .withColumn("texts", F.when(F.col("reason").startswith("bad_"), F.array(*texts)))
+        .select(*lineage, *PAYMENT_COLUMNS, *staging.EVIDENCE)
     )
 
 

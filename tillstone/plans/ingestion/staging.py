@@ -12,10 +12,12 @@ from tillstone.sources.published import Draft, Version
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
-WRONG_FIELD_COUNT = "wrong_field_count"
+WRONG_FIELD_COUNT, UNCLOSED_QUOTE = "wrong_field_count", "unclosed_quote"
 
 # The columns that say where a staged record came from.
 LINEAGE = ("source_file", "record_id")
+# The columns that only the quarantine keeps, as far as a source has them.
+EVIDENCE = ("reason", "record", "texts")
 
 
 def worth_a_row() -> Column:
@@ -26,18 +28,20 @@ def worth_a_row() -> Column:
 def structural_fault() -> Column:
     """Why a record can't be read at all: its file was rejected, or it doesn't fit the header."""
     wrong_width = F.size("fields") != F.col("layout.width")
-    return F.coalesce("layout.rejection", F.when(wrong_width, WRONG_FIELD_COUNT))
+    fault = F.when(F.isnull("fields"), UNCLOSED_QUOTE).when(wrong_width, WRONG_FIELD_COUNT)
+    return F.coalesce("layout.rejection", fault)
 
 
 def append_records(
     draft: Draft, table: str, records: DataFrame, lineage: tuple[str, ...] = LINEAGE
 ) -> None:
     """Append records without a `reason` to `table`, and the others, as text, to the quarantine."""
-    staged = [name for name in records.columns if name not in ("reason", "record")]
+    staged = [name for name in records.columns if name not in EVIDENCE]
+    evidence = [name for name in EVIDENCE if name in records.columns]
     draft.append_routed(
         records,
         F.when(F.isnull("reason"), table).otherwise(QUARANTINE),
-        {table: staged, QUARANTINE: [*lineage, "reason", "record"]},
+        {table: staged, QUARANTINE: [*lineage, *evidence]},
     )
 
 

@@ -38,8 +38,9 @@ def macro_enrichment(spark: SparkSession, data_folder: str) -> DataFrame:
 def clean_macro_files(spark: SparkSession, data_folder: str) -> DataFrame:
     """The observations with a date and a value in every successful download."""
     downloads = read_input(spark, data_folder, "macro_files").where(F.col("http_status") == 200)
-    observations = series.parse_series_files(downloads.select("file_id", "series_id", "content"))
-    return observations.drop("series_id")
+    files = downloads.select("file_id", "series_id", "content")
+    series.report_unreadable_files(files, new_folder(spark, "report"))
+    return series.parse_series_files(files).drop("series_id")
 
 
 def step_calendar(spark: SparkSession, data_folder: str) -> DataFrame:

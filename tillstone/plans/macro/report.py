@@ -8,17 +8,22 @@ from tillstone.operators.ranking import ordered_report
 from tillstone.plans.ingestion.macro_files import read_series_files
 from tillstone.plans.macro import relationships
 from tillstone.plans.macro.activity import step_activity
-from tillstone.plans.macro.series import parse_series_files
+from tillstone.plans.macro.series import parse_series_files, unreadable_files
 from tillstone.plans.warehouse.reading import read_transactions
 from tillstone.sources.published import Draft, Version
 
 
 def publish_macro_report(
-    transactions: DataFrame, observations: DataFrame, report_folder: str, step_unit: str = "month"
+    transactions: DataFrame,
+    observations: DataFrame,
+    report_folder: str,
+    step_unit: str = "month",
+    **more_tables: DataFrame,
 ) -> Version:
     """Publish the clean series, the activity, each case's pairs by month, and their `summary`."""
     draft = Draft(transactions.sparkSession, report_folder)
-    draft.replace(activity=step_activity(transactions, unit=step_unit), observations=observations)
+    activity = step_activity(transactions, unit=step_unit)
+    draft.replace(more_tables, activity=activity, observations=observations)
     inputs = draft.table("activity"), draft.table("observations")
     draft.replace(
         unemployment_vs_cash_out=ordered_report(
@@ -40,7 +45,15 @@ def write_macro_report(
     report_folder: str,
     step_unit: str = "month",
 ) -> Version:
-    """Write the macro report from a warehouse or staged payments, and the raw series files."""
-    observations = parse_series_files(read_series_files(spark, series_folder))
-    transactions = read_transactions(spark, input_folder)
-    return publish_macro_report(transactions, observations, report_folder, step_unit)
+    """Write the macro report from a warehouse or staged payments, and the raw series files.
+
+    Its table `unreadable_files` lists the files that lack a date or a value column.
+    """
+    files = read_series_files(spark, series_folder)
+    return publish_macro_report(
+        read_transactions(spark, input_folder),
+        parse_series_files(files),
+        report_folder,
+        step_unit,
+        unreadable_files=unreadable_files(files),
+    )

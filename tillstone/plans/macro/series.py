@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.csv_text import field_at, first_present
 from tillstone.functions.parsing import parse_date, parse_decimal
 from tillstone.sources.csv_files import layouts_of_texts, records_of_texts
+from tillstone.sources.published import Version, publish
 from tillstone.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -78,10 +79,16 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     )
 
 
+def report_unreadable_files(files: DataFrame, report_folder: str) -> Version:
+    """Publish the `unreadable_files` as a table, and log their number."""
+    report = publish(files.sparkSession, report_folder, unreadable_files=unreadable_files(files))
+    if skipped := report.row_count("unreadable_files"):
+        log.warning("skipped %d series files, listed in %s", skipped, report.folder)
+    return report
+
+
 def parse_series_files(files: DataFrame) -> DataFrame:
-    """The clean observations of CSV texts with a `series_id`; unreadable files are logged."""
-    for unreadable in unreadable_files(files).toLocalIterator():
-        log.warning("skipped a series file: %s", unreadable.asDict())
+    """The clean observations of CSV texts with a `series_id`; `unreadable_files` have none."""
     records = records_of_texts(_of_known_series(files), _series_layout)
     return clean_observations(
         records.select(

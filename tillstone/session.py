@@ -32,6 +32,12 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def set_default(spark: SparkSession, name: str, value: int | str) -> None:
+    """Give a setting a value for the rest of the session, unless it has been given one."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(value))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a large shuffle is spread over in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

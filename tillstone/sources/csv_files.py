@@ -1,31 +1,32 @@
 """Read CSV files whose headers differ from file to file, as one row per record.
 
-Every reader here returns `record` (the text), `fields` (its values), `record_id` (unique within
-the file) and `layout`. The layout is whatever the caller derives from the file's header, such as
-the positions of the columns it needs, and is worked out once per file. A file without records
+Every reader here returns `record` (the text), `fields` (its values), `record_id` (its number in the
+file, from 1) and `layout`. The layout is whatever the caller derives from the file's header, such
+as the positions of the columns it needs, and is worked out once per file. A file without records
 gives one row with a null `record`, so that it can be reported.
 
+A quote that isn't closed by the end of the file, or within `MAX_RECORD_BYTES`, makes a runaway
+record. It comes as one row per line, without fields.
+
 Small files are parsed whole, with no join or shuffle. Large ones are split over many tasks, also
-when quoted fields span lines.
+when quoted fields span lines. The rows are the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.execution import planned_bytes
 from tillstone.functions import csv_text
-from tillstone.operators.joins import lookup
 from tillstone.session import shuffle_partitions, whole_file_bytes
-from tillstone.sources import filesystem
-from tillstone.sources.scratch import materialize
+from tillstone.sources import filesystem, split_files
+from tillstone.sources.tables import literal_table
 
 Layout = Callable[[Column], Column]
 
-LINES_PER_CHUNK = 2000
+MAX_RECORD_BYTES = 16 << 20
 _BYTES_PER_TASK = 128 << 20
 
 
@@ -33,7 +34,7 @@ def layouts_of_texts(files: DataFrame, layout: Layout, multiline: bool = False)
     """One row per file held in a `content` column, with its `layout` and array of `records`."""
     return (
         files.withColumn("records", csv_text.split_records(F.col("content"), multiline))
-        .withColumn("header", csv_text.split_header(F.get("records", 0)))
+        .withColumn("header", _header(F.get("records", 0), multiline))
         .withColumn("layout", layout(F.col("header")))
         .drop("content", "header")
     )
@@ -46,153 +47,110 @@ def records_of_texts(
 
     With `spread` the records are dealt out over the cluster, for files of very uneven size.
     """
-    body = F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))
     records = (
         layouts_of_texts(files, layout, multiline)
-        .select("*", F.posexplode_outer(body).alias("record_id", "record"))
+        .withColumn("total", F.size("records"))
+        .select("*", F.posexplode_outer("records").alias("record_id", "record"))
         .drop("records")
-        .withColumn("record_id", F.col("record_id").cast("bigint") + 1)
+        .withColumn("unclosed", _is_last() & _is_unclosed(F.col("record")))
     )
     if spread:
         identity = [*files.drop("content").columns, "record_id"]
         records = records.repartition(shuffle_partitions(files.sparkSession), *identity)
-    return records.withColumn("fields", csv_text.split_fields(F.col("record")))
+    return _with_fields(records, multiline)
 
 
 def read_records(
-    spark: SparkSession, folder: str, layout: Layout, multiline: bool = False
+    spark: SparkSession, paths: str | Sequence[str], layout: Layout, multiline: bool = False
 ) -> DataFrame:
-    """The records of all files in a folder, each with the path of its `source_file`."""
-    filesystem.require(spark, folder)
+    """The records of some files, or of all in a folder and below, each with its `source_file`."""
+    listed = _listing(spark, paths)
     is_small = F.col("_metadata.file_size") <= whole_file_bytes(spark)
-    source_file = F.col("_metadata.file_path").alias("source_file")
+    filled, large, small_bytes = listed.agg(
+        F.count("*"), F.count_if(~is_small), F.sum(F.when(is_small, F.col("length")))
+    ).first()
 
-    texts = spark.read.text(folder, wholetext=True)
+    source_file = F.col("_metadata.file_path").alias("source_file")
+    # Read line by line, a file would also lose its byte order mark and have its last line ended.
+    content = F.concat(F.ltrim("value", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")), F.lit("\n"))
+    texts = _reader(spark).text(paths, wholetext=True).where(is_small)
+    contents = texts.select(source_file, content.alias("content"))
+    if filled < len(listed.inputFiles()):
+        contents = contents.union(empty_files(spark, paths).withColumn("content", F.lit("")))
     # Spark would give a task only a few dozen tiny files, and each task writes its own output.
-    tasks = max(spark.sparkContext.defaultParallelism, planned_bytes(texts) // _BYTES_PER_TASK)
-    contents = texts.where(is_small).select(source_file, F.col("value").alias("content"))
+    tasks = max(spark.sparkContext.defaultParallelism, (small_bytes or 0) // _BYTES_PER_TASK)
     small = records_of_texts(contents.coalesce(tasks), layout, multiline)
-
-    lines = spark.read.text(folder, lineSep="\n").where(~is_small)
-    if lines.isEmpty():
+    if not large:
         return small
 
-    lines = lines.select(
-        source_file,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
-    records = _records_across_lines(lines) if multiline else _records_of_lines(lines)
-    return small.unionByName(_under_their_headers(records, layout))
+    lines = _reader(spark).text(paths, lineSep="\n").where(~is_small)
+    lines = lines.select(source_file, F.col("_metadata.file_block_start").alias("block"), "value")
+
+    def with_layout(files: DataFrame) -> DataFrame:
+        names = F.coalesce(_header(F.col("first"), multiline), F.array())
+        headed = files.withColumn("header", F.when(F.col("total") > 0, names))
+        return headed.withColumn("layout", layout(F.col("header")))
+
+    if multiline:
+        records = split_files.records_across_lines(lines, with_layout, MAX_RECORD_BYTES)
+    else:
+        files = listed.where(~is_small).select(source_file)
+        records = split_files.records_of_lines(lines, files, with_layout)
+    return small.unionByName(_with_fields(records, multiline))
 
 
 def count_files(spark: SparkSession, folder: str) -> int:
     """The number of files that `read_records` reads, without opening any."""
-    return spark.read.format("binaryFile").load(filesystem.require(spark, folder)).count()
+    return len(_listing(spark, folder).inputFiles())
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.select(
-        "source_file",
-        (F.col("block") == 0).alias("near_start"),
-        F.col("line_id").alias("record_id"),
-        record.alias("record"),
-    ).where(F.col("record") != "")
+def empty_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each `source_file` of zero bytes. Spark lists those, but no scan gives a row for them."""
+    listed = _listing(spark, paths)
+    names = [(path.replace(":///", ":/", 1),) for path in listed.inputFiles()]
+    filled = listed.select("_metadata.file_path")
+    return literal_table(spark, names, "source_file string").subtract(filled)
 
 
-def _records_across_lines(lines: DataFrame) -> DataFrame:
-    """Cut lines into records where a task can't know whether it starts inside a quoted field.
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
 
-    A chunk that does start inside one hands its head, the rest of that record, back to the chunk
-    in which the record began. After that every chunk holds whole records.
-    """
-    chunks = _chunks(lines)
-    starts = materialize(_chunk_starts(chunks))
-    placed = lookup(chunks, starts, ["chunk_id"], "inner")
-
-    pieces = F.struct("block", "chunk_id", F.left("text", "head_length").alias("piece"))
-    heads = (
-        placed.where(F.col("head_length") > 0)
-        .groupBy(F.col("owner_id").alias("chunk_id"))
-        .agg(F.array_join(F.sort_array(F.collect_list(pieces))["piece"], "").alias("ending"))
-    )
-    text = F.concat_ws("", F.substr("text", F.col("head_length") + 1), "ending")
-    return (
-        lookup(placed, materialize(heads), ["chunk_id"], key_source=chunks)
-        .select("*", F.posexplode(csv_text.split_records(text, True)).alias("place", "record"))
-        .withColumn("record_id", F.col("chunk_id") + F.col("place"))
-        .select("source_file", "near_start", "record_id", "record")
-    )
 
+def _listing(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    existing = filesystem.require(spark, paths) if isinstance(paths, str) else paths
+    return _reader(spark).format("binaryFile").load(existing)
 
-def _chunks(lines: DataFrame) -> DataFrame:
-    """Runs of consecutive lines, each read both ways: as starting outside and inside quotes."""
-    numbered = F.sort_array(F.collect_list(F.struct("line_id", "line")))
-    text, continued = F.col("text"), F.concat(F.lit('"'), "text")
-    return materialize(
-        lines.groupBy("source_file", "block", F.expr(f"line_id div {LINES_PER_CHUNK}"))
-        .agg(
-            F.min("line_id").alias("chunk_id"),
-            F.concat(F.array_join(numbered["line"], "\n"), F.lit("\n")).alias("text"),
-        )
-        .select(
-            "source_file",
-            "block",
-            "chunk_id",
-            text,
-            csv_text.ends_inside_quotes(text).cast("int").alias("opens"),
-            csv_text.ends_inside_quotes(continued).cast("int").alias("stays_open"),
-            (csv_text.first_record_length(continued) - 1).alias("rest_length"),
-            F.length(text).alias("length"),
-            text.rlike(r"[^\r\n]").alias("has_text"),
-        )
-    )
 
+def _is_last() -> Column:
+    return F.col("record_id") == F.col("total") - 1
 
-def _chunk_starts(chunks: DataFrame) -> DataFrame:
-    """Per chunk, the length of its head and the chunk that owns it, from a few numbers each.
 
-    A chunk either keeps the state (inside or outside quotes), flips it, or ends in the same state
-    however it starts. So the state is that of the last chunk of the third kind, flipped once for
-    every chunk of the second kind since.
-    """
-    order = Window.partitionBy("source_file").orderBy("block", "chunk_id")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
-    settled = F.when(opens == stays_open, opens + flips)
-    last_settled = F.last(settled, ignorenulls=True).over(earlier)
-    starts_inside = (F.coalesce(last_settled, F.lit(0)) + flips) % 2
-    if_it_begins_a_record = F.when(F.col("head_length") < F.col("length"), F.col("chunk_id"))
-    return (
-        chunks.withColumn("flips", F.count_if(opens > stays_open).over(earlier))
-        .withColumn("head_length", (starts_inside * F.col("rest_length")).cast("int"))
-        .select(
-            "chunk_id",
-            "head_length",
-            F.last(if_it_begins_a_record, ignorenulls=True).over(earlier).alias("owner_id"),
-            (F.count_if("has_text").over(earlier) == 0).alias("near_start"),
-        )
-    )
+def _is_unclosed(record: Column) -> Column:
+    return csv_text.ends_inside_quotes(F.concat(record, F.lit("\n")))
 
 
-def _under_their_headers(records: DataFrame, layout: Layout) -> DataFrame:
-    """Take each file's first record as its header, and give the others the layout it implies."""
-    headers = (
-        records.where("near_start")
-        .groupBy("source_file")
-        .agg(F.min(F.struct("record_id", "record")).alias("first"))
-        .withColumn("header", csv_text.split_header(F.col("first.record")))
-        .select("source_file", "first", layout(F.col("header")).alias("layout"))
-    )
-    is_header = (F.col("record_id") == F.col("first.record_id")) & (
-        F.col("record") == F.col("first.record")
-    )
+def _header(record: Column, multiline: bool) -> Column:
+    """The names in a file's first record; a runaway has none."""
+    names = csv_text.split_header(record)
+    runs_away = _is_unclosed(record) | (F.octet_length(record) > MAX_RECORD_BYTES)
+    return F.when(runs_away, F.array()).otherwise(names) if multiline else names
+
+
+def _with_fields(records: DataFrame, multiline: bool) -> DataFrame:
+    """From all `total` records of each file, the header as number 0, to the rows of a reader."""
+    record, runaway = F.col("record"), F.col("runaway")
+    if multiline:
+        lines = F.when(runaway, csv_text.split_records(record, False)).otherwise(F.array(record))
+        too_long = F.octet_length(record) > MAX_RECORD_BYTES
+        records = records.withColumn("runaway", F.col("unclosed") | too_long)
+        records = records.withColumn("record", F.explode(lines))
+    else:
+        records = records.withColumn("runaway", F.lit(False))
+    is_data = (F.col("record_id") > 0) | runaway
     return (
-        lookup(records, materialize(headers), ["source_file"])
-        .where(~F.coalesce(is_header, F.lit(False)))
-        .select("source_file", "layout", "record_id", "record")
-        .withColumn("fields", csv_text.split_fields(F.col("record")))
+        records.where(is_data | (F.coalesce("total", F.lit(0)) <= 1))
+        .withColumn("record", F.when(is_data, record))
+        .withColumn("record_id", F.when(is_data, F.col("record_id").cast("bigint")))
+        .withColumn("fields", F.when(~runaway, csv_text.split_fields(record)))
+        .drop("total", "unclosed", "runaway")
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
@@ -31,6 +33,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(location).isDirectory()
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at a path, or only an empty folder."""
+    filesystem, location = locate(spark, path)
+    return not filesystem.exists(location) or not len(filesystem.listStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, location = locate(spark, path)
     filesystem.mkdirs(location)
@@ -42,6 +50,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location)]
 
 
+def pattern_for(file_uri: str) -> str:
+    """The glob pattern that matches just one file, from its path as a scan reports it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_uri))
+
+
 def require(spark: SparkSession, path: str) -> str:
     """Return `path`, or fail with a plain error if there is nothing there."""
     if not exists(spark, path):

@@ -20,8 +20,7 @@ def land_files(files: DataFrame, name: Column, folder: str) -> int:
     """Write each row's `content`, unchanged, to `folder/name`; return the number of files.
 
     The executors write. A file is completed under a hidden name and then renamed, so a task that
-    is lost and run again leaves exactly the same files. Spark's readers skip files of length zero,
-    so a missing or empty content is landed as one line break and can be reported as empty.
+    is lost and run again leaves exactly the same files. A missing content makes an empty file.
     """
     spark = files.sparkSession
     filesystem.make_folder(spark, folder)
@@ -39,7 +38,7 @@ def land_files(files: DataFrame, name: Column, folder: str) -> int:
                 target.move(pending, f"{root}/{file_name}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    content = F.coalesce(F.nullif("content", F.lit("")), F.lit("\n"))
+    content = F.coalesce("content", F.lit(""))
     landed = files.select(name.alias("name"), content.alias("content"))
     return landed.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 

@@ -8,12 +8,15 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables
 from tests.support import (
+    AS_IF_LARGE,
     LOADABLE,
     PAYMENT_HEADER,
+    EventLog,
     arrow_table,
     assert_same_rows,
     cash_out,
     payment_rows,
+    session_settings,
     sql_rows,
     transfer,
     tuples,
@@ -27,7 +30,7 @@ from tillstone.sources import published
 from tillstone.streaming import queries
 from tillstone.streaming.alerts import CashOutAlerts, SenderBursts
 from tillstone.streaming.inputs import landed_file_stream, parquet_stream
-from tillstone.streaming.loading import PaymentFileStaging, WarehouseLoad
+from tillstone.streaming.loading import PaymentFileStaging, PaymentFolderStaging, WarehouseLoad
 from tillstone.streaming.monitoring import QualityMonitor, RollingTotals
 from tillstone.streaming.revisions import CorrectionTracker, MonthlyComplaintCounts
 
@@ -112,14 +115,47 @@ def test_the_streamed_warehouse_survives_crashes(spark, awkward_data, tmp_path,
     assert kept == len(awkward_tables()["payments"])
 
 
-def test_a_csv_file_that_lands_again_is_staged_once(spark, tmp_path):
-    job, landing = PaymentFileStaging(spark, f"{tmp_path}/out"), tmp_path / "landing"
-    # A made-up file with one good record and one broken one.
-    text = f"{PAYMENT_HEADER}\n1,DEBIT,5,C1,9,4,M1,0,0,0,0\nbroken\n"
-    for deliveries, day in enumerate(("monday", "tuesday"), start=1):
-        write_files(landing / day, log=text)
-        log = job.run(landed_file_stream(spark, str(landing)))
-        assert tuples(log) == [("log.csv", deliveries, 1, 1, 5.0)]
+def test_a_csv_file_that_lands_again_is_staged_once_however_it_is_split(spark, tmp_path):
+    landing = tmp_path / "landing"
+    job = PaymentFolderStaging(spark, f"{tmp_path}/out", str(landing))
+    # A made-up file with good records and a broken one.
+    text = f"{PAYMENT_HEADER}\n" + "1,DEBIT,5,C1,9,4,M1,0,0,0,0\n" * 2000 + "broken\n"
+    never_whole = {"spark.sql.sources.binaryFile.maxLength": 1}
+    for deliveries, settings in enumerate([AS_IF_LARGE | never_whole, {}], start=1):
+        write_files(landing / f"day [{deliveries}]", log=text)
+        with session_settings(spark, settings):
+            log = job.run(landed_file_stream(spark, str(landing)))
+        assert tuples(log) == [("log.csv", deliveries, 2000, 1, 10000.0)]
+    assert len(published.read_table(spark, f"{tmp_path}/out", "payments").inputFiles()) > 2
+
+    for name in ("first", "second"):
+        write_files(landing, **{name: ""})
+        job.run(landed_file_stream(spark, str(landing)))
+    quarantine = published.read_table(spark, f"{tmp_path}/out", "quarantine")
+    assert quarantine.where("reason = 'empty_file'").count() == 2
+
+
+@pytest.mark.parametrize(
+    "job_type", [SenderBursts, CashOutAlerts, WarehouseLoad, QualityMonitor, MonthlyComplaintCounts]
+)
+def test_a_small_batch_neither_reads_nor_shuffles_a_large_state(spark, tmp_path, job_type):
+    size, is_complaints = 100_000, job_type is MonthlyComplaintCounts
+
+    def rows(keys):
+        if is_complaints:
+            return [dict(export_row=k, complaint_id=str(k), product="Credit card") for k in keys]
+        return payment_rows(*(cash_out(f"C{key}", step=1 + key % 700) for key in keys))
+
+    known = {
+        ACCOUNTS: spark.range(size).selectExpr("concat('C', id) AS account_name"),
+        TYPES: spark.sql("SELECT 'DEBIT' AS transaction_type_name"),
+    }
+    job = job_type(spark, f"{tmp_path}/out", *[known] * (job_type is QualityMonitor))
+    feed = Feed(job, "complaint_exports" if is_complaints else "payments", tmp_path)
+    feed.deliver(rows(range(size)))
+    log = EventLog(spark)
+    feed.deliver(rows([1, 55_555, size - 1] if job_type is CashOutAlerts else range(0, size, 7777)))
+    assert 0 < log.rows_moved() < size / 5
 
 
 def test_an_alert_is_raised_when_its_second_payment_arrives(spark, tmp_path):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.calendar import calendar_columns
 from tillstone.operators.columns import require_columns, snake_case_columns
+from tillstone.operators.keys import fingerprint
 from tillstone.sources.published import read_table
 from tillstone.sources.tables import read_input
 
@@ -65,6 +66,12 @@ def typed_payments(payments: DataFrame) -> DataFrame:
     return require_columns(payments, *PAYMENT_COLUMNS).withColumns(casts)
 
 
+def delivery_fingerprint(payments: DataFrame) -> str:
+    """A name for what a delivery holds, wherever it was landed and however it was staged."""
+    ids = [name for name in payments.columns if name == "source_id"]
+    return fingerprint(typed_payments(payments).select(*ids, *PAYMENT_COLUMNS))
+
+
 def as_transactions(payments: DataFrame) -> DataFrame:
     """Every payment as a transaction, loadable or not. Other columns, such as ids, are kept."""
     flags = {name: F.col(name).cast("boolean") for name in ("is_fraud", "is_flagged_fraud")}

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstone.execution import in_parallel
 from tillstone.operators.joins import lookup
-from tillstone.operators.keys import fingerprint
-from tillstone.plans.payments import as_transactions, loadable_transactions
+from tillstone.plans.payments import as_transactions, delivery_fingerprint, loadable_transactions
 from tillstone.plans.warehouse import dimensions
 from tillstone.plans.warehouse.dimensions import NamedDimension
 from tillstone.plans.warehouse.schema import (
@@ -22,6 +21,7 @@ from tillstone.plans.warehouse.schema import (
     TIME,
 )
 from tillstone.plans.warehouse.screening import unloadable_payments
+from tillstone.sources.keyed import rows_with_keys
 from tillstone.sources.published import Draft, Version, current_version
 from tillstone.sources.scratch import materialize
 
@@ -60,9 +60,9 @@ def extend_dimension(draft: Draft, dimension: NamedDimension, transactions: Data
     table, key, name = dimension.table, dimension.id_column, dimension.name_column
     stored = draft.table_or_empty(table, f"{key} bigint, {name} string")
     names = materialize(dimension.names_in(transactions).where(F.isnotnull(name)))
-    known = lookup(stored, names, [name], "left_semi").groupBy(name).agg(F.min(key).alias(key))
-    known = materialize(known)
+    known = materialize(rows_with_keys(stored, names).groupBy(name).agg(F.min(key).alias(key)))
 
+    draft.keep_in_order(table, name)
     after = last_id(draft, table)
     added = dimension.members(lookup(names, known, [name], "left_anti"), after)
     _append_numbered(draft, table, added, after)
@@ -94,11 +94,11 @@ def append_delivery(
     """Add a delivery of payments to a warehouse, and publish all the additions together.
 
     A delivery that was added before is skipped. It is known by `delivery_id`, or else by a
-    fingerprint of its rows.
+    fingerprint of its payments, which ignores the files that they came from.
     """
     spark = payments.sparkSession
     draft = Draft(spark, warehouse_folder)
-    delivery_id = delivery_id or fingerprint(payments)
+    delivery_id = delivery_id or delivery_fingerprint(payments)
     if delivery_id in draft.notes.get(_DELIVERIES, []):
         log.info("delivery %s is already in the warehouse", delivery_id)
         return current_version(spark, warehouse_folder)

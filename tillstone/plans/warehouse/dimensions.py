@@ -98,18 +98,44 @@ def build_facts(payments: DataFrame, ids: Sequence[DataFrame], after: int = 0) -
     `ids` holds, for each of `NAMED_DIMENSIONS`, a stored table with one id per name. Columns that
     the payments have beyond the log's own, such as `source_id`, stay with the fact as its lineage.
     """
+    loadable = _logged_columns(payments)
+    return _as_facts(_with_keys(_numbered(loadable, after), ids, key_source=loadable))
+
+
+def keyed_payments(payments: DataFrame, ids: Sequence[DataFrame]) -> DataFrame:
+    """The first half of `build_facts`, for loads that store it and number it in parts."""
+    loadable = _logged_columns(payments)
+    return _with_keys(loadable, ids, key_source=loadable)
+
+
+def number_facts(keyed: DataFrame, after: int) -> DataFrame:
+    """Fact rows for a stored table of `keyed_payments`, with the ids that follow `after`."""
+    return _as_facts(_numbered(keyed, after))
+
+
+def _logged_columns(payments: DataFrame) -> DataFrame:
+    """Only these and the lineage go through the shuffles; derived columns are added afterwards."""
     own = {*PAYMENT_COLUMNS, *schema.FACT_MEASURES}
     lineage = [name for name in payments.columns if name not in own]
-    # Only the logged columns go through the shuffles; the derived ones are added afterwards.
     logged = [WAREHOUSE_NAMES.get(name, name) for name in PAYMENT_COLUMNS]
-    loadable = loadable_transactions(payments).select(*lineage, *logged)
-    identity = ["source_id"] if "source_id" in lineage else loadable.columns
-    facts = number_rows(loadable, "transaction_id", identity, after)
+    return loadable_transactions(payments).select(*lineage, *logged)
+
+
+def _numbered(rows: DataFrame, after: int) -> DataFrame:
+    identity = ["source_id"] if "source_id" in rows.columns else rows.columns
+    return number_rows(rows, "transaction_id", identity, after)
+
+
+def _with_keys(rows: DataFrame, ids: Sequence[DataFrame], key_source: DataFrame) -> DataFrame:
     for dimension, members in zip(NAMED_DIMENSIONS, ids, strict=True):
         for name, key in dimension.roles.items():
             keys = members.select(
                 F.col(dimension.name_column).alias(name), F.col(dimension.id_column).alias(key)
             )
-            facts = lookup(facts, keys, [name], "inner", key_source=loadable)
-    columns = ["transaction_id", *schema.FACT_KEYS, *schema.FACT_MEASURES, *lineage]
-    return with_measures(facts).select(*columns)
+            rows = lookup(rows, keys, [name], "inner", key_source=key_source).drop(name)
+    return rows
+
+
+def _as_facts(rows: DataFrame) -> DataFrame:
+    own = ["transaction_id", *schema.FACT_KEYS, *schema.FACT_MEASURES]
+    return with_measures(rows).select(*own, *(name for name in rows.columns if name not in own))

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tillstone.errors import DataQualityError
 from tillstone.execution import in_parallel
-from tillstone.functions.calendar import HOURS_PER_WEEK
+from tillstone.functions.calendar import sim_week
 from tillstone.operators.constraints import enforce
-from tillstone.operators.keys import fingerprint
-from tillstone.plans.payments import as_transactions
+from tillstone.plans.payments import as_transactions, delivery_fingerprint
 from tillstone.plans.warehouse import dimensions
 from tillstone.plans.warehouse.append import forget_appends
 from tillstone.plans.warehouse.dimensions import ACCOUNT_DIMENSION, TYPE_DIMENSION
@@ -41,7 +40,7 @@ def rebuild(payments: DataFrame, warehouse_folder: str) -> Version:
     """
     draft = Draft(payments.sparkSession, warehouse_folder)
     _write_dimensions(draft, payments)
-    draft.replace({FACT: _facts(draft, payments)})
+    draft.replace({FACT: dimensions.build_facts(payments, _ids(draft))})
     return _validate_and_publish(draft, payments)
 
 
@@ -50,29 +49,33 @@ def rebuild_resumably(
 ) -> Version | None:
     """`rebuild` for loads too long to start over: the fact is written one week at a time.
 
-    Progress is recorded beside the warehouse, out of its readers' sight, after the dimensions and
-    after each week. Called again with the same payments, the load goes on from there; other
-    payments start a load of their own. With `max_weeks` the call stops after writing that many
-    weeks and returns None, so that a load can be fitted into several maintenance windows.
+    The payments get their keys in one pass and are set down by week, so a week reads only its own
+    rows. Progress is recorded beside the warehouse, out of its readers' sight, after the
+    dimensions, after that pass and after each week. Called again with the same payments, the load
+    goes on from there; other payments start a load of their own. With `max_weeks` the call stops
+    after writing that many weeks and returns None, so that a load can be fitted into several
+    maintenance windows.
     """
     spark = payments.sparkSession
-    progress_folder = f"{warehouse_folder}/{PROGRESS_FOLDERS}/{fingerprint(payments)}"
+    progress_folder = f"{warehouse_folder}/{PROGRESS_FOLDERS}/{delivery_fingerprint(payments)}"
     progress = Draft(spark, progress_folder)
-    if "weeks_left" not in progress.notes:
+    if TIME not in progress:
         _write_dimensions(progress, payments)
-        weeks = progress.table(TIME).select("sim_week").distinct().collect()
-        progress.notes["weeks_left"] = sorted(row.sim_week for row in weeks) or [1]
+        progress.publish()
+    if "weeks_left" not in progress.notes:
+        progress = Draft(spark, progress_folder)
+        progress.notes["weeks_left"] = _write_keyed_weeks(progress, payments)
         progress.publish()
 
     for written, week in enumerate(progress.notes["weeks_left"], start=1):
         progress = Draft(spark, progress_folder)
-        in_week = F.col("step").between((week - 1) * HOURS_PER_WEEK + 1, week * HOURS_PER_WEEK)
         loaded = progress.row_count(FACT) if FACT in progress else 0
-        progress.append({FACT: _facts(progress, payments.where(in_week), after=loaded)})
+        progress.append({FACT: dimensions.number_facts(progress.table(week), after=loaded)})
+        progress.drop(week)
         progress.notes["weeks_left"].remove(week)
         progress.publish()
         if written == max_weeks:
-            log.info("load paused with weeks %s left", progress.notes["weeks_left"])
+            log.info("load paused with %s left", progress.notes["weeks_left"])
             return None
 
     draft = Draft(spark, warehouse_folder)
@@ -101,9 +104,17 @@ def _write_dimensions(draft: Draft, payments: DataFrame) -> None:
     )
 
 
-def _facts(draft: Draft, payments: DataFrame, after: int = 0) -> DataFrame:
-    ids = [draft.table(dimension.table) for dimension in dimensions.NAMED_DIMENSIONS]
-    return dimensions.build_facts(payments, ids, after)
+def _ids(draft: Draft) -> list[DataFrame]:
+    return [draft.table(dimension.table) for dimension in dimensions.NAMED_DIMENSIONS]
+
+
+def _write_keyed_weeks(draft: Draft, payments: DataFrame) -> list[str]:
+    """Write a table of each week's payments with their keys, and return the tables' names."""
+    weeks = sorted(week for (week,) in draft.table(TIME).select("sim_week").distinct().collect())
+    keyed = dimensions.keyed_payments(payments, _ids(draft))
+    tables = {f"week_{week}": keyed.columns for week in weeks or [1]}
+    draft.append_routed(keyed, F.concat(F.lit("week_"), sim_week(F.col("step"))), tables)
+    return list(tables)
 
 
 def _validate_and_publish(draft: Draft, payments: DataFrame) -> Version:
@@ -119,7 +130,7 @@ def _validate_and_publish(draft: Draft, payments: DataFrame) -> Version:
 
 def _reconcile(draft: Draft, payments: DataFrame) -> DataFrame:
     """Rejected rows only make the counts differ. Rows that are unaccounted for stop the load."""
-    source, loaded = payments.count(), draft.table(FACT).count()
+    source, loaded = payments.count(), draft.row_count(FACT)
     rejected = dict(draft.table(REJECTED_PAYMENTS).groupBy("reason").count().collect())
     if source != loaded + sum(rejected.values()):
         raise DataQualityError(f"of {source} payments, {loaded} were loaded; rejected: {rejected}")

@@ -25,7 +25,9 @@ from pyspark.sql.types import StructType
 from tillstone.errors import ConcurrentPublishError
 from tillstone.execution import in_parallel
 from tillstone.operators.keys import latest_per_key
+from tillstone.session import set_default
 from tillstone.sources import filesystem
+from tillstone.sources.keyed import SMALL_PAGES
 from tillstone.sources.tables import Tables, empty_table
 
 MAX_PARTS = 32
@@ -34,6 +36,8 @@ MAX_PARTS = 32
 PROGRESS_FOLDERS = "loads"
 
 _WRITTEN_IN = "written_in_version"
+_ORDERS = "orders"
+_OPEN_FILES = 4
 _NO_TABLES: Tables = MappingProxyType({})
 
 
@@ -111,6 +115,10 @@ class Draft(Version):
         for name in names:
             self.tables.pop(name, None)
 
+    def keep_in_order(self, name: str, *columns: str) -> None:
+        """From now on write a table's parts sorted, so that `rows_with_keys` can skip most rows."""
+        self.notes.setdefault(_ORDERS, {})[name] = columns
+
     def replace(self, tables: Tables = _NO_TABLES, /, **named: DataFrame) -> None:
         """Write tables anew. As with `dict`, they are given as a mapping or by keyword."""
         self.drop(*tables, *named)
@@ -139,6 +147,8 @@ class Draft(Version):
         `columns` lists the columns that each of those tables keeps.
         """
         path, observation = self.new_subfolder(next(iter(columns))), Observation()
+        # A task that may keep only one file open would first sort its rows by destination.
+        set_default(self.spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
         target = F.col("destination")
         kept = [
             F.when(target.isin(owners), F.col(column)).alias(column)
@@ -183,7 +193,10 @@ class Draft(Version):
 
     def _write(self, name: str, rows: DataFrame) -> None:
         path, observation = self.new_subfolder(name), Observation()
-        rows.observe(observation, F.count("*").alias("rows")).write.parquet(f"{self.folder}/{path}")
+        order = self.notes.get(_ORDERS, {}).get(name)
+        rows, options = (rows.orderBy(*order), SMALL_PAGES) if order else (rows, {})
+        counted = rows.observe(observation, F.count("*").alias("rows"))
+        counted.write.options(**options).parquet(f"{self.folder}/{path}")
         self._add(name, rows.schema, path, observation.get["rows"])
 
     def _add(self, name: str, schema: StructType, path: str, rows: int) -> None:

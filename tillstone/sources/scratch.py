@@ -78,17 +78,17 @@ def _remove(spark: SparkSession, folder: str) -> None:
     store.delete(location, True)
 
 
-def _write(rows: DataFrame, folder: str, metrics: dict[str, Column]) -> Measured:
+def _write(rows: DataFrame, folder: str, metrics: dict[str, Column], **options: str) -> Measured:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    (rows.observe(observation, *named) if named else rows).write.parquet(folder)
+    (rows.observe(observation, *named) if named else rows).write.options(**options).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored, observation.get if named else {}
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute `rows` once and return them as a scan of a scratch table."""
-    return materialize_measured(rows)[0]
+    return _write(rows, new_folder(rows.sparkSession), {}, **parquet_options)[0]
 
 
 def materialize_measured(rows: DataFrame, /, **metrics: Column) -> Measured:

@@ -12,6 +12,7 @@ from tillstone.functions.calendar import sim_day
 from tillstone.operators.joins import lookup, pair_up
 from tillstone.plans.accounts.cash_outs import cash_legs
 from tillstone.plans.payments import all_present, as_transactions
+from tillstone.sources.keyed import rows_with_keys
 from tillstone.sources.published import Draft, Version
 from tillstone.sources.scratch import materialize
 from tillstone.streaming.job import StreamJob, stored_rows
@@ -21,17 +22,20 @@ class CashOutAlerts(StreamJob):
     """Appends to `alerts` when an account cashes out exactly what was just transferred to it.
 
     Either payment may arrive first and however late, so all are kept in `cash_legs`. That is a
-    table rather than the state of a stream join, which would hold a busy account in one task.
+    table rather than the state of a stream join, which would hold a busy account in one task. It
+    is kept in order of day and account, so a batch reads the pages of its own days and accounts.
     """
 
     max_delay = 24
     _link = ["account_name", "amount"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return cash_legs(as_transactions(stream)).drop("is_fraud")
+        legs = cash_legs(as_transactions(stream)).drop("is_fraud")
+        return legs.withColumn("sim_day", sim_day(F.col("step")))
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
         earlier = draft.table("cash_legs") if "cash_legs" in draft else None
+        draft.keep_in_order("cash_legs", "sim_day", "account_name")
         draft.append(cash_legs=batch)
         new = draft.added("cash_legs")
         legs = new.withColumn("is_new", F.lit(True))
@@ -44,12 +48,13 @@ class CashOutAlerts(StreamJob):
 
     def _within_reach(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
         """The earlier legs near a day of the batch that share account and amount with a new one."""
-        days = new.groupBy(sim_day(F.col("step"))).agg(F.min("step"), F.max("step")).collect()
+        days = new.groupBy("sim_day").agg(F.min("step"), F.max("step")).collect()
         nearby = [
             F.col("step").between(first - self.max_delay, last + self.max_delay)
             for _, first, last in days
         ]
-        in_time = earlier.where(reduce(or_, nearby, F.lit(False)))
+        accounts = materialize(new.select("account_name").distinct())
+        in_time = rows_with_keys(earlier.where(reduce(or_, nearby, F.lit(False))), accounts)
         linked = lookup(in_time, new.select(*self._link).distinct(), self._link, "left_semi")
         return materialize(linked).withColumn("is_new", F.lit(False))
 
@@ -109,6 +114,7 @@ class SenderBursts(StreamJob):
             runs = runs.unionByName(stored.select("account_name", F.inline("runs")))
         as_array = F.collect_list(F.struct(*runs.columns[1:])).alias("runs")
         per_sender = _join_touching(runs).groupBy("account_name").agg(as_array)
+        draft.keep_in_order("sender_runs", "account_name")
         draft.upsert("sender_runs", per_sender, key="account_name")
 
         # Runs only grow, so a sender that has a burst never has to leave the table.

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillstone.sources import filesystem
 
 _BATCH_BYTES_PER_CORE = 256 << 20
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -30,13 +31,12 @@ def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None =
 def landed_file_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the text files that land in a folder or its subfolders, as one delivery each."""
-    files = _reader(spark, files_per_batch).text(
-        filesystem.require(spark, folder), wholetext=True, recursiveFileLookup=True
+    """Stream the paths, as `file_id`, of the files that land in a folder or its subfolders."""
+    files = _reader(spark, files_per_batch).load(
+        filesystem.require(spark, folder), "binaryFile", _FILE_COLUMNS, recursiveFileLookup=True
     )
     return files.select(
         F.col("_metadata.file_path").alias("file_id"),
         "_metadata.file_name",
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("content"),
     )

@@ -8,20 +8,16 @@ from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstone.operators.joins import lookup
+from tillstone.sources.keyed import rows_with_keys
 from tillstone.sources.published import Draft, Version, current_version
 from tillstone.sources.scratch import scratch_scope
 
 
 def stored_rows(version: Version, table: str, keys: DataFrame) -> DataFrame:
     """The current rows of a table for the values in `keys`, a stored table of its key column."""
-    (key,) = keys.columns
-    # The range reaches the scan, where it skips the files of older or newer keys.
-    in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
-    return version.table(table, lambda rows: lookup(rows.where(in_range), keys, [key], "left_semi"))
+    return version.table(table, lambda rows: rows_with_keys(rows, keys))
 
 
 @contextmanager

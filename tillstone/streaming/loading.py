@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import lookup
@@ -11,7 +11,9 @@ from tillstone.plans.ingestion.payment_files import parse_payments, payment_layo
 from tillstone.plans.payments import STAGED_TABLE
 from tillstone.plans.warehouse.append import add_payments
 from tillstone.plans.warehouse.reading import flat_facts, warehouse_tables
-from tillstone.sources.csv_files import records_of_texts
+from tillstone.sources import filesystem
+from tillstone.sources.csv_files import empty_files, read_records, records_of_texts
+from tillstone.sources.keyed import rows_with_keys
 from tillstone.sources.published import Draft, Version
 from tillstone.sources.scratch import materialize
 from tillstone.streaming.job import StreamJob
@@ -26,21 +28,27 @@ class PaymentFileStaging(StreamJob):
     row for every delivery, with zeros for one that was skipped.
     """
 
-    def apply(self, draft: Draft, batch: DataFrame) -> None:
+    def deliveries(self, draft: Draft, batch: DataFrame) -> DataFrame:
+        """The `file_id`, `file_name`, `landed_at` and `digest` of what a batch brings."""
         digest = F.coalesce(F.sha2("content", 256), F.lit("no content")).alias("digest")
-        deliveries = materialize(batch.select("file_id", "file_name", "landed_at", digest))
+        return batch.select("file_id", "file_name", "landed_at", digest)
+
+    def records(self, batch: DataFrame, file_ids: DataFrame) -> DataFrame:
+        """The records of some of the deliveries, each with its `file_id`."""
+        files = lookup(batch.select("file_id", "content"), file_ids, ["file_id"], "inner")
+        return records_of_texts(files, payment_layout, spread=True)
+
+    def apply(self, draft: Draft, batch: DataFrame) -> None:
+        draft.keep_in_order(LOAD_LOG, "file_name")
+        deliveries = materialize(self.deliveries(draft, batch))
         identity = ["file_name", "digest"]
-        loaded = draft.table_or_empty(LOAD_LOG, deliveries.schema).select(*identity).distinct()
         first_deliveries = (
             deliveries.groupBy(*identity)
             .agg(F.min("file_id").alias("file_id"))
-            .join(loaded, identity, "left_anti")
+            .join(_logged_namesakes(draft, deliveries), identity, "left_anti")
             .select("file_id")
         )
-        files = lookup(
-            batch.select("file_id", "content"), materialize(first_deliveries), ["file_id"], "inner"
-        )
-        records = parse_payments(records_of_texts(files, payment_layout, spread=True))
+        records = parse_payments(self.records(batch, materialize(first_deliveries)))
         staging.append_records(draft, STAGED_TABLE, records, ("file_id", "record_id"))
 
         staged = (
@@ -65,6 +73,45 @@ class PaymentFileStaging(StreamJob):
         )
 
 
+class PaymentFolderStaging(PaymentFileStaging):
+    """The same for the CSV files that land in a folder or below it, known by their paths.
+
+    The stream carries only the paths. The files are read as in a batch job, a large one by many
+    tasks. Files of zero bytes, which Spark's stream passes over, are looked up in the folder.
+    """
+
+    def __init__(self, spark: SparkSession, output_folder: str, landing_folder: str):
+        super().__init__(spark, output_folder)
+        self.landing_folder = landing_folder
+
+    def deliveries(self, draft: Draft, batch: DataFrame) -> DataFrame:
+        content = F.sum(F.xxhash64("record_id", "record", "layout").cast("decimal(38, 0)"))
+        records = self.records(batch, batch.select("file_id"))
+        digests = records.groupBy("file_id").agg(content.cast("string").alias("digest"))
+        empty = materialize(
+            empty_files(batch.sparkSession, self.landing_folder).select(
+                F.col("source_file").alias("file_id"),
+                F.substring_index("source_file", "/", -1).alias("file_name"),
+                F.current_timestamp().alias("landed_at"),
+                F.lit("no content").alias("digest"),
+            )
+        )
+        unseen = empty.join(_logged_namesakes(draft, empty), "file_id", "left_anti")
+        return batch.join(digests, "file_id").unionByName(unseen)
+
+    def records(self, batch: DataFrame, file_ids: DataFrame) -> DataFrame:
+        # Spark's file source holds the same list: the paths of one batch.
+        paths = [filesystem.pattern_for(file_id) for (file_id,) in file_ids.collect()]
+        records = read_records(batch.sparkSession, paths, payment_layout)
+        return records.withColumnRenamed("source_file", "file_id")
+
+
+def _logged_namesakes(draft: Draft, deliveries: DataFrame) -> DataFrame:
+    """The load log's entries for the file names of a stored table of deliveries."""
+    log = draft.table_or_empty(LOAD_LOG, deliveries.schema)
+    return rows_with_keys(log, deliveries.select("file_name")) if LOAD_LOG in draft else log
+
+
 class WarehouseLoad(StreamJob):
     """Appends arriving payments to a warehouse. An id never changes once it is published."""
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstone.operators.joins import lookup
 from tillstone.plans.payments import all_present, as_transactions
-from tillstone.plans.warehouse.schema import ACCOUNTS, TYPES
+from tillstone.plans.warehouse.dimensions import NAMED_DIMENSIONS
+from tillstone.sources.keyed import SMALL_PAGES, rows_with_keys
 from tillstone.sources.published import Draft, Version
 from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import Tables
@@ -58,32 +59,37 @@ class RollingTotals(StreamJob):
 
 
 class QualityMonitor(StreamJob):
-    """Keeps `daily_quality`: per day, the arriving payments that would fail a warehouse check."""
+    """Keeps `daily_quality`: per day, the arriving payments that would fail a warehouse check.
+
+    The warehouse's names are stored in order once, and a batch looks up only those that it has.
+    """
+
+    _checks = {
+        "transaction_type": "unknown_types",
+        "sender_name": "unknown_senders",
+        "receiver_name": "unknown_receivers",
+    }
 
     def __init__(self, spark: SparkSession, output_folder: str, warehouse: Tables):
         super().__init__(spark, output_folder)
-        types = materialize(warehouse[TYPES].select("transaction_type_name").distinct())
-        accounts = materialize(warehouse[ACCOUNTS].select("account_name").distinct())
-        self._known_names = {
-            "unknown_types": types.toDF("transaction_type"),
-            "unknown_senders": accounts.toDF("sender_name"),
-            "unknown_receivers": accounts.toDF("receiver_name"),
-        }
+        stored = (warehouse[d.table].select(d.name_column).distinct() for d in NAMED_DIMENSIONS)
+        self._stored_names = [materialize(names.orderBy(1), **SMALL_PAGES) for names in stored]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        names = [known.columns[0] for known in self._known_names.values()]
-        return as_transactions(stream).select("sim_day", "is_fraud", "amount", *names)
+        return as_transactions(stream).select("sim_day", "is_fraud", "amount", *self._checks)
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        checked = batch
-        for check, known in self._known_names.items():
-            marked = known.withColumn(f"passes_{check}", F.lit(True))
-            checked = lookup(checked, marked, known.columns, key_source=batch)
+        checked, checks = batch, self._checks.items()
+        for dimension, stored in zip(NAMED_DIMENSIONS, self._stored_names):
+            known = materialize(rows_with_keys(stored, materialize(dimension.names_in(batch))))
+            for role in dimension.roles:
+                marked = known.toDF(role).withColumn(f"knows_{role}", F.lit(True))
+                checked = lookup(checked, marked, [role], key_source=batch)
         counts = checked.groupBy("sim_day").agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("is_fraud")).alias("null_labels"),
             F.count_if(F.col("amount") < 0).alias("negative_amounts"),
-            *(F.count_if(F.isnull(f"passes_{check}")).alias(check) for check in self._known_names),
+            *(F.count_if(F.isnull(f"knows_{role}")).alias(name) for role, name in checks),
         )
         so_far = draft.table_or_empty("daily_quality", counts.schema)
         totals = [F.sum(name).alias(name) for name in counts.columns[1:]]

@@ -72,6 +72,7 @@ class MonthlyComplaintCounts(StreamJob):
         return dated.select("complaint_id", "export_row", *self._group)
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
+        draft.keep_in_order("complaint_groups", "complaint_id")
         arrived = latest_revisions(batch)
         if "complaint_groups" in draft:
             arrived = materialize(arrived)

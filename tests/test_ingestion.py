@@ -8,6 +8,7 @@ from tests.support import (
     PAYMENT_HEADER,
     assert_same_rows,
     frame,
+    session_settings,
     sql_rows,
     tuples,
     write_files,
@@ -20,7 +21,10 @@ from tillstone.plans.ingestion.complaint_files import source_value, stage_compla
 from tillstone.plans.ingestion.flows import run_complaint_flow, run_payment_flow
 from tillstone.plans.ingestion.macro_files import read_series_files, store_series
 from tillstone.plans.ingestion.payment_files import stage_payments, transform_payments
-from tillstone.plans.macro.series import parse_series_files
+from tillstone.plans.ingestion.replay import replay_rejected
+from tillstone.plans.macro.series import parse_series_files, report_unreadable_files
+from tillstone.plans.warehouse.append import append_delivery
+from tillstone.session import WHOLE_FILE_BYTES
 from tillstone.sources.published import read_table
 
 GOOD = "1,TRANSFER,1.5E2,C1,200,50,C2,NA,,1,0"
@@ -31,7 +35,8 @@ def download(file_id, series_id, content, http_status=200):
     return dict(file_id=file_id, series_id=series_id, content=content, http_status=http_status)
 
 
-def test_unreadable_payments_are_quarantined_with_their_reason(spark, tmp_path):
+@pytest.mark.parametrize("settings", [{}, {WHOLE_FILE_BYTES: 0}], ids=["whole", "by line"])
+def test_unreadable_payments_are_quarantined_with_their_reason(spark, tmp_path, settings):
     bad = {
         GOOD + ",extra": "wrong_field_count",
         " ": "wrong_field_count",
@@ -47,28 +52,72 @@ def test_unreadable_payments_are_quarantined_with_their_reason(spark, tmp_path):
         cut_short="step,type\n1,DEBIT\n",
         header_only=PAYMENT_HEADER,
         blank="\n",
+        zero_bytes="",
     )
     stage_payments(spark, folder, f"{tmp_path}/staged")
-    rerun = stage_payments(spark, folder, f"{tmp_path}/staged")
+    with session_settings(spark, settings):
+        rerun = stage_payments(spark, folder, f"{tmp_path}/staged")
 
     typed = (1, "TRANSFER", 150.0, "C1", 200.0, 50.0, "C2", None, None, 1, 0)
     assert tuples(rerun.table("payments").drop("source_file", "record_id")) == [typed] * 3
     assert rerun.row_count("payments") == 3
-    expected = [*bad.items(), ("1,DEBIT", "unexpected_header"), (None, "empty_file")]
+    expected = [*bad.items(), ("1,DEBIT", "unexpected_header"), *[(None, "empty_file")] * 2]
     assert_same_rows(tuples(rerun.table("quarantine"), "record", "reason"), expected)
 
 
+def test_a_delivery_that_is_staged_again_elsewhere_is_appended_once(spark, tmp_path):
+    text = "\n".join([PAYMENT_HEADER, *(GOOD.replace("C1", f"C{i}") for i in range(100))])
+    for split_bytes in (900, 2000):
+        folder = write_files(tmp_path / str(split_bytes), log=text)
+        cut = {WHOLE_FILE_BYTES: 0, "spark.sql.files.maxPartitionBytes": split_bytes}
+        with session_settings(spark, cut):
+            staged = stage_payments(spark, folder, f"{tmp_path}/staged").table("payments")
+        assert sorted(tuples(staged, "record_id")) == [(number,) for number in range(1, 101)]
+        warehouse = append_delivery(staged, f"{tmp_path}/warehouse")
+        assert warehouse.row_count("fact_transactions") == 100
+
+
+def test_a_replay_recovers_what_a_lenient_reading_mends_once(spark, tmp_path):
+    amounts = {" 7 ": 7.0, "-.5": -0.5, "5.": 5.0, "1,250.00": 1250.0, "12,50": None, ".": None}
+    records = [GOOD.replace("1.5E2", f'"{text}"') for text in amounts]
+    records += [f"2.0{record[1:]}" for record in (records[0], records[-1])] + [GOOD, "too,short"]
+    dates = {"1/2/2020 23:59": date(2020, 1, 2), " 2020-01-03T00:00:59 ": date(2020, 1, 3)}
+    dates |= {"2020-01-04 24:00": None, "2/30/2020": None}
+    export = [{"date_received": text} for text in [*dates, "N/A", None, "2020-01-05"]]
+    export = f"{write_tables(tmp_path, complaint_exports=export)}/complaint_exports.parquet"
+    folder = write_files(tmp_path / "csv", log="\n".join([PAYMENT_HEADER, *records]))
+    staged = stage_payments(spark, folder, f"{tmp_path}/staged").folder
+
+    report = replay_rejected(spark, staged, export, f"{tmp_path}/report")
+    expected = [("step", "2.0", 2, 2.0, None, 1)]
+    for text, day in dates.items():
+        expected.append(("date_received", text, 1, None, day, int(bool(day))))
+    for text, value in amounts.items():
+        count = 1 + (text in (" 7 ", "."))
+        expected.append(("amount", text, count, value, None, count * bool(value)))
+    assert_same_rows(report.table("rejected_values"), expected)
+
+    again = replay_rejected(spark, staged, export, f"{tmp_path}/report")
+    recovered = [(1, 150.0), (1, 7.0), (1, -0.5), (1, 5.0), (1, 1250.0), (2, 7.0)]
+    assert_same_rows(tuples(read_table(spark, staged, "payments"), "step", "amount"), recovered)
+    reasons = [("bad_amount",), ("bad_amount",), ("bad_step",), ("wrong_field_count",)]
+    assert_same_rows(tuples(read_table(spark, staged, "quarantine"), "reason"), reasons)
+    mended = tuples(again.table("recovered_complaints"), "date_received")
+    assert_same_rows(mended, [("2020-01-02",), ("2020-01-03",)])
+
+
 def test_staged_complaints_keep_every_source_column(spark, tmp_path):
     folder = write_files(
         tmp_path / "csv",
         a='PRODUCT,Tags,Narrative\nCredit card,N/A,"One, ""two""\nthree"\nHome loan,x,y\n',
         b="Product,product\nCredit card,Credit card\n",
         c=" Product\nCredit card\n",
+        d='Product\n"Credit card\n',
     )
     staged = stage_complaints(spark, folder, f"{tmp_path}/staged")
     values = staged.table("complaints").select("product", *map(source_value, ["tags", "narrative"]))
     assert list(map(tuple, values.collect())) == [("Credit card", None, 'One, "two"\nthree')]
-    reasons = [("repeated_header",), ("missing_columns: product",)]
+    reasons = [("repeated_header",), ("missing_columns: product",), ("unclosed_quote",)]
     assert_same_rows(tuples(staged.table("quarantine"), "reason"), reasons)
 
 
@@ -91,26 +140,39 @@ def test_series_files_without_their_columns_are_reported(spark, tmp_path, caplog
     )
     observations = parse_series_files(read_series_files(spark, folder))
     assert tuples(observations) == [("UNRATE", "unemployment_rate", date(2019, 1, 2), 4.0)]
-    assert "'CPIAUCSL', 'missing_columns': 'date, value'" in caplog.text
-    assert "'DEXUSEU', 'missing_columns': 'value'" in caplog.text
+    report = report_unreadable_files(read_series_files(spark, folder), f"{tmp_path}/report")
+    missing = [("CPIAUCSL", "date, value"), ("DEXUSEU", "value")]
+    assert_same_rows(report.table("unreadable_files"), missing)
+    assert "skipped 2 series files" in caplog.text
 
 
 def test_all_sources_stage_what_each_stages_alone(spark, data):
     def count(of, rows):
         return sql_rows(data, f"SELECT ({of})::BIGINT FROM ({rows})")[0][0]
 
+    newest_downloads = r"""
+        SELECT len(regexp_extract_all(arg_max(content, file_id), '[^\r\n][^\n]*')) AS lines
+        FROM macro_files
+        WHERE http_status = 200 AND content <> '' AND series_id IN ('UNRATE', 'CPIAUCSL', 'DEXUSEU')
+        GROUP BY series_id"""
     alone = {
-        "transactions": ("payment_files", "count(*)", queries.ingest_transactions),
-        "macro": ("macro_files", "sum(row_count)", queries.ingest_macro_series),
-        "complaints": ("complaint_files", "count(*)", queries.ingest_complaints),
+        "transactions": ("payment_files", "count(*)", equivalent_sql(queries.ingest_transactions)),
+        "macro": ("macro_files", "sum(greatest(lines - 1, 0))", newest_downloads),
+        "complaints": ("complaint_files", "count(*)", equivalent_sql(queries.ingest_complaints)),
     }
     expected = [
-        (source, count("count(*)", f"FROM {table}"), count(rows, equivalent_sql(query)), "ok")
-        for source, (table, rows, query) in alone.items()
+        (source, count("count(*)", f"FROM {table}"), count(rows, statement), "ok")
+        for source, (table, rows, statement) in alone.items()
     ]
     assert_same_rows(queries.ingest_all_sources(spark, data), expected)
 
 
+def test_a_blank_newest_download_fails_the_macro_source(spark, tmp_path):
+    downloads = [download(1, "UNRATE", "DATE,UNRATE\n1/1/2019,4"), download(2, "UNRATE", "\r\n\n")]
+    folder = write_tables(tmp_path, macro_files=downloads, payment_files=[], complaint_files=[])
+    assert ("macro", 2, 0, "failed") in tuples(queries.ingest_all_sources(spark, folder))
+
+
 @pytest.mark.parametrize("in_turn", [False, True])
 def test_a_failing_source_does_not_stop_the_others(spark, tmp_path, caplog, in_turn):
     write_tables(tmp_path, macro_files=[download(1, "UNRATE", "busy", http_status=503)])

@@ -39,6 +39,7 @@ def test_query_matches_its_sql(runs, name):
 ROWS_WITHOUT_INPUT = {
     "ingest_all_sources": 3,
     "type_dimensions": 2,
+    "export_warehouse": 5,
     "macro_enrichment": 2,
     "cashout_controlled_regression": 4,
     "fraud_logistic_fit": 7,

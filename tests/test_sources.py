@@ -5,14 +5,16 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, session_settings, tuples, write_files
-from tillstone.errors import ConcurrentPublishError
+from tillstone.errors import ConcurrentPublishError, JobError
 from tillstone.execution import in_parallel
 from tillstone.session import WHOLE_FILE_BYTES
-from tillstone.sources import csv_files, published, scratch
+from tillstone.sources import csv_files, published, scratch, split_files
+from tillstone.sources.export import export_tables
 from tillstone.sources.landing import land_files
 from tillstone.sources.published import Draft, current_version, publish, read_table
 from tillstone.sources.tables import literal_table
@@ -120,9 +122,30 @@ def test_files_are_landed_byte_for_byte(spark, tmp_path):
     assert {f.name: f.read_bytes().decode() for f in (tmp_path / "landing zone").iterdir()} == texts
 
 
+def read_whole_and_split(spark, monkeypatch, folder, multiline):
+    """The records of a folder, which must be the same read whole and under two sizes of splits."""
+
+    def read():
+        records = csv_files.read_records(spark, folder, lambda header: header, multiline)
+        name = F.regexp_extract("source_file", r"(\w+)\.csv", 1)
+        return tuples(records.select(name, "layout", "record_id", "fields", "record"))
+
+    whole = read()
+    for split_bytes, lines in [(700, 7), (97, 1000)]:
+        monkeypatch.setattr(split_files, "LINES_PER_CHUNK", lines)
+        cut = {
+            WHOLE_FILE_BYTES: 0,
+            "spark.sql.files.maxPartitionBytes": split_bytes,
+            "spark.sql.files.openCostInBytes": 1,
+            "spark.sql.files.maxPartitionNum": 6,
+        }
+        with session_settings(spark, cut):
+            assert_same_rows(read(), whole)
+    return whole
+
+
 @pytest.mark.parametrize("multiline", [False, True])
-@pytest.mark.parametrize("split", [False, True], ids=["whole", "split"])
-def test_records_are_the_same_however_files_are_cut(spark, tmp_path, monkeypatch, multiline, split):
+def test_records_are_the_same_however_files_are_cut(spark, tmp_path, monkeypatch, multiline):
     # Made-up records with stray quotes, blank lines and fields longer than a chunk or a split.
     rng = random.Random(5)
     fields = ["plain", "", '5" disk', '"a,b"', '"say ""hi"""', "é\\"]
@@ -136,15 +159,42 @@ def test_records_are_the_same_however_files_are_cut(spark, tmp_path, monkeypatch
         name: f"\n{name},other\r\n" + "".join(record() for _ in range(60)) + f"{name},other"
         for name in "ab"
     }
-    expected = [
-        ([name, "other"], row)
-        for name, text in texts.items()
-        for row in [row for row in csv.reader(io.StringIO(text, newline="")) if row][1:]
-    ]
-    monkeypatch.setattr(csv_files, "LINES_PER_CHUNK", 7)
-    cut = {WHOLE_FILE_BYTES: "0", "spark.sql.files.maxPartitionBytes": "700"}
-    with session_settings(spark, cut if split else {}):
-        folder = write_files(tmp_path, **texts)
-        records = csv_files.read_records(spark, folder, lambda header: header, multiline).toArrow()
-    assert_same_rows(tuples(records, "layout", "fields"), expected)
-    assert len(set(tuples(records, "source_file", "record_id"))) == len(expected)
+    texts["late"] = "\r\n" * 500 + f"{fields[-1]},x\n1,2\n"
+    expected = [("header_only", ["x"], None, None), ("blank", *[None] * 3), ("zero", *[None] * 3)]
+    for name, text in texts.items():
+        header, *rows = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected += [(name, header, number, row) for number, row in enumerate(rows, 1)]
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}\nx\n"
+    write_files(tmp_path / "sub folder", header_only=marked, blank="\n\r\n", zero="")
+    records = read_whole_and_split(spark, monkeypatch, write_files(tmp_path, **texts), multiline)
+    assert_same_rows([row[:4] for row in records], expected)
+
+
+def test_a_runaway_quote_gives_its_lines_one_by_one(spark, tmp_path, monkeypatch):
+    # Made-up files in which a quote is closed too late or never.
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 200)
+    lines = [f"line {number}" for number in range(150)]
+    body = "\n".join(lines)
+    texts = {"never": f'x\n1\n"{body}', "late": f'x\n"{body}"\n2\n', "header": '"x\n1\n'}
+    records = read_whole_and_split(spark, monkeypatch, write_files(tmp_path, **texts), True)
+    expected = [("never", 1, ["1"], "1"), ("late", 2, ["2"], "2")]
+    expected += [("header", 0, None, line) for line in "x1"]
+    expected += [(*at, None, line) for at in [("never", 2), ("late", 1)] for line in lines]
+    found = [(name, number, fields, text.strip('"')) for name, _, number, fields, text in records]
+    assert_same_rows(found, expected)
+
+
+def test_an_export_holds_the_current_rows_once_as_plain_parquet(spark, tmp_path):
+    folder, target = f"{tmp_path}/published", f"{tmp_path}/export"
+    for value in range(2):
+        draft = Draft(spark, folder)
+        draft.replace(replaced=spark.range(3 + value), empty=spark.range(0))
+        draft.upsert("upserted", spark.range(2 - value).withColumn("value", F.lit(value)), key="id")
+        draft.publish()
+    counts = tuples(export_tables(spark, folder, target), "table_name", "row_count")
+    assert counts == [("empty", 0), ("replaced", 4), ("upserted", 2)]
+    assert_same_rows(pq.read_table(f"{target}/upserted"), [(0, 1), (1, 0)])
+    assert spark.read.parquet(f"{target}/empty").columns == ["id"]
+    assert current_version(spark, folder).number == 2
+    with pytest.raises(JobError, match="not empty"):
+        export_tables(spark, folder, target)

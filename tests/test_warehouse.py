@@ -3,10 +3,27 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import LOADABLE, assert_same_rows, payments, sql_rows, transactions, tuples
+from tests.support import (
+    LOADABLE,
+    assert_same_rows,
+    payments,
+    sql_rows,
+    sql_table,
+    transactions,
+    tuples,
+)
 from tillstone.errors import DataQualityError
 from tillstone.plans.warehouse import append, dimensions, load, quality, queries, reading, views
-from tillstone.plans.warehouse.schema import ACCOUNTS, COMPLAINTS, FACT, REJECTED_PAYMENTS, TIME
+from tillstone.plans.warehouse.repair import QUARANTINED_FACTS, repair
+from tillstone.plans.warehouse.schema import (
+    ACCOUNTS,
+    COMPLAINTS,
+    FACT,
+    REJECTED_PAYMENTS,
+    STORED_NAMES,
+    TIME,
+    TYPES,
+)
 from tillstone.plans.warehouse.screening import screen
 from tillstone.sources.published import current_version, publish
 
@@ -117,15 +134,16 @@ def test_a_damaged_fact_is_not_published(spark, tmp_path, monkeypatch, damage, m
 
 def test_a_crashed_load_goes_on_without_redoing_work(spark, tmp_path, monkeypatch):
     log = payments(spark, {"step": 1}, {"step": 168}, {"step": 169}, {"step": None})
-    build, offsets = dimensions.build_facts, []
+    number, offsets = dimensions.number_facts, []
 
-    def crashing_once(week, ids, after):
+    def crashing_once(week, after):
         offsets.append(after)
+        assert len({path.split("/")[-2] for path in week.inputFiles()}) == 1
         if len(offsets) == 2:
             raise RuntimeError("made to crash")
-        return build(week, ids, after)
+        return number(week, after)
 
-    monkeypatch.setattr(dimensions, "build_facts", crashing_once)
+    monkeypatch.setattr(dimensions, "number_facts", crashing_once)
     with pytest.raises(RuntimeError, match="made to crash"):
         load.rebuild_resumably(log, str(tmp_path))
     assert not current_version(spark, str(tmp_path)).tables
@@ -164,6 +182,26 @@ def test_the_gate_names_the_first_failure_or_reports_success(spark, tmp_path, ca
         quality.run_quality_gate(spark, str(tmp_path))
 
 
+def test_a_repaired_warehouse_passes_the_gate_and_needs_no_repair(spark, awkward_data, tmp_path):
+    star = FACT, ACCOUNTS, TYPES, TIME
+    once = repair(reading.stored_tables(spark, awkward_data, *star), f"{tmp_path}/once")
+    quality.run_quality_gate(spark, once.folder)
+    twice = repair(reading.open_warehouse(spark, once.folder), f"{tmp_path}/twice")
+    assert once.row_count(FACT) and once.row_count(QUARANTINED_FACTS)
+    assert not twice.row_count(QUARANTINED_FACTS)
+    for name in star:
+        assert_same_rows(twice.table(name), once.table(name))
+
+
+def test_the_export_holds_the_stored_tables_once(spark, awkward_data):
+    tables = {name: sql_table(awkward_data, f"FROM {name}") for name in STORED_NAMES.values()}
+    expected = [
+        (name, ",".join(sorted(t.column_names)), len(t), sum(c.null_count for c in t.columns))
+        for name, t in tables.items()
+    ]
+    assert_same_rows(queries.export_warehouse(spark, awkward_data), expected)
+
+
 def test_screening_keeps_both_sides_whole(spark, tmp_path):
     log = payments(spark, {}, {}, {"step": None, "amount": -1.0}, {"type": ""})
     screened = screen(log, str(tmp_path))

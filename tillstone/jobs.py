@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.catalog import all_queries
+from tillstone.plans.accounts.balances import write_daily_balances
 from tillstone.plans.complaints import table as complaints_table
 from tillstone.plans.complaints.report import write_complaints_report
 from tillstone.plans.corrections import merge, restate
@@ -17,25 +18,34 @@ from tillstone.plans.ingestion.complaint_files import stage_complaints
 from tillstone.plans.ingestion.flows import run_complaint_flow, run_payment_flow
 from tillstone.plans.ingestion.macro_files import store_series
 from tillstone.plans.ingestion.payment_files import stage_payments, transform_payments
+from tillstone.plans.ingestion.replay import replay_rejected
 from tillstone.plans.macro.report import write_macro_report
 from tillstone.plans.models import fraud_models
 from tillstone.plans.payments import as_transactions, read_staged_payments
 from tillstone.plans.transactions.report import write_transaction_report
-from tillstone.plans.warehouse import append, load, screening
+from tillstone.plans.warehouse import append, load, repair, screening
 from tillstone.plans.warehouse.quality import run_quality_gate
 from tillstone.plans.warehouse.reading import adopt_stored_tables, open_warehouse
 from tillstone.plans.warehouse.schema import COMPLAINTS
 from tillstone.plans.warehouse.views import register_views
-from tillstone.sources.published import Version, adopt, publish, read_table, unused_folders
+from tillstone.sources.export import export_tables
+from tillstone.sources.published import (
+    Version,
+    adopt,
+    current_version,
+    publish,
+    read_table,
+    unused_folders,
+)
 from tillstone.streaming.alerts import CashOutAlerts, SenderBursts
 from tillstone.streaming.inputs import landed_file_stream, parquet_stream
-from tillstone.streaming.loading import PaymentFileStaging, WarehouseLoad
+from tillstone.streaming.loading import PaymentFileStaging, PaymentFolderStaging, WarehouseLoad
 from tillstone.streaming.monitoring import QualityMonitor, RollingTotals
 from tillstone.streaming.revisions import CorrectionTracker, MonthlyComplaintCounts
 
 # Each stream's job, and how it reads its input folder.
 STREAMS = {
-    "payment-csv": (PaymentFileStaging, landed_file_stream),
+    "payment-csv": (PaymentFolderStaging, landed_file_stream),
     "payment-files": (PaymentFileStaging, parquet_stream),
     "warehouse-load": (WarehouseLoad, parquet_stream),
     "rolling-totals": (RollingTotals, parquet_stream),
@@ -82,6 +92,11 @@ def extend_accounts(spark: SparkSession, staged_folder: str, warehouse_folder: s
     return append.extend_accounts(read_staged_payments(spark, staged_folder), warehouse_folder)
 
 
+def repair_warehouse(spark: SparkSession, warehouse_folder: str, output_folder: str) -> Version:
+    """Write a warehouse's fact and dimensions anew, repaired so that they pass the quality gate."""
+    return repair.repair(open_warehouse(spark, warehouse_folder), output_folder)
+
+
 def reload_complaints(spark: SparkSession, export_folder: str, warehouse_folder: str) -> Version:
     """Replace the complaints table with a staged export."""
     export = read_table(spark, export_folder, COMPLAINTS)
@@ -111,7 +126,8 @@ def restate_daily_totals(
     """Update the daily totals for corrections. Run this before merging them into the payments."""
     corrections = read_table(spark, corrections_folder, "payment_corrections")
     payments = read_staged_payments(spark, staged_folder)
-    return restate.restate_totals(payments, corrections, totals_folder)
+    withdrawals = merge.withdrawals_in(current_version(spark, staged_folder))
+    return restate.restate_totals(payments, corrections, totals_folder, withdrawals)
 
 
 def train_risk_model(spark: SparkSession, staged_folder: str, model_folder: str) -> Version:
@@ -138,7 +154,8 @@ def run_stream(
 ) -> DataFrame:
     """Catch up with the files of a folder, or follow it at an interval such as '1 minute'."""
     job_type, read = STREAMS[stream]
-    return job_type(spark, output_folder).run(read(spark, input_folder), interval)
+    landing = [input_folder] if job_type is PaymentFolderStaging else []
+    return job_type(spark, output_folder, *landing).run(read(spark, input_folder), interval)
 
 
 def monitor_quality(
@@ -172,6 +189,7 @@ JOBS = {
     "ingest-complaints": stage_complaints,
     "ingest-macro": ingest_macro,
     "ingest-all": ingest_sources,
+    "replay-rejected": replay_rejected,
     "transform-payments": transform_payments,
     "screen-payments": screen_payments,
     "adopt-table": adopt,
@@ -183,9 +201,11 @@ JOBS = {
     "reload-complaints": reload_complaints,
     "upsert-complaints": upsert_complaints,
     "check-warehouse": run_quality_gate,
+    "repair-warehouse": repair_warehouse,
     "merge-corrections": merge_corrections,
     "write-daily-totals": write_daily_totals,
     "restate-daily-totals": restate_daily_totals,
+    "daily-balances": write_daily_balances,
     "transaction-report": write_transaction_report,
     "fraud-report": write_fraud_report,
     "macro-report": write_macro_report,
@@ -198,5 +218,6 @@ JOBS = {
     "monitor-quality": monitor_quality,
     "sql": run_sql,
     "query": run_query,
+    "export": export_tables,
     "unused-folders": unused_folders,
 }

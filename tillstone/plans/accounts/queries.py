@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.plans.accounts import activity, cash_outs, continuity, sketches
+from tillstone.plans.accounts import activity, balances, cash_outs, continuity, sketches
 from tillstone.plans.payments import all_transactions_in, loadable_transactions_in
 from tillstone.sources.published import publish
 from tillstone.sources.scratch import new_folder
+from tillstone.sources.tables import input_path
 
 
 def account_profiles(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -15,6 +16,12 @@ def account_profiles(spark: SparkSession, data_folder: str) -> DataFrame:
     return activity.account_profiles(loadable_transactions_in(spark, data_folder))
 
 
+def account_daily_balances(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Write every account's closing balance and turnover on each day, and return that snapshot."""
+    payments, folder = input_path(data_folder, "payments"), new_folder(spark, "balances")
+    return balances.write_daily_balances(spark, payments, folder).table(balances.SNAPSHOT)
+
+
 def payment_velocity(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every transaction with its sender's and receiver's activity in the previous 24 hours."""
     return activity.with_velocity(loadable_transactions_in(spark, data_folder)).select(

@@ -11,6 +11,7 @@ from tillstone.plans.ingestion import (
     flows,
     macro_files,
     payment_files,
+    replay,
 )
 from tillstone.plans.payments import PAYMENT_COLUMNS, STAGED_TABLE
 from tillstone.plans.warehouse.schema import COMPLAINTS
@@ -56,6 +57,15 @@ def ingest_all_sources(spark: SparkSession, data_folder: str) -> DataFrame:
     return all_sources.ingest_sources(spark, *inputs, new_folder(spark, "staged"), from_tables=True)
 
 
+def replay_rejected_values(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Stage the payment files, reread what was rejected leniently, and report each such value."""
+    landed = _landed(spark, data_folder, "payment_files")
+    staged = payment_files.stage_payments(spark, landed, new_folder(spark, "staged"))
+    export = input_path(data_folder, "complaint_exports")
+    report = replay.replay_rejected(spark, staged.folder, export, new_folder(spark, "report"))
+    return report.table(replay.REJECTED_VALUES)
+
+
 def transform_transactions(spark: SparkSession, data_folder: str) -> DataFrame:
     """Write the payments with their balance residual and log amount, and return them."""
     transformed = payment_files.transform_payments(

@@ -10,6 +10,7 @@ from tillstone.operators.regression import fit_line
 from tillstone.plans.payments import all_present, all_transactions_in, loadable_transactions_in
 from tillstone.plans.transactions import daily, distributions
 from tillstone.plans.transactions.distributions import AmountDistribution, DrainDistribution
+from tillstone.plans.transactions.drift import weekly_drift
 from tillstone.plans.transactions.report import write_transaction_report
 from tillstone.sources.scratch import new_folder
 from tillstone.sources.tables import input_path
@@ -92,3 +93,8 @@ def balance_amount_relationship(spark: SparkSession, data_folder: str) -> DataFr
     labelled = all_transactions_in(spark, data_folder).where(all_present(*by))
     fits = fit_line(labelled, "old_balance_sender", "amount", by, spearman=True)
     return fits.withColumn("ols_pvalue", zero_below(F.col("ols_pvalue"), 1e-12))
+
+
+def weekly_distribution_drift(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Whether each type's amounts and drains are distributed as in the week before."""
+    return weekly_drift(loadable_transactions_in(spark, data_folder))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,20 @@ from tillstone.operators import constraints
 from tillstone.operators.profile import profile_columns
 from tillstone.plans.ingestion.staging import QUARANTINE
 from tillstone.plans.payments import PAYMENT_COLUMNS, all_transactions_in, loadable_transactions_in
-from tillstone.plans.warehouse import append, dimensions, load, quality, reading, screening, views
+from tillstone.plans.warehouse import (
+    append,
+    dimensions,
+    load,
+    quality,
+    reading,
+    repair,
+    screening,
+    views,
+)
 from tillstone.plans.warehouse.schema import (
     ACCOUNTS,
     FACT,
+    FACT_KEYS,
     FACT_MEASURES,
     RECONCILIATION,
     STORED_NAMES,
@@ -24,7 +34,8 @@ from tillstone.plans.warehouse.schema import (
     TYPES,
     constraints_of,
 )
-from tillstone.sources.published import current_version
+from tillstone.sources.export import export_tables
+from tillstone.sources.published import current_version, publish
 from tillstone.sources.scratch import new_folder
 from tillstone.sources.tables import read_input
 
@@ -186,6 +197,34 @@ def constraint_violations(spark: SparkSession, data_folder: str) -> DataFrame:
     return audit.replace(STORED_NAMES, subset="table_name")
 
 
+def repair_warehouse(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Repair the stored warehouse, and return each distinct fact with what became of it."""
+    tables = reading.stored_tables(spark, data_folder, *_STAR)
+    return repair.outcomes(repair.repair(tables, new_folder(spark, "warehouse"))).select(
+        "transaction_id", *FACT_KEYS, "amount", "is_fraud", "copies", "outcome"
+    )
+
+
+def export_warehouse(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Publish the stored tables twice, export them, and describe what each plain folder holds."""
+    folder = new_folder(spark, "warehouse")
+    tables = {name: read_input(spark, data_folder, stored) for name, stored in STORED_NAMES.items()}
+    for _ in range(2):
+        publish(spark, folder, tables)
+
+    def described(name: str, path: str) -> DataFrame:
+        rows = spark.read.parquet(path)
+        return rows.agg(
+            F.lit(STORED_NAMES[name]).alias("table_name"),
+            F.lit(",".join(sorted(rows.columns))).alias("column_names"),
+            F.count("*").alias("row_count"),
+            sum(F.count_if(F.isnull(column)) for column in rows.columns).alias("null_values"),
+        )
+
+    exports = export_tables(spark, folder, new_folder(spark, "export")).collect()
+    return reduce(DataFrame.union, (described(row.table_name, row.path) for row in exports))
+
+
 def denormalized_facts(spark: SparkSession, data_folder: str) -> DataFrame:
     """The stored fact joined to time, type and both account roles, as one flat table."""
     return reading.flat_facts(reading.stored_tables(spark, data_folder, *_STAR)).select(

@@ -19,7 +19,7 @@ from tillstone.sources.tables import read_input
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the folder's labelled documents, rejects, and empty texts."""
+    """Drop empty texts, and what a classifier fitted on the folder's labelled documents rejects."""
     statistics = quality.document_statistics(read_input(spark, sf_dir, "documents"))
     labels = training_labels(read_input(spark, sf_dir, "labels"), "quality")
     model = quality.fit_quality_model(statistics, labels)
@@ -40,7 +40,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, so that sources reach their weights."""
+    """Take each document up to three times, under its own id, to give the sources their weights."""
     return mixing.mix_documents(docs, SOURCE_WEIGHTS)
 
 

@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.llm.frames import bounded_sample, stored, uniform
@@ -99,9 +99,9 @@ def _tuned_index(
     """The index, and the number of cells that each vector must visit."""
     drawn = bounded_sample(nodes, uniform("embedding"), count, max(sample_values // dimensions, 64))
     sample = _directions(drawn.select("embedding").toArrow()["embedding"], dimensions)
-    wanted = math.isqrt(count // _ROWS_PER_CELL)
+    codewords = min(math.isqrt(count // _ROWS_PER_CELL), len(sample) // _SAMPLES_PER_CODEWORD)
     random = np.random.default_rng(0)
-    index = MultiIndex.fit(sample, max(1, min(wanted, len(sample) // _SAMPLES_PER_CODEWORD)), random)
+    index = MultiIndex.fit(sample, max(codewords, 1), random)
 
     origins = sample[np.arange(_RECALL_PROBES) % len(sample)]
     probes = _turned(origins, threshold, random)
@@ -168,7 +168,7 @@ def _place(
     placed = placed.withColumn("home", F.col("visits")[0])
     cells_per_district = math.ceil(index.cell_count * _ROWS_PER_DISTRICT / count)
 
-    def district(cell):
+    def district(cell: Column) -> Column:
         return F.floor(cell / cells_per_district)
 
     visitors = placed.withColumn(
@@ -191,7 +191,7 @@ class _Side:
 def _link(
     residents: pa.Table, visitors: pa.Table, dimensions: int, threshold: float
 ) -> Iterator[Columns]:
-    """Verify a tile's candidates. Yields linked nodes, one that each reaches, and their partners."""
+    """Verify a tile's candidates. Yields linked nodes, one that each reaches, and link counts."""
     hosts, guests = _Side(residents, dimensions), _Side(visitors, dimensions)
     hosts_visits = hosts.visited.reshape(len(hosts.node), -1)
     by_cell = np.argsort(guests.visited)
@@ -206,7 +206,8 @@ def _link(
             close &= hosts.node[here, None] != guests.node[come]
             # Two vectors that visit each other meet twice, and count where the lower is at home.
             for home in np.unique(guests.home[come[close.any(axis=0)]]):
-                mutual = np.outer((hosts_visits[here] == home).any(axis=1), guests.home[come] == home)
+                calls_back = (hosts_visits[here] == home).any(axis=1)
+                mutual = np.outer(calls_back, guests.home[come] == home)
                 close &= ~(mutual & (hosts.node[here, None] > guests.node[come]))
             i, j = np.nonzero(close)
             if len(i):

@@ -31,6 +31,13 @@ class Encoded(NamedTuple):
     ids: np.ndarray
 
 
+class _Splice(NamedTuple):
+    """The tokens that are kept of a half, and the number that are skipped of the window."""
+
+    kept: np.ndarray
+    skipped: int
+
+
 def encode_documents(
     documents: DataFrame, tokenizer: Tokenizer, leaf_chars: int = 1 << 15
 ) -> DataFrame:
@@ -104,29 +111,28 @@ def _join(left: Encoded, right: Encoded, tokenizer: Tokenizer) -> np.ndarray:
     while True:
         before, after = left.text[-reach:], right.text[:reach]
         window = encode(before + after)
-        entry = _splice(left.ids, encode(before), window, len(left.text) <= reach)
-        leave = _splice(right.ids[::-1], encode(after)[::-1], window[::-1], len(right.text) <= reach)
-        if entry and leave and entry[1] + leave[1] <= len(window):
-            seam = window[entry[1] : len(window) - leave[1]]
-            return np.concatenate([left.ids[: entry[0]], seam, right.ids[len(right.ids) - leave[0] :]])
+        entry = _splice(left.ids, encode(before), window, before == left.text)
+        leave = _splice(right.ids[::-1], encode(after)[::-1], window[::-1], after == right.text)
+        if entry and leave and entry.skipped + leave.skipped <= len(window):
+            seam = window[entry.skipped : len(window) - leave.skipped]
+            return np.concatenate([entry.kept, seam, leave.kept[::-1]])
         reach *= 2
 
 
-def _splice(
-    half: np.ndarray, edge: np.ndarray, window: np.ndarray, is_whole: bool
-) -> tuple[int, int] | None:
-    """The tokens to keep of a half and to skip of the window, once the two agree.
+def _splice(half: np.ndarray, edge: np.ndarray, window: np.ndarray, whole: bool) -> _Splice | None:
+    """Where a half's tokens pass into the window's, or None while the two don't agree.
 
     All run towards the join. `edge` encodes only the half's part of the window: it ends as the half
     does and starts as the window does. Where it does both, the two are the same at the same place.
+    A window that holds the `whole` half simply replaces it.
     """
-    if is_whole:
-        return 0, 0
+    if whole:
+        return _Splice(half[:0], 0)
     like_half = _common_prefix(edge[::-1], half[::-1])
     skipped = len(edge) - like_half
     if _common_prefix(edge, window) - skipped < _AGREEING_TOKENS:
         return None
-    return len(half) - like_half, skipped
+    return _Splice(half[: len(half) - like_half], skipped)
 
 
 def _common_prefix(a: np.ndarray, b: np.ndarray) -> int:

@@ -73,18 +73,19 @@ def top_inner_products(
 def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     energy = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
+    vector = F.transform(scaled, lambda x: F.floor(x))
     return (
         embeddings.where(
             F.col("vec_id").isNotNull() & is_finite(F.col("embedding")) & (energy < 2.0**63)
         )
-        .select(F.col("vec_id").alias("node"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+        .select(F.col("vec_id").alias("node"), vector.alias("vector"))
         .distinct()
         .withColumn("cell", F.lit(0))
     )
 
 
 class ImpactIndex:
-    """The postings of one shard of integer vectors, in segments by dimension and quantised value."""
+    """The postings of a shard of integer vectors, in segments by dimension and quantised value."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self._ids, self._vectors = ids, vectors

@@ -18,7 +18,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstone.llm.tasks import Memo, map_values
 from tillstone.llm.vectors import as_matrix
@@ -169,7 +168,7 @@ class TextStatistics:
         return [
             math.log(of_words),
             math.log(of_characters / of_words),
-            *(share(characters[kind], of_characters) for kind in (_CAPITAL, _DIGIT, _MARK, _SYMBOL)),
+            *(share(characters[k], of_characters) for k in (_CAPITAL, _DIGIT, _MARK, _SYMBOL)),
             math.log(len(counts) + _PRIOR_WORDS) / math.log(of_words),
             share(max(counts.values()) - 1, of_words),
             share(sum(map(operator.eq, words, words[1:])), of_words),

@@ -20,7 +20,7 @@ from tillstone.operators.joins import lookup
 from tillstone.operators.sequences import with_earlier_extreme
 from tillstone.sources.scratch import materialize
 
-# What a 304 may update (RFC 9110, section 15.4.5). The rest describes the stored body, or one visit.
+# What a 304 may update (RFC 9110, section 15.4.5). The rest describes the body, or one visit.
 REFRESHED_HEADERS = (
     "cache-control",
     "content-location",

@@ -108,7 +108,8 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int
     for slots, label in zip(texts, labels):
         seen[label, slots.ravel()] += 1
     # A text is shown the starting embeddings that the other texts give, as a new text will be.
-    starts = [_starting_embeddings(np.maximum(seen - own[:, None], 0)) for own in np.eye(2, dtype="f")]
+    without_one = (np.maximum(seen - own[:, None], 0) for own in np.eye(2, dtype=seen.dtype))
+    starts = list(map(_starting_embeddings, without_one))
 
     squares = [np.zeros_like(values) for values in model[1:]]
     for step in range(steps):

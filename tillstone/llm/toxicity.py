@@ -75,7 +75,9 @@ def score_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:
     return flat_map(documents, score, [text_or_empty()], "score double", ["doc_id", "lang"])
 
 
-def calibrate_thresholds(scores: DataFrame, labels: DataFrame, least_examples: int = 5) -> DataFrame:
+def calibrate_thresholds(
+    scores: DataFrame, labels: DataFrame, least_examples: int = 5
+) -> DataFrame:
     """For each `lang`, the `threshold` with the fewest errors among its labelled `scores`.
 
     Thresholds are hundredths, and of equally good ones the nearest to the default wins. A language
@@ -92,7 +94,7 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, least_examples: i
         .groupBy("lang", (step / _THRESHOLD_STEPS).alias("threshold"))
         .agg(
             F.sum(F.when((F.col("bin") >= step) != toxic, count).otherwise(0)).alias("errors"),
-            F.least(*(F.sum(F.when(c, count).otherwise(0)) for c in (toxic, ~toxic))).alias("rarer"),
+            F.least(*(F.sum(side.cast("int") * count) for side in (toxic, ~toxic))).alias("rarer"),
         )
         .where(F.col("rarer") >= least_examples)
     )

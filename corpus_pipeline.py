@@ -7,6 +7,8 @@ operator's says what becomes of nulls, empty texts and repeated rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillstone.llm import encoding, mixing, quality, simhash, substrings
 from tillstone.llm.labels import training_labels
 from tillstone.llm.queries import LEAST_QUALITY, SOURCE_WEIGHTS, TOKENIZER_FILE
 from tillstone.llm.tokenizer import Tokenizer
+from tillstone.session import build_session
 from tillstone.sources.scratch import LoopState
 from tillstone.sources.tables import read_input
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs, _ = written.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_folder", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_folder).write.parquet(arguments.output_folder)

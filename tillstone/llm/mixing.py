@@ -196,7 +196,8 @@ def _reduce(undecided: DataFrame, seed: int) -> DataFrame:
 
 
 def _pair_off(group: pa.Table) -> Iterator[Columns]:
-    group = group.sort_by("key")
+    """Long documents go first, so that the residual tends to be a short one."""
+    group = group.sort_by([("size", "descending"), ("key", "ascending")])
     masses, held = pivot(*(group[name].to_pylist() for name in ("size", "mass", "draw")))
     changed = {"mass": np.array(masses, float), "residual": np.arange(len(group)) == held}
     yield [changed.get(name, group[name].combine_chunks()) for name in group.column_names]

@@ -46,5 +46,7 @@ def all_queries() -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """The SQL that returns the same rows as a query, if there is any."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -24,10 +24,11 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     The scan is told the keys themselves if there are at most a thousand, and else their range.
     """
     (key,) = keys.columns
-    count, least, greatest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    if count > _MOST_LISTED_KEYS:
-        return lookup(table.where(F.col(key).between(least, greatest)), keys, [key], "left_semi")
+    listed = [value for (value,) in keys.take(_MOST_LISTED_KEYS + 1)]
+    if len(listed) > _MOST_LISTED_KEYS:
+        in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+        return lookup(table.where(in_range), keys, [key], "left_semi")
     # Of a longer list than this setting allows, the reader would use only the range.
     for session in (table.sparkSession, keys.sparkSession):
         set_default(session, "spark.sql.parquet.pushdown.inFilterThreshold", _MOST_LISTED_KEYS)
-    return table.where(F.col(key).isin([value for (value,) in keys.dropna().collect()]))
+    return table.where(F.col(key).isin([value for value in listed if value is not None]))

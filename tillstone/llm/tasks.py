@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from tillstone.session import set_default
+
 Columns = Sequence[Sequence]
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
     """Keep batches of long texts small, unless the session has chosen a size itself."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
 
 
 def map_values(
@@ -111,19 +112,33 @@ def _gather(
     while True:
         held, size = [], 0
         for part in parts:
-            held.append([pa.array(values, kind) for values, kind in zip(part, kinds, strict=True)])
-            size += sum(column.get_total_buffer_size() + 256 for column in held[-1])
+            held.append(part)
+            size += sum(map(_estimated_bytes, part))
             if size >= _BATCH_BYTES:
                 break
         if not held:
             return
-        yield [pa.concat_arrays(column) for column in zip(*held)], [len(p[0]) for p in held]
+        columns = zip(zip(*held), kinds, strict=True)
+        yield list(itertools.starmap(_concatenated, columns)), [len(part[0]) for part in held]
+
+
+def _estimated_bytes(values: Sequence) -> int:
+    is_text = len(values) and isinstance(values[-1], (str, bytes))
+    return len(values) * (8 + (len(values[-1]) if is_text else 0)) + 128
+
+
+def _concatenated(parts: Sequence[Sequence], kind: pa.DataType) -> pa.Array:
+    if isinstance(parts[0], pa.Array):
+        return pa.concat_arrays(parts).cast(kind)
+    if isinstance(parts[0], np.ndarray):
+        return pa.array(np.concatenate(parts), kind)
+    return pa.array(list(itertools.chain.from_iterable(parts)), kind)
 
 
 class Memo(dict):
     """The results of a function of words, for one task. It starts afresh when it is full."""
 
-    _BYTES, _BYTES_PER_ENTRY, _BYTES_PER_CHARACTER = 128 << 20, 160, 4
+    _BYTES, _BYTES_PER_ENTRY, _BYTES_PER_CHARACTER = 64 << 20, 140, 4
 
     def __init__(self, function: Callable[[Any], Any]) -> None:
         super().__init__()

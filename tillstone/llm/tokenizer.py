@@ -1,18 +1,23 @@
 """A published BPE tokenizer in the JSON format of the `tokenizers` library, for use in tasks.
 
-The library does all normalising, splitting and merging. Words recur, so where a tokenizer never
-looks across a space, each task asks the library about a word only once.
+A text is cut into pre-tokens, which merges never cross. They recur, so a task has the library merge
+each only once. The library also does the cutting, word by word where a tokenizer never looks across
+a space. Only in text of a few common alphabets, where a tokenizer's rules come down to lower-casing
+and one pattern, does that pattern take its place.
 """
 
 from __future__ import annotations
 
+import codecs
 import itertools
 import json
 import os
 import re
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable
+from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import tokenizers
@@ -21,25 +26,42 @@ from tillstone.llm.tasks import Memo
 
 ID_TYPE = np.dtype("<u4")
 
-# Stands for any special string among pre-tokens, none of which is otherwise empty.
-_SPECIAL = ""
+# Among pre-tokens, this noncharacter marks a special string.
+_SPECIAL = "￿"
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 
-# Steps that are known to treat the text before such a space independently of the rest.
-_LOCAL_NORMALIZERS = (
+# The steps of a tokenizer of lower-case words, and the first step of a plain byte-level one.
+_WORD_NORMALIZERS = (
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 )
 _WORD_SPLITTERS = (
-    {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
+    {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False},
 )
+_BYTE_SPLITTER = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+
+# Latin and Cyrillic letters, and the signs that go with them. No Unicode version treats any of
+# these differently, none combines with its neighbour, and each has one lower case.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ"
+_SIGNS = r"!-/:-@\[-`{-~¡-©«°»¿×÷‐-‧€"
+_UNCOMMON = re.compile(rf"[^\t-\r 0-9{_LETTERS}{_SIGNS}]")
+_COMMON_PRE_TOKEN = re.compile(f"[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[{_SIGNS}]+")
+
+
+class Rules(NamedTuple):
+    """A tokenizer's definition, and what it allows."""
+
+    definition: str
+    special_ids: dict[str, int]
+    by_word: bool
+    by_pattern: bool
 
 
 class Tokenizer:
@@ -49,74 +71,97 @@ class Tokenizer:
     32-bit integers, the layout of training shards.
     """
 
-    def __init__(self, definition: str) -> None:
-        settings = json.loads(definition)
-        added = settings["added_tokens"]
-        if any(t[f] for t in added for f in ("single_word", "lstrip", "rstrip", "normalized")):
-            raise ValueError("only added tokens that are matched literally are supported")
-        self._definition = definition
-        self._library = tokenizers.Tokenizer.from_str(definition)
-        self._library.no_truncation()
-        self._library.no_padding()
-        self._model = self._library.model
-        self._normalizer, self._splitter = self._library.normalizer, self._library.pre_tokenizer
-        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._by_word = _works_by_word(settings)
-        self._word_ids = Memo(lambda word: self._encode(" " + word))
-        self._word_pre_tokens = Memo(lambda word: self._pre_tokenize(" " + word))
+    def __init__(self, rules: Rules) -> None:
+        self._rules, self._library = rules, tokenizers.Tokenizer.from_str(rules.definition)
+        longest_first = sorted(rules.special_ids, key=len, reverse=True)
+        specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        cut = partial(_cut, specials, self._library.normalizer, self._library.pre_tokenizer)
+        self._cut, self._after_space = cut, Memo(lambda word: cut(" " + word))
+        self._merge = partial(_merge, self._library.model, rules.special_ids)
+        self._merged, self._alphabet = Memo(self._merge), _byte_alphabet()
 
     def __reduce__(self) -> tuple:
-        return type(self), (self._definition,)
+        return type(self), (self._rules,)
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Tokenizer:
         """Read a tokenizer from a folder of the submitting machine, by default TOKENIZER_DIR."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+        path = Path(folder or os.environ["TOKENIZER_DIR"], name)
+        return cls.from_json(path.read_text(encoding="utf-8"))
+
+    @classmethod
+    def from_json(cls, definition: str) -> Tokenizer:
+        return cls(_rules_of(definition))
 
     def encode(self, text: str) -> bytes:
-        return b"".join(self._per_word(text, self._encode, self._word_ids))
+        return b"".join(map(self._merged.__getitem__, self.pre_tokens(text)))
 
     def decode(self, ids: bytes) -> str:
         return self._library.decode(np.frombuffer(ids, ID_TYPE).tolist(), skip_special_tokens=False)
 
-    def pre_tokens(self, text: str) -> Iterator[str]:
-        """The units of a text that merges never cross."""
-        parts = self._per_word(text, self._pre_tokenize, self._word_pre_tokens)
-        return itertools.chain.from_iterable(parts)
+    def pre_tokens(self, text: str) -> Iterable[str]:
+        has_special = any(special in text for special in self._rules.special_ids)
+        if self._rules.by_pattern and not has_special and not _UNCOMMON.search(text):
+            found = _COMMON_PRE_TOKEN.findall(text.lower())
+            if text.isascii():
+                return found
+            return codecs.charmap_decode(" ".join(found).encode(), None, self._alphabet)[0].split()
+        first, *words = _SPACE_AFTER_WORD.split(text) if self._rules.by_word else [text]
+        return itertools.chain(self._cut(first), *map(self._after_space.__getitem__, words))
 
     def count_pieces(self, pre_token: str) -> int:
-        return 1 if pre_token == _SPECIAL else len(self._model.tokenize(pre_token))
-
-    def _per_word(self, text: str, function: Callable, after_space: Memo) -> Iterable:
-        first, *words = _SPACE_AFTER_WORD.split(text) if self._by_word else [text]
-        return [function(first), *map(after_space.__getitem__, words)]
-
-    def _encode(self, text: str) -> bytes:
-        ids = self._library.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _pre_tokenize(self, text: str) -> tuple[str, ...]:
-        found = []
-        for part in self._specials.split(text):
-            if self._normalizer is not None:
-                part = self._normalizer.normalize_str(part)
-            if self._splitter is not None:
-                found += [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(part)]
-            elif part:
-                found.append(part)
-            found.append(_SPECIAL)
-        return tuple(found[:-1])
-
-
-def _works_by_word(settings: dict) -> bool:
-    def steps(stage: str, members: str) -> list[dict]:
-        return settings[stage].get(members, [settings[stage]]) if settings[stage] else []
+        return len(self._merge(pre_token)) // ID_TYPE.itemsize
 
-    def is_among(step: dict, known: Iterable[dict]) -> bool:
-        return any(all(step.get(name) == value for name, value in k.items()) for k in known)
 
-    normalizers = steps("normalizer", "normalizers")
-    first_splitter = next(iter(steps("pre_tokenizer", "pretokenizers")), {})
-    local = all(is_among(step, _LOCAL_NORMALIZERS) for step in normalizers)
-    return local and is_among(first_splitter, _WORD_SPLITTERS)
+def _cut(
+    specials: re.Pattern,
+    normalizer: tokenizers.normalizers.Normalizer | None,
+    splitter: tokenizers.pre_tokenizers.PreTokenizer,
+    text: str,
+) -> tuple[str, ...]:
+    found = []
+    for place, part in enumerate(specials.split(text)):
+        if place % 2:
+            found.append(_SPECIAL + part)
+        elif part:
+            normal = part if normalizer is None else normalizer.normalize_str(part)
+            found += [pre_token for pre_token, _ in splitter.pre_tokenize_str(normal)]
+    return tuple(found)
+
+
+def _merge(model: tokenizers.models.Model, special_ids: dict[str, int], pre_token: str) -> bytes:
+    if pre_token[0] == _SPECIAL:
+        return struct.pack("<I", special_ids[pre_token[1:]])
+    ids = [piece.id for piece in model.tokenize(pre_token)]
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _byte_alphabet() -> str:
+    """The character by which byte-level vocabularies write each byte, but with the space kept."""
+    stand_ins = map(chr, itertools.count(256))
+    letters = [c if c.isprintable() and c != " " else next(stand_ins) for c in map(chr, range(256))]
+    letters[ord(" ")] = " "
+    return "".join(letters)
+
+
+def _rules_of(definition: str) -> Rules:
+    settings = json.loads(definition)
+
+    def steps(stage: str, members: str) -> list[dict]:
+        found = settings[stage].get(members, [settings[stage]]) if settings[stage] else []
+        return [{k: v for k, v in step.items() if k != "trim_offsets"} for step in found]
+
+    normalizers, added = steps("normalizer", "normalizers"), settings["added_tokens"]
+    splitters = steps("pre_tokenizer", "pretokenizers")
+    if not any(step["type"] == "ByteLevel" for step in splitters):
+        raise ValueError("only tokenizers with a byte-level vocabulary are supported")
+    if any(t[flag] for t in added for flag in ("single_word", "lstrip", "rstrip", "normalized")):
+        raise ValueError("only added tokens that are matched literally are supported")
+    special_ids = {token["content"]: token["id"] for token in added}
+    by_word = (
+        splitters[0] in (_WORD_SPLITTERS[0], _BYTE_SPLITTER)
+        and all(step in _WORD_NORMALIZERS for step in normalizers)
+        and not any(" " in special for special in special_ids)
+    )
+    by_pattern = (*normalizers, *splitters) == (*_WORD_NORMALIZERS, *_WORD_SPLITTERS)
+    return Rules(definition, special_ids, by_word, by_pattern)

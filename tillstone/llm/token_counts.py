@@ -10,7 +10,10 @@ uses of the others are shuffled.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,12 @@ def count_tokens(
         counts = Counter(tokenizer.pre_tokens(text))
         return [None, *counts], [1, *counts.values()]
 
+    def batch_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter(chain.from_iterable(map(tokenizer.pre_tokens, batch[0].to_pylist())))
+            if counts:
+                yield pa.record_batch({"pre_token": list(counts), "uses": list(counts.values())})
+
     # The one row without a pre-token stands for the document. Repeated rows add up within their
     # input split, and are told apart again at the end.
     text = text_or_empty()
@@ -49,8 +58,8 @@ def count_tokens(
 
     pre_token, pieces = F.col("pre_token"), F.col("pieces")
     vocabulary = materialize(
-        flat_map(documents, frequencies, [text], "pre_token string, uses long", [])
-        .where(pre_token.isNotNull())
+        documents.select(text)
+        .mapInArrow(batch_frequencies, "pre_token string, uses long")
         .groupBy("pre_token")
         .agg(F.floor(4 * F.log2(F.sum("uses"))).alias("band"))
         .withColumn(

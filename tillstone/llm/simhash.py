@@ -102,13 +102,13 @@ def _grouped(
     )
     # However many copies share a fingerprint, it is one node from here on.
     nodes = materialize(rows.groupBy("node").agg(F.min("key.doc_id").alias("first_id")))
-    links = compare_in_tiles(
-        _at_anchors(nodes, _COVERING_RADIUS),
-        _at_anchors(nodes, _COVERING_RADIUS + max_distance // len(_HALF_SHIFTS)),
-        partial(_link, max_distance=max_distance),
-        "a long, b long",
-        tile_shape,
-    )
+    homes = _at_anchors(nodes, _COVERING_RADIUS)
+    visits = _at_anchors(nodes, _COVERING_RADIUS + max_distance // len(_HALF_SHIFTS))
+    # Most visits find nobody at home, and of two near fingerprints only the lower need call.
+    hosts = materialize(homes.groupBy("cell").agg(F.max("node").alias("highest")))
+    calls = lookup(visits, hosts, ["cell"], "inner").where("node < highest").drop("highest")
+    link = partial(_link, max_distance=max_distance)
+    links = compare_in_tiles(homes, materialize(calls), link, "a long, b long", tile_shape)
     components = materialize(with_components(nodes, materialize(links)).drop("first_id"))
     return lookup(rows, components, ["node"])
 

@@ -23,16 +23,15 @@ def test_the_index_is_exact_with_ties_signs_and_large_values(spread):
     for count, dimensions in [(1, 1), (4, 3), (300, 2), (700, 24)]:
         ids = random.permutation(count)
         matrix = random.integers(-spread, spread + 1, (count, dimensions))
-        index = ImpactIndex(ids, matrix)
-        for own_id, query in zip(ids[:40], matrix):
-            found, scores, _ = index.search(query, 5, own_id)
-            assert list(zip(found, scores)) == plain_top(ids, matrix, query, own_id, 5)
+        results = ImpactIndex(ids, matrix).search(matrix[:40], ids[:40], 5)
+        best = {found.query_id: list(zip(found.ids, found.scores)) for found in results}
+        assert best == {i: plain_top(ids, matrix, row, i, 5) for i, row in zip(ids[:40], matrix)}
 
 
 def test_a_search_stops_long_before_the_last_posting():
     matrix = np.floor(256 * unit(np.random.default_rng(0).normal(size=(8000, 64)))).astype(int)
     index = ImpactIndex(np.arange(8000), matrix)
-    read = [index.search(matrix[i], 5, i)[2] for i in range(20)]
+    read = [found.postings_read for found in index.search(matrix[:20], np.arange(20), 5)]
     assert np.mean(read) < 0.65 * np.count_nonzero(matrix)
 
 

@@ -1,11 +1,11 @@
 """Exact top-k inner products with an impact-ordered index, searched score at a time.
 
 This follows Anh and Moffat (2006). Each shard of the vectors has a posting list per dimension, cut
-into segments of one quantised value. A query works through the segments from the highest impact
-down, adding to each posting's accumulator the most that it can contribute. What is still unread
-can add no more than the next impact in each dimension, which gives every vector a ceiling. The
-search stops once the ceilings prove that only a few vectors can still reach the k-th best exact
-score, and scores those few exactly.
+into segments of one quantised impact. A block of queries works through the segments from the
+highest impact down, and adds to each posting's accumulator. By the Cauchy-Schwarz inequality, what
+is unread or rounded away of a vector adds at most its length times the query's, which gives every
+vector a ceiling. A query stops once the ceilings prove that only a few vectors can still reach its
+k-th best exact score, and those few are scored exactly.
 
 Queries and vectors both grow with the data, so neither is broadcast: blocks of queries meet shards
 in tiles, and the tiles' best are merged per query.
@@ -14,6 +14,7 @@ in tiles, and the tiles' best are merged per query.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,10 @@ from tillstone.llm.tiles import compare_in_tiles
 from tillstone.llm.vectors import as_matrix, is_finite
 from tillstone.sources.scratch import materialize_measured
 
-_LEVELS = 32
-# The shares of the postings after which a proof is attempted, and of the vectors it may leave open.
-_PROOF_POINTS, _OPEN_SHARE = (0.45, 0.6, 0.8, 1.0), 1 / 8
+_LEVELS, _QUERIES_AT_A_TIME = 32, 128
+# A proof is attempted after each further share of the postings, and may leave a share of the
+# vectors open.
+_SHARE_BETWEEN_PROOFS, _OPEN_SHARE = 1 / 10, 1 / 8
 
 
 @stored
@@ -56,10 +58,10 @@ def top_inner_products(
         index = ImpactIndex(
             shard["node"].to_numpy(), as_matrix(shard["vector"], dimensions, np.int64)
         )
-        matrix = as_matrix(block["vector"], dimensions, np.int64)
-        for query_id, query in zip(block["node"].to_pylist(), matrix):
-            ids, scores, _ = index.search(query, k, query_id)
-            yield np.full(len(ids), query_id), ids, scores
+        for part in block.to_batches(_QUERIES_AT_A_TIME):
+            matrix = as_matrix(part["vector"], dimensions, np.int64)
+            for found in index.search(matrix, part["node"].to_numpy(), k):
+                yield np.full(len(found.ids), found.query_id), found.ids, found.scores
 
     schema = "query_id long, vec_id long, score long"
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -84,56 +86,64 @@ def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
     )
 
 
+class Found(NamedTuple):
+    query_id: int
+    ids: np.ndarray
+    scores: np.ndarray
+    postings_read: int
+
+
+class Segment(NamedTuple):
+    dimension: int
+    impact: float
+    rows: np.ndarray
+
+
 class ImpactIndex:
-    """The postings of a shard of integer vectors, in segments by dimension and quantised value."""
+    """The postings of a shard of integer vectors, in segments by dimension and quantised impact."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self._ids, self._vectors = ids, vectors
-        rows, dimensions = np.nonzero(vectors)
-        values = vectors[rows, dimensions]
-        step = np.abs(values).max(initial=0) // _LEVELS + 1
-        segments = dimensions * (2 * _LEVELS + 1) + values // step + _LEVELS
-        order = np.argsort(segments, kind="stable")
-        self._postings = rows[order]
-        _, self._starts, self._lengths = np.unique(
-            segments[order], return_index=True, return_counts=True
-        )
-        self._dimensions = dimensions[order][self._starts]
-        self._lowest = np.minimum.reduceat(values[order], self._starts).astype(float)
-        self._highest = np.maximum.reduceat(values[order], self._starts).astype(float)
-        self._postings_per_row = np.bincount(rows, minlength=len(ids))
-
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the `k` best vectors, and the number of postings that were read."""
-        weights = query[self._dimensions]
-        low, high = weights * self._lowest, weights * self._highest
-        gains, impacts = np.maximum(low, high), np.maximum(np.abs(low), np.abs(high))
-        order = np.argsort(-impacts)
-        read_by = np.cumsum(self._lengths[order])
-        rounding = impacts.max(initial=0) * len(query) ** 2 * np.finfo(float).eps
-
-        possible = np.flatnonzero(self._ids != own_id)
-        accumulated, unread, done = np.zeros(len(self._ids)), self._postings_per_row.copy(), 0
-        for share in _PROOF_POINTS:
-            if len(possible) <= k or done and len(possible) <= _OPEN_SHARE * len(self._ids):
-                break
-            stop = int(np.searchsorted(read_by, share * len(self._postings), "right"))
-            segments, done = order[done:stop], stop
-            rows, lengths = self._rows_of(segments), self._lengths[segments]
-            accumulated += np.bincount(rows, np.repeat(gains[segments], lengths), len(self._ids))
-            unread -= np.bincount(rows, minlength=len(self._ids))
-
-            leaders = possible[np.argpartition(accumulated[possible], -k)[-k:]]
-            to_beat = (self._vectors[leaders] @ query).min()
-            next_impact = impacts[order[done]] if done < len(order) else 0
-            ceilings = accumulated[possible] + unread[possible] * next_impact + rounding
-            possible = possible[ceilings >= to_beat]
-
-        ids, scores = self._ids[possible], self._vectors[possible] @ query
-        best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best], int(len(self._postings) - unread.sum())
-
-    def _rows_of(self, segments: np.ndarray) -> np.ndarray:
-        lengths = self._lengths[segments]
-        shifts = np.repeat(self._starts[segments] - (np.cumsum(lengths) - lengths), lengths)
-        return self._postings[shifts + np.arange(len(shifts))]
+        step = np.abs(vectors).max() // _LEVELS + 1
+        levels = np.rint(vectors / step)
+        # Runs of segments by descending impact, each with the lengths that it leaves unread.
+        self._runs: list[tuple[list[Segment], np.ndarray]] = []
+        run, run_postings = [], _SHARE_BETWEEN_PROOFS * np.count_nonzero(levels)
+        for level in range(_LEVELS, 0, -1):
+            for signed in (level, -level):
+                postings = enumerate(map(np.flatnonzero, (levels == signed).T))
+                run += [Segment(d, float(signed * step), rows) for d, rows in postings if len(rows)]
+            if level == 1 or sum(len(segment.rows) for segment in run) > run_postings:
+                unread = vectors - levels * step * (np.abs(levels) >= level)
+                self._runs.append((run, np.linalg.norm(unread, axis=1)))
+                run = []
+
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> Iterator[Found]:
+        """Each query's `k` best vectors but those with its own id, as soon as that is proven."""
+        accumulated, read = np.where(self._ids[:, None] == own_ids, -np.inf, 0.0), 0
+        rounding = 1e-9 * np.linalg.norm(self._vectors, axis=1)
+        for number, (segments, unread) in enumerate(self._runs, start=1):
+            for dimension, impact, rows in segments:
+                accumulated[rows] += impact * queries[:, dimension]
+                read += len(rows)
+
+            most_open = np.inf if number == len(self._runs) else _OPEN_SHARE * len(self._ids)
+            unproven = np.ones(len(queries), bool)
+            for place, (query, partial) in enumerate(zip(queries, accumulated.T.copy())):
+                ceilings = partial + np.linalg.norm(query) * (unread + rounding)
+                possible = np.flatnonzero(ceilings >= self._score_to_beat(query, partial, k))
+                if len(possible) <= max(k, most_open):
+                    unproven[place] = False
+                    ids, scores = self._ids[possible], self._vectors[possible] @ query
+                    best = np.lexsort((ids, -scores))[:k]
+                    yield Found(own_ids[place], ids[best], scores[best], read)
+            if not unproven.any():
+                return
+            queries, own_ids = queries[unproven], own_ids[unproven]
+            accumulated = accumulated.compress(unproven, axis=1)
+
+    def _score_to_beat(self, query: np.ndarray, partial: np.ndarray, k: int) -> float:
+        """An exact score that `k` candidates reach: the least of those that lead so far."""
+        if np.count_nonzero(partial > -np.inf) <= k:
+            return np.finfo(float).min
+        return (self._vectors[np.argpartition(partial, -k)[-k:]] @ query).min()

@@ -39,15 +39,23 @@ class _Splice(NamedTuple):
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer: Tokenizer, leaf_chars: int = 1 << 15
+    documents: DataFrame, tokenizer: Tokenizer, round_trip: bool = False, leaf_chars: int = 1 << 15
 ) -> DataFrame:
     """Each row's `doc_id`, `n_tokens` and packed `ids`, as if its text were encoded in one piece.
 
     A null text counts as empty. Rows with repeated or null ids each get their own result. A text
-    that is a single leaf of up to `leaf_chars` bytes is encoded where it is read.
+    that is a single leaf of up to `leaf_chars` bytes is encoded where it is read. `round_trip`
+    adds the `text` of `decode_documents` at once, which spares each task a second Python worker.
     """
+    schema = "ids binary, text string" if round_trip else "ids binary"
 
-    def encode(text: str) -> Columns:
+    def finish(ids: bytes) -> Columns:
+        return [[ids], [tokenizer.decode(ids)]] if round_trip else [[ids]]
+
+    def encode_whole(text: str) -> Columns:
+        return finish(tokenizer.encode(text))
+
+    def encode_leaf(text: str) -> Columns:
         return [[tokenizer.encode(text)]]
 
     def halve(text: str) -> Columns:
@@ -57,13 +65,13 @@ def encode_documents(
     def assemble(leaves: pa.Table) -> Iterator[Columns]:
         rows = leaves.sort_by("place").to_pylist()
         parts = [Encoded(row["leaf"], np.frombuffer(row["ids"], ID_TYPE)) for row in rows]
-        ids = concatenate(parts, tokenizer).ids.tobytes()
+        result = finish(concatenate(parts, tokenizer).ids.tobytes())
         for _ in range(rows[0]["count"]):
-            yield [rows[0]["doc_id"]], [ids]
+            yield [rows[0]["doc_id"]], *result
 
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     is_long = F.octet_length("text") > leaf_chars
-    short = flat_map(texts.where(~is_long), encode, ["text"], "ids binary", ["doc_id"])
+    short = flat_map(texts.where(~is_long), encode_whole, ["text"], schema, ["doc_id"])
 
     # Counting spreads the leaves over the cluster, and merges the repeats within an input split.
     tree = [F.xxhash64("doc_id", "text").alias("tree"), F.spark_partition_id().alias("split")]
@@ -71,11 +79,11 @@ def encode_documents(
         texts.where(is_long), halve, ["text"], "place int, leaf string", ["doc_id", *tree]
     )
     leaves = halved.groupBy(*halved.columns).count()
-    encoded = flat_map(leaves, encode, ["leaf"], "ids binary", leaves.columns)
+    encoded = flat_map(leaves, encode_leaf, ["leaf"], "ids binary", leaves.columns)
     long = map_groups(encoded, ["tree", "split"], assemble, short.schema)
 
     n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
-    return short.unionByName(long).select("doc_id", n_tokens.alias("n_tokens"), "ids")
+    return short.unionByName(long).select("doc_id", n_tokens.alias("n_tokens"), *short.columns[1:])
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

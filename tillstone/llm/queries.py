@@ -74,9 +74,9 @@ def token_counts(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, data_folder: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
-    tokenizer = Tokenizer.load(TOKENIZER_FILE)
-    encoded = encoding.encode_documents(read_input(spark, data_folder, "documents"), tokenizer)
-    return encoding.decode_documents(encoded, tokenizer).select(
+    documents = read_input(spark, data_folder, "documents")
+    encoded = encoding.encode_documents(documents, Tokenizer.load(TOKENIZER_FILE), round_trip=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -9,6 +9,7 @@ and one pattern, does that pattern take its place.
 from __future__ import annotations
 
 import codecs
+import gc
 import itertools
 import json
 import os
@@ -72,6 +73,9 @@ class Tokenizer:
     """
 
     def __init__(self, rules: Rules) -> None:
+        # A worker makes a tokenizer for each task. Python doesn't see how large the earlier ones
+        # are, and would let them pile up.
+        gc.collect()
         self._rules, self._library = rules, tokenizers.Tokenizer.from_str(rules.definition)
         longest_first = sorted(rules.special_ids, key=len, reverse=True)
         specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")

@@ -49,8 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, packed `ids`, and the `text` that those decode to."""
-    tokenizer = Tokenizer.load(TOKENIZER_FILE)
-    return encoding.decode_documents(encoding.encode_documents(docs, tokenizer), tokenizer)
+    return encoding.encode_documents(docs, Tokenizer.load(TOKENIZER_FILE), round_trip=True)
 
 
 STAGES = [

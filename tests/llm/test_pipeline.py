@@ -58,8 +58,11 @@ def test_each_stage_mends_its_own_fault_and_leaves_clean_documents_alone(spark,
     expected = [(doc_id, tokenizer.encode(text)) for doc_id, text in mixed]
     assert_same_rows(tuples(results[-1], "doc_id", "ids"), expected)
 
-    with losing_shuffle_outputs(spark):
-        assert_same_rows(corpus_pipeline.run(spark, planted), results[-1])
+    with losing_shuffle_outputs(spark) as failed_fetches:
+        for _ in range(5):
+            assert_same_rows(corpus_pipeline.run(spark, planted), results[-1])
+            if failed_fetches():
+                break
 
 
 @pytest.mark.parametrize("query", [queries.nearest_vectors, queries.repeated_passages])

@@ -87,7 +87,7 @@ def encoding_digests(spark: SparkSession, data_folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_folder: str) -> DataFrame:
     """How many words each document shares with earlier ones, and a digest of the others."""
     cut = substrings.cut_repeated_spans(read_input(spark, data_folder, "documents"))
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " ")
     return cut.select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     )

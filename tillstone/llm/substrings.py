@@ -77,7 +77,8 @@ def _cut(documents: DataFrame, window: int) -> DataFrame:
         "ranges",
     )
     joined = lookup(packed(documents, document_key()), ranges, ["key"])
-    return joined.select("row", cut.alias("cut"))
+    kept = F.col("cut").withField("text", F.coalesce("cut.text", "row.text"))
+    return joined.withColumn("cut", cut).select("row", kept.alias("cut"))
 
 
 def _ranges() -> Column:
@@ -205,8 +206,8 @@ def _minimizer_runs(text: bytes, window: int) -> Columns:
     """The runs of consecutive windows that have the same least hash of a shorter word sequence."""
     short = max(1, 2 * window // 5)
     least = _over_windows(_sequence_hashes(text, short), window - short + 1, np.minimum)
-    starts = np.flatnonzero(np.diff(least, prepend=~least[:1]))
-    return starts, np.append(starts, len(least))[1:], least[starts]
+    bounds = _changes(np.concatenate([~least[:1], least, ~least[-1:]]))
+    return bounds[:-1], bounds[1:], least[bounds[:-1]]
 
 
 def _stretches(text: bytes, ranges: Ranges, window: int) -> Columns:
@@ -229,10 +230,13 @@ def _read_paths(words: bytes, heads: list[int], tails: list[int], window: int) -
 
 
 def _without(text: bytes | None, ranges: Ranges | None) -> tuple[int, int, bytes | None]:
-    """Count a text's words, and cut out ranges of them, each with the white space after it."""
-    begins, _ = _word_bounds(text or b"")
+    """Count a text's words, and cut out ranges of them, each with the white space after it.
+
+    A text that stays whole isn't handed back.
+    """
     if not ranges:
-        return len(begins), 0, text
+        return sum(map(len, word_blocks(text or b""))), 0, None
+    begins, _ = _word_bounds(text)
     starts, stops = _merged(ranges, len(begins))
     places = np.append(begins, len(text))
     kept = zip([0, *places[stops]], [*places[starts], len(text)])
@@ -273,9 +277,13 @@ def _merged(ranges: Ranges, limit: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    changes = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    changes = _changes(np.concatenate([[False], flags, [False]]))
     return changes[::2], changes[1::2]
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    return (values[1:] != values[:-1]).nonzero()[0]
+
+
 def _digest(words: bytes) -> bytes:
     return hashlib.sha256(words).digest()[:_DIGEST_BYTES]

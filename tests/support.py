@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 import threading
 from contextlib import contextmanager
 from pathlib import Path
@@ -192,12 +193,15 @@ class EventLog:
         self._bus.waitUntilEmpty(60_000)
         self._start = self._file.stat().st_size
 
-    def events(self, kind):
+    def _text(self):
         self._bus.waitUntilEmpty(60_000)
         with self._file.open("rb") as log:
             log.seek(self._start)
-            whole = (line for line in log if line.startswith(b'{"Event"') and line.endswith(b"\n"))
-            return [json.loads(line) for line in whole if f'{kind}"'.encode() in line[:100]]
+            return log.read()
+
+    def events(self, kind):
+        whole = (line for line in self._text().split(b"\n")[:-1] if line.startswith(b'{"Event"'))
+        return [json.loads(line) for line in whole if f'{kind}"'.encode() in line[:100]]
 
     def rows_moved(self):
         """The rows that tasks read from files, and those that they shuffled."""
@@ -209,21 +213,21 @@ class EventLog:
         )
 
     def failed_fetches(self):
-        return sum(e["Task End Reason"]["Reason"] == "FetchFailed" for e in self.events("TaskEnd"))
+        return self._text().count(b'"Reason":"FetchFailed"')
 
 
 @contextmanager
-def losing_shuffle_outputs(spark, times=60, interval=0.7):
-    """Forget all finished map tasks again and again, as Spark does when their executor is lost.
+def losing_shuffle_outputs(spark, fetches=4):
+    """Forget all finished map tasks at odd moments, as Spark does when their executor is lost.
 
-    The block must last until that has made a fetch fail, and can ask how many have.
+    That goes on until `fetches` have failed. The block can ask how many have, and must last until
+    at least one has.
     """
     environment, done, log = spark._jsc.sc().env(), threading.Event(), EventLog(spark)
 
     def forget():
-        for _ in range(times):
-            if not done.wait(interval):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        while log.failed_fetches() < fetches and not done.wait(0.01 * 100 ** random.random()):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     thread = threading.Thread(target=forget)
     thread.start()

@@ -15,7 +15,7 @@ def test_results_survive_lost_shuffle_outputs(spark, as_if_large, awkward_data,
 
     undisturbed = run()
     with losing_shuffle_outputs(spark) as failed_fetches:
-        for _ in range(10):
+        for _ in range(50):
             assert_same_rows(run(), undisturbed)
             if failed_fetches():
                 break

@@ -37,20 +37,27 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~is_missing(text), text)
 
 
-def parse_integer(text: Column) -> Column:
-    """ASCII digits with an optional sign, within the range of a bigint."""
-    return F.when(_is(text, _INTEGER), text.try_cast("bigint"))
+def parse_integer(text: Column, checked: Column | bool = False) -> Column:
+    """ASCII digits with an optional sign, within the range of a bigint.
 
+    Where `checked` is true, the text is known to have that form.
+    """
+    return F.when(F.lit(checked) | _is(text, _INTEGER), text.try_cast("bigint"))
 
-def parse_decimal(text: Column, exponent: bool = False) -> Column:
+
+def parse_decimal(text: Column, exponent: bool = False, checked: Column | bool = False) -> Column:
     """A number such as `-4.2`, or also `1.25E7` with `exponent`. Overflow gives infinity."""
-    return F.when(_is(text, _SCIENTIFIC if exponent else _DECIMAL), text.try_cast("double"))
+    has_form = F.lit(checked) | _is(text, _SCIENTIFIC if exponent else _DECIMAL)
+    return F.when(has_form, text.try_cast("double"))
 
 
-def all_numbers(integers: Sequence[Column], decimals: Sequence[Column]) -> Column:
-    """Whether all texts have the form that their parsers require, exponents allowed."""
-    forms = [_INTEGER] * len(integers) + [_SCIENTIFIC] * len(decimals)
-    return _is(F.concat_ws(",", *integers, *decimals), ",".join(forms))
+def all_ordinary(integers: Sequence[Column], decimals: Sequence[Column]) -> Column:
+    """Whether all texts are numbers of the strict form that can't overflow, by a single match."""
+    forms = ["-?[0-9]{1,18}"] * len(integers)
+    forms += [r"-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9][0-9]?)?"] * len(decimals)
+    joined = F.concat_ws(",", *integers, *decimals)
+    # Numbers of under 200 digits with exponents of under 100 are within the range of a double.
+    return _is(joined, ",".join(forms) + "(?<!.{200})")
 
 
 def mend_integer(text: Column) -> Column:

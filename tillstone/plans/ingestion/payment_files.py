@@ -31,12 +31,12 @@ def payment_layout(header: Column) -> Column:
     )
 
 
-def parse_value(text: Column, kind: str) -> Column:
+def parse_value(text: Column, kind: str, checked: Column | bool = False) -> Column:
     """A field as a value of one of the log's types; null if it is missing or unreadable."""
     if kind == "bigint":
-        return parsing.parse_integer(text)
+        return parsing.parse_integer(text, checked)
     if kind == "double":
-        return parsing.parse_decimal(text, exponent=True)
+        return parsing.parse_decimal(text, exponent=True, checked=checked)
     return parsing.null_if_missing(text)
 
 
@@ -44,39 +44,39 @@ def parse_payments(records: DataFrame) -> DataFrame:
     """Type the fields of records read with `payment_layout`; `reason` says why one is unusable.
 
     One match checks all the numbers of a record. Only if that fails are they checked one by one,
-    and a record with a bad number keeps its `texts` in the log's column order.
+    and its fields kept as `texts` in the log's column order.
     """
     lineage = [name for name in records.columns if name not in ("layout", "fields", "record")]
     texts = {
-        f"{name}_text": field_at(F.col("fields"), F.get("layout.positions", i))
+        name: field_at(F.col("fields"), F.get("layout.positions", i))
         for i, name in enumerate(PAYMENT_COLUMNS)
     }
-    typed = [(name, F.col(f"{name}_text"), kind) for name, kind in PAYMENT_COLUMNS.items()]
-    well_formed = parsing.all_numbers(
-        *([text for _, text, kind in typed if kind == wanted] for wanted in ("bigint", "double"))
+    integers, decimals = (
+        [name for name, kind in PAYMENT_COLUMNS.items() if kind == wanted]
+        for wanted in ("bigint", "double")
     )
-    values = {
-        name: F.when(F.col("well_formed") & (kind != "string"), text.try_cast(kind)).otherwise(
-            parse_value(text, kind)
-        )
-        for name, text, kind in typed
-    }
+    ordinary = parsing.all_ordinary([texts[n] for n in integers], [texts[n] for n in decimals])
+
+    def value(name: str, checked: Column | bool = False) -> Column:
+        return parse_value(texts[name], PAYMENT_COLUMNS[name], checked)
+
     bad_numbers = [
-        F.when(F.isnull(name) & ~parsing.is_missing(F.col(f"{name}_text")), f"bad_{name}")
+        F.when(value(name).isNull() & ~parsing.is_missing(texts[name]), f"bad_{name}")
         for name, kind in PAYMENT_COLUMNS.items()
         if kind != "string"
     ]
-    sizes = [F.abs(name) for name, kind in PAYMENT_COLUMNS.items() if kind == "double"]
-    overflow = F.when(F.greatest(*sizes) == float("inf"), "number_out_of_range")
-    reason = F.coalesce(staging.structural_fault(), *bad_numbers, overflow)
-    return (
-        records.where(staging.worth_a_row())
-        .withColumns(texts)
-        .withColumn("well_formed", well_formed)
-        .withColumns(values)
-        .withColumn("reason", reason)
-        .withColumn("texts", F.when(F.col("reason").startswith("bad_"), F.array(*texts)))
-        .select(*lineage, *PAYMENT_COLUMNS, *staging.EVIDENCE)
+    largest = F.greatest(*(F.abs(value(name)) for name in decimals))
+    overflow = F.when(largest == float("inf"), "number_out_of_range")
+    bad_number = F.when(~ordinary, F.coalesce(*bad_numbers, overflow))
+    # Within one projection, Spark evaluates the shared match once and copies no row in between.
+    return records.where(staging.worth_a_row()).select(
+        *lineage,
+        *(value(name, ordinary).alias(name) for name in PAYMENT_COLUMNS),
+        F.coalesce(staging.structural_fault(), bad_number).alias("reason"),
+        "record",
+        F.when(~ordinary & staging.structural_fault().isNull(), F.array(*texts.values())).alias(
+            "texts"
+        ),
     )
 
 

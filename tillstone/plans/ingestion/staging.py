@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.session import set_default
 from tillstone.sources.published import Draft, Version
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,8 @@ LINEAGE = ("source_file", "record_id")
 # The columns that only the quarantine keeps, as far as a source has them.
 EVIDENCE = ("reason", "record", "texts")
 
+_COMPILED_METHOD_BYTES = 8000
+
 
 def worth_a_row() -> Column:
     """False only for the placeholder of a sound file that has no records."""
@@ -36,6 +39,8 @@ def append_records(
     draft: Draft, table: str, records: DataFrame, lineage: tuple[str, ...] = LINEAGE
 ) -> None:
     """Append records without a `reason` to `table`, and the others, as text, to the quarantine."""
+    # Fused into one method, the parsing of all columns would be too long for the JVM to compile.
+    set_default(records.sparkSession, "spark.sql.codegen.hugeMethodLimit", _COMPILED_METHOD_BYTES)
     staged = [name for name in records.columns if name not in EVIDENCE]
     evidence = [name for name in EVIDENCE if name in records.columns]
     draft.append_routed(

@@ -15,6 +15,7 @@ when quoted fields span lines. The rows are the same either way.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -71,32 +72,20 @@ def read_records(
     ).first()
 
     source_file = F.col("_metadata.file_path").alias("source_file")
-    # Read line by line, a file would also lose its byte order mark and have its last line ended.
-    content = F.concat(F.ltrim("value", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")), F.lit("\n"))
-    texts = _reader(spark).text(paths, wholetext=True).where(is_small)
-    contents = texts.select(source_file, content.alias("content"))
-    if filled < len(listed.inputFiles()):
-        contents = contents.union(empty_files(spark, paths).withColumn("content", F.lit("")))
-    # Spark would give a task only a few dozen tiny files, and each task writes its own output.
-    tasks = max(spark.sparkContext.defaultParallelism, (small_bytes or 0) // _BYTES_PER_TASK)
-    small = records_of_texts(contents.coalesce(tasks), layout, multiline)
-    if not large:
-        return small
-
-    lines = _reader(spark).text(paths, lineSep="\n").where(~is_small)
-    lines = lines.select(source_file, F.col("_metadata.file_block_start").alias("block"), "value")
-
-    def with_layout(files: DataFrame) -> DataFrame:
-        names = F.coalesce(_header(F.col("first"), multiline), F.array())
-        headed = files.withColumn("header", F.when(F.col("total") > 0, names))
-        return headed.withColumn("layout", layout(F.col("header")))
-
-    if multiline:
-        records = split_files.records_across_lines(lines, with_layout, MAX_RECORD_BYTES)
-    else:
+    parts, has_empty_files = [], filled < len(listed.inputFiles())
+    if has_empty_files or large < filled or not filled:
+        contents = _whole_texts(_reader(spark).text(paths, wholetext=True).where(is_small))
+        if has_empty_files:
+            contents = contents.union(empty_files(spark, paths).withColumn("content", F.lit("")))
+        # Spark would give a task only a few dozen tiny files, and each task writes its own output.
+        tasks = max(spark.sparkContext.defaultParallelism, (small_bytes or 0) // _BYTES_PER_TASK)
+        parts.append(records_of_texts(contents.coalesce(tasks), layout, multiline))
+    if large:
+        lines = _reader(spark).text(paths, lineSep="\n").where(~is_small)
+        lines = lines.select(source_file, F.expr("_metadata.file_block_start AS block"), "value")
         files = listed.where(~is_small).select(source_file)
-        records = split_files.records_of_lines(lines, files, with_layout)
-    return small.unionByName(_with_fields(records, multiline))
+        parts.append(_split_records(lines, files, layout, multiline))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def count_files(spark: SparkSession, folder: str) -> int:
@@ -121,6 +110,27 @@ def _listing(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return _reader(spark).format("binaryFile").load(existing)
 
 
+def _whole_texts(scan: DataFrame) -> DataFrame:
+    """As when read line by line, a file loses its byte order mark and has its last line ended."""
+    content = F.concat(F.ltrim("value", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")), F.lit("\n"))
+    return scan.select(F.col("_metadata.file_path").alias("source_file"), content.alias("content"))
+
+
+def _split_records(
+    lines: DataFrame, files: DataFrame, layout: Layout, multiline: bool
+) -> DataFrame:
+    def with_layout(firsts: DataFrame) -> DataFrame:
+        names = F.coalesce(_header(F.col("first"), multiline), F.array())
+        headed = firsts.withColumn("header", F.when(F.col("total") > 0, names))
+        return headed.withColumn("layout", layout(F.col("header")))
+
+    if multiline:
+        records = split_files.records_across_lines(lines, with_layout, MAX_RECORD_BYTES)
+    else:
+        records = split_files.records_of_lines(lines, files, with_layout)
+    return _with_fields(records, multiline)
+
+
 def _is_last() -> Column:
     return F.col("record_id") == F.col("total") - 1
 

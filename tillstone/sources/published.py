@@ -149,14 +149,15 @@ class Draft(Version):
         path, observation = self.new_subfolder(next(iter(columns))), Observation()
         # A task that may keep only one file open would first sort its rows by destination.
         set_default(self.spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
-        target = F.col("destination")
         kept = [
-            F.when(target.isin(owners), F.col(column)).alias(column)
+            F.when(destination.isin(owners), F.col(column)).alias(column)
+            if len(owners) < len(columns)
+            else column
             for column in rows.columns
             if (owners := [name for name in columns if column in columns[name]])
         ]
-        counts = [F.count_if(target == name).alias(name) for name in columns]
-        routed = rows.withColumn("destination", destination).select(*kept, target)
+        counts = [F.count_if(F.col("destination") == name).alias(name) for name in columns]
+        routed = rows.select(*kept, destination.alias("destination"))
         routed.observe(observation, *counts).write.partitionBy("destination").parquet(
             f"{self.folder}/{path}"
         )

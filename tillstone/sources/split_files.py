@@ -30,30 +30,33 @@ _COLUMNS = ("source_file", "layout", "total", "record_id", "record")
 
 def records_of_lines(lines: DataFrame, files: DataFrame, with_layout: AddLayout) -> DataFrame:
     """Take each non-empty line of the `files` as a record. A first pass counts them."""
-    line, place = F.col("value"), ["source_file", "block"]
+    line, split = F.col("value"), F.xxhash64("source_file", "block")
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    filled = lines.where(~line.isin("", "\r")).withColumn("value", record)
+    filled = lines.where(~line.isin("", "\r")).withColumns({"value": record, "split": split})
     records = with_fixed_splits(filled.withColumn("line_id", F.monotonically_increasing_id()))
 
     whole_file = _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # With a set among them, Spark keeps these aggregates in a hash table instead of sorting lines.
     blocks = (
-        _chunks(records, first_line_only=True)
-        .groupBy(*place)
+        records.groupBy("split")
         .agg(
-            F.min("chunk_id").alias("chunk_id"),
-            F.sum("count").alias("count"),
-            F.min_by("text", "chunk_id").alias("first"),
+            F.first("source_file").alias("source_file"),
+            F.collect_set("block")[0].alias("block"),
+            F.min("line_id").alias("chunk_id"),
+            F.count("*").alias("count"),
+            F.min_by(line, "line_id").alias("first"),
         )
         .withColumn("first", F.first("first").over(whole_file))
     )
     shift = (F.col("before") - F.col("chunk_id")).alias("shift")
-    known = materialize(with_layout(_with_offsets(blocks)).select(*place, "layout", "total", shift))
+    known = materialize(with_layout(_with_offsets(blocks)).select("split", *_COLUMNS[:3], shift))
     blank = files.join(known, "source_file", "left_anti").withColumns(
         {"total": F.lit(0), "first": F.lit(None).cast("string")}
     )
     # That is one short row per input split, of which Spark itself holds a list.
     return (
-        records.join(F.broadcast(known), place)
+        records.drop("source_file")
+        .join(F.broadcast(known), "split")
         .withColumns({"record_id": F.col("line_id") + F.col("shift"), "record": line})
         .select(*_COLUMNS)
         .unionByName(with_layout(blank).select("source_file", "layout"), allowMissingColumns=True)
@@ -68,7 +71,7 @@ def records_across_lines(lines: DataFrame, with_layout: AddLayout, max_bytes: in
     `unclosed`, at the end of its file or after `max_bytes`, stay separate rows.
     """
     chunks = _chunks(lines.withColumn("line_id", F.monotonically_increasing_id()))
-    chunks = materialize(_with_quote_states(chunks.drop("count")))
+    chunks = materialize(_with_quote_states(chunks))
     records, count, ends_inside = F.col("records"), F.size("records"), F.col("ends_inside")
     cut = (
         lookup(chunks, materialize(_chunk_ends(chunks)), ["chunk_id"], "inner")
@@ -119,7 +122,7 @@ def _with_offsets(runs: DataFrame) -> DataFrame:
     return runs.withColumns({"before": before, "total": F.sum("count").over(whole_file)})
 
 
-def _chunks(lines: DataFrame, first_line_only: bool = False) -> DataFrame:
+def _chunks(lines: DataFrame) -> DataFrame:
     """Runs of consecutive lines, formed where they are read and named after their first line."""
     most = LINES_PER_CHUNK
 
@@ -128,16 +131,12 @@ def _chunks(lines: DataFrame, first_line_only: bool = False) -> DataFrame:
             file, block, line_id, line = batch.columns
             changes = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(block[1:], block[:-1]))
             starts = np.union1d(np.flatnonzero(changes) + 1, np.arange(0, len(batch), most))
-            bounds = np.append(starts, len(batch))
-            if first_line_only:
-                text = line.take(starts)
-            else:
-                text = pc.binary_join(pa.ListArray.from_arrays(bounds, line), "\n")
-            columns = [c.take(starts) for c in (file, block, line_id)] + [np.diff(bounds), text]
-            yield pa.record_batch(columns, ["source_file", "block", "chunk_id", "count", "text"])
+            runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), line)
+            firsts = pa.record_batch({"source_file": file, "block": block, "chunk_id": line_id})
+            yield firsts.take(starts).append_column("text", pc.binary_join(runs, "\n"))
 
     return lines.select("source_file", "block", "line_id", "value").mapInArrow(
-        gather, "source_file string, block bigint, chunk_id bigint, count bigint, text string"
+        gather, "source_file string, block bigint, chunk_id bigint, text string"
     )
 
 

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.eventLog.enabled": "true",
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
             "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

@@ -1,5 +1,8 @@
 """The files in these tests, broken records included, are made up."""
 
+import csv
+import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -15,6 +18,7 @@ from tests.support import (
     write_tables,
 )
 from tillstone.catalog import equivalent_sql
+from tillstone.functions.parsing import MISSING_TOKENS
 from tillstone.plans.ingestion import queries
 from tillstone.plans.ingestion.all_sources import ingest_sources
 from tillstone.plans.ingestion.complaint_files import source_value, stage_complaints
@@ -23,6 +27,7 @@ from tillstone.plans.ingestion.macro_files import read_series_files, store_serie
 from tillstone.plans.ingestion.payment_files import stage_payments, transform_payments
 from tillstone.plans.ingestion.replay import replay_rejected
 from tillstone.plans.macro.series import parse_series_files, report_unreadable_files
+from tillstone.plans.payments import PAYMENT_COLUMNS
 from tillstone.plans.warehouse.append import append_delivery
 from tillstone.session import WHOLE_FILE_BYTES
 from tillstone.sources.published import read_table
@@ -106,6 +111,27 @@ def test_a_replay_recovers_what_a_lenient_reading_mends_once(spark, tmp_path):
     assert_same_rows(mended, [("2020-01-02",), ("2020-01-03",)])
 
 
+def test_every_rejected_number_is_reported(spark, data):
+    numbers = {name: kind for name, kind in PAYMENT_COLUMNS.items() if kind != "string"}
+    forms = {"bigint": r"[+-]?[0-9]{1,18}", "double": r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"}
+    expected = Counter()
+    for (content,) in sql_rows(data, "SELECT coalesce(content, '') FROM payment_files"):
+        lines = [next(csv.reader([line])) for line in re.split(r"\r?\n", content) if line]
+        header, *records = lines or [[]]
+        names = [re.sub("(?<=[a-z])(?=[A-Z])", "_", name).lower() for name in header]
+        for record in records:
+            if sorted(names) == sorted(PAYMENT_COLUMNS) and len(record) == len(names):
+                expected.update(
+                    (name, text)
+                    for name, text in zip(names, record)
+                    if name in numbers and text not in MISSING_TOKENS
+                    if not re.fullmatch(forms[numbers[name]], text)
+                )
+    report = queries.replay_rejected_values(spark, data).where("column_name != 'date_received'")
+    found = tuples(report, "column_name", "raw_text", "occurrences")
+    assert_same_rows(found, [(*value, count) for value, count in expected.items()])
+
+
 def test_staged_complaints_keep_every_source_column(spark, tmp_path):
     folder = write_files(
         tmp_path / "csv",

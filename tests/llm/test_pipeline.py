@@ -53,7 +53,8 @@ def test_each_stage_mends_its_own_fault_and_leaves_clean_documents_alone(spark,
     assert (CLEAN | SHARING).items() <= set(distinct)
     assert set(shortened) - set(distinct) == {(401, f"start {prose(401, 90)}")}
     assert results[3].where("n_chars != length(text)").isEmpty()
-    assert set(mixed) < set(shortened) and len(mixed) > len(set(mixed))
+    # The very long text has no source, and its words lift all named sources to their ceiling.
+    assert set(mixed) <= set(shortened) and all(mixed.count(row) == 3 for row in CLEAN.items())
     tokenizer = Tokenizer.load(queries.TOKENIZER_FILE)
     expected = [(doc_id, tokenizer.encode(text)) for doc_id, text in mixed]
     assert_same_rows(tuples(results[-1], "doc_id", "ids"), expected)

@@ -35,7 +35,7 @@ from tillstone.sources.scratch import materialize
 _HASH_SEED = 42
 _CHECK_BITS, _CODE_BITS, _COVERING_RADIUS = 5, 31, 1
 _HALF_SHIFTS = (0, 32)
-_TILE_SHAPE = (1024, 1024)
+_TILE_SHAPE = (256, 256)
 
 
 def near_duplicate_groups(

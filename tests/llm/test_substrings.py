@@ -68,6 +68,22 @@ def test_a_path_without_branches_is_one_span_with_its_source(spark):
     assert_same_rows(spans, [(2, 1, 401, 1, 3), (3, 0, 400, 1, 3)])
 
 
+def test_near_copies_give_few_spans_that_cover_every_repeated_window(spark):
+    words, window = prose("original", 200).split(), 50
+    rows = [(i, " ".join([*words[:i], f"edit{i}", *words[i + 1 :]])) for i in range(len(words))]
+    texts = {doc_id: text.split() for doc_id, text in rows}
+    spans = tuples(substrings.repeated_spans(documents(spark, rows), window))
+    assert len(spans) <= 4 * len(rows) * len(words) // window
+
+    covered = {doc_id: set() for doc_id in texts}
+    for doc_id, start, stop, source, source_start in spans:
+        assert source < doc_id
+        assert texts[doc_id][start:stop] == texts[source][source_start:][: stop - start]
+        covered[doc_id].update(range(start, stop))
+    expected = {doc_id: removed for doc_id, _, removed, _ in plain_cut(rows, window)}
+    assert {doc_id: len(places) for doc_id, places in covered.items()} == expected
+
+
 def test_spans_whose_hashes_collide_are_not_removed(spark, monkeypatch):
     monkeypatch.setattr(substrings, "xxh3_64_intdigest", len)
     rows = [(1, "a bb ccc dddd"), (2, "w xx yyy zzzz"), (3, "w xx yyy zzzz")]

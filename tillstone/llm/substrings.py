@@ -194,11 +194,25 @@ def _verify(stretches: DataFrame, window: int) -> DataFrame:
         (F.col("first.offset") + F.col("start")).alias("source_start"),
     )
     sources = materialize(spans.groupBy("content").agg(F.min(coordinates).alias("source")))
+    sourced = lookup(spans, sources, ["content"], "inner")
+    return _covering(sourced.where(F.col("source.source_doc_id") < F.col("last_doc")), window)
+
+
+def _covering(spans: DataFrame, window: int) -> DataFrame:
+    """Each stretch's `spans`, without those that their neighbours cover.
+
+    Among near copies the graph branches at almost every word, and each word starts a span. No span
+    is shorter than a window, so of those that start in one block of `window` words, the first and
+    the last cover the rest. Spans whose source is in the stretch's own first document don't count
+    for that document, so they can't stand in for the others.
+    """
+    span = F.struct("start", "stop", "source.source_doc_id", "source.source_start")
+    counts_for_all = F.col("source.source_doc_id") < F.col("first.doc_id")
     return (
-        lookup(spans, sources, ["content"], "inner")
-        .where(F.col("source.source_doc_id") < F.col("last_doc"))
+        spans.groupBy("digest", F.floor(F.col("start") / window), counts_for_all)
+        .agg(F.array_distinct(F.array(F.min(span), F.max(span))).alias("outer"))
         .groupBy("digest")
-        .agg(F.collect_list(F.struct("start", "stop", "source.*")).alias("spans"))
+        .agg(F.flatten(F.collect_list("outer")).alias("spans"))
     )
 
 

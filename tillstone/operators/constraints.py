@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillstone.errors import DataQualityError
+from tillstone.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -71,28 +72,28 @@ def constraint_violations(
         if keys:
             sightings.append(table.select(F.inline(F.array(*keys))).where("counts"))
 
-    of_primary_key = F.lit([check.kind == "primary_key" for check in checks])[F.col("check")]
+    primary_keys = [number for number, check in enumerate(checks) if check.kind == "primary_key"]
+    of_primary_key = F.col("check").isin(primary_keys)
     rows, parents = F.count_if(~F.col("is_parent")), F.count_if("is_parent")
     is_invalid = (rows > 1) | (F.isnull("number") & F.isnull("text"))
     violations = F.when(of_primary_key, is_invalid.cast("bigint")).when(parents == 0, rows)
-    totals = [
-        F.struct(
-            F.lit(check.columns[0][0]).alias("table_name"),
-            F.lit(check.kind).alias("constraint_kind"),
-            F.lit(check.columns[0][1]).alias("column_name"),
-            F.coalesce(F.sum(F.when(F.col("check") == number, F.col("found"))), F.lit(0)).alias(
-                "violations"
-            ),
-        )
-        for number, check in enumerate(checks)
-    ]
-    return (
+    totals = (
         reduce(DataFrame.unionByName, sightings)
         .groupBy("check", "number", "text")
         .agg(violations.alias("found"))
-        .where(F.col("found") > 0)
-        .agg(F.array(*totals).alias("totals"))
-        .select(F.inline("totals"))
+        .groupBy("check")
+        .agg(F.sum("found").alias("violations"))
+    )
+    named = literal_table(
+        totals.sparkSession,
+        [(number, check.kind, *check.columns[0]) for number, check in enumerate(checks)],
+        "check int, constraint_kind string, table_name string, column_name string",
+    )
+    # There is at most one total per declared constraint.
+    return (
+        named.join(F.broadcast(totals), "check", "left")
+        .select("table_name", "constraint_kind", "column_name", "violations")
+        .fillna({"violations": 0})
     )
 
 
@@ -112,14 +113,16 @@ def _checks(table: str, declared: Constraints) -> Iterator[_Check]:
 
 def _sighting(table: DataFrame, number: int, check: _Check, column: str, is_parent: bool) -> Column:
     """A row's key for one check, as a number or else as text, and whether it `counts` for it."""
-    key, is_number = F.col(column), isinstance(table.schema[column].dataType, IntegralType)
-    counts = {"primary_key": F.lit(True), "not_null": key.isNull(), "foreign_key": key.isNotNull()}
-    return F.struct(
-        F.lit(number).alias("check"),
-        (key if is_number else F.lit(None)).cast("bigint").alias("number"),
-        (F.lit(None) if is_number else key).cast("string").alias("text"),
-        F.lit(is_parent).alias("is_parent"),
-        counts[check.kind].alias("counts"),
+    key, is_number = f"`{column}`", isinstance(table.schema[column].dataType, IntegralType)
+    as_number, as_text = (key, "NULL") if is_number else ("NULL", key)
+    counts = {"not_null": f"{key} IS NULL", "foreign_key": f"{key} IS NOT NULL"}
+    return F.expr(
+        f"""named_struct(
+            'check', {number},
+            'number', bigint({as_number}),
+            'text', string({as_text}),
+            'is_parent', {is_parent},
+            'counts', {counts.get(check.kind, True)})"""
     )
 
 

@@ -30,7 +30,9 @@ def _is(text: Column, pattern: str) -> Column:
 
 
 def is_missing(text: Column) -> Column:
-    return F.array_contains(F.lit(list(MISSING_TOKENS)), text)
+    # As SQL the array costs one call to the JVM rather than several per token.
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return F.array_contains(F.expr(f"array({tokens})"), text)
 
 
 def null_if_missing(text: Column) -> Column:

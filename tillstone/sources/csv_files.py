@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillstone.functions import csv_text
 from tillstone.session import shuffle_partitions, whole_file_bytes
 from tillstone.sources import filesystem, split_files
+from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import literal_table
 
 Layout = Callable[[Column], Column]
@@ -72,11 +73,13 @@ def read_records(
     ).first()
 
     source_file = F.col("_metadata.file_path").alias("source_file")
-    parts, has_empty_files = [], filled < len(listed.inputFiles())
+    parts, has_empty_files = [], filled < _file_count(listed)
     if has_empty_files or large < filled or not filled:
         contents = _whole_texts(_reader(spark).text(paths, wholetext=True).where(is_small))
         if has_empty_files:
-            contents = contents.union(empty_files(spark, paths).withColumn("content", F.lit("")))
+            # Stored, they bring no join into the parsing, which Spark would plan again after it.
+            empty = materialize(_empty_among(listed))
+            contents = contents.union(empty.withColumn("content", F.lit("")))
         # Spark would give a task only a few dozen tiny files, and each task writes its own output.
         tasks = max(spark.sparkContext.defaultParallelism, (small_bytes or 0) // _BYTES_PER_TASK)
         parts.append(records_of_texts(contents.coalesce(tasks), layout, multiline))
@@ -90,15 +93,25 @@ def read_records(
 
 def count_files(spark: SparkSession, folder: str) -> int:
     """The number of files that `read_records` reads, without opening any."""
-    return len(_listing(spark, folder).inputFiles())
+    return _file_count(_listing(spark, folder))
 
 
 def empty_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Each `source_file` of zero bytes. Spark lists those, but no scan gives a row for them."""
-    listed = _listing(spark, paths)
-    names = [(path.replace(":///", ":/", 1),) for path in listed.inputFiles()]
-    filled = listed.select("_metadata.file_path")
-    return literal_table(spark, names, "source_file string").subtract(filled)
+    return _empty_among(_listing(spark, paths))
+
+
+def _empty_among(listed: DataFrame) -> DataFrame:
+    spark = listed.sparkSession
+    # `inputFiles` would call the JVM twice per file. The names are URIs, so they hold no spaces.
+    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", listed._jdf.inputFiles())
+    names = [(uri.replace(":///", ":/", 1),) for uri in uris.split(" ") if uri]
+    filled = listed.select(F.col("_metadata.file_path").alias("source_file"))
+    return literal_table(spark, names, "source_file string").join(filled, "source_file", "anti")
+
+
+def _file_count(listed: DataFrame) -> int:
+    return len(listed._jdf.inputFiles())
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -101,6 +101,19 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert n_links.sum() >= 0.96 * true_links.sum() > 0
 
 
+def test_recall_of_wide_vectors_in_a_table_far_larger_than_the_codebook_sample(spark):
+    origins, aside = unit(np.random.default_rng(2).normal(size=(2, 10_000, 768)))
+    aside = unit(aside - origins * (aside * origins).sum(axis=1, keepdims=True))
+    matrix = np.vstack([origins, 0.9001 * origins + np.sqrt(1 - 0.9001**2) * aside])
+    found = near_duplicate_vectors(embeddings(spark, enumerate(matrix.tolist())))
+    ids, n_links, components = np.array(sorted(tuples(found))).T
+    assert ids.tolist() == list(range(20_000))
+    # Random directions this wide are nearly orthogonal, so each row has exactly one true link.
+    assert n_links.max() == 1
+    assert (components == np.where(n_links, ids % 10_000, ids)).all()
+    assert n_links.mean() >= 0.97
+
+
 def test_vectors_of_one_component_and_of_unequal_length(spark):
     table = embeddings(spark, [(1, [2.0]), (2, [3e38]), (3, [-1.0])])
     assert_same_rows(near_duplicate_vectors(table), [(1, 1, 1), (2, 1, 1), (3, 0, 3)])

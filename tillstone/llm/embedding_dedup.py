@@ -4,7 +4,8 @@ Every vector lives in its nearest cell of the grid and visits the next nearest o
 are candidates if either visits the other's cell, and are linked only if their exact cosine is high
 enough. The number of visits grows until the target recall is reached twice over: on probes at
 exactly the threshold, the hardest case, and on the real neighbours of sample vectors, found by
-brute force among all rows.
+brute force among all rows. Both start from vectors that the codebooks were not fitted on: a fitted
+vector pulls its codewords towards itself, and so meets its neighbours sooner than other rows do.
 """
 
 from __future__ import annotations
@@ -97,13 +98,14 @@ def _tuned_index(
     sample_values: int,
 ) -> tuple[MultiIndex, int]:
     """The index, and the number of cells that each vector must visit."""
-    drawn = bounded_sample(nodes, uniform("embedding"), count, max(sample_values // dimensions, 64))
-    sample = _directions(drawn.select("embedding").toArrow()["embedding"], dimensions)
+    sample, held_out = _samples(nodes, count, dimensions, max(sample_values // dimensions, 64))
     codewords = min(math.isqrt(count // _ROWS_PER_CELL), len(sample) // _SAMPLES_PER_CODEWORD)
     random = np.random.default_rng(0)
     index = MultiIndex.fit(sample, max(codewords, 1), random)
+    if index.cell_count == 1:
+        return index, 1
 
-    origins = sample[np.arange(_RECALL_PROBES) % len(sample)]
+    origins = held_out[np.arange(_RECALL_PROBES) % len(held_out)]
     probes = _turned(origins, threshold, random)
 
     def recall_of_probes(depth: int) -> float:
@@ -114,10 +116,20 @@ def _tuned_index(
             depth = min(math.ceil(1.25 * depth), index.cell_count)
         return depth
 
-    recall_of_links = partial(_measured_recall, nodes, index, sample[:_RECALL_QUERIES], threshold)
+    recall_of_links = partial(_measured_recall, nodes, index, held_out[:_RECALL_QUERIES], threshold)
     return index, deepen(deepen(1, recall_of_probes), recall_of_links)
 
 
+def _samples(
+    nodes: DataFrame, count: int, dimensions: int, most_fitted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Directions to fit the codebooks on, and those of other nodes to measure the recall from."""
+    drawn = bounded_sample(nodes, uniform("embedding"), count, most_fitted + _RECALL_PROBES)
+    directions = _directions(drawn.select("embedding").toArrow()["embedding"], dimensions)
+    fitted = min(most_fitted, len(directions) - min(_RECALL_PROBES, len(directions) // 2))
+    return directions[:fitted], directions[fitted:]
+
+
 def _measured_recall(
     nodes: DataFrame, index: MultiIndex, queries: np.ndarray, threshold: float, depth: int
 ) -> float:

@@ -171,3 +171,41 @@ def test_a_late_payment_joins_two_runs_into_a_burst(spark, tmp_path):
     *early, late = payment_rows(*({"step": step} for step in (1, 2, 4, 5, 3)))
     assert feed.deliver(early).isEmpty()
     assert tuples(feed.deliver([late])) == [("C1", 1, 5, 5, 50.0, 0)]
+
+
+def published_rows(job):
+    version = published.current_version(job.spark, job.output_folder)
+    return {name: version.row_count(name) for name in version.tables}
+
+
+def test_bursts_are_found_across_panes_and_short_runs_are_not_published(spark, tmp_path):
+    feed = Feed(SenderBursts(spark, f"{tmp_path}/out"), "payments", tmp_path)
+    starts = range(-9, 9)
+
+    def sent(*offsets):
+        return [dict(name_orig=f"C{s}", step=s + offset) for s in starts for offset in offsets]
+
+    assert feed.deliver(payment_rows(*sent(0, 1, 2, 5, 5, 6))).isEmpty()
+    assert sum(published_rows(feed.job).values()) == 0
+    busy = [dict(name_orig="busy", step=step) for step in range(50)]
+    expected = [(f"C{s}", s, s + 3, 4, 40.0, 0) for s in starts] + [("busy", 0, 49, 50, 500.0, 0)]
+    assert_same_rows(feed.deliver(payment_rows(*sent(3), *busy)), expected)
+
+
+def test_revisions_move_complaints_though_only_the_counts_are_published(spark, tmp_path):
+    feed = Feed(MonthlyComplaintCounts(spark, f"{tmp_path}/out"), "complaint_exports", tmp_path)
+    card, large = "Credit card", 2**55
+
+    # Made-up complaints, with ids and row numbers that a float couldn't tell apart.
+    def exported(*revisions):
+        return [
+            dict(complaint_id=str(key), export_row=row, product=card, company_response=response)
+            for key, row, response in revisions
+        ]
+
+    first = exported((1, None, "open"), (large, large, "open"), (large + 1, 9, "open"))
+    assert tuples(feed.deliver(first)) == [(card, None, "open", 3)]
+    assert published_rows(feed.job) == {"monthly_counts": 1}
+    later = exported((1, 2, "closed"), (large, large + 1, "closed"), (large + 1, 8, "stale"))
+    expected = [(card, None, "closed", 2), (card, None, "open", 1)]
+    assert_same_rows(feed.deliver(later + first, first), expected)

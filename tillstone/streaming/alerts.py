@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.calendar import sim_day
@@ -15,7 +15,9 @@ from tillstone.plans.payments import all_present, as_transactions
 from tillstone.sources.keyed import rows_with_keys
 from tillstone.sources.published import Draft, Version
 from tillstone.sources.scratch import materialize
-from tillstone.streaming.job import StreamJob, stored_rows
+from tillstone.streaming.job import STATE_ON_DISK, StreamJob
+
+_TOTALS = ("payment_count", "total_amount", "fraud_count")
 
 
 class CashOutAlerts(StreamJob):
@@ -86,58 +88,73 @@ class CashOutAlerts(StreamJob):
 
 
 class SenderBursts(StreamJob):
-    """Keeps `bursts`: per sender, its runs of at least four payments in consecutive hours.
+    """Finds each sender's bursts: its runs of at least four payments in consecutive hours.
 
-    A late payment can join two short runs, so `sender_runs` keeps them all. A batch reads and
-    replaces the rows of its own senders only. The busiest sender has one run per two hours at most.
+    A late payment can join two short runs, so Spark's state keeps the totals of every hour, in one
+    row of fixed size per sender and pane. A pane also sees the three hours on either side, which
+    is enough to tell which of its own lie in a burst. Only those are published, in `burst_hours`.
     """
 
+    output_mode = "update"
+    default_settings = STATE_ON_DISK
     min_payments = 4
+    pane_steps = 8
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        step, reach = F.col("step"), self.min_payments - 1
+        first, last = (end - F.pmod(end, self.pane_steps) for end in (step - reach, step + reach))
+
+        def totals(offset: int) -> Column:
+            then = F.col("offset") == offset
+            return F.struct(
+                (F.col("pane_start") + offset).alias("step"),
+                F.count_if(then).alias("payment_count"),
+                F.coalesce(F.sum(F.when(then, F.col("amount"))), F.lit(0.0)).alias("total_amount"),
+                F.count_if(then & F.col("is_fraud")).alias("fraud_count"),
+            )
+
         return (
             as_transactions(stream)
             .where(all_present("sender_name", "step"))
-            .select(F.col("sender_name").alias("account_name"), "step", "amount", "is_fraud")
+            .withColumn("pane_start", F.explode(F.sequence(first, last, F.lit(self.pane_steps))))
+            .withColumn("offset", step - F.col("pane_start"))
+            .groupBy(F.col("sender_name").alias("account_name"), "pane_start")
+            .agg(
+                F.count("*").alias("payments_seen"),
+                F.array(*map(totals, range(-reach, self.pane_steps + reach))).alias("hours"),
+            )
         )
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        runs = batch.groupBy("account_name", F.col("step").alias("first_step")).agg(
-            F.max("step").alias("last_step"),
-            F.count("*").alias("payment_count"),
-            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"),
-            F.count_if("is_fraud").alias("fraud_count"),
+        pane = ("account_name", "pane_start")
+        is_own = (F.col("step") - F.col("pane_start")).between(0, self.pane_steps - 1)
+        hours = (
+            batch.where(F.col("payments_seen") >= self.min_payments)
+            .select(*pane, F.inline("hours"))
+            .where(F.col("payment_count") > 0)
+            .withColumn("run", _run_within(*pane))
+            .withColumn("in_run", F.sum("payment_count").over(Window.partitionBy(*pane, "run")))
+            .where(is_own & (F.col("in_run") >= self.min_payments))
+            .select(F.struct("account_name", "step").alias("hour"), *_TOTALS)
         )
-        if "sender_runs" in draft:
-            senders = materialize(batch.select("account_name").distinct())
-            stored = stored_rows(draft, "sender_runs", senders)
-            runs = runs.unionByName(stored.select("account_name", F.inline("runs")))
-        as_array = F.collect_list(F.struct(*runs.columns[1:])).alias("runs")
-        per_sender = _join_touching(runs).groupBy("account_name").agg(as_array)
-        draft.keep_in_order("sender_runs", "account_name")
-        draft.upsert("sender_runs", per_sender, key="account_name")
-
-        # Runs only grow, so a sender that has a burst never has to leave the table.
-        long_runs = F.filter("runs", lambda run: run["payment_count"] >= self.min_payments)
-        bursts = draft.added("sender_runs").withColumn("runs", long_runs)
-        draft.upsert("bursts", bursts.where(F.size("runs") > 0), key="account_name")
+        # Runs only grow, so an hour that lies in a burst never has to leave the table.
+        draft.upsert("burst_hours", hours, key="hour")
 
     def summarize(self, version: Version) -> DataFrame:
-        return version.table("bursts").select("account_name", F.inline("runs"))
-
-
-def _join_touching(runs: DataFrame) -> DataFrame:
-    """Merge an account's runs that overlap or lie in neighbouring hours."""
-    in_order = Window.partitionBy("account_name").orderBy("first_step", "last_step")
-    reached = F.max("last_step").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    totals = ("payment_count", "total_amount", "fraud_count")
-    return (
-        runs.withColumn("after_gap", F.col("first_step") > reached + 1)
-        .withColumn("run_no", F.count_if("after_gap").over(in_order))
-        .groupBy("account_name", "run_no")
-        .agg(
-            F.min("first_step").alias("first_step"),
-            F.max("last_step").alias("last_step"),
-            *(F.sum(name).alias(name) for name in totals),
+        return (
+            version.table("burst_hours")
+            .select("hour.*", *_TOTALS)
+            .withColumn("run", _run_within("account_name"))
+            .groupBy("account_name", "run")
+            .agg(
+                F.min("step").alias("first_step"),
+                F.max("step").alias("last_step"),
+                *(F.sum(name).alias(name) for name in _TOTALS),
+            )
+            .drop("run")
         )
-    )
+
+
+def _run_within(*group: str) -> Column:
+    """A number that consecutive hours share, among a group's rows of one per hour."""
+    return F.col("step") - F.row_number().over(Window.partitionBy(*group).orderBy("step"))

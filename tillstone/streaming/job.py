@@ -1,4 +1,4 @@
-"""What the streaming jobs share: reading their state, and publishing each batch once."""
+"""What the streaming jobs share: where their state is kept, and publishing each batch once."""
 
 from __future__ import annotations
 
@@ -10,14 +10,16 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstone.sources.keyed import rows_with_keys
 from tillstone.sources.published import Draft, Version, current_version
 from tillstone.sources.scratch import scratch_scope
 
-
-def stored_rows(version: Version, table: str, keys: DataFrame) -> DataFrame:
-    """The current rows of a table for the values in `keys`, a stored table of its key column."""
-    return version.table(table, lambda rows: rows_with_keys(rows, keys))
+# Settings for a job whose state grows with its input, and so doesn't belong on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager

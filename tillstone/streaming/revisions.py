@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillstone.execution import without_local_copies
 from tillstone.functions.calendar import year_month
 from tillstone.plans.complaints.cleaning import clean_export
-from tillstone.plans.complaints.table import latest_revisions
 from tillstone.sources.published import Draft, Version
-from tillstone.sources.scratch import materialize
-from tillstone.sources.tables import empty_table
-from tillstone.streaming.job import StreamJob, stored_rows
+from tillstone.streaming.job import STATE_ON_DISK, StreamJob
+
+# Neighbouring complaints share a row of the state, as each row costs a call to Python.
+_IDS_PER_BLOCK = 256
+_BEFORE_ALL_ROWS = -(1 << 63)
 
 
 class CorrectionTracker(StreamJob):
@@ -23,12 +30,7 @@ class CorrectionTracker(StreamJob):
     """
 
     output_mode = "update"
-    default_settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    default_settings = STATE_ON_DISK
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         change = F.struct(
@@ -61,37 +63,39 @@ class CorrectionTracker(StreamJob):
 class MonthlyComplaintCounts(StreamJob):
     """Keeps `monthly_counts` per product and resolution while complaints arrive and are revised.
 
-    `complaint_groups` remembers where each complaint is counted, so that a revision can be taken
-    out of its old group without counting everything again.
+    Spark's state remembers where each complaint is counted, so that a revision can be taken out
+    of its old group without counting everything again. A batch holds the changes to the counts.
     """
 
+    output_mode = "update"
+    default_settings = STATE_ON_DISK
     _group = ("product", "year_month", "resolution")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = clean_export(stream).withColumn("year_month", year_month(F.col("date_received")))
-        return dated.select("complaint_id", "export_row", *self._group)
-
-    def apply(self, draft: Draft, batch: DataFrame) -> None:
-        draft.keep_in_order("complaint_groups", "complaint_id")
-        arrived = latest_revisions(batch)
-        if "complaint_groups" in draft:
-            arrived = materialize(arrived)
-            stored = stored_rows(draft, "complaint_groups", arrived.select("complaint_id"))
-        else:
-            stored = empty_table(batch.sparkSession, arrived.schema)
-        previous = stored.select("complaint_id", F.struct("*").alias("old"))
-        moves = materialize(
-            arrived.join(previous, "complaint_id", "left").where(
-                F.isnull("old") | (F.col("export_row") > F.col("old.export_row"))
+        # No column may be null, or pandas would turn its integers into floats.
+        revisions = dated.where(F.isnotnull("complaint_id")).select(
+            "complaint_id",
+            F.coalesce("export_row", F.lit(_BEFORE_ALL_ROWS)).cast("bigint").alias("export_row"),
+            F.to_json(F.struct(*self._group)).alias("group"),
+        )
+        return (
+            revisions.mapInArrow(_latest_at_hand, revisions.schema)
+            .withColumn("block", F.col("complaint_id") - F.col("complaint_id") % _IDS_PER_BLOCK)
+            .groupBy("block")
+            .applyInPandasWithState(
+                _count_changes,
+                "group string, complaint_count bigint",
+                "complaint_ids array<bigint>, export_rows array<bigint>, groups array<string>",
+                self.output_mode,
+                GroupStateTimeout.NoTimeout,
             )
         )
-        draft.upsert("complaint_groups", moves.drop("old"), key="complaint_id")
 
-        def counted(rows: DataFrame, count: int) -> DataFrame:
-            return rows.select(*self._group, F.lit(count).cast("bigint").alias("complaint_count"))
-
-        left_behind = moves.where(F.isnotnull("old")).select("old.*")
-        changes = counted(moves, 1).union(counted(left_behind, -1))
+    def apply(self, draft: Draft, batch: DataFrame) -> None:
+        changes = batch.select(
+            F.json_tuple("group", *self._group).alias(*self._group), "complaint_count"
+        )
         counts = (
             changes.union(draft.table_or_empty("monthly_counts", changes.schema))
             .groupBy(*self._group)
@@ -101,3 +105,33 @@ class MonthlyComplaintCounts(StreamJob):
 
     def summarize(self, version: Version) -> DataFrame:
         return version.table("monthly_counts")
+
+
+def _latest_at_hand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop superseded revisions before the shuffle, which takes all of a complaint to one task."""
+    for batch in batches:
+        in_order = pa.table(batch).sort_by([("export_row", "ascending"), ("group", "ascending")])
+        latest = in_order.group_by("complaint_id", use_threads=False).aggregate(
+            [("export_row", "last"), ("group", "last")]
+        )
+        yield from latest.rename_columns(batch.schema.names).to_batches()
+
+
+def _count_changes(
+    block: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Move each complaint of a block to its last revision's group; yields what each group gains."""
+    ids, export_rows, groups = state.getOption or ((), (), ())
+    latest, changes = dict(zip(ids, zip(export_rows, groups))), Counter()
+    for arrived in arrivals:
+        revisions = zip(arrived["export_row"].tolist(), arrived["group"].tolist())
+        for complaint_id, new in zip(arrived["complaint_id"].tolist(), revisions):
+            if old := latest.get(complaint_id):
+                if new <= old:
+                    continue
+                changes[old[1]] -= 1
+            changes[new[1]] += 1
+            latest[complaint_id] = new
+    state.update((list(latest), *map(list, zip(*latest.values()))))
+    if changes:
+        yield pd.DataFrame(changes.items(), columns=["group", "complaint_count"])

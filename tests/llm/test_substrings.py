@@ -84,6 +84,22 @@ def test_near_copies_give_few_spans_that_cover_every_repeated_window(spark):
     assert {doc_id: len(places) for doc_id, places in covered.items()} == expected
 
 
+def test_few_spans_are_read_per_near_copy_or_looping_text(spark, monkeypatch):
+    words, verified = prose("original", 200).split(), spark.sparkContext.accumulator(0)
+    rows = [(i, " ".join([*words[:i], f"edit{i}", *words[i + 1 :]])) for i in range(len(words))]
+    rows += [(1000 + i, "to and fro " * (40 + i % 25) + "to " * (i % 2)) for i in range(50)]
+    read_paths = substrings._read_paths
+
+    def counting(*inputs, window):
+        columns = read_paths(*inputs, window=window)
+        verified.add(len(columns[0]))
+        return columns
+
+    monkeypatch.setattr(substrings, "_read_paths", counting)
+    assert_cut_like_brute_force(spark, rows, 50)
+    assert 0 < verified.value <= 5 * len(rows)
+
+
 def test_spans_whose_hashes_collide_are_not_removed(spark, monkeypatch):
     monkeypatch.setattr(substrings, "xxh3_64_intdigest", len)
     rows = [(1, "a bb ccc dddd"), (2, "w xx yyy zzzz"), (3, "w xx yyy zzzz")]

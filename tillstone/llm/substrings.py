@@ -8,8 +8,10 @@ walk through the De Bruijn graph, and a repeated passage is a path that several
    stretch once.
 2. The edges that several documents walk are joined to their predecessors. Where neither branches,
    the two belong to one path; what the join leaves unmatched are the paths' heads and tails.
-3. Every walk that enters such a path follows it to its end. Joining heads and tails back to their
-   coordinates therefore gives each path's spans, however long, without visiting its inner edges.
+3. Every walk that enters such a path follows it to its end, so the path has one source, its
+   earliest walk. Among near copies paths are only a few edges long, so a path is glued to the next
+   one where both have the same source. Joining the other junctions back to their coordinates gives
+   the spans, however long, without visiting their inner edges.
 4. Edges are only 64-bit hashes, so the words at each span's coordinates are read again. A span
    repeats only if their SHA-256 is that of the words at its source, the earliest coordinates.
 """
@@ -21,7 +23,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -37,6 +39,7 @@ Ranges = Sequence[Sequence[int]]
 _SPREAD, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _NO_EDGE = 0
 _DIGEST_BYTES = 16
+_RANGES_PER_ROW = 10_000
 
 
 def repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -103,11 +106,10 @@ def _spans(documents: DataFrame, window: int) -> DataFrame:
         stretches,
         partial(_walk, window=window),
         ["words"],
-        "at int, edge long, before long",
-        ["stretch", F.col("first.doc_id").alias("first_doc"), "last_doc"],
+        "at int, edge long, before long, visits int",
+        ["stretch", "first", "last_doc"],
     )
-    paths = _compact(walks)
-    verified = materialize(_verify(stretches.join(paths, "stretch"), window))
+    verified = materialize(_verify(stretches, _compact(walks), window))
     return (
         lookup(places.select("key", "offset", "digest").distinct(), verified, ["digest"], "inner")
         .select("key", "offset", F.inline("spans"))
@@ -145,74 +147,115 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
+@stored
 def _compact(walks: DataFrame) -> DataFrame:
-    """Where each stretch enters and leaves the repeated paths that don't branch."""
+    """Each stretch's `cuts`: where it begins to follow a source, or ceases to repeat."""
+    place = (F.col("first.offset") + F.col("at")).alias("place")
+    links = materialize(
+        walks.groupBy("edge", "before").agg(
+            F.sum("visits").alias("visits"),
+            F.min(F.struct("first.doc_id", place, "stretch")).alias("source"),
+            F.max("last_doc").alias("last_doc"),
+        )
+    )
+    junctions = materialize(_junctions(links.select("edge", "before"), _path_ends(links)))
+    borrowed = (F.col("source.doc_id") < F.col("first.doc_id")).alias("borrowed")
+    cut = F.struct("at", "source.stretch", "source.place", borrowed)
+    return (
+        lookup(walks, junctions, ["edge", "before"], "inner")
+        .groupBy("stretch")
+        .agg(F.collect_list(cut).alias("cuts"))
+    )
+
+
+def _path_ends(links: DataFrame) -> DataFrame:
+    """The `head` or the `tail` of each repeated path that doesn't branch, with its `source`."""
     before = F.min("before")
     one_way_in = (before == F.max("before")) & (before != _NO_EDGE)
     edges = materialize(
-        walks.groupBy("edge")
+        links.groupBy("edge")
         .agg(
-            F.count("*").alias("visits"),
+            F.sum("visits").alias("visits"),
             # The complement matches no edge and, unlike a null, spreads evenly in the join.
             F.when(one_way_in, before).otherwise(F.bitwise_not("edge")).alias("before"),
-            (F.min("first_doc") < F.max("last_doc")).alias("repeated"),
+            F.min("source").alias("source"),
+            (F.min("source.doc_id") < F.max("last_doc")).alias("repeated"),
         )
         .where("repeated")
     )
     # An edge with one way in takes all of its predecessor's walks if both have as many visits.
-    entered = edges.select(F.col("before").alias("joint"), "visits", F.col("edge").alias("head"))
-    left = edges.select(F.col("edge").alias("joint"), "visits", F.col("edge").alias("tail"))
-    ends = materialize(
+    entered = edges.selectExpr("before AS joint", "visits", "edge AS head", "source AS of_head")
+    left = edges.selectExpr("edge AS joint", "visits", "edge AS tail", "source AS of_tail")
+    return materialize(
         entered.join(left, ["joint", "visits"], "full")
         .where(F.isnull("head") | F.isnull("tail"))
-        .select(F.coalesce("head", "tail").alias("edge"), F.isnull("tail").alias("is_head"))
+        .select("head", "tail", F.coalesce("of_head", "of_tail").alias("source"))
     )
-    is_head, at = F.col("is_head"), F.col("at")
+
+
+def _junctions(links: DataFrame, ends: DataFrame) -> DataFrame:
+    """The links that enter or leave a path, unless the source of both paths takes the same link.
+
+    `source` is that of the path entered, and null if the link leads to an edge that doesn't repeat.
+    """
+    heads = ends.where(F.isnotnull("head")).selectExpr("head AS edge", "source")
+    tails = ends.where(F.isnotnull("tail")).selectExpr("tail AS before", "source AS so_far")
+    entering = lookup(links, heads, ["edge"], "inner")
+    leaving = lookup(links.where(F.col("before") != _NO_EDGE), tails, ["before"], "inner")
+    onward = F.col("so_far").withField("place", F.col("so_far.place") + 1)
     return (
-        lookup(walks.select("stretch", "at", "edge"), ends, ["edge"], "inner")
-        .groupBy("stretch")
-        .agg(
-            F.sort_array(F.collect_list(F.when(is_head, at))).alias("heads"),
-            F.sort_array(F.collect_list(F.when(~is_head, at))).alias("tails"),
-        )
+        entering.join(leaving, ["edge", "before"], "full")
+        .where(~F.col("source").eqNullSafe(onward))
+        .drop("so_far")
     )
 
 
-def _verify(stretches: DataFrame, window: int) -> DataFrame:
+def _verify(stretches: DataFrame, cuts: DataFrame, window: int) -> DataFrame:
     """Each stretch's `spans` with the earliest coordinates at which the same words stand."""
     spans = materialize(
         flat_map(
-            stretches,
+            stretches.join(cuts, "stretch"),
             partial(_read_paths, window=window),
-            ["words", "heads", "tails"],
-            "start int, stop int, content binary",
-            ["digest", "first", "last_doc"],
+            ["words", "cuts"],
+            "start int, stop int, content binary, source_stretch long, place int",
+            ["digest", "stretch", "first", "last_doc"],
         )
     )
+    own_place = (F.col("first.offset") + F.col("start")).alias("place")
+    read = spans.select("first.doc_id", own_place, "content").union(_originals(stretches, spans))
     coordinates = F.struct(
-        F.col("first.doc_id").alias("source_doc_id"),
-        (F.col("first.offset") + F.col("start")).alias("source_start"),
+        F.col("doc_id").alias("source_doc_id"), F.col("place").alias("source_start")
     )
-    sources = materialize(spans.groupBy("content").agg(F.min(coordinates).alias("source")))
-    sourced = lookup(spans, sources, ["content"], "inner")
-    return _covering(sourced.where(F.col("source.source_doc_id") < F.col("last_doc")), window)
-
-
-def _covering(spans: DataFrame, window: int) -> DataFrame:
-    """Each stretch's `spans`, without those that their neighbours cover.
-
-    Among near copies the graph branches at almost every word, and each word starts a span. No span
-    is shorter than a window, so of those that start in one block of `window` words, the first and
-    the last cover the rest. Spans whose source is in the stretch's own first document don't count
-    for that document, so they can't stand in for the others.
-    """
+    sources = materialize(read.groupBy("content").agg(F.min(coordinates).alias("source")))
     span = F.struct("start", "stop", "source.source_doc_id", "source.source_start")
-    counts_for_all = F.col("source.source_doc_id") < F.col("first.doc_id")
     return (
-        spans.groupBy("digest", F.floor(F.col("start") / window), counts_for_all)
-        .agg(F.array_distinct(F.array(F.min(span), F.max(span))).alias("outer"))
+        lookup(spans, sources, ["content"], "inner")
+        .where(F.col("source.source_doc_id") < F.col("last_doc"))
         .groupBy("digest")
-        .agg(F.flatten(F.collect_list("outer")).alias("spans"))
+        .agg(F.collect_list(span).alias("spans"))
+    )
+
+
+def _originals(stretches: DataFrame, spans: DataFrame) -> DataFrame:
+    """The `doc_id`, `place` and `content` of the words that the spans are taken to repeat."""
+    is_own_source = (F.col("source_stretch") == F.col("stretch")) & (
+        F.col("place") == F.col("first.offset") + F.col("start")
+    )
+    number = F.row_number().over(Window.partitionBy("stretch").orderBy("start", "stop"))
+    wanted = (
+        spans.where(~is_own_source)
+        .selectExpr("source_stretch AS stretch", "place AS start", "place + stop - start AS stop")
+        .distinct()
+        .withColumn("part", F.floor(number / _RANGES_PER_ROW))
+        .groupBy("stretch", "part")
+        .agg(_ranges())
+    )
+    return flat_map(
+        stretches.join(wanted, "stretch"),
+        _read_ranges,
+        ["words", "first.offset", "ranges"],
+        "place int, content binary",
+        ["first.doc_id"],
     )
 
 
@@ -232,15 +275,51 @@ def _stretches(text: bytes, ranges: Ranges, window: int) -> Columns:
     return starts, words, list(map(_digest, words))
 
 
-def _walk(words: bytes, window: int) -> Columns:
+def _links(words: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each step of a walk: its edge, the edge before, and the first step to link those two."""
     edges = _sequence_hashes(words, window)
-    return np.arange(len(edges)), edges, np.append(_NO_EDGE, edges[:-1])
+    before = np.append(_NO_EDGE, edges[:-1])
+    links = _chain(before.view(np.uint64), edges.view(np.uint64))
+    _, first, link_numbers = np.unique(links, return_index=True, return_inverse=True)
+    return edges, before, first[link_numbers]
 
 
-def _read_paths(words: bytes, heads: list[int], tails: list[int], window: int) -> Columns:
-    (begins, ends), stops = _word_bounds(words), np.array(tails) + window
-    bounds = zip(begins[heads].tolist(), ends[stops - 1].tolist(), strict=True)
-    return heads, stops, [_digest(words[begin:end]) for begin, end in bounds]
+def _walk(words: bytes, window: int) -> Columns:
+    """Each link of a walk once, with its number of visits, however often the walk loops."""
+    edges, before, first = _links(words, window)
+    at, visits = np.unique(first, return_counts=True)
+    return at, edges[at], before[at], visits
+
+
+def _read_paths(words: bytes, cuts: list[dict], window: int) -> Columns:
+    """The spans from a cut with a source to the next cut, without those their neighbours cover.
+
+    Where a text loops, almost every word starts a span. No span is shorter than a window, so of
+    those that start in one block of `window` words, the first and the last cover the rest. Spans
+    that aren't `borrowed` don't count for the stretch's first document, so they can't stand in for
+    those that are.
+    """
+    (begins, ends), (_, _, first) = _word_bounds(words), _links(words, window)
+    cut_at = {cut["at"]: cut for cut in cuts}
+    starts = np.flatnonzero(np.isin(first, list(cut_at)))
+    stops = np.append(starts[1:] + window - 1, len(ends))
+    outer = {}
+    for start, stop, cut in zip(starts.tolist(), stops.tolist(), map(cut_at.get, first[starts])):
+        if cut["stretch"] is not None:
+            block = start // window, cut["borrowed"]
+            outer[block] = [*outer.get(block, [])[:1], (start, stop, cut)]
+    spans = [
+        (start, stop, _digest(words[begins[start] : ends[stop - 1]]), cut["stretch"], cut["place"])
+        for block in outer.values()
+        for start, stop, cut in block
+    ]
+    return list(zip(*spans))
+
+
+def _read_ranges(words: bytes, offset: int, ranges: Ranges) -> Columns:
+    (begins, ends), (starts, stops) = _word_bounds(words), np.array(ranges).T
+    bounds = zip(begins[starts - offset].tolist(), ends[stops - offset - 1].tolist())
+    return starts, [_digest(words[begin:end]) for begin, end in bounds]
 
 
 def _without(text: bytes | None, ranges: Ranges | None) -> tuple[int, int, bytes | None]:

@@ -212,10 +212,28 @@ class EventLog:
             if (task := event.get("Task Metrics"))
         )
 
+    def task_metrics(self):
+        return [task for event in self.events("TaskEnd") if (task := event.get("Task Metrics"))]
+
+    def bytes_shuffled(self):
+        return sum(t["Shuffle Write Metrics"]["Shuffle Bytes Written"] for t in self.task_metrics())
+
     def failed_fetches(self):
         return self._text().count(b'"Reason":"FetchFailed"')
 
 
+def shuffles_of_amounts(spark, folder, query):
+    """About how often a query shuffles amounts, from the bytes that random ones add."""
+    draw, size, shuffled = random.Random(0), 6000, []
+    for name, amount in [("equal", lambda: 0.0), ("random", draw.random)]:
+        rows = [transfer(f"C{i % 2500}", f"M{i % 700}", amount=amount()) for i in range(size)]
+        data, log = write_tables(folder / name, payments=payment_rows(*rows)), EventLog(spark)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+            assert query(spark, data).toArrow().num_rows == size
+        shuffled.append(log.bytes_shuffled())
+    return (shuffled[1] - shuffled[0]) / (8 * size)
+
+
 @contextmanager
 def losing_shuffle_outputs(spark, fetches=4):
     """Forget all finished map tasks at odd moments, as Spark does when their executor is lost.

@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, tuples
 from tillstone.errors import DataQualityError, MissingColumnsError
 from tillstone.operators import columns, density, joins, keys, ordering, regression
+from tillstone.operators.blocks import BLOCK, Blocks
 from tillstone.operators.constraints import Constraints, enforce
 from tillstone.operators.sequences import with_earlier_extreme
 from tillstone.sources.tables import literal_table
@@ -46,6 +47,17 @@ def test_a_lookup_broadcasts_only_what_fits(spark, skewed):
         joins.lookup(skewed, skewed, ["key"], "full")
 
 
+def test_a_lookup_by_blocks_equals_plain_joins_and_spreads_hot_keys(spark, as_if_large, skewed):
+    rows = skewed.withColumn("other", F.nullif(F.col("id") % 7, F.lit(3)))
+    table = spark.range(0, 400, 2).selectExpr("nullif(id, 4) AS code", "-id AS value")
+    blocks = Blocks.deal(rows, "key", ["id"])
+    found = blocks.look_up(table, "code", {"key": {"a": "value"}, "other": {"b": "value"}})
+    joined = rows.join(table.toDF("key", "a"), "key", "left")
+    joined = joined.join(table.toDF("other", "b"), "other", "left")
+    assert_same_rows(found.select(joined.columns), joined)
+    assert max(Counter(tuples(blocks.rows, BLOCK)).values()) < 200
+
+
 def test_pairing_with_hot_keys_on_both_sides(as_if_large, skewed):
     left = skewed.where("id % 11 = 0")
     right = skewed.where("id % 13 = 0").withColumnRenamed("id", "other")

@@ -7,6 +7,7 @@ from tests.support import (
     LOADABLE,
     assert_same_rows,
     payments,
+    shuffles_of_amounts,
     sql_rows,
     sql_table,
     transactions,
@@ -51,6 +52,10 @@ def test_the_rebuilt_fact_resolves_back_to_the_payments(spark, data):
     assert_dense(facts, "transaction_id")
 
 
+def test_with_many_accounts_facts_are_shuffled_once_to_load_and_once_to_read(spark, tmp_path):
+    assert shuffles_of_amounts(spark, tmp_path, queries.rebuild_warehouse) < 3
+
+
 def test_every_account_has_one_dense_id(spark, data):
     accounts = queries.dim_account(spark, data).toArrow()
     expected = sql_rows(data, f"SELECT name, if(name ^@ 'M', 2, 1) FROM {NAMES}")

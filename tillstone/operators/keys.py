@@ -22,20 +22,30 @@ def number_rows(rows: DataFrame, name: str, key: Sequence[str], after: int = 0)
     keys and the number of shuffle partitions, so a task that runs again hands out the same ones.
     `rows` is evaluated twice.
     """
-    spark = rows.sparkSession
-    buckets = F.lit(_BUCKETS_PER_TASK * shuffle_partitions(spark))
+    buckets = F.lit(_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession))
     bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), buckets))
-    sizes = dict(sorted(bucketed.groupBy("_bucket").count().collect()))
+    return number_buckets(bucketed, bucketed.select("_bucket"), name, key, after)
+
+
+def number_buckets(
+    rows: DataFrame, buckets: DataFrame, name: str, key: Sequence[str], after: int = 0
+) -> DataFrame:
+    """`number_rows` for rows with a bucket column, which it drops. If dealt by it, they stay put.
+
+    `buckets` is that one column of the same rows, from wherever it is cheapest to read.
+    """
+    (bucket,) = buckets.columns
+    sizes = dict(sorted(buckets.groupBy(bucket).count().collect()))
     offsets = literal_table(
-        spark,
+        rows.sparkSession,
         zip(sizes, accumulate(sizes.values(), initial=after)),
-        "_bucket bigint, _offset bigint",
+        f"{bucket} bigint, _offset bigint",
     )
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*key))
     return (
-        bucketed.withColumn("_place", place)
-        .join(F.broadcast(offsets), "_bucket")
-        .select((F.col("_offset") + F.col("_place")).alias(name), *rows.columns)
+        rows.withColumn("_place", place)
+        .join(F.broadcast(offsets), bucket)
+        .select((F.col("_offset") + F.col("_place")).alias(name), *rows.drop(bucket).columns)
     )
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.calendar import calendar_columns
-from tillstone.operators.joins import lookup
-from tillstone.operators.keys import number_rows
+from tillstone.operators.blocks import BLOCK, Blocks
+from tillstone.operators.joins import fits_broadcast, lookup
+from tillstone.operators.keys import number_buckets, number_rows
 from tillstone.plans.payments import (
     PAYMENT_COLUMNS,
     WAREHOUSE_NAMES,
+    all_present,
     loadable_transactions,
     with_measures,
 )
@@ -97,9 +99,19 @@ def build_facts(payments: DataFrame, ids: Sequence[DataFrame], after: int = 0) -
 
     `ids` holds, for each of `NAMED_DIMENSIONS`, a stored table with one id per name. Columns that
     the payments have beyond the log's own, such as `source_id`, stay with the fact as its lineage.
+    The payments are shuffled once, whether or not the accounts are few enough to be broadcast.
     """
-    loadable = _logged_columns(payments)
-    return _as_facts(_with_keys(_numbered(loadable, after), ids, key_source=loadable))
+    loadable, (types, accounts) = _logged_columns(payments), ids
+    if fits_broadcast(accounts.select("account_name", "account_id")):
+        return _as_facts(_with_keys(_numbered(loadable, after), ids, key_source=loadable))
+
+    roles, identity = ACCOUNT_DIMENSION.roles, _identity(loadable)
+    blocks = Blocks.deal(loadable, "sender_name", identity)
+    account_ids = {name: {key: "account_id"} for name, key in roles.items()}
+    keyed = blocks.look_up(accounts, "account_name", account_ids)
+    numbered = number_buckets(keyed, blocks.rows.select(BLOCK), "transaction_id", identity, after)
+    known = numbered.where(all_present(*roles.values())).drop(*roles)
+    return _as_facts(_with_ids(known, TYPE_DIMENSION, types, key_source=loadable))
 
 
 def keyed_payments(payments: DataFrame, ids: Sequence[DataFrame]) -> DataFrame:
@@ -121,18 +133,28 @@ def _logged_columns(payments: DataFrame) -> DataFrame:
     return loadable_transactions(payments).select(*lineage, *logged)
 
 
+def _identity(rows: DataFrame) -> list[str]:
+    return ["source_id"] if "source_id" in rows.columns else rows.columns
+
+
 def _numbered(rows: DataFrame, after: int) -> DataFrame:
-    identity = ["source_id"] if "source_id" in rows.columns else rows.columns
-    return number_rows(rows, "transaction_id", identity, after)
+    return number_rows(rows, "transaction_id", _identity(rows), after)
 
 
 def _with_keys(rows: DataFrame, ids: Sequence[DataFrame], key_source: DataFrame) -> DataFrame:
     for dimension, members in zip(NAMED_DIMENSIONS, ids, strict=True):
-        for name, key in dimension.roles.items():
-            keys = members.select(
-                F.col(dimension.name_column).alias(name), F.col(dimension.id_column).alias(key)
-            )
-            rows = lookup(rows, keys, [name], "inner", key_source=key_source).drop(name)
+        rows = _with_ids(rows, dimension, members, key_source)
+    return rows
+
+
+def _with_ids(
+    rows: DataFrame, dimension: NamedDimension, members: DataFrame, key_source: DataFrame
+) -> DataFrame:
+    for name, key in dimension.roles.items():
+        keys = members.select(
+            F.col(dimension.name_column).alias(name), F.col(dimension.id_column).alias(key)
+        )
+        rows = lookup(rows, keys, [name], "inner", key_source=key_source).drop(name)
     return rows
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillstone.execution import in_parallel
 from tillstone.functions.calendar import calendar_columns
-from tillstone.operators.joins import lookup
+from tillstone.operators.blocks import BLOCK, Blocks
+from tillstone.operators.joins import fits_broadcast, lookup
 from tillstone.plans.payments import loadable_transactions, read_staged_payments, with_measures
 from tillstone.plans.warehouse.append import forget_appends
 from tillstone.plans.warehouse.dimensions import account_type_dimension, account_type_name
@@ -79,16 +80,24 @@ def with_type_names(facts: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def with_account_names(facts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Attach the name and type of sender and receiver, from accounts with one row per id."""
-    named = facts
-    for role in ("sender", "receiver"):
-        columns = accounts.select(
-            F.col("account_id").alias(f"{role}_account_id"),
-            F.col("account_name").alias(f"{role}_name"),
-            account_type_name(F.col("account_type_id")).alias(f"{role}_type"),
-        )
-        named = lookup(named, columns, [f"{role}_account_id"], key_source=facts)
-    return named
+    """Attach the name and type of sender and receiver, from accounts with one row per id.
+
+    The facts are shuffled at most once.
+    """
+    described = accounts.select(
+        "account_id",
+        F.col("account_name").alias("name"),
+        account_type_name(F.col("account_type_id")).alias("type"),
+    )
+    roles = ("sender", "receiver")
+    if fits_broadcast(described):
+        for role in roles:
+            columns = described.toDF(*(f"{role}_{name}" for name in described.columns))
+            facts = lookup(facts, columns, [f"{role}_account_id"])
+        return facts
+    added = {f"{r}_account_id": {f"{r}_name": "name", f"{r}_type": "type"} for r in roles}
+    blocks = Blocks.deal(facts, "sender_account_id", ["transaction_id"])
+    return blocks.look_up(described, "account_id", added).drop(BLOCK)
 
 
 def one_row_per_account(accounts: DataFrame) -> DataFrame:
@@ -108,7 +117,9 @@ def flat_facts(tables: Tables, validated: bool = False) -> DataFrame:
     Unless the warehouse is known to be `validated`, an account id may be stored more than once.
     """
     accounts = tables[ACCOUNTS] if validated else one_row_per_account(tables[ACCOUNTS])
-    return with_account_names(typed_facts(tables), accounts)
+    # Measures, calendar and type names come last, so that they don't go through the shuffle.
+    named = with_measures(with_account_names(tables[FACT], accounts))
+    return typed_facts({**tables, FACT: named})
 
 
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:

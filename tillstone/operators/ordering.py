@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from tillstone.execution import in_parallel
 from tillstone.operators.joins import fits_broadcast, lookup
 from tillstone.session import shuffle_partitions
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, materialize_measured
 
 _SLICES_PER_TASK = 8
 _SAMPLED_PER_SLICE = 100
+_ROWS_PER_TASK = 500_000
 
 
 def _for_several_passes(rows: DataFrame) -> DataFrame:
@@ -38,8 +39,10 @@ def _cuts(values: DataFrame) -> list[list[float]]:
     """For each column, approximate quantiles from a sample of bounded size."""
     count = _SLICES_PER_TASK * shuffle_partitions(values.sparkSession)
     if not fits_broadcast(values):
+        total = values.count()
+        count = max(count, 2 * total // _ROWS_PER_TASK)
         wanted = count * _SAMPLED_PER_SLICE
-        values = values.sample(fraction=wanted / max(values.count(), wanted), seed=0)
+        values = values.sample(fraction=wanted / max(total, wanted), seed=0)
     probabilities = F.expr(f"array({', '.join(f'{i / count!r}d' for i in range(1, count))})")
     quantiles = [F.percentile_approx(name, probabilities, 4 * count) for name in values.columns]
     return [cuts or [0.0] for cuts in values.agg(*quantiles).first()]
@@ -96,6 +99,9 @@ def running_counts(
 
     `keep` filters the result by those counts. It is first applied to whole slices, so that rows it
     can't want are never shuffled, and must hold for a slice if it holds for a value in it.
+
+    Values are counted after their one shuffle, by as many tasks as their number calls for, so a
+    task's memory doesn't grow with the input. A slice of one value travels as a single row.
     """
     flags = flags or {}
     kept = F.lit(True) if keep is None else keep
@@ -104,18 +110,27 @@ def running_counts(
         name: F.when(F.col(f"_{name}"), 1).otherwise(0) for name in flags
     }
     sliced = with_slices(_for_several_passes(flagged), {value: "_slice"})
-    totals = materialize(_slice_totals(sliced, by, "_slice", counters).where(kept).drop(*counters))
+    only_value = F.when(F.min(value) == F.max(value), F.min(value)).alias(value)
+    totals, measured = materialize_measured(
+        _slice_totals(sliced, by, "_slice", counters, only_value).where(kept),
+        to_sort=F.sum(F.when(F.isnull(value), F.col("rows")).otherwise(1)),
+    )
 
     place = [*by, "_slice"]
+    mixed = lookup(sliced, totals.where(F.isnull(value)).select(*place), place, "left_semi")
+    tied = totals.where(F.isnotnull(value)).select(*place, value, *counters)
+    wanted = mixed.withColumns(counters).select(tied.columns).union(tied)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((measured["to_sort"] or 0) / _ROWS_PER_TASK))
     in_slice = Window.partitionBy(*place).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    wanted = sliced if keep is None else lookup(sliced, totals, place, "left_semi")
     per_value = (
-        wanted.groupBy(*place, value)
-        .agg(*(F.sum(counter).alias(name) for name, counter in counters.items()))
+        wanted.repartition(tasks, *place)
+        .groupBy(*place, value)
+        .agg(*(F.sum(name).alias(name) for name in counters))
         .withColumns({f"_{name}": F.sum(name).over(in_slice) - F.col(name) for name in counters})
     )
     return (
-        lookup(per_value, totals, place, "inner", key_source=sliced)
+        lookup(per_value, totals.drop(value, *counters), place, "inner", key_source=mixed)
         .withColumns(
             {f"{name}_before": F.col(f"{name}_before") + F.col(f"_{name}") for name in counters}
         )

@@ -154,8 +154,9 @@ def run_stream(
 ) -> DataFrame:
     """Catch up with the files of a folder, or follow it at an interval such as '1 minute'."""
     job_type, read = STREAMS[stream]
-    landing = [input_folder] if job_type is PaymentFolderStaging else []
-    return job_type(spark, output_folder, *landing).run(read(spark, input_folder), interval)
+    if read is parquet_stream:
+        return job_type(spark, output_folder).run_on_files(input_folder, interval)
+    return job_type(spark, output_folder, input_folder).run(read(spark, input_folder), interval)
 
 
 def monitor_quality(

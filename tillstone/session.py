@@ -51,6 +51,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """`spark.sql.files.maxPartitionBytes` in bytes."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows below which a key is never worth splitting over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))

@@ -97,6 +97,8 @@ class SenderBursts(StreamJob):
 
     output_mode = "update"
     default_settings = STATE_ON_DISK
+    # Most payments open a pane or two, which take about 15 times their bytes in Parquet.
+    task_bytes = 8 << 20
     min_payments = 4
     pane_steps = 8
 

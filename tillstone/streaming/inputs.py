@@ -14,18 +14,32 @@ _BATCH_BYTES_PER_CORE = 256 << 20
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def _reader(
+    spark: SparkSession, files_per_batch: int | None, batch_bytes: int | None = None
+) -> DataStreamReader:
     if files_per_batch:
         return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    cores = spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    most = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.option("maxBytesPerTrigger", min(most, batch_bytes or most))
 
 
-def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the largest file at a path. A batch takes whole files, however large."""
+    files = spark.read.load(filesystem.require(spark, path), "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.max("length")).first()[0] or 0
+
+
+def parquet_stream(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
     """Stream the Parquet files at a path, of which there must be one to take the schema from."""
     # The file source takes a folder or a pattern, so a single file is named as a pattern.
     source = path if filesystem.is_folder(spark, path) else re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return _reader(spark, files_per_batch).schema(spark.read.parquet(path).schema).parquet(source)
+    reader = _reader(spark, files_per_batch, batch_bytes)
+    return reader.schema(spark.read.parquet(path).schema).parquet(source)
 
 
 def landed_file_stream(

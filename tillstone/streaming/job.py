@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstone.session import shuffle_partitions, split_bytes
 from tillstone.sources.published import Draft, Version, current_version
 from tillstone.sources.scratch import scratch_scope
+from tillstone.streaming.inputs import largest_file_bytes, parquet_stream
 
 # Settings for a job whose state grows with its input, and so doesn't belong on the heap.
 STATE_ON_DISK = {
@@ -23,15 +26,23 @@ STATE_ON_DISK = {
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    return _settings(spark, {name: settings[name] for name in unset})
 
 
 class StreamJob(ABC):
@@ -44,6 +55,8 @@ class StreamJob(ABC):
 
     output_mode: ClassVar[str] = "append"
     default_settings: ClassVar[Mapping[str, str]] = {}
+    task_bytes: ClassVar[int | None] = None
+    """The input that one task may get, in a job whose rows take far more memory than its files."""
 
     def __init__(self, spark: SparkSession, output_folder: str):
         self.spark = spark
@@ -83,6 +96,23 @@ class StreamJob(ABC):
         self.start(stream, interval).awaitTermination()
         return self.result()
 
+    def run_on_files(self, path: str, interval: str | None = None) -> DataFrame:
+        """`run` the job on the Parquet files at a path, giving each task at most `task_bytes`.
+
+        A backlog makes more batches, not larger ones. The state's partitions are fixed by the first
+        run, at enough for the largest file that is there by then.
+        """
+        spark, most = self.spark, self.task_bytes
+        if not most:
+            return self.run(parquet_stream(spark, path), interval)
+        tasks = max(shuffle_partitions(spark), math.ceil(largest_file_bytes(spark, path) / most))
+        sizes = {
+            "spark.sql.shuffle.partitions": tasks,
+            "spark.sql.files.maxPartitionBytes": min(most, split_bytes(spark)),
+        }
+        with _settings(spark, sizes):
+            return self.run(parquet_stream(spark, path, batch_bytes=tasks * most), interval)
+
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
         draft = Draft(batch.sparkSession, self.output_folder)
         if batch_id <= draft.notes.get("batch_id", -1):

@@ -63,7 +63,7 @@ def stream_cashout_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
 def stream_sender_bursts(spark: SparkSession, data_folder: str) -> DataFrame:
     """Bursts of at least four payments by one sender in consecutive hours."""
     job = SenderBursts(spark, new_folder(spark, "stream"))
-    return job.run(_stream(spark, data_folder, "payments"))
+    return job.run_on_files(input_path(data_folder, "payments"))
 
 
 def stream_payment_corrections(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tests.support import (
     cash_out,
     payment_rows,
     session_settings,
+    shuffles_of_amounts,
     sql_rows,
     transfer,
     tuples,
@@ -106,6 +107,10 @@ def test_the_streamed_warehouse_holds_each_payment_once(spark, data):
     assert_loaded_once(queries.stream_warehouse_load(spark, data).toArrow(), data)
 
 
+def test_with_many_accounts_a_batch_is_shuffled_once_to_load_and_once_to_read(spark, tmp_path):
+    assert shuffles_of_amounts(spark, tmp_path, queries.stream_warehouse_load) < 3
+
+
 def test_the_streamed_warehouse_survives_crashes(spark, awkward_data, tmp_path, monkeypatch):
     feed = Feed(WarehouseLoad(spark, f"{tmp_path}/out"), "payments", tmp_path)
     assert_loaded_once(feed.deliver_roughly(monkeypatch).toArrow(), awkward_data)

@@ -1,7 +1,7 @@
 """Look up several columns of wide rows in one large table, with a single shuffle of the rows.
 
 A join for each column would shuffle the rows once per column. Here they are dealt into blocks by
-one of the columns, and each block is sent the few, narrow table rows that its rows refer to.
+one of the columns. A task takes several blocks, and is sent each table row that they refer to once.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import HotKeys
 from tillstone.session import shuffle_partitions
 
 BLOCK = "_block"
+TASK = "_task"
 
 _BLOCKS_PER_TASK = 8
 _ROWS_PER_TASK = 300_000
@@ -26,9 +27,13 @@ def _block_of(tasks: int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_BLOCKS_PER_TASK * tasks))
 
 
+def _task_of(tasks: int, block: Column) -> Column:
+    return (block % tasks).cast("int")
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with the number of their `BLOCK`, and the number of tasks that their size calls for."""
+    """Rows with their `BLOCK` and its `TASK`, and the number of tasks that their size calls for."""
 
     rows: DataFrame
     tasks: int
@@ -39,7 +44,8 @@ class Blocks:
         tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / _ROWS_PER_TASK))
         flagged = HotKeys.find(rows, [by]).flag(rows, "_hot")
         block = F.when(F.col("_hot"), _block_of(tasks, *identity)).otherwise(_block_of(tasks, by))
-        return cls(flagged.select(*rows.columns, block.alias(BLOCK)), tasks)
+        dealt = flagged.select(*rows.columns, block.alias(BLOCK))
+        return cls(dealt.withColumn(TASK, _task_of(tasks, F.col(BLOCK))), tasks)
 
     def look_up(
         self, table: DataFrame, key: str, roles: Mapping[str, Mapping[str, str]]
@@ -47,32 +53,30 @@ class Blocks:
         """A left join of each column in `roles` to a table that has one row per `key`.
 
         For each such column, `roles` maps the columns to add to the table's columns that they take.
-        The result is partitioned by `BLOCK`.
+        The result is partitioned by `TASK`.
         """
-        taken = {name: f"_of_{name}" for added in roles.values() for name in added.values()}
-        entries = self._entries(table, key, list(roles)).select(
-            BLOCK,
-            F.lit(True).alias("_is_entry"),
-            *(F.col(key).alias(role) for role in roles),
-            *(F.col(name).alias(alias) for name, alias in taken.items()),
-        )
-        met = self.rows.unionByName(entries, allowMissingColumns=True)
-        met = met.repartition(self.tasks, BLOCK)
+        # A hash join can't spill, so it is only for a table that the rows could refer to in full.
+        fits_tasks = table.count() <= len(roles) * self.tasks * _ROWS_PER_TASK
+        method = "shuffle_hash" if fits_tasks else "merge"
+        entries = self._entries(table, key, list(roles)).repartitionById(self.tasks, TASK)
+        found = self.rows.repartitionById(self.tasks, TASK)
         for role, added in roles.items():
-            same_key = Window.partitionBy(role, BLOCK)
-            for name, source in added.items():
-                met = met.withColumn(name, F.first(taken[source], ignorenulls=True).over(same_key))
-        return met.where(F.isnull("_is_entry")).drop("_is_entry", *taken.values())
+            taken = (F.col(source).alias(name) for name, source in added.items())
+            answers = entries.select(TASK, F.col(key).alias(role), *taken).hint(method)
+            # Both sides are already in their tasks, so the join needs no shuffle of its own.
+            found = found.join(answers, [TASK, role], "left").select(*found.columns, *added)
+        return found
 
     def _entries(self, table: DataFrame, key: str, roles: Sequence[str]) -> DataFrame:
-        """Each table row in its key's own block, and once in every other block that asks for it."""
+        """Each table row in its key's own task, and once in every other task that asks for it."""
+        own_task = _task_of(self.tasks, _block_of(self.tasks, key))
         asked = (
-            self.rows.select(BLOCK, F.explode(F.array(*roles)).alias(key))
+            self.rows.select(TASK, F.explode(F.array(*roles)).alias(key))
             .withColumn(key, F.col(key).try_cast(table.schema[key].dataType))
-            .where(F.col(BLOCK) != _block_of(self.tasks, key))
+            .where(F.col(TASK) != own_task)
             .groupBy(key)
-            .agg(F.collect_set(BLOCK).alias("_asking"))
+            .agg(F.collect_set(TASK).alias("_asking"))
         )
-        blocks = F.array_append(F.coalesce("_asking", F.array()), _block_of(self.tasks, key))
+        tasks = F.array_append(F.coalesce("_asking", F.array()), own_task)
         known = table.where(F.isnotnull(key))
-        return known.join(asked, key, "left").withColumn(BLOCK, F.explode(blocks))
+        return known.join(asked, key, "left").withColumn(TASK, F.explode(tasks))

@@ -30,22 +30,23 @@ def number_rows(rows: DataFrame, name: str, key: Sequence[str], after: int = 0)
 def number_buckets(
     rows: DataFrame, buckets: DataFrame, name: str, key: Sequence[str], after: int = 0
 ) -> DataFrame:
-    """`number_rows` for rows with a bucket column, which it drops. If dealt by it, they stay put.
+    """`number_rows` for rows with bucket columns, which it drops. If dealt by one, they stay put.
 
-    `buckets` is that one column of the same rows, from wherever it is cheapest to read.
+    `buckets` is those columns of the same rows, from wherever they are cheapest to read.
     """
-    (bucket,) = buckets.columns
-    sizes = dict(sorted(buckets.groupBy(bucket).count().collect()))
+    bucket = buckets.columns
+    sizes = {row[:-1]: row[-1] for row in sorted(buckets.groupBy(*bucket).count().collect())}
+    starts = accumulate(sizes.values(), initial=after)
     offsets = literal_table(
         rows.sparkSession,
-        zip(sizes, accumulate(sizes.values(), initial=after)),
-        f"{bucket} bigint, _offset bigint",
+        [(*values, start) for values, start in zip(sizes, starts)],
+        ", ".join(f"{column} bigint" for column in (*bucket, "_offset")),
     )
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*key))
+    place = F.row_number().over(Window.partitionBy(*bucket).orderBy(*key))
     return (
         rows.withColumn("_place", place)
         .join(F.broadcast(offsets), bucket)
-        .select((F.col("_offset") + F.col("_place")).alias(name), *rows.drop(bucket).columns)
+        .select((F.col("_offset") + F.col("_place")).alias(name), *rows.drop(*bucket).columns)
     )
 
 

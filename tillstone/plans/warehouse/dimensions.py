@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.calendar import calendar_columns
-from tillstone.operators.blocks import BLOCK, Blocks
+from tillstone.operators.blocks import BLOCK, TASK, Blocks
 from tillstone.operators.joins import fits_broadcast, lookup
 from tillstone.operators.keys import number_buckets, number_rows
 from tillstone.plans.payments import (
@@ -109,7 +109,8 @@ def build_facts(payments: DataFrame, ids: Sequence[DataFrame], after: int = 0) -
     blocks = Blocks.deal(loadable, "sender_name", identity)
     account_ids = {name: {key: "account_id"} for name, key in roles.items()}
     keyed = blocks.look_up(accounts, "account_name", account_ids)
-    numbered = number_buckets(keyed, blocks.rows.select(BLOCK), "transaction_id", identity, after)
+    buckets = blocks.rows.select(BLOCK, TASK)
+    numbered = number_buckets(keyed, buckets, "transaction_id", identity, after)
     known = numbered.where(all_present(*roles.values())).drop(*roles)
     return _as_facts(_with_ids(known, TYPE_DIMENSION, types, key_source=loadable))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstone.execution import in_parallel
 from tillstone.functions.calendar import calendar_columns
-from tillstone.operators.blocks import BLOCK, Blocks
+from tillstone.operators.blocks import BLOCK, TASK, Blocks
 from tillstone.operators.joins import fits_broadcast, lookup
 from tillstone.plans.payments import loadable_transactions, read_staged_payments, with_measures
 from tillstone.plans.warehouse.append import forget_appends
@@ -97,7 +97,7 @@ def with_account_names(facts: DataFrame, accounts: DataFrame) -> DataFrame:
         return facts
     added = {f"{r}_account_id": {f"{r}_name": "name", f"{r}_type": "type"} for r in roles}
     blocks = Blocks.deal(facts, "sender_account_id", ["transaction_id"])
-    return blocks.look_up(described, "account_id", added).drop(BLOCK)
+    return blocks.look_up(described, "account_id", added).drop(BLOCK, TASK)
 
 
 def one_row_per_account(accounts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tillstone.sources import filesystem
 
@@ -42,6 +43,16 @@ def parquet_stream(
     return reader.schema(spark.read.parquet(path).schema).parquet(source)
 
 
+def read_batch_files(path: str, schema: StructType, batch: DataFrame) -> DataFrame:
+    """The rows of a batch of `parquet_stream`, given the path of each row's file."""
+    spark = batch.sparkSession
+    # Spark's file source holds the same list: the paths of one batch.
+    files = sorted(filesystem.pattern_for(file) for (file,) in batch.distinct().collect())
+    # Partition columns are taken from the folder names below the base.
+    base = {"basePath": path} if filesystem.is_folder(spark, path) else {}
+    return spark.read.schema(schema).options(**base).parquet(*files)
+
+
 def landed_file_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from tillstone.sources.csv_files import empty_files, read_records, records_of_te
 from tillstone.sources.keyed import rows_with_keys
 from tillstone.sources.published import Draft, Version
 from tillstone.sources.scratch import materialize
+from tillstone.streaming.inputs import parquet_stream, read_batch_files
 from tillstone.streaming.job import StreamJob
 
 LOAD_LOG = "load_log"
@@ -113,11 +117,30 @@ def _logged_namesakes(draft: Draft, deliveries: DataFrame) -> DataFrame:
 
 
 class WarehouseLoad(StreamJob):
-    """Appends arriving payments to a warehouse. An id never changes once it is published."""
+    """Appends arriving payments to a warehouse. An id never changes once it is published.
+
+    The load reads the payments several times, and a stored table lets it read single columns.
+    `stored` gives that table for a batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_folder: str,
+        stored: Callable[[DataFrame], DataFrame] = materialize,
+    ):
+        super().__init__(spark, output_folder)
+        self.stored = stored
+
+    def run_on_files(self, path: str, interval: str | None = None) -> DataFrame:
+        """A batch takes whole files, so it is read where it lies instead of from a copy."""
+        stream = parquet_stream(self.spark, path)
+        in_place = partial(read_batch_files, path, stream.schema)
+        job = WarehouseLoad(self.spark, self.output_folder, in_place)
+        return job.run(stream.select("_metadata.file_path"), interval)
 
     def apply(self, draft: Draft, batch: DataFrame) -> None:
-        # The load reads the payments several times, and a stored batch lets it read single columns.
-        add_payments(draft, materialize(batch))
+        add_payments(draft, self.stored(batch))
 
     def summarize(self, version: Version) -> DataFrame:
         return flat_facts(warehouse_tables(version), validated=True)

@@ -28,7 +28,7 @@ def stream_payment_files(spark: SparkSession, data_folder: str) -> DataFrame:
 def stream_warehouse_load(spark: SparkSession, data_folder: str) -> DataFrame:
     """Load arriving payments into a new warehouse, and return its facts with ids and names."""
     job = WarehouseLoad(spark, new_folder(spark, "stream"))
-    return job.run(_stream(spark, data_folder, "payments")).select(
+    return job.run_on_files(input_path(data_folder, "payments")).select(
         "source_id",
         "transaction_id",
         "transaction_type",
